@@ -69,7 +69,7 @@ def load_csv_by_name(spark: SparkSession, path: str, schema: StructType = schema
 
     Records must not span lines. Raises ``ValueError`` if no file can be read.
     """
-    loaded = load_folders(materialize(read_lines(spark, path)), schema.names)
+    loaded = load_folders(read_lines(spark, path), schema.names)
     if loaded.files.where("status = 'read'").isEmpty():
         raise ValueError(f"no readable CSV file at {path}")
     return loaded.records.select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema])

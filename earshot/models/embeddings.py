@@ -27,10 +27,11 @@ def _unit_vectors(vectors: DataFrame, axes: list[str]) -> DataFrame:
     return vectors.selectExpr("*", length).selectExpr("song_id", "moves", *[f"{axis} / length AS {axis}" for axis in axes])
 
 
-def song_embeddings(moves: DataFrame, dimensions: int = 32, steps: int = 4, seed: int = 0) -> DataFrame:
+def song_embeddings(moves: DataFrame, dimensions: int = 32, steps: int = 6, seed: int = 0) -> DataFrame:
     """From ``song_moves``: each song's unit-length ``embedding``, and the number of ``moves`` it was learned from."""
     axes = [f"x{index}" for index in range(dimensions)]
-    edges = materialize(neighbours(moves))
+    # Edges that lead to one song lie together, so that their vectors are mostly summed before any shuffle.
+    edges = materialize(neighbours(moves).repartitionByRange("neighbour", "song_id"))
     songs = materialize(edges.groupBy("song_id").agg(F.sum("move_count").alias("moves")))
     noise = [f"hash(song_id, {seed}, {index}) / 2147483648 AS {axis}" for index, axis in enumerate(axes)]
     vectors = _centred_unit_vectors(songs.selectExpr("*", *noise), axes)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.numbers import total
 from earshot.models.evaluation import split_at
-from earshot.operators.prepare import timed_plays, with_known
+from earshot.operators.prepare import song_genres, timed_plays
 from earshot.plans.skew import lookup
 from earshot.plans.workspace import materialize, materialize_measured
 
@@ -40,10 +40,8 @@ class ListenTimeModel:
         pairs, overall = materialize_measured(_per_pair(plays), plays=total("plays"), seconds=total("seconds"))
         mean = overall["seconds"] / overall["plays"] if overall["plays"] else float(SHORTEST_SEC)
 
-        tagged = with_known(songs, "song_id", "genre").groupBy("song_id").agg(F.max("genre").alias("genre"))
-        per_song = materialize(
-            _sums(pairs, "song_id", "plays", "seconds").join(tagged, "song_id", "full").fillna(0, ["plays", "seconds"])
-        )
+        played = _sums(pairs, "song_id", "plays", "seconds")
+        per_song = materialize(played.join(song_genres(songs), "song_id", "full").fillna(0, ["plays", "seconds"]))
         per_genre = _sums(per_song, "genre", "plays", "seconds").selectExpr(
             "genre", f"(seconds + {_GENRE_PRIOR * mean}D) / (plays + {_GENRE_PRIOR}) AS genre_sec"
         )
@@ -58,7 +56,7 @@ class ListenTimeModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_sec`` to rows with a ``user_id`` and a ``song_id``, seen in training or not."""
         seconds = f"coalesce(typical_sec, {self.mean_sec}D) * coalesce(patience, 1)"
-        return lookup(lookup(pairs, self.songs, "song_id"), self.users, "user_id").selectExpr(
+        return lookup(lookup(pairs, self.songs, "song_id"), self.users, "user_id", skewed_like=pairs).selectExpr(
             *pairs.columns, f"least(greatest({seconds}, {SHORTEST_SEC}), {LONGEST_SEC}) AS predicted_sec"
         )
 

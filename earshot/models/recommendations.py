@@ -9,9 +9,9 @@ song: a song without a link to theirs scores by audience alone, so only the most
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.prepare import timed_plays
 from earshot.operators.sessions import song_moves
 from earshot.operators.song_graph import neighbours
-from earshot.operators.prepare import with_known
 from earshot.plans.ordered import top_per_group, with_running_total
 from earshot.plans.skew import lookup
 from earshot.plans.workspace import materialize, materialize_measured, run_together
@@ -20,15 +20,15 @@ from earshot.plans.workspace import materialize, materialize_measured, run_toget
 _PRIOR_MOVES = 20
 
 
-def song_links(plays: DataFrame, min_chance: float = 0.02) -> DataFrame:
-    """The ``chance`` of going from a song to a ``neighbour``, where it is at least ``min_chance``.
+def song_links(moves: DataFrame, min_chance: float = 0.02) -> DataFrame:
+    """The ``chance`` of going from a song to a ``neighbour``, where it was seen twice and is at least ``min_chance``.
 
     Weaker links are noise. A song's chances sum to at most 1, so it has at most ``1 / min_chance`` links.
     """
-    edges = materialize(neighbours(song_moves(plays)))
+    edges = materialize(neighbours(moves))
     totals = edges.groupBy("song_id").agg(F.sum("move_count").alias("all_moves"))
     return (
-        lookup(edges, totals, "song_id", "inner")
+        lookup(edges.where("move_count > 1"), totals, "song_id", "inner")
         .selectExpr("song_id", "neighbour", f"move_count / (all_moves + {_PRIOR_MOVES}) AS chance")
         .where(F.col("chance") >= min_chance)
     )
@@ -60,13 +60,14 @@ def _popular_candidates(heard: DataFrame, popularity: DataFrame, n: int) -> Data
     return lookup(materialize(wanted), pages, "page", "inner").drop("page")
 
 
-def recommend_songs(plays: DataFrame, n: int = 10, jump_chance: float = 0.5) -> DataFrame:
-    """For each known user, the ``n`` best songs that they have not played, as ``place, song_id, score``."""
-    spark = plays.sparkSession
-    plays = with_known(plays, "user_id", "song_id")
+def recommend_songs(plays: DataFrame, n: int = 10, jump_chance: float = 0.25) -> DataFrame:
+    """From the validly timed plays, each user's ``n`` best songs that they have not played, as ``place, song_id, score``."""
+    plays = materialize(timed_plays(plays, "user_id", "song_id").select("user_id", "song_id", "ts"))
     interests = plays.groupBy("user_id", "song_id").agg(F.log1p(F.count("*")).alias("interest"))
     (heard, measured), links = run_together(
-        spark, lambda: materialize_measured(interests, pairs=F.count("*")), lambda: materialize(song_links(plays))
+        plays.sparkSession,
+        lambda: materialize_measured(interests, pairs=F.count("*")),
+        lambda: materialize(song_links(song_moves(plays))),
     )
     popularity = materialize(_popularity(heard))
 
@@ -83,7 +84,8 @@ def recommend_songs(plays: DataFrame, n: int = 10, jump_chance: float = 0.5) ->
         .drop("heard")
     )
     all_interest = heard.groupBy("user_id").agg(F.sum("interest").alias("all_interest"))
-    described = lookup(lookup(candidates, popularity.drop("rank"), "song_id", "inner"), all_interest, "user_id", "inner")
+    with_audience = lookup(candidates, popularity.drop("rank"), "song_id", "inner")
+    described = lookup(with_audience, all_interest, "user_id", "inner", skewed_like=candidates)
     walk, jump = F.col("pull") / F.col("all_interest"), F.col("listeners") / max(measured["pairs"], 1)
     # Rounding keeps the order of floating-point sums from deciding ties.
     scored = described.withColumn("score", ((1 - jump_chance) * walk + jump_chance * jump).cast("float").cast("double"))

@@ -65,11 +65,13 @@ def weekly_cohort_retention(plays: DataFrame) -> DataFrame:
 
 def peak_concurrent_plays(plays: DataFrame) -> DataFrame:
     """Each date's greatest number of plays running as one starts, and the first moment that reaches it."""
-    spans = timed_plays(plays.where("duration_sec > 0")).select(clock_seconds("ts").alias("start"), "duration_sec")
+    start = clock_seconds("ts")
     changes = (
-        spans.selectExpr("stack(2, start, 1, start + duration_sec, -1) AS (second, step)")
+        timed_plays(plays.where("duration_sec > 0"))
+        .select(start.alias("start"), (start + F.col("duration_sec")).alias("end"))
+        .unpivot([], ["start", "end"], "edge", "second")
         .groupBy("second")
-        .agg(F.count_if(F.col("step") > 0).alias("starts"), F.count_if(F.col("step") < 0).alias("ends"))
+        .agg(F.expr("count_if(edge = 'start') AS starts"), F.expr("count_if(edge = 'end') AS ends"))
     )
     running = with_running_total(changes, [], F.floor(F.col("second") / DAY), ["second"], F.expr("starts - ends"))
     return (
@@ -87,22 +89,37 @@ def genre_mood_hour_cube(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Plays, listeners and listen time by genre, mood and hour of day, with every subtotal.
 
     ``rolled_up`` adds 4 where genres are summed over, 2 for moods and 1 for hours, which tells subtotals from nulls.
+
+    A plain cube would shuffle every listener eight times for each genre, mood and hour they were heard in. Here a
+    listener's hours travel as bits of one number, and the sums travel in rows of their own that name no listener.
     """
-    hourly = timed_plays(plays).select("user_id", "song_id", "duration_sec", F.hour("ts").alias("hour_of_day"))
-    per_listener = (
-        attribute_plays(hourly, songs, "genre", "mood")
-        .groupBy("user_id", "genre", "mood", "hour_of_day")
-        .agg(F.sum("weight").alias("plays"), F.expr("sum(weight * duration_sec) AS seconds"))
+    hourly = timed_plays(plays).select("user_id", "song_id", "duration_sec", F.hour("ts").alias("hour"))
+    pairs = ["genre", "mood"]
+    compact = (
+        attribute_plays(hourly, songs, *pairs, skewed_like=plays)
+        .groupingSets([[*pairs, "user_id"], [*pairs, "hour"]], *pairs, "user_id", "hour")
+        .agg(
+            F.expr("bit_or(shiftleft(1, hour)) AS hours"),
+            F.expr("if(grouping(hour) = 0, sum(weight), 0) AS plays"),
+            F.expr("if(grouping(hour) = 0, sum(weight * duration_sec), 0) AS seconds"),
+        )
+    )
+    subsets = [[*kept, "user_id", "hour"] for kept in (pairs, ["genre"], ["mood"], [])]
+    rolled = compact.groupingSets(subsets, *subsets[0]).agg(
+        F.expr("4 * grouping(genre) + 2 * grouping(mood) AS summed_over"),
+        F.bit_or("hours").alias("hours"),
+        F.sum("plays").alias("plays"),
+        F.sum("seconds").alias("seconds"),
     )
     return (
-        per_listener.cube("genre", "mood", "hour_of_day")
+        rolled.withColumn("hour_of_day", F.expr("explode(array_append(sequence(0, 23), NULL))"))
+        .where("hour_of_day IS NULL OR bit_get(hours, hour_of_day) = 1")
+        .groupBy(F.expr("summed_over + int(hour_of_day IS NULL) AS rolled_up"), "genre", "mood", "hour_of_day")
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
             F.sum("plays").alias("play_count"),
-            F.count_distinct("user_id").alias("listeners"),
+            F.count("user_id").alias("listeners"),
             total("seconds").alias("listen_seconds"),
         )
-        .select("rolled_up", "genre", "mood", "hour_of_day", "play_count", "listeners", "listen_seconds")
     )
 
 
@@ -112,7 +129,7 @@ def genre_reach_sketches(plays: DataFrame, songs: DataFrame) -> DataFrame:
         "song_id", F.xxhash64("user_id").alias("listener"), week_of("ts").alias("week_start")
     )
     return (
-        attribute_plays(weekly, songs, "genre")
+        attribute_plays(weekly, songs, "genre", skewed_like=plays)
         .groupBy("genre", "week_start")
         .agg(F.sum("weight").alias("play_count"), F.hll_sketch_agg("listener", _SKETCH_BITS).alias("sketch"))
     )

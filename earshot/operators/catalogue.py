@@ -96,11 +96,11 @@ def _daily_plays_by_update(plays: DataFrame, updates: DataFrame) -> DataFrame:
 
 def genre_plays_as_of(plays: DataFrame, songs: DataFrame, updates: DataFrame) -> DataFrame:
     """Daily plays and listen time under the genre that each song had at the moment it was played."""
-    daily = _daily_plays_by_update(plays, updates).selectExpr("*", "state IS NULL AS is_original")
-    original = listings(songs, "genre").selectExpr("*", "true AS is_original")
+    daily = _daily_plays_by_update(plays, updates)
+    original = listings(songs, "genre").withColumnRenamed("song_id", "listed_id")
     return (
-        lookup(daily, original, ["song_id", "is_original"])
-        .groupBy("play_date", F.expr("if(is_original, genre, state.genre) AS genre"))
+        daily.join(original, F.expr("song_id = listed_id AND state IS NULL"), "left")
+        .groupBy("play_date", F.coalesce("state.genre", "genre").alias("genre"))
         .agg(
             F.expr("sum(plays * coalesce(listings, 1)) AS play_count"),
             F.expr("sum(seconds * coalesce(listings, 1)) AS listen_seconds"),

@@ -14,10 +14,10 @@ from earshot.plans.ordered import with_running_total
 from earshot.settings import RULES
 
 
-def genre_counts(plays: DataFrame, songs: DataFrame, *by: str) -> DataFrame:
-    """``plays`` per user, genre and any further columns of the log."""
-    attributed = attribute_plays(plays.select("user_id", "song_id", *by), songs, "genre")
-    return attributed.groupBy("user_id", *by, "genre").agg(F.sum("weight").alias("plays"))
+def genre_counts(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """``plays`` per user and genre."""
+    attributed = attribute_plays(plays.select("user_id", "song_id"), songs, "genre")
+    return attributed.groupBy("user_id", "genre").agg(F.sum("weight").alias("plays"))
 
 
 def favorite() -> Column:
@@ -85,8 +85,15 @@ def loyalty_from_favorites(favorites: DataFrame, plays: DataFrame) -> DataFrame:
 
 def weekly_favorite_shifts(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """How many users had each pair of favorites in two consecutive weeks, listed under the later week."""
-    weekly_plays = timed_plays(plays, "user_id").withColumn("week_start", week_of("ts"))
-    winners = genre_counts(weekly_plays, songs, "week_start").groupBy("user_id", "week_start").agg(favorite())
+    weekly = timed_plays(plays, "user_id").select("user_id", "song_id", week_of("ts").alias("week_start"))
+    winners = (
+        attribute_plays(weekly, songs, "genre", skewed_like=plays)
+        .groupBy("user_id", "week_start", "genre")
+        .agg(F.sum("weight").alias("plays"))
+        .repartition("user_id")
+        .groupBy("user_id", "week_start")
+        .agg(favorite())
+    )
     weeks = Window.partitionBy("user_id").orderBy("week_start")
     return (
         winners.select(

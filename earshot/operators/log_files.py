@@ -14,6 +14,7 @@ from earshot import schemas
 from earshot.functions.csv_text import DECIMAL, INTEGER, field_at, split_fields, truncated_int, unquote
 from earshot.functions.times import parse_time
 from earshot.plans.skew import lookup
+from earshot.plans.workspace import materialize
 
 # Column types from narrowest to widest, each with its bit in the set of types that a value fits.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
@@ -64,21 +65,14 @@ def file_report(lines: DataFrame) -> DataFrame:
     A file outside any folder is always chosen.
     """
     path = F.col("file_path")
-    located = _inspect_files(lines).withColumns(
-        {
-            "folder": F.when(path.contains("/"), F.substring_index(path, "/", 1)),
-            "is_direct": path.rlike(r"\A[^/]*/[^/]*\.csv\z"),
-            "is_part": path.rlike(r"/part-[^/]*\.csv\z"),
-        }
-    )
-    with_direct_files = (
-        lines.select("file_path")
-        .distinct()
-        .where(path.rlike(r"\A[^/]*/[^/]*\.csv\z"))
-        .selectExpr("substring_index(file_path, '/', 1) AS folder", "true AS has_direct")
-        .distinct()
-    )
-    return lookup(located, with_direct_files, "folder").selectExpr(
+    location = {
+        "folder": F.when(path.contains("/"), F.substring_index(path, "/", 1)),
+        "is_direct": path.rlike(r"\A[^/]*/[^/]*\.csv\z"),
+        "is_part": path.rlike(r"/part-[^/]*\.csv\z"),
+    }
+    inspected = materialize(_inspect_files(lines).withColumns(location))
+    with_direct_files = inspected.where("is_direct").selectExpr("folder", "true AS has_direct").distinct()
+    return lookup(inspected, with_direct_files, "folder").selectExpr(
         "file_path",
         "folder",
         """CASE WHEN NOT (folder IS NULL OR is_direct OR (is_part AND has_direct IS NULL)) THEN 'ignored'
@@ -124,7 +118,7 @@ def _csv_lines(lines: DataFrame) -> DataFrame:
 def validate_records(lines: DataFrame) -> DataFrame:
     """Every record of every ``.csv`` file with its ``outcome``: the first thing wrong with it, or 'accepted'."""
     lines = _csv_lines(lines)
-    typed = records_by_name(lines, file_headers(lines), schemas.PLAYS.names).withColumns(
+    typed = records_by_name(lines, materialize(file_headers(lines)), schemas.PLAYS.names).withColumns(
         {"ts": parse_time(F.col("record.timestamp")), "duration_sec": truncated_int(F.col("record.duration_sec"))}
     )
     return typed.selectExpr(
@@ -158,7 +152,7 @@ def _types_that_fit(value: Column) -> Column:
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that all values fit, for each column of each ``.csv`` file. Bad records are ignored."""
     lines = _csv_lines(lines)
-    headers = file_headers(lines).withColumn("names", header_names())
+    headers = materialize(file_headers(lines)).withColumn("names", header_names())
     values = (
         _records(lines, headers, width=F.array_size("names"))
         .selectExpr("file_path", "posexplode(if(array_size(fields) <= width, fields, NULL)) AS (position, field)")

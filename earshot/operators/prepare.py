@@ -62,12 +62,19 @@ def listings(songs: DataFrame, *attributes: str) -> DataFrame:
     return with_known(songs, "song_id").groupBy("song_id", *attributes).agg(F.count("*").alias("listings"))
 
 
-def attribute_plays(plays: DataFrame, songs: DataFrame, *attributes: str) -> DataFrame:
+def song_genres(songs: DataFrame) -> DataFrame:
+    """One ``genre`` for each song that has any: the greatest, where the catalogue disagrees with itself."""
+    return with_known(songs, "song_id", "genre").groupBy("song_id").agg(F.max("genre").alias("genre"))
+
+
+def attribute_plays(
+    plays: DataFrame, songs: DataFrame, *attributes: str, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Attach some song attributes and a ``weight``: how many rows ``enrich_plays`` would give with those values.
 
     Sums of the weight equal counts over the enriched log, but repeated catalogue rows don't multiply the join.
     """
-    joined = lookup(plays, listings(songs, *attributes), "song_id")
+    joined = lookup(plays, listings(songs, *attributes), "song_id", skewed_like=skewed_like)
     return joined.withColumn("weight", F.coalesce("listings", F.lit(1))).drop("listings")
 
 

@@ -44,7 +44,8 @@ def _summaries(members: DataFrame, min_shared: int) -> DataFrame:
 def _ranked_members(members: DataFrame, summaries: DataFrame) -> DataFrame:
     """Each member with its ``frequency`` and the number of its set's members ``remaining`` from it onward."""
     frequencies = members.groupBy("member").agg(F.count("*").alias("frequency"))
-    described = lookup(lookup(members, frequencies, "member", "inner"), summaries, "owner", "inner")
+    with_frequency = lookup(members, frequencies, "member", "inner")
+    described = lookup(with_frequency, summaries, "owner", "inner", skewed_like=members)
     rarity = F.expr("256 * frequency + pmod(hash(member), 256)")
     stretch = F.when(F.col("size") > _CHUNK_MEMBERS, rarity).otherwise(0)
     return with_running_total(described, ["owner"], stretch, [rarity, "member"], F.lit(1)).selectExpr(
@@ -91,10 +92,12 @@ def _overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:
     )
     work = candidates.selectExpr("*", f"explode(sequence(0, {_chunk_count('large_size')} - 1)) AS large_chunk")
     work = work.selectExpr("*", f"large_chunk % {_chunk_count('small_size')} AS small_chunk")
+    filled = work
     for side in ("small", "large"):
-        work = lookup(work, chunks.toDF(side, f"{side}_chunk", f"{side}_members"), [side, f"{side}_chunk"], "inner")
+        keys = [side, f"{side}_chunk"]
+        filled = lookup(filled, chunks.toDF(*keys, f"{side}_members"), keys, "inner", skewed_like=work)
     shared = F.sum(F.size(F.array_intersect("small_members", "large_members")))
-    return work.groupBy(*candidates.columns).agg(shared.alias("shared"))
+    return filled.groupBy(*candidates.columns).agg(shared.alias("shared"))
 
 
 def similar_sets(rows: DataFrame, owner: str, member: str, min_shared: int, min_jaccard: float) -> DataFrame:

@@ -10,18 +10,19 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.prepare import with_known
+from earshot.operators.prepare import song_genres, with_known
 from earshot.plans.skew import lookup, repeated_lookup
 from earshot.plans.workspace import materialize, materialize_measured
 
 
+def _from_either_end(moves: DataFrame) -> DataFrame:
+    ends = "stack(2, song_id, next_song_id, next_song_id, song_id) AS (song_id, neighbour)"
+    return moves.selectExpr(ends, "move_count")
+
+
 def neighbours(moves: DataFrame) -> DataFrame:
     """``song_id, neighbour, move_count`` with both directions added up, listed once from either end."""
-    return (
-        moves.selectExpr("stack(2, song_id, next_song_id, next_song_id, song_id) AS (song_id, neighbour)", "move_count")
-        .groupBy("song_id", "neighbour")
-        .agg(F.sum("move_count").alias("move_count"))
-    )
+    return _from_either_end(moves).groupBy("song_id", "neighbour").agg(F.sum("move_count").alias("move_count"))
 
 
 def song_pagerank(moves: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -100,9 +101,10 @@ def propagate_genres(plays: DataFrame, songs: DataFrame, moves: DataFrame) -> Da
     Ties go to the greatest name. Only the songs reached in the last step vote, since any neighbour of an earlier
     one has a genre already.
     """
-    tagged = with_known(songs, "song_id", "genre").groupBy("song_id").agg(F.max("genre").alias("genre"))
+    tagged = materialize(song_genres(songs))
     untagged = with_known(plays, "song_id").select("song_id").distinct().join(tagged, "song_id", "left_anti")
-    open_edges = materialize(lookup(neighbours(moves), tagged.select("song_id"), "song_id", "left_anti"))
+    edges = _from_either_end(materialize(moves))
+    open_edges = materialize(lookup(edges, tagged.select("song_id"), "song_id", "left_anti"))
 
     voters, steps = tagged, []
     for step in count(1):

@@ -40,25 +40,26 @@ def with_running_total(
     ``part`` must not be null and must never fall as ``order`` advances. Keys may be null. With no keys the whole
     table is one group.
     """
-    # One non-null text stands for the keys, so the join and the window below share a single shuffle.
-    group = F.to_json(F.struct(*keys)) if keys else F.lit("")
-    parts = rows.withColumns({"_group": group, _PART: part, "_value": value})
+    # Without nullable join keys, the join and the window share one shuffle and both branches share the plan of ``rows``.
+    labels = [F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit("null")) for key in keys]
+    group = {f"_key{index}": label for index, label in enumerate(labels)}
+    parts = rows.withColumns({**group, _PART: F.coalesce(part, F.lit(0)), "_value": value})
 
-    across = Window.partitionBy("_group").orderBy(_PART)
+    across = Window.partitionBy(*group).orderBy(_PART)
     before = across.rowsBetween(Window.unboundedPreceding, -1)
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
-        parts.groupBy("_group", _PART)
+        parts.groupBy(*group, _PART)
         .agg(F.sum("_value").alias("_sum"))
         .select(
-            "_group",
+            *group,
             _PART,
             F.zeroifnull(F.sum("_sum").over(before)).alias("_offset"),
             F.sum("_sum").over(whole).alias("group_total"),
         )
     )
-    so_far = Window.partitionBy("_group", _PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return parts.join(offsets, ["_group", _PART]).select(
+    so_far = Window.partitionBy(*group, _PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return parts.join(offsets, [*group, _PART]).select(
         *rows.columns, (F.col("_offset") + F.sum("_value").over(so_far)).alias("running_total"), "group_total"
     )
 

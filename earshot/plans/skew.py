@@ -29,22 +29,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """An expression over ``keys`` for how many slices a key needs so that none outgrows half a shuffle partition.
+def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """An expression over ``keys`` for how many slices to cut each key into; None if no key needs cutting.
 
-    A sample finds the hot keys. It only steers where rows go: a key it misjudges still joins completely.
+    A key is hot if it would fill half a shuffle partition by itself, and then gets more than one slice. A sample
+    finds these keys. It only steers where rows go, so a misjudged key costs time but never rows.
     """
     fingerprint = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    sample = rows.select(fingerprint.alias("key")).sample(_SAMPLED_SHARE, seed=0)
+    sample = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).select(fingerprint.alias("key"))
     heaviest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    slice_rows = heaviest.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession))
+    half_partition = heaviest.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession))
 
     keys_by_slices = defaultdict(list)
     for key, count in heaviest.items():
-        if count > max(slice_rows, 1):
-            keys_by_slices[2 ** math.ceil(math.log2(4 * count / slice_rows))].append(key)
+        if count > max(half_partition, 1):
+            keys_by_slices[2 ** math.ceil(math.log2(4 * count / half_partition))].append(key)
     choices = [F.when(fingerprint.isin(hot), slices) for slices, hot in keys_by_slices.items()]
-    return F.coalesce(*choices, F.lit(1))
+    return F.coalesce(*choices, F.lit(1)) if choices else None
 
 
 def salted(rows: DataFrame, slices: Column) -> DataFrame:
@@ -53,7 +54,9 @@ def salted(rows: DataFrame, slices: Column) -> DataFrame:
     The salt depends on a row's content and input partition but not on its position or on chance, so a retried task
     sends every row where the first attempt did, and exact copies still spread.
     """
-    return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices))
+    # Sums of doubles can differ in their last bit between attempts.
+    exact = [name for name, kind in rows.dtypes if kind != "double" and not kind.startswith(("array", "map"))]
+    return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *exact), slices))
 
 
 def replicated(table: DataFrame, slices: Column) -> DataFrame:
@@ -61,14 +64,24 @@ def replicated(table: DataFrame, slices: Column) -> DataFrame:
     return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, to a ``table`` of any size that has few rows per key."""
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    *,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows``, whose keys may be skewed, to a ``table`` of any size that has few rows per key.
+
+    If ``rows`` is costly to compute, name a cheaper table with the same hot keys to sample as ``skewed_like``.
+    """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched rows of the table, so {how!r} is not supported")
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if fits_broadcast(table):
+    slices = None if fits_broadcast(table) else hot_key_slices(rows if skewed_like is None else skewed_like, keys)
+    if slices is None:
         return rows.join(table, keys, how)
-    slices = slices_per_key(rows, keys)
     return salted(rows, slices).join(replicated(table, slices), [*keys, SALT], how).drop(SALT)
 
 
@@ -82,7 +95,8 @@ def repeated_lookup(rows: DataFrame, like: DataFrame, key: str) -> Iterator[Call
     if fits_broadcast(like):
         yield lambda table: lookup(rows, table, key, "inner")
         return
-    slices = slices_per_key(rows, [key])
+    slices = hot_key_slices(rows, [key])
+    slices = F.lit(1) if slices is None else slices
     partitions = shuffle_partitions(rows.sparkSession)
     placed = salted(rows, slices).repartition(partitions, key, SALT).sortWithinPartitions(key, SALT).persist()
     try:

@@ -1,7 +1,6 @@
 """The song catalogue: its defects and its changes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from earshot.jobs.maintenance import StoredCatalogue, StoredFavorites
 from earshot.operators import catalogue
@@ -37,7 +36,7 @@ def catalogue_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store the catalogue and merge its additions, corrections and removals into it, load by load."""
     stored = StoredCatalogue(spark, output_folder(spark, output_dir, "catalogue"))
     stored.initialize(read_songs(spark, data_dir))
-    for load, updates in enumerate(cut_into_loads(read_song_updates(spark, data_dir), F.col("update_id"), loads), 1):
+    for load, updates in enumerate(cut_into_loads(read_song_updates(spark, data_dir), "update_id", loads), 1):
         stored.merge(updates, load)
     return stored.read()
 

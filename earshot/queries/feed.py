@@ -5,7 +5,6 @@ The stream queries replay the archived feed through the same jobs that follow a
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.functions.times import clock_seconds
 from earshot.jobs.maintenance import StoredDailyActivity, StoredSongStats
 from earshot.plans.workspace import output_folder
 from earshot.queries.shared_sql import FEED_EVENTS, LOG_AND_FEED, loyalty_of, sessions_of
@@ -23,7 +22,7 @@ def incremental_song_stats(
     stats = StoredSongStats(spark, output_folder(spark, output_dir, "song_stats"))
     stats.initialize(read_plays(spark, data_dir))
     feed = read_play_feed(spark, data_dir)
-    for load, events in enumerate(cut_into_loads(feed, clock_seconds("received_at"), loads), 1):
+    for load, events in enumerate(cut_into_loads(feed, "received_at", loads), 1):
         stats.merge(events, load)
     return stats.read()
 

@@ -40,14 +40,15 @@ def append_load(rows: DataFrame, path: str, load: int, *partition_by: str) -> No
     overwrite_partitions(rows.withColumn(LOAD, F.lit(load)), path, *partition_by, LOAD)
 
 
-def cut_into_loads(rows: DataFrame, position: Column, loads: int) -> list[DataFrame]:
-    """Cut a table into consecutive ranges of an integer expression. Every run cuts at the same places."""
-    first, last = rows.agg(F.min(position), F.max(position)).first()
+def cut_into_loads(rows: DataFrame, column: str, loads: int) -> list[DataFrame]:
+    """Cut a table into equally wide ranges of an integer or time column. Every run cuts at the same places."""
+    first, last = rows.agg(F.min(column), F.max(column)).first()
     if first is None:
         return [rows] * loads
     ends = [first + (last - first) * number // loads for number in range(1, loads + 1)]
-    later = [rows.where((position > start) & (position <= end)) for start, end in zip(ends, ends[1:])]
-    return [rows.where(position <= ends[0]), *later]
+    beyond = [F.col(column) > F.lit(str(end)).cast(rows.schema[column].dataType) for end in ends]
+    later = [rows.where(past_start & ~past_end) for past_start, past_end in zip(beyond, beyond[1:])]
+    return [rows.where(~beyond[0] | F.isnull(column)), *later]
 
 
 class EventLedger:
@@ -66,9 +67,8 @@ class EventLedger:
         received_on = F.expr("coalesce(string(date(received_at)), 'unknown')")
         dates = [date for (date,) in events.select(received_on).distinct().collect()]
         earlier = self._read(dates, events.schema).where(F.col(LOAD) < load)
-        unseen = events.distinct().join(earlier.select("event_id"), "event_id", "left_anti")
-        by_date = unseen.withColumn("received_on", received_on).hint("rebalance", "received_on")
-        append_load(by_date, self.path, load, "received_on")
+        unseen = events.dropDuplicates(["event_id"]).join(earlier.select("event_id"), "event_id", "left_anti")
+        append_load(unseen.withColumn("received_on", received_on), self.path, load, "received_on")
         return self._read(dates, events.schema).where(F.col(LOAD) == load).select(*events.columns)
 
     def _read(self, dates: list[str], event_schema: StructType) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.plans.ordered import with_running_total
+from earshot.plans.workspace import materialize
 from earshot.sources import files
 
 
@@ -15,7 +16,7 @@ def read_lines(spark: SparkSession, path: str, *, keep_own_name: bool = True) ->
     As everywhere in Spark, names that start with ``_`` or ``.`` are passed over.
     """
     files.require(spark, path)
-    dropped_segments = files.depth(spark, path) - (1 if keep_own_name else 0)
+    dropped_segments = files.depth(spark, path) - (1 if keep_own_name or not files.is_folder(spark, path) else 0)
     above = rf"\A[^:/]+:(?://[^/]*)?/(?:[^/]+/){{{dropped_segments}}}"
     encoded = F.regexp_replace("_metadata.file_path", above, "")
     lines = spark.read.text(path, recursiveFileLookup=True).select(
@@ -25,4 +26,4 @@ def read_lines(spark: SparkSession, path: str, *, keep_own_name: bool = True) ->
         F.col("value").alias("line_text"),
     )
     numbered = with_running_total(lines, ["file_path"], F.col("split_start"), ["position"], F.lit(1))
-    return numbered.select("file_path", F.col("running_total").alias("line_no"), "line_text")
+    return materialize(numbered.select("file_path", F.col("running_total").alias("line_no"), "line_text"))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot import schemas
-from earshot.functions.times import clock_seconds
 from earshot.sources.stored import EventLedger, cut_into_loads
 
 
@@ -59,7 +58,7 @@ class FeedJob(ABC):
     def replay(self, archive: DataFrame, deliveries: int = 3) -> DataFrame:
         """Stream an archived feed through the job in order of receipt, stopping and resuming between deliveries."""
         inbox = f"{self.root}/inbox"
-        for delivery in cut_into_loads(archive, clock_seconds("received_at"), deliveries):
+        for delivery in cut_into_loads(archive, "received_at", deliveries):
             delivery.write.mode("append").parquet(inbox)
             self.catch_up(read_feed(self.spark, inbox))
         return self.read()
