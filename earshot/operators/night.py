@@ -18,9 +18,9 @@ SHORTEST_HISTOGRAM_END = 13
 
 def night_counts(plays: DataFrame, night: NightHours = NIGHT) -> DataFrame:
     """Night plays and all plays per user. Plays without a user form one row."""
-    return plays.groupBy("user_id").agg(
-        F.count_if(at_night(play_time(plays), night)).alias("night_play_count"),
-        F.count("*").alias("total_play_count"),
+    hours = plays.select("user_id", F.hour(play_time(plays)).alias("hour"))
+    return hours.groupBy("user_id").agg(
+        F.count_if(night.contain(F.col("hour"))).alias("night_play_count"), F.count("*").alias("total_play_count")
     )
 
 

@@ -3,9 +3,10 @@ from contextlib import contextmanager
 
 import pytest
 
+from earshot import schemas
 from earshot.session import build_session
-from tests import awkward
-from tests.support import TABLE_SCHEMAS, write_tables
+from tests import awkward, example
+from tests.support import TABLE_SCHEMAS, frame, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +66,13 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in TABLE_SCHEMAS})
+
+
+@pytest.fixture(scope="session")
+def plays(spark):
+    return frame(spark, example.PLAYS, schemas.PLAYS)
+
+
+@pytest.fixture(scope="session")
+def songs(spark):
+    return frame(spark, example.SONGS, schemas.SONGS)

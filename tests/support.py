@@ -78,3 +78,19 @@ def final_plan_of(table):
     """The plan that adaptive execution ended up running."""
     table.collect()
     return plan_of(table).split("== Initial Plan ==")[0]
+
+
+def write_file(path, *lines):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines))
+    return str(path)
+
+
+def write_csv_file(path, schema, records):
+    rows = [",".join("" if value is None else str(value) for value in record) for record in records]
+    return write_file(path, ",".join(schema.names), *rows)
+
+
+def csv_lines(folder):
+    """The lines of a result folder's parts, in order."""
+    return [line for part in sorted(folder.glob("*.csv")) for line in part.read_text().splitlines()]
