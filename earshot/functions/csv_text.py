@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
-INTEGER = r"\A-?\d++\z"
 DECIMAL = r"\A-?\d++(?:\.\d++)?\z"
 
 

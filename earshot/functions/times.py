@@ -12,16 +12,29 @@ DAY = 24 * HOUR
 
 LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_LOG_TIME_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def parse_time(text: Column, fmt: str = LOG_TIME_FORMAT) -> Column:
-    """The time that ``text`` states, or null unless it is a real time written exactly in ``fmt``."""
+def _has_log_layout(column: str) -> Column:
+    """Of the texts that Spark can cast to a time, whether this one is laid out exactly as ``LOG_TIME_FORMAT``.
+
+    The cast also takes short fields, padding, signs, year 0, a 'T', fractions and zones. Within 19 bytes, each of
+    these moves a separator or changes an end. A pattern would say the same, but doubles the cost of scanning the log.
+    """
+    text, raw = f"`{column}`", f"binary(`{column}`)"
+    return F.expr(f"""
+        octet_length({text}) = 19 AND {text} >= '0001'
+        AND substr({raw}, 5, 1) = binary('-')
+        AND substr({raw}, 11, 1) = binary(' ')
+        AND substr({raw}, 17, 1) = binary(':')
+        AND substr({raw}, 19, 1) >= binary('0') AND substr({raw}, 19, 1) <= binary('9')""")
+
+
+def parse_time(column: str, fmt: str = LOG_TIME_FORMAT) -> Column:
+    """The time that a text column states, or null unless it is a real time written exactly in ``fmt``."""
     if fmt == LOG_TIME_FORMAT:
-        # The cast checks the calendar about twice as fast as a pattern parser, but accepts too many layouts.
-        return F.when(text.rlike(_LOG_TIME_SHAPE), text.try_cast("timestamp_ntz"))
-    return F.when(F.try_to_timestamp(text, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(text, F.lit(fmt)))
+        return F.when(_has_log_layout(column), F.col(column).try_cast("timestamp_ntz"))
+    return F.when(F.try_to_timestamp(column, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(column, F.lit(fmt)))
 
 
 def clock_seconds(time: Column | str) -> Column:

@@ -97,7 +97,7 @@ def chart_tables(
         tables["hours"] = plays_by_hour(plays)
     if profile is not None:
         position = F.row_number().over(Window.orderBy(F.desc("night_play_count"), "user_id"))
-        tables["night_counts"] = night_count_histogram(profile)
+        tables["night_counts"] = night_count_histogram(profile).orderBy("night_play_count")
         tables["top_owls"] = top_night_owls(profile, top_n).withColumn("position", position)
     if loyalty is not None:
         no_nights = loyalty.selectExpr("user_id", "0D AS night_play_proportion").limit(0)

@@ -61,7 +61,7 @@ def load_folders(lines: DataFrame, columns: Sequence[str] = tuple(schemas.PLAYS.
     notices = _notices(report)
     _warn(notices)
     records = records_by_name(lines, report.where("status = 'read'"), columns)
-    return FolderLoad(records.select("file_path", "line_no", "record.*"), report, notices)
+    return FolderLoad(records.select("file_path", "line_no", *columns), report, notices)
 
 
 def load_csv_by_name(spark: SparkSession, path: str, schema: StructType = schemas.PLAYS) -> DataFrame:

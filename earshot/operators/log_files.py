@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot import schemas
-from earshot.functions.csv_text import DECIMAL, INTEGER, field_at, split_fields, truncated_int, unquote
+from earshot.functions.csv_text import DECIMAL, field_at, split_fields, truncated_int, unquote
 from earshot.functions.times import parse_time
 from earshot.plans.skew import lookup
 from earshot.plans.workspace import materialize
 
-# Column types from narrowest to widest, each with its bit in the set of types that a value fits.
-_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
+# Column types in order of preference. Each numeric one also holds the values of those before it.
+_TYPES = ["int", "bigint", "double", "timestamp", "string"]
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -96,8 +96,8 @@ def _records(lines: DataFrame, headers: DataFrame, **header_facts: Column) -> Da
 def records_by_name(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records of the files in ``headers``, with the text under the first header of each name in ``columns``.
 
-    The text is in a struct ``record``, null where absent or empty. ``is_whole`` says that the record's quoting and
-    its header's are sound and that both have the same number of fields.
+    Absent and empty fields are null. ``is_whole`` says that the record's quoting and its header's are sound and that
+    both have the same number of fields.
     """
     named = headers.withColumn("names", header_names())
     positions = F.array(*[F.array_position("names", name).cast("int") for name in columns])
@@ -107,7 +107,7 @@ def records_by_name(lines: DataFrame, headers: DataFrame, columns: Sequence[str]
         "line_no",
         "line_text",
         F.expr("coalesce(array_size(fields) = width, false) AS is_whole"),
-        F.struct(*values).alias("record"),
+        *values,
     )
 
 
@@ -118,35 +118,39 @@ def _csv_lines(lines: DataFrame) -> DataFrame:
 def validate_records(lines: DataFrame) -> DataFrame:
     """Every record of every ``.csv`` file with its ``outcome``: the first thing wrong with it, or 'accepted'."""
     lines = _csv_lines(lines)
-    typed = records_by_name(lines, materialize(file_headers(lines)), schemas.PLAYS.names).withColumns(
-        {"ts": parse_time(F.col("record.timestamp")), "duration_sec": truncated_int(F.col("record.duration_sec"))}
-    )
+    records = records_by_name(lines, materialize(file_headers(lines)), schemas.PLAYS.names)
+    typed = records.withColumns({"ts": parse_time("timestamp"), "seconds": truncated_int(F.col("duration_sec"))})
     return typed.selectExpr(
         "file_path",
         "line_no",
         "line_text",
         """CASE WHEN NOT is_whole THEN 'malformed'
-                WHEN record.user_id IS NULL THEN 'no_user'
-                WHEN record.song_id IS NULL THEN 'no_song'
+                WHEN user_id IS NULL THEN 'no_user'
+                WHEN song_id IS NULL THEN 'no_song'
                 WHEN ts IS NULL THEN 'bad_timestamp'
-                WHEN record.duration_sec IS NOT NULL AND duration_sec IS NULL THEN 'bad_duration'
+                WHEN duration_sec IS NOT NULL AND seconds IS NULL THEN 'bad_duration'
                 ELSE 'accepted' END AS outcome""",
-        "record.user_id",
-        "record.song_id",
+        "user_id",
+        "song_id",
         "ts",
-        "duration_sec",
+        "seconds AS duration_sec",
     )
 
 
-def _types_that_fit(value: Column) -> Column:
-    is_integer = value.rlike(INTEGER)
-    fits = {
-        "int": is_integer & value.try_cast("int").isNotNull(),
-        "bigint": is_integer & value.try_cast("bigint").isNotNull(),
-        "double": value.rlike(DECIMAL),
-        "timestamp": parse_time(value).isNotNull(),
-    }
-    return sum(fits[name].cast("int") * bit for name, bit in _TYPE_BITS.items())
+def _narrowest_type(column: str) -> Column:
+    """The position in ``_TYPES`` of the first type that a value fits."""
+    value = F.col(column)
+    as_number = (
+        F.when(value.contains("."), _TYPES.index("double"))
+        .when(value.try_cast("bigint").between(-(2**31), 2**31 - 1), _TYPES.index("int"))
+        .when(value.try_cast("bigint").isNotNull(), _TYPES.index("bigint"))
+        .otherwise(_TYPES.index("double"))
+    )
+    return (
+        F.when(value.rlike(DECIMAL), as_number)
+        .when(parse_time(column).isNotNull(), _TYPES.index("timestamp"))
+        .otherwise(_TYPES.index("string"))
+    )
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -158,16 +162,17 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .selectExpr("file_path", "posexplode(if(array_size(fields) <= width, fields, NULL)) AS (position, field)")
         .where("""field NOT IN ('', '""')""")
         .withColumn("value", unquote(F.col("field")))
+        .withColumn("type", _narrowest_type("value"))
     )
     evidence = values.groupBy("file_path", "position").agg(
-        F.count("*").alias("value_count"), F.bit_and(_types_that_fit(F.col("value"))).alias("fitting")
+        F.count("*").alias("value_count"), F.min("type").alias("narrowest"), F.max("type").alias("widest")
     )
-    candidates = [F.when(F.col("fitting").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
+    widest_fits_all = (F.col("widest") <= _TYPES.index("double")) | (F.col("widest") == F.col("narrowest"))
     columns = headers.selectExpr("file_path", "posexplode(names) AS (position, column_name)")
     return columns.join(evidence, ["file_path", "position"], "left").select(
         "file_path",
         (F.col("position") + 1).alias("column_no"),
         "column_name",
-        F.coalesce(*candidates, F.lit("string")).alias("inferred_type"),
+        F.when(widest_fits_all, F.get(F.lit(_TYPES), "widest")).otherwise("string").alias("inferred_type"),
         F.zeroifnull("value_count").alias("value_count"),
     )

@@ -74,14 +74,16 @@ def night_count_histogram(profile: DataFrame) -> DataFrame:
     """Users per number of night plays, with a bin for every count from 0 to the largest (13 at least)."""
     users = profile.where("night_play_count >= 0").groupBy("night_play_count").agg(F.count("*").alias("user_count"))
     # Using both columns keeps this branch's plan equal to the other's, so Spark runs their shuffles once.
-    last_bin = users.agg(F.greatest(F.expr("max(if(user_count > 0, night_play_count, 0))"), F.lit(SHORTEST_HISTOGRAM_END)))
-    return zero_filled(users, integers_up_to(last_bin, "night_play_count")).orderBy("night_play_count")
+    last_bin = users.selectExpr(f"greatest(max(if(user_count > 0, night_play_count, 0)), {SHORTEST_HISTOGRAM_END})")
+    return zero_filled(users, integers_up_to(last_bin, "night_play_count"))
 
 
 def plays_by_hour(plays: DataFrame) -> DataFrame:
-    """Validly timed plays in each of the 24 hours of the day."""
-    counts = timed_plays(plays).groupBy(F.hour("ts").alias("hour_of_day")).agg(F.count("*").alias("play_count"))
-    return zero_filled(counts, grid(plays.sparkSession, hour_of_day=range(24))).orderBy("hour_of_day")
+    """Validly timed plays in each of the 24 hours of the day, in order."""
+    hours = timed_plays(plays).selectExpr("hour(ts) AS hour_of_day", "1 AS play_count")
+    counts = zero_filled(hours, grid(plays.sparkSession, hour_of_day=range(24)))
+    # Stating the size lets Spark order the rows without sampling and shuffling them first.
+    return counts.orderBy("hour_of_day").limit(24)
 
 
 def peak_listening_windows(plays: DataFrame, hours: int = 5) -> DataFrame:

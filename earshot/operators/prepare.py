@@ -11,7 +11,7 @@ from earshot.settings import NIGHT, NightHours
 
 def play_time(plays: DataFrame) -> Column:
     """A log's play times: its ``ts`` column if ``parse_plays`` has made one, else its parsed ``timestamp``."""
-    return F.col("ts") if "ts" in plays.columns else parse_time(F.col("timestamp"))
+    return F.col("ts") if "ts" in plays.columns else parse_time("timestamp")
 
 
 def at_night(time: Column | str, night: NightHours = NIGHT) -> Column:
@@ -41,7 +41,7 @@ def parse_plays(
     """
     if on_error not in ("null", "drop", "fail"):
         raise ValueError(f"on_error must be 'null', 'drop' or 'fail', got {on_error!r}")
-    parsed = plays.withColumn("ts", parse_time(F.col("timestamp"), fmt))
+    parsed = plays.withColumn("ts", parse_time("timestamp", fmt))
     if on_error == "drop":
         parsed = with_known(parsed, "ts")
     elif on_error == "fail":

@@ -7,7 +7,7 @@ from earshot.functions.numbers import share
 from earshot.functions.times import week_of
 from earshot.operators.prepare import listings, timed_plays, with_known
 from earshot.plans.ordered import top_per_group
-from earshot.plans.skew import lookup
+from earshot.plans.skew import fan_out, lookup
 from earshot.plans.workspace import materialize
 
 
@@ -30,9 +30,10 @@ def song_listen_stats(plays: DataFrame, songs: DataFrame) -> DataFrame:
         F.avg("duration_sec").alias("avg_duration_sec"), F.count("*").alias("play_count")
     )
     return (
-        stats.join(songs, "song_id", "left")
+        fan_out(stats, songs.select("song_id", "title", "artist"), "song_id")
         .select("song_id", "title", "artist", "avg_duration_sec", "play_count")
-        .orderBy(*most_played_first())
+        # The last key lets the sort spread the rows of a song that is listed very many times.
+        .orderBy(*most_played_first(), F.spark_partition_id())
     )
 
 

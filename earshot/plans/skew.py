@@ -1,8 +1,8 @@
 """Joins that stay balanced when a hit song or a shared account holds a large part of the rows.
 
-Nothing here forces a broadcast. A side within ``spark.sql.autoBroadcastJoinThreshold`` is left for Spark to
-broadcast; beyond it, the hot keys are salted. Adaptive skew handling alone is not enough, because it does not
-apply when the other side comes straight from an aggregate, as most of ours do.
+A table is broadcast only while its size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond that the join
+is shuffled and its hot keys are salted. Adaptive skew handling alone is not enough, because it does not apply when
+the other side comes straight from an aggregate, as most of ours do.
 """
 
 import math
@@ -77,14 +77,29 @@ def lookup(
     If ``rows`` is costly to compute, name a cheaper table with the same hot keys to sample as ``skewed_like``.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot keep unmatched rows of the table, so {how!r} is not supported")
+        raise ValueError(f"a lookup keeps no unmatched rows of the table, so {how!r} is not supported")
     keys = [keys] if isinstance(keys, str) else list(keys)
-    slices = None if fits_broadcast(table) else hot_key_slices(rows if skewed_like is None else skewed_like, keys)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    slices = hot_key_slices(rows if skewed_like is None else skewed_like, keys)
     if slices is None:
         return rows.join(table, keys, how)
     return salted(rows, slices).join(replicated(table, slices), [*keys, SALT], how).drop(SALT)
 
 
+def fan_out(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Left-join a ``table`` with one row per key to ``rows`` whose key may be skewed: ``lookup`` turned around."""
+    if fits_broadcast(rows):
+        return table.join(F.broadcast(rows), key, "left")
+    rows = rows.where(F.isnotnull(key))
+    slices = hot_key_slices(rows, [key])
+    if slices is None:
+        return table.join(rows, key, "left")
+    joined = replicated(table, slices).join(salted(rows, slices).withColumn("_matched", F.lit(True)), [key, SALT], "left")
+    # A hot key has matches, so those of its slices that received none must not appear as unmatched.
+    return joined.where(F.col("_matched") | (slices == 1)).drop(SALT, "_matched")
+
+
 @contextmanager
 def repeated_lookup(rows: DataFrame, like: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that inner-joins ``rows`` to one table after another, each about as large as ``like``.

@@ -7,8 +7,9 @@ size, which a plain checkpoint does not.
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -51,10 +52,22 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute a table now, into a scratch folder of its own that lasts until the application ends."""
     path = new_folder(table.sparkSession, "scratch")
     stored = save_parquet(table, path)
-    files.remove_at_exit(table.sparkSession, path)
+    system, scratch = files.resolve(table.sparkSession, path)
+    system.deleteOnExit(scratch)
     return stored
 
 
+@contextmanager
+def materialized(table: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream that never ends doesn't pile up scratch folders."""
+    path = new_folder(table.sparkSession, "scratch")
+    try:
+        yield save_parquet(table, path)
+    finally:
+        system, scratch = files.resolve(table.sparkSession, path)
+        system.delete(scratch, True)
+
+
 def materialize_measured(table: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, also returning whole-table aggregates that are gathered during the same pass."""
     observation = Observation()

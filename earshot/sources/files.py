@@ -1,20 +1,22 @@
 """Path checks through Hadoop's file system layer, so that they work wherever Spark can read."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path's Hadoop ``FileSystem`` and ``Path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.isDirectory(location)
 
 
@@ -26,29 +28,23 @@ def require(spark: SparkSession, *paths: str) -> None:
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return bool(system.globStatus(location))
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
 def depth(spark: SparkSession, path: str) -> int:
     """How many segments the absolute form of a path has."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).depth()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it, unless it exists."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.createNewFile(location)
-
-
-def remove_at_exit(spark: SparkSession, scratch_path: str) -> None:
-    """Have a scratch folder that this application has just made removed when the application ends."""
-    system, location = _resolve(spark, scratch_path)
-    system.deleteOnExit(location)

@@ -7,10 +7,11 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from earshot.plans.workspace import materialized
 from earshot.sources import files
 from earshot.sources.tables import empty_table
 
@@ -126,9 +127,11 @@ class KeyedTable:
 
     def add(self, increments: DataFrame, load: int) -> None:
         """Add one row of increments per key to a table whose other columns are all sums."""
-        stored = self.read(before=load, matching=increments.select(*self.keys))
         sums = [F.sum(name).alias(name) for name in self.values]
-        self.upsert(stored.unionByName(increments).groupBy(*self.keys).agg(*sums), load)
+        # Knowing the increments' real size lets Spark broadcast few keys instead of shuffling the whole table.
+        with materialized(increments) as added:
+            stored = self.read(before=load, matching=added.select(*self.keys))
+            self.upsert(stored.unionByName(added).groupBy(*self.keys).agg(*sums), load)
 
     def _folder(self, kind: str, load: int) -> str:
         return f"{self.path}/{kind}-{load:010d}"

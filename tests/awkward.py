@@ -54,7 +54,8 @@ def _plays(chance, sessions):
             song = "s0" if chance.random() < 1 / 3 else chance.choice(_SONGS)
             text = chance.choice(BAD_TIMES + EDGE_TIMES) if chance.random() < 0.1 else str(time)
             plays += [(user, song, text, chance.choice(DURATIONS))] * chance.choice([1, 1, 1, 2])
-    return plays + [("loyal", "s29", "2024-03-05 12:00:00", 10)] * 3 + [("never timed", "only once", None, None)]
+    plays += [("loyal", "s29", "2024-03-05 12:00:00", 10)] * 3
+    return [*plays, ("never timed", "only once", None, None), (None,) * 4]
 
 
 def _attributes(chance):
@@ -65,7 +66,7 @@ def _attributes(chance):
 def _songs(chance):
     listed = [(song, *_attributes(chance)) for song in _SONGS if song != "unlisted"]
     conflicting = [(song, *_attributes(chance)) for song in (None, "s0", "s3", "s3")]
-    return listed + conflicting + listed[4:7] + [("unplayed", "x" * 5000, "Ann", "Pop", None)]
+    return listed + conflicting + listed[4:7] + [("unplayed", "x" * 5000, "Ann", "Pop", None), (None,) * 5]
 
 
 def _feed(chance):

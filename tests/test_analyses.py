@@ -1,11 +1,13 @@
 """The core analyses against results worked out by hand."""
 
+import itertools
 from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
 
 from earshot import schemas
+from earshot.jobs.charts import chart_tables
 from earshot.operators import genres, listeners, night, prepare
 from earshot.operators.songs import song_listen_stats
 from earshot.settings import NightHours, SegmentRules
@@ -86,7 +88,7 @@ def test_every_hour_has_a_row(plays):
 def test_the_histogram_has_every_bin_up_to_the_largest_count(spark, largest, bins):
     profile = frame(spark, [("a", 1), ("b", 1), ("c", largest)], "user_id string, night_play_count bigint")
     expected = [(count, {1: 2, largest: 1}.get(count, 0)) for count in range(bins)]
-    assert ordered_rows(night.night_count_histogram(profile)) == expected
+    assert ordered_rows(chart_tables(None, profile, None)["night_counts"]) == expected
 
 
 def test_top_night_owls_break_ties_by_id(plays):
@@ -139,6 +141,27 @@ def test_only_real_times_in_the_exact_format_are_valid(spark, configured, ansi):
         assert_rows(parsed, expected + [(text, None, None) for text in awkward.BAD_TIMES])
 
 
+def test_no_text_of_the_right_length_passes_for_a_time_that_it_does_not_state(spark):
+    # Made-up near misses: every change of two characters, and every way to shorten fields and pad the rest.
+    model, marks = "2024-11-12 13:14:15", "01 -:.+TZ\t\x7f"
+    texts = set()
+    for (i, j), (a, b) in itertools.product(itertools.combinations(range(19), 2), itertools.product(marks, repeat=2)):
+        texts.add(model[:i] + a + model[i + 1 : j] + b + model[j + 1 :])
+    for lead, *fields in itertools.product(["", "  ", "11", *marks], *[["1", "11"]] * 5):
+        short = "{}2024-{}-{} {}:{}:{}".format(lead, *fields)
+        tails = itertools.product(marks, repeat=min(max(19 - len(short), 0), 3))
+        texts.update((short + "".join(tail)).ljust(19, "0") for tail in tails)
+
+    def is_valid(text):
+        try:
+            return datetime.strptime(text, "%Y-%m-%d %H:%M:%S").isoformat(" ") == text
+        except ValueError:
+            return False
+
+    accepted = prepare.timed_plays(frame(spark, [(text,) for text in texts], "timestamp string")).select("timestamp")
+    assert_rows(accepted, [(text,) for text in texts if is_valid(text)])
+
+
 def test_a_log_in_another_format_flows_on_once_parsed(spark):
     log = frame(spark, [("u1", "s1", "10/03/2024 02:30", 1), ("u1", "s1", "31/02/2024 02:30", 1)], schemas.PLAYS)
     parsed = prepare.parse_plays(log, "dd/MM/yyyy HH:mm")

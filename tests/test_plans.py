@@ -14,7 +14,7 @@ from earshot.operators.durations import song_listen_time_spread
 from earshot.operators.songs import top_songs_per_genre
 from earshot.plans import workspace
 from earshot.plans.ordered import with_next, with_running_total
-from earshot.plans.skew import lookup
+from earshot.plans.skew import fan_out, lookup
 from earshot.sources.tables import read_plays, read_songs
 from tests.support import assert_rows, final_plan_of, frame, ordered_rows, plan_of
 
@@ -53,6 +53,14 @@ def test_a_salted_lookup_equals_a_plain_join(spark, without_broadcasts, how):
     assert_rows(salted, ordered_rows(rows.join(table, "key", how)))
 
 
+def test_a_salted_fan_out_keeps_each_unmatched_key_once(spark, without_broadcasts):
+    rows = spark.range(0, 6000, 1, 2).selectExpr("CASE id % 3 WHEN 0 THEN 2 WHEN 1 THEN 3 END AS key", "'copy' AS value")
+    table = frame(spark, [(2,), (4,), (None,)], "key int")
+    salted = fan_out(table, rows, "key")
+    assert "_salt" in plan_of(salted)
+    assert_rows(salted, [(2, "copy")] * 2000 + [(4, None), (None, None)])
+
+
 def test_stretches_are_joined_up_as_if_each_group_were_sorted_whole(spark):
     chance = random.Random(2)
     groups = {key: sorted(chance.sample(range(-500, 500), 120)) for key in (None, "null", "", "a")}
@@ -91,7 +99,7 @@ def test_the_log_is_scanned_once_for_the_needed_columns_and_stays_out_of_python(
     plan = final_plan_of(analysis(log, catalogue))
     (scan,) = scans_of_the_log(plan)
     assert f"ReadSchema: struct<{columns}>" in scan
-    assert plan.count("RLIKE") <= 1
+    assert plan.count("try_cast(timestamp") <= 1
     assert not any(node in plan for node in ("Python", "Pandas", "Cartesian", "NestedLoop"))
 
 
