@@ -6,11 +6,11 @@ them however many plays there are.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.numbers import total
-from earshot.functions.times import DAY, clock_seconds, date_of, from_clock_seconds, week_of
+from earshot.functions.times import DAY, HOUR, clock_seconds, date_of, from_clock_seconds, week_of
 from earshot.operators.prepare import at_night, attribute_plays, timed_plays
 from earshot.plans.ordered import with_running_total
 from earshot.settings import NIGHT, NightHours
@@ -51,11 +51,15 @@ def rolling_active_listeners(
     )
 
 
+def _active_weeks(plays: DataFrame) -> DataFrame:
+    return timed_plays(plays, "user_id").select("user_id", week_of("ts").alias("week")).distinct()
+
+
 def weekly_cohort_retention(plays: DataFrame) -> DataFrame:
     """For the users who first played in each week, how many played in that and every later week."""
-    weeks = timed_plays(plays, "user_id").select("user_id", week_of("ts").alias("week")).distinct()
     return (
-        weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+        _active_weeks(plays)
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) DIV 7) AS weeks_since"))
         .agg(F.count("*").alias("active_users"))
         .withColumn("cohort_users", F.max("active_users").over(Window.partitionBy("cohort_week")))
@@ -63,25 +67,71 @@ def weekly_cohort_retention(plays: DataFrame) -> DataFrame:
     )
 
 
-def peak_concurrent_plays(plays: DataFrame) -> DataFrame:
-    """Each date's greatest number of plays running as one starts, and the first moment that reaches it."""
+def weekly_listener_lifecycle(plays: DataFrame) -> DataFrame:
+    """Each week's listeners as new, retained from the week before or returning after a pause, and those it lost.
+
+    Only weeks with plays have a row, so that the week after the log ends doesn't appear to lose everyone.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("week")
+    alike = (
+        _active_weeks(plays)
+        .select(
+            "week",
+            F.datediff("week", F.lag("week").over(in_order)).alias("days_away"),
+            F.datediff(F.lead("week").over(in_order), "week").eqNullSafe(7).alias("stays"),
+        )
+        .groupBy("week", "days_away", "stays")
+        .count()
+    )
+    return (
+        alike.selectExpr("*", "stack(2, week, true, date_add(week, 7), false) AS (week_start, present)")
+        .groupBy("week_start")
+        .agg(
+            F.expr("sum(if(present, count, 0)) AS active_users"),
+            F.expr("sum(if(present AND days_away IS NULL, count, 0)) AS new_users"),
+            F.expr("sum(if(present AND days_away = 7, count, 0)) AS retained_users"),
+            F.expr("sum(if(present AND days_away > 7, count, 0)) AS returning_users"),
+            F.expr("sum(if(present OR stays, 0, count)) AS lapsed_users"),
+        )
+        .where("active_users > 0")
+    )
+
+
+def _plays_running(plays: DataFrame, *keys: str) -> DataFrame:
+    """For each ``moment`` at which plays start: how many ``starts`` there are and how many plays are then ``running``."""
     start = clock_seconds("ts")
     changes = (
-        timed_plays(plays.where("duration_sec > 0"))
-        .select(start.alias("start"), (start + F.col("duration_sec")).alias("end"))
-        .unpivot([], ["start", "end"], "edge", "second")
-        .groupBy("second")
+        timed_plays(plays.where("duration_sec > 0"), *keys)
+        .select(*keys, start.alias("start"), (start + F.col("duration_sec")).alias("end"))
+        .unpivot(list(keys), ["start", "end"], "edge", "second")
+        .groupBy(*keys, "second")
         .agg(F.expr("count_if(edge = 'start') AS starts"), F.expr("count_if(edge = 'end') AS ends"))
     )
-    running = with_running_total(changes, [], F.floor(F.col("second") / DAY), ["second"], F.expr("starts - ends"))
+    swept = with_running_total(changes, keys, F.floor(F.col("second") / DAY), ["second"], F.expr("starts - ends"))
+    return swept.where("starts > 0").select(
+        *keys, from_clock_seconds(F.col("second")).alias("moment"), "starts", F.col("running_total").alias("running")
+    )
+
+
+def _peak() -> list[Column]:
+    return [F.max("running").alias("peak_plays"), F.expr("min_by(moment, struct(-running, moment)) AS peak_at")]
+
+
+def peak_concurrent_plays(plays: DataFrame) -> DataFrame:
+    """Each date's greatest number of plays running as one starts, and the first moment that reaches it."""
+    return _plays_running(plays).groupBy(date_of("moment").alias("play_date")).agg(*_peak())
+
+
+def simultaneous_listening(plays: DataFrame, longest_play: int = HOUR) -> DataFrame:
+    """The accounts that have had several plays running at once, a sign of sharing: how often, how many and when.
+
+    A duration beyond ``longest_play`` comes from a player that never reported its end, and says nothing about overlap.
+    """
     return (
-        running.where("starts > 0")
-        .withColumn("moment", from_clock_seconds(F.col("second")))
-        .groupBy(date_of("moment").alias("play_date"))
-        .agg(
-            F.max("running_total").alias("peak_plays"),
-            F.expr("min_by(moment, struct(-running_total, moment)) AS peak_at"),
-        )
+        _plays_running(plays.where(F.col("duration_sec") <= longest_play), "user_id")
+        .groupBy("user_id")
+        .agg(F.sum("starts").alias("play_count"), F.expr("sum(if(running > 1, starts, 0)) AS overlapping_plays"), *_peak())
+        .where("peak_plays > 1")
     )
 
 

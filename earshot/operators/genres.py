@@ -68,6 +68,17 @@ def most_loyal_users(loyalty: DataFrame, n: int = 10) -> DataFrame:
     return with_known(loyalty, "user_id").orderBy(F.desc("loyalty_score"), "user_id").limit(n)
 
 
+def proven_loyal_users(loyalty: DataFrame, threshold: float = RULES.loyalty_threshold, z: float = 1.645) -> DataFrame:
+    """The users with enough plays to show that their loyalty exceeds the threshold; one play always scores 1.
+
+    ``loyalty_floor`` is the lower end of the Wilson score interval, by default at 95% one-sided confidence.
+    """
+    score, plays = F.col("loyalty_score"), F.col("total_plays").cast("double")
+    margin = z * F.sqrt(score * (1 - score) / plays + z**2 / (4 * plays * plays))
+    floor = (score + z**2 / (2 * plays) - margin) / (1 + z**2 / plays)
+    return loyalty.withColumn("loyalty_floor", floor).where(F.col("loyalty_floor") > threshold)
+
+
 def loyalty_from_favorites(favorites: DataFrame, plays: DataFrame) -> DataFrame:
     """Rebuild loyalty from saved favorites and the log when the catalogue is not at hand.
 

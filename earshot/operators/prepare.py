@@ -31,6 +31,11 @@ def timed_plays(plays: DataFrame, *required: str) -> DataFrame:
     return with_known(plays, "ts", *required)
 
 
+def untimed_plays(plays: DataFrame) -> DataFrame:
+    """The plays whose timestamp is missing or invalid."""
+    return plays.where(play_time(plays).isNull())
+
+
 def parse_plays(
     plays: DataFrame, fmt: str = LOG_TIME_FORMAT, on_error: str = "null", night: NightHours = NIGHT
 ) -> DataFrame:

@@ -69,3 +69,40 @@ def approx_genre_reach(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Store a listener sketch per genre and week, and estimate weekly and overall reach from the stored sketches."""
     sketches = audience.genre_reach_sketches(read_plays(spark, data_dir), read_songs(spark, data_dir))
     return audience.genre_reach(save_parquet(sketches, output_folder(spark, output_dir, "genre_reach_sketches")))
+
+
+def weekly_listener_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each week's listeners into new, retained and returning ones, and count those who lapsed."""
+    return audience.weekly_listener_lifecycle(read_plays(spark, data_dir))
+
+
+WEEKLY_LISTENER_LIFECYCLE_SQL = f"""
+    WITH weeks AS (
+        SELECT user_id, date_trunc('week', ts)::DATE AS monday, min(monday) OVER (PARTITION BY user_id) AS joined
+        FROM {TIMED_PLAYS} WHERE user_id IS NOT NULL GROUP BY user_id, monday),
+    counts AS (
+        SELECT now.monday AS week_start, count(*) AS active_users,
+               count(*) FILTER (now.monday = now.joined) AS new_users, count(was.user_id) AS retained_users
+        FROM weeks AS now LEFT JOIN weeks AS was ON was.user_id = now.user_id AND was.monday = now.monday - 7
+        GROUP BY ALL)
+    SELECT now.*, now.active_users - now.new_users - now.retained_users AS returning_users,
+           coalesce(was.active_users, 0) - now.retained_users AS lapsed_users
+    FROM counts AS now LEFT JOIN counts AS was ON was.week_start = now.week_start - 7"""
+
+
+def simultaneous_listening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the accounts on which several plays run at once, whose taste and hours are likely several people's."""
+    return audience.simultaneous_listening(read_plays(spark, data_dir))
+
+
+SIMULTANEOUS_LISTENING_SQL = f"""
+    WITH spans AS (
+        SELECT user_id, ts, ts + to_seconds(duration_sec) AS finish
+        FROM {TIMED_PLAYS} WHERE duration_sec BETWEEN 1 AND 3600),
+    moments AS (
+        SELECT user_id, moment, starts, count(*) AS running
+        FROM (SELECT user_id, ts AS moment, count(*) AS starts FROM spans GROUP BY ALL) JOIN spans USING (user_id)
+        WHERE ts <= moment AND moment < finish GROUP BY ALL)
+    SELECT user_id, sum(starts)::BIGINT AS play_count, (sum(starts) FILTER (running > 1))::BIGINT AS overlapping_plays,
+           max(running) AS peak_plays, first(moment ORDER BY running DESC, moment) AS peak_at
+    FROM moments GROUP BY user_id HAVING peak_plays > 1"""

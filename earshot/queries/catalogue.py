@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.jobs.maintenance import StoredCatalogue, StoredFavorites
-from earshot.operators import catalogue
+from earshot.operators import catalogue, repairs
 from earshot.plans.workspace import output_folder, save_parquet
 from earshot.queries.shared_sql import LOYALTY, TIMED_PLAYS, loyalty_of
 from earshot.sources.stored import cut_into_loads
@@ -32,6 +32,11 @@ CATALOGUE_RECONCILIATION_SQL = """
     FROM listed FULL JOIN played USING (song_id) WHERE song_id IS NOT NULL"""
 
 
+def catalogue_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the artists, genres and moods that are split by case, padding or Unicode form, with the spelling to use."""
+    return repairs.spelling_variants(read_songs(spark, data_dir))
+
+
 def catalogue_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 3) -> DataFrame:
     """Store the catalogue and merge its additions, corrections and removals into it, load by load."""
     stored = StoredCatalogue(spark, output_folder(spark, output_dir, "catalogue"))

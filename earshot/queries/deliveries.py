@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.jobs.deliveries import PlayIngest, load_folders
-from earshot.operators.log_files import file_report, infer_column_types
+from earshot.operators.log_files import file_report, infer_column_types, resent_files
 from earshot.plans.workspace import output_folder
 from earshot.queries.shared_sql import VALID_TIME
 from earshot.sources.tables import read_log_lines
@@ -47,6 +47,20 @@ LOG_FILE_REPORT_SQL = f"""
     FROM choices LEFT JOIN {_LINES} USING (file_path) GROUP BY file_path, chosen"""
 
 
+def resent_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the delivered files that repeat another one, before a load counts their plays twice."""
+    return resent_files(read_log_lines(spark, data_dir))
+
+
+RESENT_LOG_FILES_SQL = """
+    SELECT file_path,
+           first_value(file_path) OVER (PARTITION BY content ORDER BY length(file_path), file_path) AS original_path,
+           len(content) - 1 AS record_count
+    FROM (SELECT file_path, list(line_no || ':' || line_text ORDER BY line_no) AS content
+          FROM log_lines WHERE line_text <> '' GROUP BY file_path)
+    QUALIFY file_path <> original_path AND record_count > 0"""
+
+
 def read_log_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all delivered folders as one play log, matching columns by name and skipping files that can't be read."""
     return load_folders(read_log_lines(spark, data_dir)).records

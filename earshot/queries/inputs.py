@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import prepare
-from earshot.queries.shared_sql import PARSED_PLAYS
+from earshot.operators import prepare, repairs
+from earshot.queries.shared_sql import PARSED_PLAYS, VALID_TIME
 from earshot.sources.tables import read_plays, read_songs
 
 
@@ -31,3 +31,29 @@ def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 INPUT_AUDIT_SQL = f"""
     SELECT count(*) AS play_rows, (SELECT count(*) FROM songs) AS song_rows, count(*) - count(ts) AS bad_timestamp_rows
     FROM {PARSED_PLAYS}"""
+
+
+def recovered_play_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the plays that time analyses ignore, with what is wrong with each timestamp and the time it still tells."""
+    return repairs.recover_times(prepare.untimed_plays(read_plays(spark, data_dir)))
+
+
+RECOVERED_PLAY_TIMESTAMPS_SQL = rf"""
+    WITH classified AS (
+        SELECT *, timestamp AS t, regexp_replace(t, '[0-9]', '9', 'g') AS shape,
+               CASE WHEN coalesce(t, '') = '' THEN 'missing'
+                    WHEN shape = '9999-99-99 99:99:99' THEN 'impossible'
+                    WHEN trim(shape, ' ') = '9999-99-99 99:99:99' THEN 'padded'
+                    WHEN regexp_full_match(shape, '9999-99-99 99:99:99\.9+') THEN 'fraction'
+                    WHEN regexp_full_match(shape, '9999-99-99T99:99:99(\.9+)?Z?') THEN 'iso_8601'
+                    WHEN shape = '99/99/9999 99:99:99' THEN 'month_first'
+                    WHEN shape = '9999-99-99 99:99' THEN 'no_seconds'
+                    WHEN shape = '9999-99-99' THEN 'date_only' ELSE 'unreadable' END AS defect
+        FROM {PARSED_PLAYS} WHERE ts IS NULL)
+    SELECT user_id, song_id, t AS timestamp, duration_sec, defect, ts
+    FROM (SELECT * REPLACE ({VALID_TIME} AS ts)
+          FROM (SELECT * REPLACE (
+                    CASE WHEN defect IN ('padded', 'fraction', 'iso_8601') THEN replace(trim(t), 'T', ' ')[:19]
+                         WHEN defect = 'month_first' THEN t[7:10] || '-' || t[1:2] || '-' || t[4:5] || t[11:]
+                         WHEN defect = 'no_seconds' THEN t || ':00' END AS timestamp)
+                FROM classified))"""

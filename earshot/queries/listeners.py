@@ -83,3 +83,14 @@ WEEKLY_FAVORITE_SHIFTS_SQL = f"""
     FROM favorites AS earlier
     JOIN favorites AS later ON later.user_id = earlier.user_id AND later.week_start = earlier.week_start + 7
     GROUP BY ALL"""
+
+
+def proven_loyal_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the users whose loyalty is above 80% beyond reasonable doubt, unlike those with only a few plays."""
+    return genres.proven_loyal_users(genres.genre_loyalty(read_plays(spark, data_dir), read_songs(spark, data_dir)))
+
+
+PROVEN_LOYAL_USERS_SQL = f"""
+    SELECT * EXCLUDE (k, n, z), (k + z * z / 2 - z * sqrt(k * (n - k) / n + z * z / 4)) / (n + z * z) AS loyalty_floor
+    FROM (SELECT *, top_genre_plays AS k, total_plays AS n, 1.645::DOUBLE AS z FROM {LOYALTY})
+    WHERE loyalty_floor > 0.8"""

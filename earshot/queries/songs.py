@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import durations, songs
+from earshot.operators import durations, payouts, songs
 from earshot.queries.shared_sql import TIMED_PLAYS
 from earshot.sources.tables import read_plays, read_songs
 
@@ -20,6 +20,24 @@ ARTIST_LISTEN_STATS_SQL = """
     GROUP BY artist"""
 
 
+def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide a royalty pool among artists by plays and by listeners, to show who gains from a few heavy accounts."""
+    return payouts.artist_payout_shares(read_plays(spark, data_dir), read_songs(spark, data_dir))
+
+
+ARTIST_PAYOUT_SHARES_SQL = """
+    WITH credits AS (
+        SELECT song_id, artist, 1 / count(*) OVER (PARTITION BY song_id) AS split
+        FROM songs WHERE artist IS NOT NULL GROUP BY song_id, artist),
+    earning AS (
+        SELECT song_id, count(*) OVER () AS all_plays, count(DISTINCT user_id) OVER () AS all_users,
+               count(*) OVER (PARTITION BY user_id) AS own_plays
+        FROM plays SEMI JOIN credits USING (song_id) WHERE user_id IS NOT NULL AND duration_sec >= 30)
+    SELECT artist, sum(split) AS earning_plays, sum(split / all_plays) AS pro_rata_share,
+           sum(split / own_plays / all_users) AS user_centric_share
+    FROM earning JOIN credits USING (song_id) GROUP BY artist"""
+
+
 def song_listen_time_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each song's quartiles of listen time and the share of its plays that are skips."""
     return durations.song_listen_time_spread(read_plays(spark, data_dir))

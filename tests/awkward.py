@@ -18,6 +18,9 @@ BAD_TIMES = [
     " 2024-03-01 01:00:00",
     "2024-3-1 1:00:00",
     "2024-03-01 01:00",
+    "2024-03-01",
+    "03/10/2024 02:30:00",
+    "13/01/2024 01:00:00",
     "0000-01-01 01:00:00",
     "２０２４-03-01 01:00:00",
 ]
@@ -112,6 +115,7 @@ def _log_lines():
         "b/x/y/part-1.csv": [_HEADER, *[f"u1,s1,{text},1" for text in BAD_TIMES if text and "\n" not in text]],
         "b/x/draft.csv": ["User_ID,song_id", "u1,s1"],
         "c/notes.txt": ["done"],
+        "c/notes_again.txt": ["done"],
         "d/types.csv": ["i,l,d,huge,t,s,none", f"-1,2147483648,1,{10**20},2024-03-10 02:30:00,1,", '"2",1,0.5,1,,x,""'],
         "d/long.csv": [_HEADER, '"' + 'ab""' * 20_000 + '",s1,2024-03-01 00:00:00,1'],
     }

@@ -99,7 +99,7 @@ def test_the_log_is_scanned_once_for_the_needed_columns_and_stays_out_of_python(
     plan = final_plan_of(analysis(log, catalogue))
     (scan,) = scans_of_the_log(plan)
     assert f"ReadSchema: struct<{columns}>" in scan
-    assert plan.count("try_cast(timestamp") <= 1
+    assert plan.count("try_cast(timestamp") == columns.count("timestamp")
     assert not any(node in plan for node in ("Python", "Pandas", "Cartesian", "NestedLoop"))
 
 
