@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--songs", help="Parquet catalogue")
     follow.add_argument("--plays", help="Parquet log that the loyalty job starts from")
     follow.add_argument("--max-files", type=int, help="most files in one batch")
-    follow.add_argument("--every", help="keep running at this interval, such as '5 minutes', instead of catching up once")
+    follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'; else catch up once")
     follow.set_defaults(handle=_follow)
 
     query = commands.add_parser("query", help="run a ready-made query over a folder of Parquet tables")

@@ -141,7 +141,5 @@ def chart_points(tables: Mapping[str, DataFrame]) -> DataFrame:
     points = []
     for chart, table in tables.items():
         label, x, y = _AXES[chart]
-        points.append(
-            table.selectExpr(f"'{chart}' AS chart", f"string({label}) AS label", f"double({x}) AS x", f"double({y}) AS y")
-        )
-    return reduce(DataFrame.unionByName, points)
+        points.append(table.selectExpr(f"'{chart}'", f"string({label})", f"double({x})", f"double({y})"))
+    return reduce(DataFrame.union, points).toDF("chart", "label", "x", "y")

@@ -102,7 +102,8 @@ class PlayIngest:
 
     def outcomes(self) -> DataFrame:
         """Every record loaded so far: accepted ones with their values, the others with the reason alone."""
-        accepted = self.plays().selectExpr(*self._KEY, "'accepted' AS outcome", "user_id", "song_id", "ts", "duration_sec")
+        values = ("user_id", "song_id", "ts", "duration_sec")
+        accepted = self.plays().selectExpr(*self._KEY, "'accepted' AS outcome", *values)
         rejected = self.quarantine().selectExpr(*self._KEY, "reason AS outcome")
         return accepted.unionByName(rejected, allowMissingColumns=True)
 

@@ -26,7 +26,7 @@ class Segmentation:
 def genre_shares(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Each genre's ``share`` of a known user's plays that have a genre."""
     counts = with_known(genre_counts(with_known(plays, "user_id"), songs), "genre")
-    return counts.select("user_id", "genre", (F.col("plays") / F.sum("plays").over(Window.partitionBy("user_id"))).alias("share"))
+    return counts.selectExpr("user_id", "genre", "plays / sum(plays) OVER (PARTITION BY user_id) AS share")
 
 
 def _assign(shares: DataFrame, k: int, seeds: range) -> DataFrame:

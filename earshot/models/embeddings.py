@@ -24,7 +24,8 @@ def _centred_unit_vectors(vectors: DataFrame, axes: list[str]) -> DataFrame:
 
 def _unit_vectors(vectors: DataFrame, axes: list[str]) -> DataFrame:
     length = f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}), 1e-12) AS length"
-    return vectors.selectExpr("*", length).selectExpr("song_id", "moves", *[f"{axis} / length AS {axis}" for axis in axes])
+    scaled = [f"{axis} / length AS {axis}" for axis in axes]
+    return vectors.selectExpr("*", length).selectExpr("song_id", "moves", *scaled)
 
 
 def song_embeddings(moves: DataFrame, dimensions: int = 32, steps: int = 6, seed: int = 0) -> DataFrame:

@@ -64,4 +64,5 @@ def smooth_night_shares(profile: DataFrame) -> DataFrame:
     """Add the fitted prior and each user's posterior mean night share to a stored ``night_profile``."""
     alpha, beta = fit_night_prior(profile)
     with_prior = profile.drop("night_play_proportion").withColumns({"alpha": F.lit(alpha), "beta": F.lit(beta)})
-    return with_prior.selectExpr("*", "(night_play_count + alpha) / (total_play_count + alpha + beta) AS smoothed_share")
+    posterior_mean = "(night_play_count + alpha) / (total_play_count + alpha + beta)"
+    return with_prior.withColumn("smoothed_share", F.expr(posterior_mean))

@@ -61,7 +61,7 @@ def _popular_candidates(heard: DataFrame, popularity: DataFrame, n: int) -> Data
 
 
 def recommend_songs(plays: DataFrame, n: int = 10, jump_chance: float = 0.25) -> DataFrame:
-    """From the validly timed plays, each user's ``n`` best songs that they have not played, as ``place, song_id, score``."""
+    """From the validly timed plays, each user's ``n`` best unplayed songs as ``place, song_id, score``."""
     plays = timed_plays(plays, "user_id", "song_id")
     interests = plays.groupBy("user_id", "song_id").agg(F.log1p(F.count("*")).alias("interest"))
     (heard, measured), links = run_together(

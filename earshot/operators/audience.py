@@ -98,7 +98,7 @@ def weekly_listener_lifecycle(plays: DataFrame) -> DataFrame:
 
 
 def _plays_running(plays: DataFrame, *keys: str) -> DataFrame:
-    """For each ``moment`` at which plays start: how many ``starts`` there are and how many plays are then ``running``."""
+    """For each ``moment`` at which plays start: the number of ``starts``, and of plays then ``running``."""
     start = clock_seconds("ts")
     changes = (
         timed_plays(plays.where("duration_sec > 0"), *keys)
@@ -130,7 +130,11 @@ def simultaneous_listening(plays: DataFrame, longest_play: int = HOUR) -> DataFr
     return (
         _plays_running(plays.where(F.col("duration_sec") <= longest_play), "user_id")
         .groupBy("user_id")
-        .agg(F.sum("starts").alias("play_count"), F.expr("sum(if(running > 1, starts, 0)) AS overlapping_plays"), *_peak())
+        .agg(
+            F.sum("starts").alias("play_count"),
+            F.expr("sum(if(running > 1, starts, 0)) AS overlapping_plays"),
+            *_peak(),
+        )
         .where("peak_plays > 1")
     )
 

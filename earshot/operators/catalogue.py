@@ -45,7 +45,7 @@ def latest_updates(updates: DataFrame, *per: str) -> DataFrame:
 
 
 def overlay_updates(songs: DataFrame, latest: DataFrame) -> DataFrame:
-    """The catalogue with each song in ``latest_updates`` replaced or removed. Other rows stay, with no ``update_id``."""
+    """The catalogue with each song in ``latest_updates`` replaced or removed. Other rows get no ``update_id``."""
     untouched = lookup(songs, latest.select("song_id"), "song_id", "left_anti")
     replacements = latest.where("NOT is_deleted").select("song_id", *SONG_ATTRIBUTES, "update_id")
     return replacements.unionByName(untouched, allowMissingColumns=True)

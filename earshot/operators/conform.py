@@ -89,7 +89,7 @@ def conform_favorites(saved: DataFrame) -> DataFrame:
 
 
 def conform_variants(variants: Mapping[str, DataFrame], repair: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Stack several versions of one result, repaired and labelled ``variant``. Unusable ones are reported and left out."""
+    """Stack repaired versions of one result, labelled ``variant``. Unusable ones are reported and left out."""
     repaired = []
     for name, saved in variants.items():
         try:

@@ -182,10 +182,11 @@ def resent_files(lines: DataFrame) -> DataFrame:
     """The files with the same lines as another, whose plays a load would count twice.
 
     Of equal files, the one with the shortest and then smallest path is the ``original_path``. Files are compared by a
-    120-bit digest to which each line contributes on its own, so no file is assembled. Files without records are left out.
+    120-bit digest to which each line contributes on its own, so no file is assembled. Files without records don't
+    count.
     """
     digests = lines.where("line_text != ''").selectExpr("file_path", "md5(concat(line_no, ':', line_text)) AS digest")
-    halves = [F.expr(f"bit_xor(bigint(conv(substr(digest, {start}, 15), 16, 10))) AS from_{start}") for start in (1, 16)]
+    halves = [F.expr(f"bit_xor(bigint(conv(substr(digest, {at}, 15), 16, 10))) AS digest_{at}") for at in (1, 16)]
     contents = materialize(
         digests.groupBy("file_path").agg((F.count("*") - 1).alias("record_count"), *halves).where("record_count > 0")
     )

@@ -12,7 +12,7 @@ def artist_payout_shares(plays: DataFrame, songs: DataFrame, min_seconds: int =
     """Each artist's share of the pool when every play weighs the same, and when every listener does.
 
     A play earns if a known user listened for at least ``min_seconds``, and is split evenly among the distinct artists
-    listed for its song. Where ``pro_rata_share`` is far above ``user_centric_share``, a few heavy accounts are behind it.
+    listed for its song. A ``pro_rata_share`` far above the ``user_centric_share`` points to a few heavy accounts.
     """
     credits = with_known(songs, "song_id", "artist").select("song_id", "artist").distinct()
     splits = credits.groupBy("song_id").agg((1 / F.count("*")).alias("split"))

@@ -37,7 +37,8 @@ def with_session_number(fragments: DataFrame, gap: int = SESSION_GAP_SECONDS) ->
     in_order = Window.partitionBy("user_id").orderBy("session_start")
     reached = F.max("last_play").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = clock_seconds("session_start") - clock_seconds(reached) > gap
-    return fragments.withColumn("opens", opens).withColumn("session_no", F.count_if("opens").over(in_order)).drop("opens")
+    marked = fragments.withColumn("opens", opens)
+    return marked.withColumn("session_no", F.count_if("opens").over(in_order)).drop("opens")
 
 
 def session_totals() -> list[Column]:
@@ -64,7 +65,8 @@ def _with_next_play(plays: DataFrame) -> DataFrame:
     slices = hot_key_slices(plays, ["user_id"])
     if slices is None:
         return steps.withColumn("next", following)
-    heavy = with_next(steps.where(slices > 1).distinct(), ["user_id"], F.floor(F.col("second") / _STRETCH_SECONDS), order)
+    stretch = F.floor(F.col("second") / _STRETCH_SECONDS)
+    heavy = with_next(steps.where(slices > 1).distinct(), ["user_id"], stretch, order)
     return steps.where(slices == 1).withColumn("next", following).unionByName(heavy)
 
 

@@ -72,7 +72,8 @@ def _candidates(ranked: DataFrame, min_shared: int, min_jaccard: Fraction) -> Da
         .where("(small.size, small.owner) < (large.size, large.owner)")
         .where(f"least(small.remaining, large.remaining) >= {needed}")
         .where(f"{differing} <= small.size + large.size - 2 * {needed}")
-        .selectExpr("small.owner AS small", "small.size AS small_size", "large.owner AS large", "large.size AS large_size")
+        .select("small.owner", "small.size", "large.owner", "large.size")
+        .toDF("small", "small_size", "large", "large_size")
         .distinct()
     )
 
@@ -113,7 +114,10 @@ def similar_sets(rows: DataFrame, owner: str, member: str, min_shared: int, min_
         _overlaps(candidates, members)
         .where(f"shared >= greatest({min_shared}, {_at_least(threshold, union)})")
         .selectExpr(
-            "least(small, large) AS first", "greatest(small, large) AS second", "shared", f"shared / ({union}) AS jaccard"
+            "least(small, large) AS first",
+            "greatest(small, large) AS second",
+            "shared",
+            f"shared / ({union}) AS jaccard",
         )
     )
 

@@ -42,7 +42,9 @@ def song_pagerank(moves: DataFrame, iterations: int = 20, damping: float = 0.85)
     at_dead_ends = F.expr("sum(if(leaving = 0, score, 0))")
     with repeated_lookup(moves, songs, "song_id") as moves_with:
         for _ in range(iterations):
-            passed = moves_with(scores).selectExpr("next_song_id AS song_id", "score * move_count / leaving AS received")
+            passed = moves_with(scores).selectExpr(
+                "next_song_id AS song_id", "score * move_count / leaving AS received"
+            )
             even_part = (1 - damping + damping * stranded) / graph["size"]
             score = F.expr(f"{even_part!r}D + {damping!r}D * zeroifnull(sum(received)) AS score")
             gathered = passed.unionByName(songs, allowMissingColumns=True).groupBy("song_id")
@@ -53,7 +55,7 @@ def song_pagerank(moves: DataFrame, iterations: int = 20, damping: float = 0.85)
     return scores.select("song_id", "score")
 
 
-def _contract(links: DataFrame, smallest: DataFrame) -> DataFrame:
+def _toward_stars(links: DataFrame, smallest: DataFrame) -> DataFrame:
     """One large-star and one small-star step over ``high > low`` links."""
     hooked = materialize(
         lookup(links, smallest.selectExpr("song_id AS low", "component_id"), "low", "inner")
@@ -72,7 +74,7 @@ def song_flow_components(moves: DataFrame, min_moves: int = 3) -> DataFrame:
     that grows with the logarithm of an island's size, not with its diameter.
     """
     links = materialize(
-        moves.groupBy(F.greatest("song_id", "next_song_id").alias("high"), F.least("song_id", "next_song_id").alias("low"))
+        moves.groupBy(F.expr("greatest(song_id, next_song_id) AS high"), F.expr("least(song_id, next_song_id) AS low"))
         .agg(F.sum("move_count").alias("move_count"))
         .where(F.col("move_count") >= min_moves)
         .drop("move_count")
@@ -88,7 +90,7 @@ def song_flow_components(moves: DataFrame, min_moves: int = 3) -> DataFrame:
         )
         if not measured["unfinished"]:
             break
-        links = materialize(_contract(links, smallest))
+        links = materialize(_toward_stars(links, smallest))
     members = smallest.drop("greatest")
     sizes = members.groupBy("component_id").agg(F.count("*").alias("component_songs"))
     return lookup(members, sizes, "component_id", "inner").select("song_id", "component_id", "component_songs")

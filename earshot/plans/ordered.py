@@ -40,7 +40,7 @@ def with_running_total(
     ``part`` must not be null and must never fall as ``order`` advances. Keys may be null. With no keys the whole
     table is one group.
     """
-    # Without nullable join keys, the join and the window share one shuffle and both branches share the plan of ``rows``.
+    # With no nullable join key, the join and the window share a shuffle, and both branches share that of ``rows``.
     labels = [F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit("null")) for key in keys]
     group = {f"_key{index}": label for index, label in enumerate(labels)}
     parts = rows.withColumns({**group, _PART: F.coalesce(part, F.lit(0)), "_value": value})

@@ -95,7 +95,8 @@ def fan_out(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     slices = hot_key_slices(rows, [key])
     if slices is None:
         return table.join(rows, key, "left")
-    joined = replicated(table, slices).join(salted(rows, slices).withColumn("_matched", F.lit(True)), [key, SALT], "left")
+    spread = salted(rows, slices).withColumn("_matched", F.lit(True))
+    joined = replicated(table, slices).join(spread, [key, SALT], "left")
     # A hot key has matches, so those of its slices that received none must not appear as unmatched.
     return joined.where(F.col("_matched") | (slices == 1)).drop(SALT, "_matched")
 

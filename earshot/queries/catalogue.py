@@ -12,7 +12,8 @@ from earshot.sources.tables import read_plays, read_song_updates, read_songs
 # The updates that count, each with the time at which the next one ends it.
 _VERSIONS = """(
     SELECT *, lead(changed_at) OVER (PARTITION BY song_id ORDER BY changed_at) AS valid_to
-    FROM (FROM song_updates QUALIFY row_number() OVER (PARTITION BY song_id, changed_at ORDER BY update_id DESC) = 1))"""
+    FROM (SELECT * FROM song_updates
+          QUALIFY row_number() OVER (PARTITION BY song_id, changed_at ORDER BY update_id DESC) = 1))"""
 
 
 def catalogue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,8 @@ def stream_trending_songs(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 STREAM_TRENDING_SONGS_SQL = f"""
-    SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, song_id)::INTEGER AS place,
+    SELECT window_start,
+           row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, song_id)::INTEGER AS place,
            song_id, count(*) AS play_count
     FROM (SELECT song_id, date_trunc('hour', ts) - to_hours(hour(ts) % 6 + unnest([0, 6, 12, 18])) AS window_start
           FROM {FEED_EVENTS} WHERE song_id IS NOT NULL AND ts IS NOT NULL)

@@ -28,7 +28,8 @@ NIGHT_THRESHOLD_SWEEP_SQL = f"""
         SELECT last_hour, count(*) FILTER (hour(ts) <= last_hour) AS k, count(*) AS n
         FROM (SELECT *, unnest([3, 4, 5]) AS last_hour FROM {PARSED_PLAYS})
         WHERE user_id IS NOT NULL GROUP BY last_hour, user_id)
-    SELECT last_hour, min_plays, min_percent, count(*) FILTER (k >= min_plays AND 100 * k >= min_percent * n) AS user_count
+    SELECT last_hour, min_plays, min_percent,
+           count(*) FILTER (k >= min_plays AND 100 * k >= min_percent * n) AS user_count
     FROM settings LEFT JOIN users USING (last_hour) GROUP BY ALL"""
 
 

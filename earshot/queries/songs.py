@@ -13,7 +13,8 @@ def artist_listen_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ARTIST_LISTEN_STATS_SQL = """
-    SELECT artist, count(*) AS play_count, count(DISTINCT song_id) AS songs_played, count(DISTINCT user_id) AS listeners,
+    SELECT artist, count(*) AS play_count, count(DISTINCT song_id) AS songs_played,
+           count(DISTINCT user_id) AS listeners,
            avg(duration_sec) AS avg_duration_sec, max(own_plays) / count(*) AS top_listener_share
     FROM (SELECT *, count(user_id) OVER (PARTITION BY artist, user_id) AS own_plays
           FROM plays JOIN songs USING (song_id) WHERE artist IS NOT NULL)
@@ -56,7 +57,8 @@ def approx_listen_time_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 APPROX_LISTEN_TIME_QUANTILES_SQL = """
-    SELECT genre, "percent", len(sorted) AS timed_plays, sorted[(len(sorted) * "percent" + 99) // 100] AS approx_duration_sec
+    SELECT genre, "percent", len(sorted) AS timed_plays,
+           sorted[(len(sorted) * "percent" + 99) // 100] AS approx_duration_sec
     FROM (SELECT genre, list(duration_sec ORDER BY duration_sec) AS sorted, unnest([5, 25, 50, 75, 95, 99]) AS "percent"
           FROM plays LEFT JOIN songs USING (song_id) WHERE duration_sec IS NOT NULL GROUP BY genre)"""
 

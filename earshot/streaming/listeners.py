@@ -117,7 +117,7 @@ class ListeningSessions(FeedJob):
         # A changed session is stored under its start, and every other start that it has absorbed is removed.
         keyed = changed.withColumn("start", F.expr("explode(array_union(absorbed, array(session_start)))"))
         self.sessions.upsert(
-            keyed.withColumn(REMOVED, F.expr("start != session_start")).withColumn("session_start", F.col("start")), load
+            keyed.withColumns({REMOVED: F.expr("start != session_start"), "session_start": F.col("start")}), load
         )
 
     def read(self) -> DataFrame:

@@ -36,7 +36,7 @@ EDGE_TIMES = [
     "1582-10-10 03:00:00",
     "9000-12-31 03:00:00",
 ]
-ODD_TEXTS = [None, "", " ", 'say "hi"', "a,b", "back\\slash\\", "two\nlines", "cr\r\nlf", " padded ", "é", "é", "🎵"]
+ODD_TEXTS = [None, "", " ", 'say "hi"', "a,b", "back\\slash\\", "two\nlines", "cr\r\nlf", " pad ", "é", "é", "🎵"]
 GENRES = ["Pop", "Rock", "Jazz", "pop", "Rock ", "", None, "ｚ", "🎵"]
 DURATIONS = [None, 0, -1, 29, 30, 31, 180, 200, 240, 3600, 90_000, 2**31 - 1, -(2**31)]
 

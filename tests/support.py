@@ -20,7 +20,8 @@ TABLE_SCHEMAS = {
 
 
 def arrow_table(records, schema):
-    return pa.Table.from_pylist([dict(zip(schema.names, record, strict=True)) for record in records], to_arrow_schema(schema))
+    named = [dict(zip(schema.names, record, strict=True)) for record in records]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 
 def frame(spark, records, schema):

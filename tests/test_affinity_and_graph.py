@@ -18,7 +18,7 @@ PAIRS = "user_id string, song_id string"
 
 
 def playlists(seed):
-    """Variations of a few playlists of very different lengths, a hit in all of them, and someone who plays everything."""
+    """Variations of a few playlists of very different lengths, a hit in all, and someone who plays everything."""
     chance = random.Random(seed)
     everything = [f"s{number}" for number in range(60)]
     originals = [chance.sample(everything, size) for size in (3, 6, 6, 12, 25)]
@@ -53,7 +53,10 @@ def test_artist_sets_are_exact_although_the_longest_baskets_are_not_expanded(spa
     baskets = playlists(5)
     credits = frame(spark, [(song, song) for song in baskets["all"]], "song_id string, artist string")
     counts = Counter(
-        found for basket in baskets.values() for size in (1, 2, 3) for found in itertools.combinations(sorted(basket), size)
+        found
+        for basket in baskets.values()
+        for size in (1, 2, 3)
+        for found in itertools.combinations(sorted(basket), size)
     )
     n = len(baskets)
     expected = [
@@ -71,8 +74,8 @@ def test_long_chains_are_found_whole_in_few_steps(spark, monkeypatch):
     moves = [move for chain in chains for a, b in zip(chain, chain[1:]) for move in ((a, b, 2), (b, a, 1))]
     too_weak = [(chains[0][0], chains[1][0], 2), ("alone", chains[0][0], 1)]
 
-    steps, contract = [], song_graph._contract
-    monkeypatch.setattr(song_graph, "_contract", lambda *tables: steps.append(1) or contract(*tables))
+    steps, step = [], song_graph._toward_stars
+    monkeypatch.setattr(song_graph, "_toward_stars", lambda *tables: steps.append(1) or step(*tables))
     islands = song_graph.song_flow_components(frame(spark, moves + too_weak, MOVES))
     assert_rows(islands, [(song, min(chain), len(chain)) for chain in chains for song in chain])
     assert len(steps) <= 9
@@ -94,7 +97,8 @@ def test_pagerank_with_dead_ends_equals_the_matrix_iteration(spark, iterations):
 
 
 def test_genres_spread_step_by_step_and_never_change_once_set(spark):
-    songs = frame(spark, [("pop", "Pop"), ("rock", "Rock"), ("rock", "Blues"), ("a", None)], "song_id string, genre string")
+    tags = [("pop", "Pop"), ("rock", "Rock"), ("rock", "Blues"), ("a", None)]
+    songs = frame(spark, tags, "song_id string, genre string")
     moves = [("pop", "a", 2), ("a", "rock", 1), ("rock", "a", 1), ("a", "b", 9), ("b", "c", 1)]
     moves += [("d", "pop", 1), ("d", "a", 50), ("x", "y", 1)]
     plays = frame(spark, [("u1", song) for song in ["pop", "rock", *"abcdxy"]], PAIRS)

@@ -18,7 +18,8 @@ def saved(spark, names, *records):
 
 def test_night_counts_are_truncated_before_the_share_is_derived(spark):
     names = ["user_id", "night_plays", "total_play_count"]
-    table = saved(spark, names, ("a", "3.7", "10"), ("b", "x", "5"), ("c", "2", "0"), ("d", None, "?"), ("e", "NaN", "1"))
+    records = [("a", "3.7", "10"), ("b", "x", "5"), ("c", "2", "0"), ("d", None, "?"), ("e", "NaN", "1")]
+    table = saved(spark, names, *records)
     assert_rows(conform_night(table), [("a", 3, 0.3), ("b", 0, 0.0), ("c", 2, 0.0), ("d", 0, 0.0), ("e", 0, 0.0)])
 
 

@@ -10,7 +10,7 @@ from tests import awkward
 from tests.support import assert_rows, csv_lines, frame, write_file
 
 HEADER = "user_id,song_id,timestamp,duration_sec"
-HARD_TEXTS = [*awkward.ODD_TEXTS, "\r", "\n", '"', '""', '\\"', "#", "\0", "﻿a", "null", "\\N", "x" * 100_000]
+HARD_TEXTS = [*awkward.ODD_TEXTS, "\r", "\n", '"', '""', '\\"', "#", "\0", "\ufeffa", "null", "\\N", "x" * 100_000]
 
 
 def test_text_survives_a_round_trip(spark, tmp_path):

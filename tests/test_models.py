@@ -66,7 +66,8 @@ def test_the_sample_takes_a_tenth_of_every_genre_whatever_the_row_order(spark, m
 
 
 def test_clusters_are_tight_and_distances_exact(spark, medium_dir, ask, tmp_path):
-    users, labels, distances = map(np.array, zip(*ordered_rows(models.listener_clusters(spark, medium_dir, str(tmp_path)))))
+    members = ordered_rows(models.listener_clusters(spark, medium_dir, str(tmp_path)))
+    users, labels, distances = map(np.array, zip(*members))
     counts = defaultdict(dict)
     for user, genre, count in ask("""
         SELECT user_id, genre, count(*) FROM plays JOIN songs USING (song_id)
@@ -101,7 +102,7 @@ def test_recommendations_beat_the_most_popular_songs_on_the_following_week(spark
 
 def test_recommendations_are_the_best_of_the_whole_catalogue_even_for_those_who_heard_nearly_all(spark):
     chance, catalogue = random.Random(4), [f"s{number:02}" for number in range(45)]
-    histories = {f"u{size}": catalogue[:size] + chance.choices(catalogue[:size], k=9) for size in (1, 5, 11, 30, 42, 45)}
+    histories = {f"u{n}": catalogue[:n] + chance.choices(catalogue[:n], k=9) for n in (1, 5, 11, 30, 42, 45)}
     histories |= {f"v{number}": chance.choices(catalogue, k=12) for number in range(20)}
     start = datetime(2024, 3, 1)
     records = [
@@ -119,7 +120,7 @@ def test_recommendations_are_the_best_of_the_whole_catalogue_even_for_those_who_
     for user, history in histories.items():
         interest = {song: math.log1p(count) for song, count in Counter(history).items()}
         scores = {
-            song: 0.75 * sum(value * links.get((own, song), 0) for own, value in interest.items()) / sum(interest.values())
+            song: 0.75 * np.average([links.get((own, song), 0) for own in interest], weights=list(interest.values()))
             + 0.25 * audiences[song] / audiences.total()
             for song in set(catalogue) - set(history)
         }
@@ -178,7 +179,8 @@ def test_predictions_do_not_depend_on_what_happens_after_the_cutoff(spark, small
 
     shortened = "if(timestamp >= '2024-04-01' AND duration_sec BETWEEN 1 AND 3600, 1, duration_sec) AS duration_sec"
     blind = backtest_listen_time(plays.selectExpr("user_id", "song_id", "timestamp", shortened), songs, models.CUTOFF)
-    assert_rows(backtest_listen_time(plays, songs, models.CUTOFF).drop("actual_sec"), ordered_rows(blind.drop("actual_sec")))
+    informed = backtest_listen_time(plays, songs, models.CUTOFF)
+    assert_rows(informed.drop("actual_sec"), ordered_rows(blind.drop("actual_sec")))
 
 
 def assert_best_prior(counts, alpha, beta):

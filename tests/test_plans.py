@@ -54,7 +54,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark, without_broadcasts, how):
 
 
 def test_a_salted_fan_out_keeps_each_unmatched_key_once(spark, without_broadcasts):
-    rows = spark.range(0, 6000, 1, 2).selectExpr("CASE id % 3 WHEN 0 THEN 2 WHEN 1 THEN 3 END AS key", "'copy' AS value")
+    keys = "CASE id % 3 WHEN 0 THEN 2 WHEN 1 THEN 3 END AS key"
+    rows = spark.range(0, 6000, 1, 2).selectExpr(keys, "'copy' AS value")
     table = frame(spark, [(2,), (4,), (None,)], "key int")
     salted = fan_out(table, rows, "key")
     assert "_salt" in plan_of(salted)
@@ -64,7 +65,7 @@ def test_a_salted_fan_out_keeps_each_unmatched_key_once(spark, without_broadcast
 def test_stretches_are_joined_up_as_if_each_group_were_sorted_whole(spark):
     chance = random.Random(2)
     groups = {key: sorted(chance.sample(range(-500, 500), 120)) for key in (None, "null", "", "a")}
-    rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key string, value bigint")
+    rows = frame(spark, [(key, value) for key in groups for value in groups[key]], "key string, value bigint")
     part = F.floor(F.col("value") / 20)
 
     following = with_next(rows, ["key"], part, ["value"]).select("key", "value", "next.value")
@@ -72,7 +73,11 @@ def test_stretches_are_joined_up_as_if_each_group_were_sorted_whole(spark):
     assert_rows(following, pairs)
 
     running = with_running_total(rows, ["key"], part, ["value"], F.col("value"))
-    totals = [(key, *pair, sum(values)) for key, values in groups.items() for pair in zip(values, itertools.accumulate(values))]
+    totals = [
+        (key, value, so_far, sum(values))
+        for key, values in groups.items()
+        for value, so_far in zip(values, itertools.accumulate(values))
+    ]
     assert_rows(running, totals)
 
 

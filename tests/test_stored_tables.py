@@ -63,7 +63,10 @@ def test_loads_cover_every_row_once_even_at_the_ends_of_the_range(spark):
 
 def test_an_older_update_undoes_neither_a_newer_one_nor_a_removal(spark, tmp_path, songs):
     def updates(*changes):
-        records = [(n, datetime(2025, 1, day), song, gone, None, None, genre, None) for n, day, song, gone, genre in changes]
+        records = [
+            (number, datetime(2025, 1, day), song, removed, None, None, genre, None)
+            for number, day, song, removed, genre in changes
+        ]
         return frame(spark, records, schemas.SONG_UPDATES)
 
     catalogue = maintenance.StoredCatalogue(spark, str(tmp_path))

@@ -37,7 +37,7 @@ def deliver(inbox, *deliveries):
 
 
 def plays_at(spark, *times):
-    records = [(number, datetime(2025, 3, 9), "u1", "s1", f"2025-03-01 {time}", 10) for number, time in enumerate(times)]
+    records = [(event, datetime(2025, 3, 9), "u1", "s1", f"2025-03-01 {time}", 10) for event, time in enumerate(times)]
     return frame(spark, records, schemas.PLAY_FEED)
 
 
@@ -101,7 +101,8 @@ def test_a_late_play_joins_two_sessions_and_another_moves_their_start(spark, tmp
 
 
 def test_each_route_has_its_own_output_of_whole_events(spark, tmp_path_factory):
-    inbox, out = deliver(tmp_path_factory.mktemp("inbox"), awkward.tables()["play_feed"]), tmp_path_factory.mktemp("out")
+    inbox = deliver(tmp_path_factory.mktemp("inbox"), awkward.tables()["play_feed"])
+    out = tmp_path_factory.mktemp("out")
     assert run(["follow", "late-plays", "--inbox", inbox, "--out", str(out)]) == 0
     for route in ("on_time", "late", "future", "untimed"):
         assert set(schemas.PLAY_FEED.names) < set(spark.read.parquet(f"{out}/routes/route={route}").columns)
