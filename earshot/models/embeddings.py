@@ -13,6 +13,9 @@ from earshot.operators.song_graph import neighbours
 from earshot.plans.skew import repeated_lookup
 from earshot.plans.workspace import materialize, materialize_measured
 
+# How many moves a song's own vector counts for. Not a whole number, so that two songs never merge in one step.
+_OWN_MOVES = 1.5
+
 
 def _centred_unit_vectors(vectors: DataFrame, axes: list[str]) -> DataFrame:
     """Remove the direction that all songs share, toward which averaging would otherwise drive them."""
@@ -41,7 +44,7 @@ def song_embeddings(moves: DataFrame, dimensions: int = 32, steps: int = 6, seed
         for _ in range(steps):
             # A hit is played next to everything and says little about its neighbours, so its voice is damped.
             told = edges_with(vectors).selectExpr("neighbour AS song_id", "move_count / sqrt(moves) AS weight", *axes)
-            kept = vectors.selectExpr("*", "1 / sqrt(moves) AS weight")
+            kept = vectors.selectExpr("*", f"{_OWN_MOVES} / sqrt(moves) AS weight")
             averaged = (
                 told.unionByName(kept, allowMissingColumns=True)
                 .groupBy("song_id")

@@ -10,7 +10,7 @@ import pytest
 
 from earshot import schemas
 from earshot.models.automation import score_listeners
-from earshot.models.embeddings import similar_songs
+from earshot.models.embeddings import similar_songs, song_embeddings
 from earshot.models.evaluation import area_under_roc
 from earshot.models.forecast import forecast_hourly_plays
 from earshot.models.listen_time import backtest_listen_time
@@ -234,6 +234,12 @@ def test_nearest_songs_share_a_genre_that_the_embedding_never_saw(spark, medium_
     assert station == list(ids[np.argsort(-closeness[0])[:3]])
 
 
+def test_a_lone_pair_of_songs_still_gets_unit_vectors(spark):
+    moves = frame(spark, [("a", "b", 1)], "song_id string, next_song_id string, move_count bigint")
+    vectors = [vector for *_, vector in ordered_rows(song_embeddings(moves, dimensions=4, steps=2))]
+    assert np.linalg.norm(vectors, axis=1) == pytest.approx([1, 1])
+
+
 def test_planted_automatons_are_flagged_and_few_others(spark, medium_dir):
     # Three automated accounts made up for the test, among the sample's listeners.
     start = datetime(2024, 3, 1)
