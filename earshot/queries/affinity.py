@@ -19,7 +19,11 @@ def _similar_sets_sql(owner: str, member: str, columns: str) -> str:
 
 
 def song_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every pair of songs whose audiences are largely the same."""
+    """Find every pair of songs whose audiences are largely the same.
+
+    A pair shares at least five listeners, who make up at least half of everyone who heard either. Such pairs are
+    tracks of one album, duplicates, or a playlist on a loop.
+    """
     return similarity.song_audience_overlap(read_plays(spark, data_dir))
 
 
@@ -27,7 +31,11 @@ SONG_AUDIENCE_OVERLAP_SQL = _similar_sets_sql("song_id", "user_id", "song_a, son
 
 
 def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accounts that play largely the same songs: twins in taste, or rings of looping accounts."""
+    """Find pairs of accounts that have played largely the same songs.
+
+    A pair shares at least five songs, which make up at least half of what either played. They are kindred tastes or a
+    ring of automated accounts. The search misses no pair.
+    """
     return similarity.similar_listeners(read_plays(spark, data_dir))
 
 
@@ -35,7 +43,11 @@ APPROX_SIMILAR_LISTENERS_SQL = _similar_sets_sql("user_id", "song_id", "user_a,
 
 
 def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs and triples of artists that share many listeners."""
+    """Find the pairs and triples of artists that share many listeners, for line-ups and mixes.
+
+    A set needs 20 listeners and a thousandth of the audience. A ``lift`` well above 1 means real affinity, not just
+    popularity.
+    """
     return artist_sets.frequent_artist_sets(read_plays(spark, data_dir), read_songs(spark, data_dir))
 
 

@@ -14,7 +14,11 @@ from earshot.sources.tables import read_plays, read_songs
 
 
 def user_favorite_genres(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Find and save each user's most-played genre."""
+    """Save the genre that each user plays most.
+
+    One row per user, with the genre and its play count; plays without a user share one row. It is the simplest
+    statement of a listener's taste, and what a home screen or a mailing would start from.
+    """
     favorites = favorite_genres(read_plays(spark, data_dir), read_songs(spark, data_dir))
     return save_csv(favorites, output_folder(spark, output_dir, analysis.FAVORITES))
 
@@ -23,7 +27,11 @@ USER_FAVORITE_GENRES_SQL = f"SELECT user_id, top_genre AS genre, top_genre_plays
 
 
 def avg_listen_time_per_song(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compute and save each played song's mean listen time and play count, most played first."""
+    """Save how often each song is played and for how long on average, most played first.
+
+    One row per played song and catalogue row of it, with title and artist; an unlisted song has neither. Every
+    duration counts as logged, so see ``song_listen_time_spread`` for figures that stray values can't move.
+    """
     stats = song_listen_stats(read_plays(spark, data_dir), read_songs(spark, data_dir))
     return save_csv(stats, output_folder(spark, output_dir, analysis.SONG_STATS))
 
@@ -35,7 +43,11 @@ AVG_LISTEN_TIME_PER_SONG_SQL = """
 
 
 def genre_loyalty_scores_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score and save every user's loyalty: the share of their plays in their favorite genre."""
+    """Save how much of each user's listening goes to their favorite genre.
+
+    One row per user. A score of 1 means one genre only, and a low one a broad taste. The row for plays without a user
+    has no score.
+    """
     loyalty = genre_loyalty(read_plays(spark, data_dir), read_songs(spark, data_dir))
     return save_csv(loyalty, output_folder(spark, output_dir, analysis.LOYALTY))
 
@@ -44,7 +56,11 @@ GENRE_LOYALTY_SCORES_ALL_SQL = f"SELECT * FROM {LOYALTY}"
 
 
 def genre_loyalty_scores_above_0_8(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Find and save the users who spend over 80% of their plays on one genre."""
+    """Save the segment of users who spend over 80% of their plays on one genre.
+
+    The rows are those of ``genre_loyalty_scores_all`` above the threshold; exactly 0.8 doesn't qualify. One play is
+    enough, so see ``proven_loyal_users`` for a segment that asks for evidence.
+    """
     loyal = loyal_users(genre_loyalty(read_plays(spark, data_dir), read_songs(spark, data_dir)), 0.8)
     return save_csv(loyal, output_folder(spark, output_dir, analysis.LOYAL_USERS))
 
@@ -53,7 +69,10 @@ GENRE_LOYALTY_SCORES_ABOVE_0_8_SQL = f"SELECT * FROM {LOYALTY} WHERE 5 * top_gen
 
 
 def top_loyal_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten users who stick most closely to one genre."""
+    """List the ten users who stick most closely to one genre.
+
+    A quick look at the head of the loyalty table. Equal scores are listed by user id.
+    """
     return most_loyal_users(genre_loyalty(read_plays(spark, data_dir), read_songs(spark, data_dir)))
 
 
@@ -63,7 +82,10 @@ TOP_LOYAL_USERS_SQL = f"SELECT * FROM {LOYALTY} WHERE user_id IS NOT NULL ORDER
 def night_owl_users_by_count(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: SegmentRules = RULES
 ) -> DataFrame:
-    """Find and save the users with ten or more plays between midnight and five, highest first."""
+    """Save the users who listen a lot at night: ten or more plays from 00:00 to 04:59, highest first.
+
+    This rule favors heavy listeners, whatever their hours. Plays without a user count as one user.
+    """
     owls = night_owls_by_count(read_plays(spark, data_dir), rules.night, rules.min_night_plays)
     return save_csv(owls, output_folder(spark, output_dir, analysis.OWLS_BY_COUNT))
 
@@ -74,7 +96,10 @@ NIGHT_OWL_USERS_BY_COUNT_SQL = f"SELECT user_id, night_play_count FROM {NIGHT_CO
 def night_owl_users_by_proportion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: SegmentRules = RULES
 ) -> DataFrame:
-    """Find and save the users who do a fifth or more of their listening between midnight and five, highest first."""
+    """Save the users who lean toward the night: a fifth or more of their plays, highest share first.
+
+    This rule finds light listeners too. The share is of all a user's plays, including those with no usable time.
+    """
     owls = night_owls_by_share(read_plays(spark, data_dir), rules.night, rules.min_night_share)
     return save_csv(owls, output_folder(spark, output_dir, analysis.OWLS_BY_SHARE))
 
@@ -85,7 +110,11 @@ NIGHT_OWL_USERS_BY_PROPORTION_SQL = f"""
 
 
 def listening_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the log and catalogue as CSV, run the whole analysis on them and return its control totals."""
+    """Run the analysis job on a CSV export of the tables and return its control totals.
+
+    One row per result folder, as read back from disk: its rows and the plays they account for. Comparing these
+    between runs shows at once whether an input was cut short.
+    """
     root = output_folder(spark, output_dir, "listening_analysis")
     write_results({"plays": read_plays(spark, data_dir), "songs": read_songs(spark, data_dir)}, f"{root}/input")
     report = analysis.run_analysis(

@@ -9,7 +9,11 @@ from earshot.sources.tables import read_plays, read_songs
 
 
 def genre_mood_hour_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report plays, listeners and listen time by genre, mood and hour, with all subtotals."""
+    """Precompute plays, listeners and listen time for every slice by genre, mood and hour.
+
+    Distinct listeners can't be summed afterwards, so a dashboard needs each subtotal as a row. ``rolled_up`` says
+    which columns a row sums over: 4 for genre, plus 2 for mood, plus 1 for hour.
+    """
     return audience.genre_mood_hour_cube(read_plays(spark, data_dir), read_songs(spark, data_dir))
 
 
@@ -21,7 +25,10 @@ GENRE_MOOD_HOUR_CUBE_SQL = f"""
 
 
 def rolling_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the listeners of each day, of the 7 and 28 days up to it, and of its night."""
+    """Track the active audience: distinct listeners per day and over the last 7 and 28 days.
+
+    One row per date with plays, which also counts that night's listeners. All counts are exact.
+    """
     return audience.rolling_active_listeners(read_plays(spark, data_dir))
 
 
@@ -38,7 +45,10 @@ ROLLING_ACTIVE_LISTENERS_SQL = f"""
 
 
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many of each week's new listeners come back in the weeks after."""
+    """Follow each week's first-time listeners through the weeks after.
+
+    One row per cohort and later week in which any of its members played, with the share who did.
+    """
     return audience.weekly_cohort_retention(read_plays(spark, data_dir))
 
 
@@ -54,7 +64,10 @@ WEEKLY_COHORT_RETENTION_SQL = f"""
 
 
 def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most plays that ran at once on each day, for capacity planning."""
+    """Find the most plays that ran at once on each day, for capacity planning.
+
+    One row per date, with the peak and the moment it was first reached. Plays carry over past midnight.
+    """
     return audience.peak_concurrent_plays(read_plays(spark, data_dir))
 
 
@@ -66,7 +79,11 @@ PEAK_CONCURRENT_PLAYS_SQL = f"""
 
 
 def approx_genre_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a listener sketch per genre and week, and estimate weekly and overall reach from the stored sketches."""
+    """Estimate how many listeners each genre reaches, per week and overall.
+
+    A sketch per genre and week is stored, and the overall rows (null week) are merged from the stored sketches, as
+    any other span of weeks could be without reading the log again.
+    """
     sketches = audience.genre_reach_sketches(read_plays(spark, data_dir), read_songs(spark, data_dir))
     return audience.genre_reach(save_parquet(sketches, output_folder(spark, output_dir, "genre_reach_sketches")))
 

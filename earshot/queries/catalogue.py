@@ -17,7 +17,11 @@ _VERSIONS = """(
 
 
 def catalogue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the songs that are unlisted, listed several times or never played, and the plays that this inflates."""
+    """Check the catalogue against the log, song by song.
+
+    One row per song id in either: 'unknown', 'conflicting', 'repeated', 'unplayed' or 'ok'. ``extra_plays`` is how
+    far its repeated rows inflate the genre figures, which tells what to fix first.
+    """
     return catalogue.reconcile_catalogue(read_plays(spark, data_dir), read_songs(spark, data_dir))
 
 
@@ -39,7 +43,11 @@ def catalogue_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def catalogue_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 3) -> DataFrame:
-    """Store the catalogue and merge its additions, corrections and removals into it, load by load."""
+    """Store the catalogue, merge its updates in load by load, and return it as it then stands.
+
+    Each song's latest update wins, in whatever order they arrive. A changed song has one row, with that update's id,
+    or none if it was removed. Other rows stay as they were.
+    """
     stored = StoredCatalogue(spark, output_folder(spark, output_dir, "catalogue"))
     stored.initialize(read_songs(spark, data_dir))
     for load, updates in enumerate(cut_into_loads(read_song_updates(spark, data_dir), "update_id", loads), 1):
@@ -54,7 +62,10 @@ CATALOGUE_UPSERT_SQL = f"""
 
 
 def catalogue_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every version of each song's attributes with the period in which it held."""
+    """Store every state that each song has been in, so that old reports can be reproduced.
+
+    One row per version, valid from ``valid_from`` until just before ``valid_to``; null means open-ended.
+    """
     history = catalogue.catalogue_history(read_songs(spark, data_dir), read_song_updates(spark, data_dir))
     return save_parquet(history, output_folder(spark, output_dir, "catalogue_history"))
 
@@ -67,7 +78,10 @@ CATALOGUE_HISTORY_SQL = f"""
 
 
 def genre_plays_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each day's plays under the genre that the song had when it was played."""
+    """Report each day's plays and listen time by the genre that songs had at the time.
+
+    Unlike a join with today's catalogue, this keeps past figures still when a song is retagged or withdrawn.
+    """
     plays, songs = read_plays(spark, data_dir), read_songs(spark, data_dir)
     return catalogue.genre_plays_as_of(plays, songs, read_song_updates(spark, data_dir))
 
@@ -83,7 +97,11 @@ GENRE_PLAYS_AS_OF_SQL = f"""
 
 
 def favorites_changed_by_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store favorite genres, refresh them after the catalogue's updates and list whose favorite that changed."""
+    """Show whose favorite genre the catalogue's updates have changed.
+
+    Favorites are stored under the original catalogue and then refreshed under the updated one, writing only the users
+    who differ. One row per user with a new favorite, beside the old one.
+    """
     plays, songs = read_plays(spark, data_dir), read_songs(spark, data_dir)
     corrected = catalogue.overlay_updates(songs, catalogue.latest_updates(read_song_updates(spark, data_dir)))
     favorites = StoredFavorites(spark, output_folder(spark, output_dir, "favorites"))

@@ -19,7 +19,10 @@ from earshot.sources.tables import read_plays, read_songs
 
 
 def plays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the plays in each hour of the day."""
+    """Show the daily rhythm of the service: plays per hour of the day, over all dates.
+
+    Always 24 rows. Plays count whether or not their user or song is known.
+    """
     return night.plays_by_hour(read_plays(spark, data_dir))
 
 
@@ -29,7 +32,10 @@ PLAYS_BY_HOUR_SQL = f"""
 
 
 def night_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the users with each number of night plays, empty bins included."""
+    """Show how night plays are spread over users, to judge where a night-owl threshold belongs.
+
+    One row per count from 0 up to the largest (13 at least), with the number of users who have it, even if none do.
+    """
     return night.night_count_histogram(night.night_profile(read_plays(spark, data_dir)))
 
 
@@ -37,7 +43,10 @@ NIGHT_COUNT_HISTOGRAM_SQL = f"SELECT * FROM {night_histogram_of(NIGHT_PROFILE)}"
 
 
 def top_night_owls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the twenty users who play most at night."""
+    """Rank the twenty users with the most plays at night.
+
+    There is no threshold, so on a quiet service the list may end in zeros. Equal counts are listed by user id.
+    """
     return night.top_night_owls(night.night_profile(read_plays(spark, data_dir)))
 
 
@@ -46,7 +55,10 @@ TOP_NIGHT_OWLS_SQL = f"""
 
 
 def loyalty_vs_night(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each user's genre loyalty beside their night share."""
+    """Set each user's genre loyalty beside their night share, as the points of a scatter plot.
+
+    One row per user. A figure that cannot be computed is 0.
+    """
     plays = read_plays(spark, data_dir)
     return listeners.loyalty_vs_night(genre_loyalty(plays, read_songs(spark, data_dir)), night.night_profile(plays))
 
@@ -58,7 +70,10 @@ LOYALTY_VS_NIGHT_SQL = f"""
 
 
 def loyalty_night_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count users on a 10 by 10 grid of loyalty and night share, for audiences too large to plot one by one."""
+    """Count users on a 10 by 10 grid of loyalty and night share.
+
+    It shows what ``loyalty_vs_night`` does for audiences too large to plot one by one. Always 100 rows.
+    """
     plays = read_plays(spark, data_dir)
     loyalty = genre_loyalty(plays, read_songs(spark, data_dir))
     return listeners.loyalty_night_density(loyalty, night.night_profile(plays))
@@ -74,12 +89,19 @@ LOYALTY_NIGHT_DENSITY_SQL = f"""
 
 
 def stratified_listener_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable tenth of each genre's fans, for a scatter plot in which small genres still show."""
+    """Pick a tenth of each genre's fans, the same ones on every run.
+
+    One row per picked user, with the size of their group. Rounding up keeps even the smallest genres in a plot.
+    """
     return sample_by_favorite(genre_loyalty(read_plays(spark, data_dir), read_songs(spark, data_dir)))
 
 
 def chart_data_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export a project folder with the log and its loyalty result, and produce all four charts' points from it."""
+    """Run the chart job on a project folder exported from the tables and return every chart's points.
+
+    The folder gets the log as CSV and the saved loyalty result. One row per point of the charts 'hours',
+    'night_counts', 'top_owls' and 'scatter', in a form that a plotting tool can draw directly.
+    """
     root = output_folder(spark, output_dir, "chart_data")
     plays, songs = (empty_text_as_null(read(spark, data_dir)) for read in (read_plays, read_songs))
     write_results(

@@ -27,7 +27,11 @@ _RECORDS = f"""(
 
 
 def log_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every delivered file whether a folder load would read it, and if not, why."""
+    """Say of every delivered file whether a folder load would read it, and if not, why.
+
+    One row per file, with its status, header, number of records and first bad line: what to send back to the
+    supplier.
+    """
     return file_report(read_log_lines(spark, data_dir)).drop("folder", "header_line")
 
 
@@ -62,7 +66,11 @@ RESENT_LOG_FILES_SQL = """
 
 
 def read_log_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all delivered folders as one play log, matching columns by name and skipping files that can't be read."""
+    """Load all delivered folders as one play log of text, however their columns are ordered.
+
+    One row per record, with the file and line it came from. A damaged file is skipped whole with a warning, and so is
+    a folder that has nothing to read.
+    """
     return load_folders(read_log_lines(spark, data_dir)).records
 
 
@@ -72,7 +80,10 @@ READ_LOG_FOLDERS_SQL = f"""
 
 
 def infer_log_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out each delivered file's column types from all its values, so that drift shows."""
+    """Work out the type of each column of each delivered file from all its values.
+
+    One row per file and column. A column whose type differs from file to file shows that an exporter has changed.
+    """
     return infer_column_types(read_log_lines(spark, data_dir))
 
 
@@ -93,7 +104,11 @@ INFER_LOG_COLUMN_TYPES_SQL = rf"""
 
 
 def ingest_log_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the sound records of delivered files into a typed play table and quarantine the rest with a reason."""
+    """Load the sound records of delivered files into a typed play table and quarantine the rest.
+
+    One row per record, with its outcome and, if accepted, its values. Unlike a folder load, one bad line costs only
+    itself. Running it again into the same folder adds nothing twice.
+    """
     ingest = PlayIngest(spark, output_folder(spark, output_dir, "ingested_plays"))
     ingest.load(read_log_lines(spark, data_dir))
     return ingest.outcomes()

@@ -18,7 +18,11 @@ from earshot.streaming.listeners import GenreLoyalty, ListeningSessions, NightOw
 def incremental_song_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Store per-song figures from the log, then merge the feed into them load by load without reading the log again."""
+    """Bring per-song play counts and mean listen times up to date from the feed.
+
+    The log is summed once. The feed is then added in several loads, each event once, so the cost of an update doesn't
+    depend on the log's size. ``new_plays`` counts the plays that came from the feed.
+    """
     stats = StoredSongStats(spark, output_folder(spark, output_dir, "song_stats"))
     stats.initialize(read_plays(spark, data_dir))
     feed = read_play_feed(spark, data_dir)
@@ -34,7 +38,11 @@ INCREMENTAL_SONG_STATS_SQL = f"""
 
 
 def late_play_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each user's daily plays from the log, then correct the dates on which the feed's plays fall."""
+    """Correct a stored table of daily plays per user for plays that arrive late.
+
+    The table is built from the log. The feed's plays are then added to the dates they were played on, however old,
+    and only those dates are rewritten. ``added_plays`` counts the plays that came from the feed.
+    """
     daily = StoredDailyActivity(spark, output_folder(spark, output_dir, "daily_activity"))
     daily.initialize(read_plays(spark, data_dir))
     daily.backfill(read_play_feed(spark, data_dir), load=1)
@@ -48,7 +56,10 @@ LATE_PLAY_BACKFILL_SQL = f"""
 
 
 def stream_enriched_plays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the feed as a table without redeliveries, with song attributes attached."""
+    """Land the feed as a clean table: each event once, with its parsed time and its song's attributes.
+
+    As in ``enrich_plays``, an event has one row for each catalogue row of its song, and at least one.
+    """
     job = EnrichedPlays(spark, output_folder(spark, output_dir, "enriched_plays"), read_songs(spark, data_dir))
     return job.replay(read_play_feed(spark, data_dir))
 
@@ -59,7 +70,10 @@ STREAM_ENRICHED_PLAYS_SQL = f"""
 
 
 def stream_late_play_routing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sort feed events into outputs by how late they came, so that late ones can be backfilled."""
+    """Sort feed events into outputs by how late they came, so that each kind can be handled apart.
+
+    One row per event, with its delay and its route: 'on_time' within a day, 'late', 'future' or 'untimed'.
+    """
     job = LatePlayRouting(spark, output_folder(spark, output_dir, "late_play_routing"))
     return job.replay(read_play_feed(spark, data_dir)).select("event_id", "route", "delay_sec")
 
@@ -72,7 +86,10 @@ STREAM_LATE_PLAY_ROUTING_SQL = f"""
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep plays and listen time per clock hour and genre current from the feed."""
+    """Maintain a live table of plays and listen time per clock hour and genre.
+
+    An event counts in the hour it was played, so a late one corrects an hour that is already stored.
+    """
     job = HourlyActivity(spark, output_folder(spark, output_dir, "hourly_activity"), read_songs(spark, data_dir))
     return job.replay(read_play_feed(spark, data_dir))
 
@@ -84,7 +101,10 @@ STREAM_HOURLY_ACTIVITY_SQL = f"""
 
 
 def stream_trending_songs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the ten most-played songs of every 24-hour window current, with a new window every six hours."""
+    """Maintain a live top ten for every 24-hour window, with a new window every six hours.
+
+    One row per window and place. A batch refreshes only the windows that its events fall in.
+    """
     job = TrendingSongs(spark, output_folder(spark, output_dir, "trending_songs"))
     return job.replay(read_play_feed(spark, data_dir))
 
@@ -99,7 +119,10 @@ STREAM_TRENDING_SONGS_SQL = f"""
 
 
 def stream_genre_loyalty(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score genre loyalty from the log, then keep the scores current from the feed."""
+    """Score genre loyalty from the log, then move the scores along with the feed.
+
+    One row per known user, as a fresh run over log and feed together would give.
+    """
     job = GenreLoyalty(spark, output_folder(spark, output_dir, "genre_loyalty"), read_songs(spark, data_dir))
     job.initialize(read_plays(spark, data_dir))
     return job.replay(read_play_feed(spark, data_dir))
@@ -109,7 +132,11 @@ STREAM_GENRE_LOYALTY_SQL = f"SELECT * FROM {loyalty_of(plays=LOG_AND_FEED)} WHER
 
 
 def stream_night_owl_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Alert on each user as soon as the feed brings their tenth night play."""
+    """Raise an alert for each user in the batch that brings their tenth night play.
+
+    One row per alerted user, with their night plays so far and the time of the tenth. The alerts themselves are
+    stored beside it, one per user.
+    """
     job = NightOwlAlerts(spark, output_folder(spark, output_dir, "night_owl_alerts"))
     return job.replay(read_play_feed(spark, data_dir))
 
@@ -120,7 +147,11 @@ STREAM_NIGHT_OWL_ALERTS_SQL = f"""
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build listening sessions from the feed, joining those that a late play bridges."""
+    """Maintain listening sessions from the feed, open ones included.
+
+    A late play may lengthen a stored session or join two into one. The result is what ``listening_sessions`` would
+    give for the feed's events.
+    """
     job = ListeningSessions(spark, output_folder(spark, output_dir, "listening_sessions"))
     return job.replay(read_play_feed(spark, data_dir))
 

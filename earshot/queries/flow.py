@@ -14,7 +14,10 @@ _NEIGHBOURS = f"""(
 
 
 def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each user's plays into sessions at pauses of over half an hour."""
+    """Group each user's plays into sessions, which end at a pause of over half an hour.
+
+    One row per session, with its first and last play, its plays and night plays, and its listen time.
+    """
     return sessions.listening_sessions(read_plays(spark, data_dir))
 
 
@@ -22,7 +25,11 @@ LISTENING_SESSIONS_SQL = sessions_of(PARSED_PLAYS)
 
 
 def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the three songs most often played straight after each song."""
+    """Find what listeners play straight after each song, to drive autoplay.
+
+    Up to three rows per song, with each successor's share of all moves away from it. Replays of the same song and
+    gaps of over half an hour are not moves.
+    """
     return sessions.likeliest_next_songs(sessions.song_moves(read_plays(spark, data_dir)))
 
 
@@ -33,7 +40,10 @@ NEXT_SONG_TRANSITIONS_SQL = f"""
 
 
 def song_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank songs by how much listening flows toward them from other songs."""
+    """Score songs by how much listening drifts toward them, which play counts alone don't show.
+
+    One row per song that is part of a move, with its PageRank after 20 iterations. The scores sum to 1.
+    """
     return song_graph.song_pagerank(sessions.song_moves(read_plays(spark, data_dir)))
 
 
@@ -52,7 +62,11 @@ SONG_PAGERANK_SQL = f"""
 
 
 def song_flow_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group songs into islands within which listeners regularly move."""
+    """Split the catalogue into islands that listeners seldom leave.
+
+    Three moves between two songs link them. One row per linked song, with its island's smallest song id and size.
+    Small islands are songs that autoplay would never lead to or away from.
+    """
     return song_graph.song_flow_components(sessions.song_moves(read_plays(spark, data_dir)))
 
 
@@ -67,7 +81,11 @@ SONG_FLOW_COMPONENTS_SQL = f"""
 
 
 def genre_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest genres for unlisted and untagged songs from the songs they are played next to."""
+    """Propose a genre for each played song that has none, from the songs it is played next to.
+
+    ``round_no`` is the number of steps to a tagged song, so a lower one deserves more trust. Songs that no tagged
+    song reaches get nulls.
+    """
     plays = read_plays(spark, data_dir)
     return song_graph.propagate_genres(plays, read_songs(spark, data_dir), sessions.song_moves(plays))
 

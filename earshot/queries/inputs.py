@@ -8,7 +8,11 @@ from earshot.sources.tables import read_plays, read_songs
 
 
 def parse_play_timestamps(spark: SparkSession, data_dir: str, on_error: str = "null") -> DataFrame:
-    """Give every play its time, hour and night flag. ``on_error`` may also be "drop" or "fail"."""
+    """Add each play's time, hour of day and night flag to the log.
+
+    Every row stays, with nulls where the timestamp is unusable. ``on_error="drop"`` removes such rows instead, and
+    ``"fail"`` stops at the first.
+    """
     return prepare.parse_plays(read_plays(spark, data_dir), on_error=on_error)
 
 
@@ -16,7 +20,11 @@ PARSE_PLAY_TIMESTAMPS_SQL = f"SELECT *, hour(ts)::INTEGER AS hour_of_day, hour(t
 
 
 def enrich_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the song's attributes to every play, keeping plays of unknown songs."""
+    """Widen the log with each song's title, artist, genre and mood.
+
+    A play of an unlisted song stays, with nulls. A song that is listed twice doubles its plays, which
+    ``catalogue_reconciliation`` measures.
+    """
     return prepare.enrich_plays(read_plays(spark, data_dir), read_songs(spark, data_dir))
 
 
@@ -24,7 +32,10 @@ ENRICH_PLAYS_SQL = "SELECT plays.*, title, artist, genre, mood FROM plays LEFT J
 
 
 def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the plays, the catalogue rows and the plays without a usable time."""
+    """Check the inputs before a run: their sizes, and how many plays have no usable time.
+
+    Always exactly one row.
+    """
     return prepare.audit_inputs(read_plays(spark, data_dir), read_songs(spark, data_dir))
 
 

@@ -9,7 +9,11 @@ from earshot.sources.tables import read_plays, read_songs
 
 
 def listener_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each listener in one row: volume, activity, night listening and taste."""
+    """Describe each known listener in one row, as input for segmentation and models.
+
+    It holds their plays, songs and listen time, active days, night plays and latest play, and their favorite genre
+    with its share and the entropy of their whole mix.
+    """
     return listeners.listener_profiles(read_plays(spark, data_dir), read_songs(spark, data_dir))
 
 
@@ -28,7 +32,11 @@ LISTENER_PROFILE_SQL = f"""
 
 
 def listener_segment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far the loyal users and the two kinds of night owl coincide."""
+    """Show how far the loyal users and the two kinds of night owl coincide.
+
+    Always eight rows, one per combination of the three flags, and every known user is in exactly one. It tells
+    whether three campaigns would reach the same people.
+    """
     return listeners.segment_overlap(read_plays(spark, data_dir), read_songs(spark, data_dir))
 
 
@@ -43,7 +51,10 @@ LISTENER_SEGMENT_OVERLAP_SQL = f"""
 
 
 def loyalty_night_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, among each genre's fans, whether the more loyal also listen more at night."""
+    """Ask, among each genre's fans, whether the more loyal also listen more at night.
+
+    One row per favorite genre, with both means and their correlation, which is null if either figure is constant.
+    """
     plays = read_plays(spark, data_dir)
     loyalty = genres.genre_loyalty(plays, read_songs(spark, data_dir))
     return listeners.loyalty_night_correlation(loyalty, night_profile(plays))
@@ -58,7 +69,10 @@ LOYALTY_NIGHT_CORRELATION_SQL = f"""
 
 
 def night_owl_taste_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which genres and moods night owls favor compared with all listeners."""
+    """Compare night owls' taste with everyone's, to program night-time playlists.
+
+    One row per genre and mood. A ``lift`` above 1 means that night owls give it more of their plays, at any hour.
+    """
     return listeners.night_owl_taste_lift(read_plays(spark, data_dir), read_songs(spark, data_dir))
 
 
@@ -69,7 +83,11 @@ NIGHT_OWL_TASTE_LIFT_SQL = f"""
 
 
 def weekly_favorite_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how listeners' favorite genres change from one week to the next."""
+    """Follow how listeners' favorite genres change from one week to the next.
+
+    One row per week and pair of genres, with the users who went from the first to the second. Equal genres count
+    those who stayed. Users must have played in both weeks.
+    """
     return genres.weekly_favorite_shifts(read_plays(spark, data_dir), read_songs(spark, data_dir))
 
 

@@ -38,7 +38,11 @@ def _report(spark: SparkSession, root: str, **metrics: float | None) -> None:
 
 
 def listener_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Put listeners into eight groups by their mix of genres, and save each group's size and mean mix."""
+    """Put listeners into eight groups by the shares that genres have in their plays.
+
+    One row per user, with their group and their distance from its mean. Each group's size and mean shares are saved,
+    so that it can be given a name.
+    """
     segmentation = cluster_listeners(read_plays(spark, data_dir), read_songs(spark, data_dir))
     write_csv(segmentation.clusters, output_folder(spark, output_dir, "listener_clusters"))
     return segmentation.members
@@ -47,7 +51,11 @@ def listener_clusters(spark: SparkSession, data_dir: str, output_dir: str | None
 def song_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Store ten recommendations for each listener, all of songs they had not played by the cutoff."""
+    """Store ten recommendations for each listener, all of songs they had not played by the cutoff.
+
+    One row per user and place. Songs score by how often others play them next to the user's own, and by their
+    audience.
+    """
     earlier, _ = split_at(timed_plays(read_plays(spark, data_dir)), cutoff)
     return save_parquet(recommend_songs(earlier), output_folder(spark, output_dir, "song_recommendations"))
 
@@ -55,7 +63,11 @@ def song_recommendations(
 def listen_time_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Predict how long users listen to songs, and report the error beside that of always guessing the mean."""
+    """Predict listen times for what users played from the cutoff on.
+
+    One row per user and song, with the actual mean beside the prediction. The model's error and that of always
+    guessing the mean are logged and saved.
+    """
     root = output_folder(spark, output_dir, "listen_time_model")
     backtest = backtest_listen_time(read_plays(spark, data_dir), read_songs(spark, data_dir), cutoff)
     stored = save_parquet(backtest, f"{root}/predictions")
@@ -67,7 +79,10 @@ def listen_time_model(
 def listener_return_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Predict who will listen in the coming week, and report the area under the ROC curve."""
+    """Estimate each listener's chance of coming back in the week from the cutoff, to aim win-back offers.
+
+    One row per user seen before it, with whether they did. The area under the ROC curve is logged and saved.
+    """
     root = output_folder(spark, output_dir, "listener_return_model")
     stored = save_parquet(predict_returns(read_plays(spark, data_dir), cutoff), f"{root}/predictions")
     _report(spark, root, area_under_roc=area_under_roc(stored, "returned", "return_probability"))
@@ -75,21 +90,36 @@ def listener_return_model(
 
 
 def night_share_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each user's true night share, trusting their own plays as far as their number warrants."""
+    """Estimate each user's true night share, trusting their own plays as far as their number warrants.
+
+    One row per user. ``alpha`` and ``beta`` describe the whole audience, and act as night and day plays that everyone
+    is credited with.
+    """
     return smooth_night_shares(materialize(night_profile(read_plays(spark, data_dir))))
 
 
 def hourly_plays_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Forecast the plays in each hour of the week from the cutoff."""
+    """Forecast the load on the service in each hour of the week from the cutoff.
+
+    Always 168 rows, with the plays that the log shows for the hour beside the forecast.
+    """
     return forecast_hourly_plays(read_plays(spark, data_dir), cutoff)
 
 
 def song_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn and store a vector per song from the order in which songs are played, for similar-song search."""
+    """Learn and store a vector per song from what is played before and after it.
+
+    One row per song that is part of a move, with 32 numbers of unit length. The dot product of two vectors is the
+    songs' similarity; ``models.embeddings.similar_songs`` builds a radio station from it.
+    """
     vectors = embeddings.song_embeddings(song_moves(read_plays(spark, data_dir)))
     return save_parquet(vectors, output_folder(spark, output_dir, "song_embeddings"))
 
 
 def suspicious_listener_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score accounts by how far their volume, hours or repetition lie beyond those of ordinary listeners."""
+    """Score accounts by how far their volume, bursts, hours or repetition exceed ordinary listening.
+
+    One row per known user, with those four figures, the score, the figure behind it and a flag. Leaving flagged
+    accounts out keeps them from topping the night-owl and song rankings.
+    """
     return score_listeners(read_plays(spark, data_dir))

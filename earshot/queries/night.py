@@ -8,7 +8,10 @@ from earshot.sources.tables import read_plays
 
 
 def night_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every user's night plays and night share, zeros included."""
+    """Measure night listening for every known user, not just the night owls.
+
+    One row per user with a validly timed play: those plays, the ones at night, and the share.
+    """
     return night.night_profile(read_plays(spark, data_dir))
 
 
@@ -16,7 +19,11 @@ NIGHT_PROFILE_SQL = f"SELECT * FROM {NIGHT_PROFILE}"
 
 
 def night_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the night owls that each of sixty settings of hours and thresholds would select."""
+    """Show how large the night-owl segment would be under sixty different rules.
+
+    One row per end of the night, minimum count and minimum percentage, so that a rule can be picked for the audience
+    size a campaign needs.
+    """
     return night_statistics.threshold_sweep(read_plays(spark, data_dir))
 
 
@@ -34,7 +41,10 @@ NIGHT_THRESHOLD_SWEEP_SQL = f"""
 
 
 def night_owl_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each user's night plays against what listening evenly around the clock would give."""
+    """Measure each user's night plays against what listening evenly around the clock would give.
+
+    The night is 5 of 24 hours, so a share of a fifth is no sign of a habit. A ``z_score`` above 2 or 3 is.
+    """
     return night_statistics.night_significance(night_profile(spark, data_dir))
 
 
@@ -45,7 +55,10 @@ NIGHT_OWL_SIGNIFICANCE_SQL = f"""
 
 
 def night_counts_versus_chance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the observed spread of night counts beside the one that chance alone would give."""
+    """Set the observed spread of night counts beside the one that chance alone would give.
+
+    One row per count from 0 to 13. Where the two agree, the log holds no real night owls, only lucky draws.
+    """
     return night_statistics.night_counts_versus_chance(night_profile(spark, data_dir))
 
 
@@ -60,7 +73,11 @@ NIGHT_COUNTS_VERSUS_CHANCE_SQL = f"""
 
 
 def peak_listening_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the five hours of the day in which each user plays most."""
+    """Find the five hours of the day in which each user plays most.
+
+    One row per user, with the window's first hour and its share of their plays. It may pass midnight, so it also
+    finds the evening and morning people whom a fixed night misses.
+    """
     return night.peak_listening_windows(read_plays(spark, data_dir))
 
 
@@ -72,7 +89,10 @@ PEAK_LISTENING_WINDOW_SQL = f"""
 
 
 def night_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each night listener's longest run of nights, which tells a habit from one long night."""
+    """Find each night listener's longest run of consecutive nights.
+
+    Ten night plays may be one party or ten nights; this tells which. One row per user with a night play.
+    """
     return night.night_streaks(read_plays(spark, data_dir))
 
 

@@ -8,7 +8,10 @@ from earshot.sources.tables import read_plays, read_songs
 
 
 def artist_listen_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each artist's plays, audience and mean listen time, and how much they owe to one listener."""
+    """Report each artist's plays, played songs, audience and mean listen time.
+
+    ``top_listener_share`` is the part of the plays that comes from a single account, which flags inflated numbers.
+    """
     return songs.artist_listen_stats(read_plays(spark, data_dir), read_songs(spark, data_dir))
 
 
@@ -40,7 +43,10 @@ ARTIST_PAYOUT_SHARES_SQL = """
 
 
 def song_listen_time_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each song's quartiles of listen time and the share of its plays that are skips."""
+    """Describe each song's listen times by their exact quartiles and the share of skips.
+
+    A single stuck player can move a song's mean by hours but leaves these alone. A skip is a play under 30 seconds.
+    """
     return durations.song_listen_time_spread(read_plays(spark, data_dir))
 
 
@@ -52,7 +58,10 @@ SONG_LISTEN_TIME_SPREAD_SQL = """
 
 
 def approx_listen_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give percentiles of listen time for each genre."""
+    """Give six percentiles of listen time for each genre, from the 5th to the 99th.
+
+    They come from a histogram of whole seconds, which is as small as a sketch and has no error.
+    """
     return durations.genre_listen_time_percentiles(read_plays(spark, data_dir), read_songs(spark, data_dir))
 
 
@@ -64,7 +73,10 @@ APPROX_LISTEN_TIME_QUANTILES_SQL = """
 
 
 def top_songs_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every genre's ten most-played songs."""
+    """Rank the ten biggest songs of every genre, with their share of its plays.
+
+    A song listed under two genres competes in both, and repeated catalogue rows add no plays.
+    """
     return songs.top_songs_per_genre(read_plays(spark, data_dir), read_songs(spark, data_dir))
 
 
@@ -76,7 +88,10 @@ TOP_SONGS_PER_GENRE_SQL = """
 
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each week's top forty songs and where they stood the week before."""
+    """Compile the weekly top forty, with each entry's listeners and last week's place.
+
+    Weeks start on Monday. Last week's place may lie far below forty, and is null for a song nobody played then.
+    """
     return songs.weekly_song_chart(read_plays(spark, data_dir))
 
 
@@ -94,7 +109,10 @@ WEEKLY_SONG_CHART_SQL = f"""
 
 
 def approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the songs that take at least 0.2% of all plays."""
+    """Find the hits: songs with at least 0.2% of all plays.
+
+    These are also the keys that skew joins. A small summary nominates them, and their counts are then taken exactly.
+    """
     return songs.heavy_songs(read_plays(spark, data_dir))
 
 
