@@ -38,8 +38,8 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _charts(spark: SparkSession, args: argparse.Namespace) -> None:
-    night = NightHours(*args.night)
-    if not run_charts(spark, args.root, args.out, args.top_n, night=night, multiline_log=args.multiline_log):
+    options = {"night": NightHours(*args.night), "multiline_log": args.multiline_log, "mixed_parts": args.mixed_parts}
+    if not run_charts(spark, args.root, args.out, args.top_n, **options):
         raise FileNotFoundError(f"{args.root} holds neither a play log nor usable results")
 
 
@@ -109,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     charts.add_argument("--root", default=".", help="project folder with the log and the saved results")
     charts.add_argument("--out", default="charts", help="root of the chart tables")
     charts.add_argument("--top-n", type=int, default=20, help="length of the night-owl ranking")
+    charts.add_argument("--mixed-parts", action="store_true", help="align part files by name and skip damaged ones")
     _add_log_options(charts)
     charts.set_defaults(handle=_charts)
 

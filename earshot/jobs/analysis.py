@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from earshot import schemas
 from earshot.operators.genres import favorites_of, genre_loyalty, loyal_users
@@ -27,6 +28,10 @@ LOYAL_USERS = "genre_loyalty_scores_above_0_8"
 OWLS_BY_COUNT = "night_owl_users_by_count"
 OWLS_BY_SHARE = "night_owl_users_by_proportion"
 
+# What the analysis needs of its inputs. Exports may give durations with a fraction.
+_LOG = StructType([*schemas.PLAYS[:3], StructField("duration_sec", DoubleType())])
+_CATALOGUE = StructType([field for field in schemas.SONGS if field.name != "mood"])
+
 _PLAY_COLUMNS = {
     FAVORITES: "plays",
     SONG_STATS: "play_count",
@@ -107,11 +112,11 @@ def run_analysis(
     files.require(spark, plays_path, songs_path)
 
     def load_plays():
-        raw = read_csv(spark, plays_path, schemas.PLAYS, multiline=multiline_log)
+        raw = read_csv(spark, plays_path, _LOG, multiline=multiline_log)
         return materialize_measured(raw.withColumn("ts", play_time(raw)).drop("timestamp"), rows=F.count("*"))
 
     def load_songs():
-        return materialize_measured(read_csv(spark, songs_path, schemas.SONGS), rows=F.count("*"))
+        return materialize_measured(read_csv(spark, songs_path, _CATALOGUE), rows=F.count("*"))
 
     (plays, log_size), (songs, catalogue_size) = run_together(spark, load_plays, load_songs)
     log.info("read %d plays and %d catalogue rows", log_size["rows"], catalogue_size["rows"])

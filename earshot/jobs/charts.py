@@ -7,13 +7,15 @@ rebuilt from the saved favorites and the log. A chart whose input cannot be had
 
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from earshot import schemas
 from earshot.jobs.analysis import FAVORITES, LOYAL_USERS, LOYALTY, OWLS_BY_COUNT, OWLS_BY_SHARE
+from earshot.jobs.deliveries import load_csv_by_name
 from earshot.operators.conform import UnusableResult, conform_favorites, conform_loyalty, conform_night
 from earshot.operators.genres import loyalty_from_favorites
 from earshot.operators.listeners import loyalty_vs_night
@@ -34,6 +36,10 @@ RESULTS_NAME = "output"
 LOYALTY_FOLDERS = ("genre_loyalty_scores", LOYALTY, LOYAL_USERS)
 NIGHT_FOLDERS = ("night_owl_users", OWLS_BY_SHARE, OWLS_BY_COUNT)
 
+CsvReader = Callable[[str, StructType | None], DataFrame]
+
+_LOG = StructType([schemas.PLAYS["user_id"], schemas.PLAYS["timestamp"]])
+
 # The label, x and y of each chart's points.
 _AXES = {
     "hours": ("hour_of_day", "hour_of_day", "play_count"),
@@ -43,11 +49,12 @@ _AXES = {
 }
 
 
-def _load_log(spark: SparkSession, path: str, multiline: bool) -> DataFrame | None:
-    if not files.exists(spark, path):
-        log.warning("no play log at %s", path)
+def _load_log(read: CsvReader, path: str) -> DataFrame | None:
+    try:
+        raw = read(path, _LOG)
+    except FileNotFoundError as problem:
+        log.warning("no play log: %s", problem)
         return None
-    raw = read_csv(spark, path, schemas.PLAYS, multiline=multiline)
     plays, measured = materialize_measured(
         raw.select("user_id", play_time(raw).alias("ts")), untimed=F.count("*") - F.count("ts")
     )
@@ -57,14 +64,14 @@ def _load_log(spark: SparkSession, path: str, multiline: bool) -> DataFrame | No
 
 
 def _first_usable(
-    spark: SparkSession, paths: Iterable[str], repair: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, read: CsvReader, paths: Iterable[str], repair: Callable[[DataFrame], DataFrame]
 ) -> DataFrame | None:
     """The first of some saved results that exists and can be repaired."""
     for path in paths:
         if not files.exists(spark, path):
             continue
         try:
-            repaired = repair(read_csv(spark, path))
+            repaired = repair(read(path, None))
         except (FileNotFoundError, UnusableResult) as problem:
             log.warning("cannot use %s: %s", path, problem)
         else:
@@ -83,9 +90,9 @@ def _loyalty_paths(spark: SparkSession, results: str) -> Iterator[str]:
     yield from files.matches(spark, f"{results}/*/*loyal*.csv")
 
 
-def rebuild_loyalty(favorites_path: str, plays: DataFrame) -> DataFrame:
-    """Loyalty from a saved favorites folder and the log. Raises ``UnusableResult`` if its columns can't be found."""
-    return loyalty_from_favorites(conform_favorites(read_csv(plays.sparkSession, favorites_path)), plays)
+def rebuild_loyalty(saved_favorites: DataFrame, plays: DataFrame) -> DataFrame:
+    """Loyalty from reloaded favorites and the log. Raises ``UnusableResult`` if their columns can't be found."""
+    return loyalty_from_favorites(conform_favorites(saved_favorites), plays)
 
 
 def chart_tables(
@@ -113,21 +120,24 @@ def run_charts(
     *,
     night: NightHours = NIGHT,
     multiline_log: bool = False,
+    mixed_parts: bool = False,
 ) -> dict[str, DataFrame]:
-    """Overwrite one CSV folder per chart under ``output_dir`` and return the stored tables by chart name."""
+    """Overwrite one CSV folder per chart under ``output_dir`` and return the stored tables by chart name.
+
+    Set ``mixed_parts`` if the parts of a folder may differ in their headers or be damaged. They are then aligned by
+    name and unreadable ones are skipped, which costs further passes.
+    """
+    read = partial(load_csv_by_name if mixed_parts else read_csv, spark)
     results = f"{project_root}/{RESULTS_NAME}"
-    plays = _load_log(spark, f"{project_root}/{LOG_NAME}", multiline_log)
+    plays = _load_log(read if mixed_parts else partial(read, multiline=multiline_log), f"{project_root}/{LOG_NAME}")
     if plays is None:
-        profile = _first_usable(spark, (f"{results}/{name}" for name in NIGHT_FOLDERS), conform_night)
+        profile = _first_usable(spark, read, (f"{results}/{name}" for name in NIGHT_FOLDERS), conform_night)
     else:
         profile = materialize(night_profile(plays, night))
 
-    loyalty = _first_usable(spark, _loyalty_paths(spark, results), conform_loyalty)
+    loyalty = _first_usable(spark, read, _loyalty_paths(spark, results), conform_loyalty)
     if loyalty is None and plays is not None:
-        try:
-            loyalty = rebuild_loyalty(f"{results}/{FAVORITES}", plays)
-        except (FileNotFoundError, UnusableResult) as problem:
-            log.warning("cannot rebuild loyalty from saved favorites: %s", problem)
+        loyalty = _first_usable(spark, read, [f"{results}/{FAVORITES}"], partial(rebuild_loyalty, plays=plays))
 
     tables = chart_tables(plays, profile, loyalty, top_n)
     for chart in _AXES:

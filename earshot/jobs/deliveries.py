@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from earshot import schemas
 from earshot.functions.times import date_of
-from earshot.operators.log_files import file_report, records_by_name, validate_records
+from earshot.operators.log_files import file_report, header_names, records_by_name, validate_records
+from earshot.plans.skew import fits_broadcast, lookup
 from earshot.plans.workspace import materialize, run_together
 from earshot.sources.tables import read_if_present
 from earshot.sources.text_lines import read_lines
@@ -18,6 +19,7 @@ from earshot.sources.text_lines import read_lines
 log = logging.getLogger(__name__)
 
 _LOGGED_NOTICES = 1000
+_MAX_COLUMNS = 1000
 
 
 @dataclass(frozen=True)
@@ -52,27 +54,40 @@ def _warn(notices: DataFrame) -> None:
         log.warning("there are more warnings than are logged; the load's table of notices has them all")
 
 
-def load_folders(lines: DataFrame, columns: Sequence[str] = tuple(schemas.PLAYS.names)) -> FolderLoad:
-    """Read the chosen files of every folder as one table of text, aligning their columns by name.
+def _all_columns(readable: DataFrame) -> list[str]:
+    """The names in the files' headers, in order of first appearance."""
+    names = readable.select("file_path", F.posexplode(header_names()).alias("position", "name")).where("name != ''")
+    first_seen = names.groupBy("name").agg(F.min(F.struct("file_path", "position")).alias("first_seen"))
+    columns = [row.name for row in first_seen.orderBy("first_seen").take(_MAX_COLUMNS + 1)]
+    if len(columns) > _MAX_COLUMNS:
+        raise ValueError(f"the files have over {_MAX_COLUMNS} different column names, so some must lack a header")
+    return columns
+
+
+def load_folders(lines: DataFrame, columns: Sequence[str] | None = tuple(schemas.PLAYS.names)) -> FolderLoad:
+    """Read the chosen files of every folder as one table of text, aligning ``columns`` (None for all) by name.
 
     A file with any bad line is skipped whole, with a warning, and so is a folder without a readable file.
     """
     report = materialize(file_report(lines))
     notices = _notices(report)
     _warn(notices)
-    records = records_by_name(lines, report.where("status = 'read'"), columns)
-    return FolderLoad(records.select("file_path", "line_no", *columns), report, notices)
+    readable = report.where("status = 'read'")
+    records = records_by_name(lines, readable, _all_columns(readable) if columns is None else columns)
+    return FolderLoad(records.drop("line_text", "is_whole"), report, notices)
 
 
-def load_csv_by_name(spark: SparkSession, path: str, schema: StructType = schemas.PLAYS) -> DataFrame:
+def load_csv_by_name(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Load one CSV file, or a folder of parts whose headers may differ, skipping the unreadable parts.
 
-    Records must not span lines. Raises ``ValueError`` if no file can be read.
+    The result has the schema's columns, or without one all columns as text; a part that lacks one gives nulls.
+    Records must not span lines. Raises ``FileNotFoundError`` if no file can be read.
     """
-    loaded = load_folders(read_lines(spark, path), schema.names)
+    loaded = load_folders(read_lines(spark, path), schema.names if schema else None)
     if loaded.files.where("status = 'read'").isEmpty():
-        raise ValueError(f"no readable CSV file at {path}")
-    return loaded.records.select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema])
+        raise FileNotFoundError(f"no readable CSV file at {path}")
+    text = loaded.records.drop("file_path", "line_no")
+    return text.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in schema or []})
 
 
 class PlayIngest:
@@ -109,7 +124,7 @@ class PlayIngest:
 
     def load(self, lines: DataFrame) -> None:
         """Validate the ``.csv`` files among some delivered lines and append their new records."""
-        records = materialize(validate_records(lines).join(self.outcomes(), self._KEY, "left_anti"))
+        records = materialize(validate_records(lines).join(self._loaded_from(lines), self._KEY, "left_anti"))
         accepted = (
             records.where("outcome = 'accepted'")
             .drop("outcome", "line_text")
@@ -122,3 +137,10 @@ class PlayIngest:
             lambda: accepted.write.mode("append").partitionBy("play_date").parquet(self.plays_path),
             lambda: rejected.write.mode("append").parquet(self.quarantine_path),
         )
+
+    def _loaded_from(self, lines: DataFrame) -> DataFrame:
+        """The keys of stored records. Once there are many, only those of the delivered files, to spare a shuffle."""
+        loaded = self.outcomes().select(*self._KEY)
+        if fits_broadcast(loaded):
+            return loaded
+        return lookup(loaded, materialize(lines.select("file_path").distinct()), "file_path", "left_semi")

@@ -44,7 +44,7 @@ def night_owls_by_count(
     plays: DataFrame, night: NightHours = NIGHT, min_plays: int = RULES.min_night_plays
 ) -> DataFrame:
     """``owls_by_count`` straight from the log."""
-    return owls_by_count(night_counts(plays, night), min_plays)
+    return owls_by_count(night_counts(timed_plays(plays).where(at_night("ts", night)), night), min_plays)
 
 
 def night_owls_by_share(

@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.numbers import total
 from earshot.operators.prepare import song_genres, with_known
 from earshot.plans.skew import lookup, repeated_lookup
 from earshot.plans.workspace import materialize, materialize_measured
@@ -37,22 +38,21 @@ def song_pagerank(moves: DataFrame, iterations: int = 20, damping: float = 0.85)
     if not graph["size"]:
         return songs.selectExpr("song_id", "0D AS score")
 
-    scores = songs.withColumn("score", F.lit(1 / graph["size"]))
-    stranded = graph["dead_ends"] / graph["size"]
-    at_dead_ends = F.expr("sum(if(leaving = 0, score, 0))")
+    # A score is a part that all songs have alike plus a part earned over edges. Only the second is stored.
+    even_part, scores, earned_by_dead_ends = 1 / graph["size"], songs.withColumn("earned", F.lit(0.0)), 0.0
     with repeated_lookup(moves, songs, "song_id") as moves_with:
         for _ in range(iterations):
-            passed = moves_with(scores).selectExpr(
-                "next_song_id AS song_id", "score * move_count / leaving AS received"
-            )
-            even_part = (1 - damping + damping * stranded) / graph["size"]
-            score = F.expr(f"{even_part!r}D + {damping!r}D * zeroifnull(sum(received)) AS score")
-            gathered = passed.unionByName(songs, allowMissingColumns=True).groupBy("song_id")
+            rates = scores.selectExpr("song_id", f"try_divide({even_part!r}D + earned, leaving) AS per_move")
+            passed = moves_with(rates).selectExpr("next_song_id AS song_id", "per_move * move_count AS received")
             scores, measured = materialize_measured(
-                gathered.agg(F.max("leaving").alias("leaving"), score), stranded=at_dead_ends
+                passed.unionByName(songs, allowMissingColumns=True)
+                .groupBy("song_id")
+                .agg(F.max("leaving").alias("leaving"), (damping * total("received")).alias("earned")),
+                dead_ends=F.expr("sum(if(leaving = 0, earned, 0))"),
             )
-            stranded = measured["stranded"]
-    return scores.select("song_id", "score")
+            stranded = graph["dead_ends"] * even_part + earned_by_dead_ends
+            even_part, earned_by_dead_ends = (1 - damping + damping * stranded) / graph["size"], measured["dead_ends"]
+    return scores.select("song_id", (even_part + F.col("earned")).alias("score"))
 
 
 def _toward_stars(links: DataFrame, smallest: DataFrame) -> DataFrame:

@@ -44,10 +44,10 @@ def read_csv(
 ) -> DataFrame:
     """Load a headered CSV file, or a folder of parts that share one header.
 
-    With a ``schema``, its columns are found by name in any order, absent ones are null and others are left out; a
-    value that doesn't fit its type is null. Without one, all columns are text unless ``infer_types`` spends a pass
-    on finding their types. Empty text is null. Parts whose headers differ fail the read rather than swap columns;
-    ``earshot.jobs.deliveries.load_csv_by_name`` reads those.
+    With a ``schema``, its columns are found by name, in any order and case, and others are left out. A missing one
+    raises ``ValueError``, and a value that doesn't fit its type is null. Without a schema, all columns are text unless
+    ``infer_types`` spends a pass on finding their types. Empty text is null. Parts whose headers differ fail the read
+    rather than swap columns; ``earshot.jobs.deliveries.load_csv_by_name`` reads those.
 
     Spark cannot split a file in which values may span lines, so pass ``multiline=False`` for a very large file
     that has one record per line.
@@ -56,12 +56,12 @@ def read_csv(
     reader = _reader(spark, multiline).options(**_part_file_options(spark, path))
     if schema is None:
         return reader.csv(path, inferSchema=infer_types)
-    header = reader.csv(path).columns
-    if header and not set(header) & set(schema.names):
-        raise ValueError(f"{path} has none of the columns {schema.names}; its header is {header}")
-    layout = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
-    absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in header}
-    return reader.schema(layout if header else schema).csv(path).withColumns(absent).select(*schema.names)
+    header = reader.csv(path).columns or schema.names
+    declared = {field.name.lower(): field for field in schema}
+    layout = StructType([declared.get(name.lower(), StructField(name, StringType())) for name in header])
+    if missing := [name for name in schema.names if name not in layout.names]:
+        raise ValueError(f"{path} lacks the columns {missing}; its header is {header}")
+    return reader.schema(layout).csv(path).select(*schema.names)
 
 
 def empty_text_as_null(table: DataFrame) -> DataFrame:

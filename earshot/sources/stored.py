@@ -4,13 +4,14 @@ Loads are applied in ascending order by one writer at a time. In a stream, each
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from earshot.functions.times import DAY, period_number
 from earshot.plans.workspace import materialized
 from earshot.sources import files
 from earshot.sources.tables import empty_table
@@ -18,6 +19,9 @@ from earshot.sources.tables import empty_table
 LOAD = "load_no"
 REMOVED = "is_removed"
 
+_DAY = "day_no"
+_MAX_PUSHED_RANGES = 50
+
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether ``write_once`` has finished writing a folder."""
@@ -81,46 +85,75 @@ class EventLedger:
         return self.spark.read.schema(layout).option("basePath", self.path).parquet(*present)
 
 
+def _stored_on(days: set[int]) -> Column:
+    """A condition on a keyed table's day column as ranges, by which Parquet skips pages. A long list would not."""
+    starts = sorted(day for day in days if day - 1 not in days)
+    ends = sorted(day for day in days if day + 1 not in days)
+    if len(starts) > _MAX_PUSHED_RANGES:
+        starts, ends = starts[:1], ends[-1:]
+    return reduce(operator.or_, [F.col(_DAY).between(*run) for run in zip(starts, ends)], F.lit(False))
+
+
 class KeyedTable:
     """A table with one row per key, upserted without rewriting the rows that stay.
 
     Each load writes only the rows it changes, to a folder that counts once it is complete. A read takes every key's
     row from the latest load. Every ``snapshot_every`` loads the whole table is written anew, so that a read never
     merges more folders than that.
+
+    If one of the keys is a time that is never null, name it as ``time_key``. Files are then sorted by day, and a load
+    skips the stored days that it does not touch.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        *,
+        time_key: str | None = None,
+        snapshot_every: int = 20,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.values = [name for name in self.schema.names if name not in keys]
+        self.time_key = time_key
         self.snapshot_every = snapshot_every
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table as it is, or as it was before a load.
 
-        ``matching`` holds some of the key columns and narrows the read to its values before versions are merged.
+        ``narrow`` filters the stored rows before their versions are merged, which is what shuffles them. Whenever it
+        keeps one version of a key, it must keep the later ones too.
         """
         folders = self._live_folders(before)
-        versions = self._scan(folders)
-        if matching is not None:
-            wanted = matching.toDF(*[f"wanted_{key}" for key in matching.columns])
-            same = [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in matching.columns]
-            versions = versions.join(wanted, reduce(operator.and_, same), "left_semi")
+        versions = narrow(self._scan(folders)) if narrow else self._scan(folders)
         if len(folders) > 1:
             latest = [F.max_by(name, LOAD).alias(name) for name in (*self.values, REMOVED)]
             versions = versions.groupBy(*self.keys).agg(*latest)
         return self._present(versions)
 
+    def matching(self, keys: DataFrame, before: int) -> DataFrame:
+        """The rows, as they were before a load, that have the values of a table of some of the key columns."""
+        wanted = keys.toDF(*[f"wanted_{key}" for key in keys.columns])
+        same = [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in keys.columns]
+        touched = F.lit(True)
+        if self.time_key in keys.columns and self._live_folders(before):
+            touched = _stored_on({day for (day,) in keys.select(self._day()).distinct().collect()})
+        return self.read(before, lambda versions: versions.where(touched).join(wanted, same, "left_semi"))
+
     def written_by(self, load: int) -> DataFrame:
         """The rows that one load added or replaced."""
         return self._present(self._scan([self._folder("changes", load)]))
 
     def upsert(self, rows: DataFrame, load: int) -> None:
         """Add or replace rows, one per key. Where an optional ``is_removed`` column is true, the key is removed."""
+        applied = self._complete_loads("changes", before=None)
+        if load not in applied and load < max(applied, default=load):
+            raise ValueError(f"load {load} comes too late: {self.path} already holds load {max(applied)}")
         self._write(rows, "changes", load)
         if len(self._live_folders(before=load + 1)) > self.snapshot_every:
             self._write(self.read(before=load + 1), "snapshot", load)
@@ -130,9 +163,13 @@ class KeyedTable:
         sums = [F.sum(name).alias(name) for name in self.values]
         # Knowing the increments' real size lets Spark broadcast few keys instead of shuffling the whole table.
         with materialized(increments) as added:
-            stored = self.read(before=load, matching=added.select(*self.keys))
+            stored = self.matching(added.select(*self.keys), before=load)
             self.upsert(stored.unionByName(added).groupBy(*self.keys).agg(*sums), load)
 
+    def _day(self) -> Column:
+        """Spark pushes no filter on a ``timestamp_ntz`` into Parquet, so the day is stored as a number as well."""
+        return period_number(self.time_key, DAY)
+
     def _folder(self, kind: str, load: int) -> str:
         return f"{self.path}/{kind}-{load:010d}"
 
@@ -148,7 +185,7 @@ class KeyedTable:
         return changes if snapshot < 0 else [self._folder("snapshot", snapshot), *changes]
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        layout = StructType([*self.schema, StructField(LOAD, LongType()), StructField(REMOVED, BooleanType())])
+        layout = StructType(list(self.schema)).add(LOAD, LongType()).add(REMOVED, BooleanType()).add(_DAY, LongType())
         return self.spark.read.schema(layout).parquet(*folders) if folders else empty_table(self.spark, layout)
 
     def _present(self, versions: DataFrame) -> DataFrame:
@@ -157,4 +194,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str, load: int) -> None:
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
         removed = REMOVED if REMOVED in rows.columns else "false"
-        write_once(rows.selectExpr(*typed, f"{load}L AS {LOAD}", f"{removed} AS {REMOVED}"), self._folder(kind, load))
+        stamped = rows.selectExpr(*typed, f"{load}L AS {LOAD}", f"{removed} AS {REMOVED}")
+        if self.time_key:
+            stamped = stamped.withColumn(_DAY, self._day()).sortWithinPartitions(_DAY)
+        write_once(stamped, self._folder(kind, load))

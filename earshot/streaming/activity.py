@@ -52,7 +52,9 @@ class TrendingSongs(FeedJob):
         self.n = n
         self.length = length
         self.slide = slide
-        self.counts = KeyedTable(spark, f"{root}/counts", self._COUNTS, ["window_start", "song_id"])
+        self.counts = KeyedTable(
+            spark, f"{root}/counts", self._COUNTS, ["window_start", "song_id"], time_key="window_start"
+        )
         self.lists = KeyedTable(spark, f"{root}/lists", self._LISTS, ["window_start", "place"])
 
     def apply(self, events: DataFrame, load: int) -> None:
@@ -61,7 +63,7 @@ class TrendingSongs(FeedJob):
         self.counts.add(windowed.groupBy(*keys).agg(F.count("*").alias("play_count")), load)
 
         risen = self.counts.written_by(load)
-        listed = self.lists.read(before=load, matching=risen.select("window_start").distinct())
+        listed = self.lists.matching(risen.select("window_start").distinct(), before=load)
         contenders = (
             risen.unionByName(listed.drop("place"))
             .groupBy("window_start", "song_id")

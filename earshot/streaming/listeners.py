@@ -7,6 +7,7 @@ from earshot.operators.genres import genre_counts, loyalty_from_counts
 from earshot.operators.prepare import at_night, timed_plays, with_known
 from earshot.operators.sessions import session_fragments, session_totals, with_session_number
 from earshot.plans.ordered import top_per_group
+from earshot.plans.workspace import materialized
 from earshot.settings import NIGHT, RULES, SESSION_GAP_SECONDS, NightHours, SegmentRules
 from earshot.sources.stored import REMOVED, KeyedTable
 from earshot.streaming.feed import FeedJob
@@ -32,7 +33,7 @@ class GenreLoyalty(FeedJob):
     def apply(self, events: DataFrame, load: int) -> None:
         self.counts.add(genre_counts(with_known(events, "user_id"), self.songs), load)
         touched = self.counts.written_by(load).select("user_id")
-        self.scores.upsert(loyalty_from_counts(self.counts.read(before=load + 1, matching=touched)), load)
+        self.scores.upsert(loyalty_from_counts(self.counts.matching(touched, before=load + 1)), load)
 
     def read(self) -> DataFrame:
         return self.scores.read()
@@ -59,7 +60,7 @@ class NightOwlAlerts(FeedJob):
         plays = timed_plays(events, "user_id").where(at_night("ts", self.night)).select("user_id", "ts")
         counts = plays.groupBy("user_id").agg(F.count("*").alias("added"))
         times = top_per_group(plays, ["user_id"], ["ts"], self.needed).groupBy("user_id")
-        stored = self.state.read(before=load, matching=counts.select("user_id"))
+        stored = self.state.matching(events.select("user_id").distinct(), before=load)
         merged = (
             counts.join(times.agg(F.collect_list("ts").alias("times")), "user_id")
             .join(stored, "user_id", "left")
@@ -100,8 +101,24 @@ class ListeningSessions(FeedJob):
         self.sessions = KeyedTable(spark, f"{root}/sessions", self._SCHEMA, ["user_id", "session_start"])
 
     def apply(self, events: DataFrame, load: int) -> None:
-        stored = self.sessions.read(before=load, matching=events.select("user_id").distinct())
-        pieces = session_fragments(events, self.gap, self.night).unionByName(
+        with materialized(session_fragments(events, self.gap, self.night)) as fragments:
+            self.sessions.upsert(self._merged(fragments, self._within_reach(fragments, load)), load)
+
+    def read(self) -> DataFrame:
+        return self.sessions.read()
+
+    def _within_reach(self, fragments: DataFrame, load: int) -> DataFrame:
+        """The stored sessions that new plays could touch. A session only grows, so its later versions qualify too."""
+        spans = fragments.groupBy(F.col("user_id").alias("listener")).agg(
+            F.min("session_start").alias("earliest"), F.max("last_play").alias("latest")
+        )
+        gap = f"INTERVAL {self.gap} SECONDS"
+        near = F.expr(f"user_id = listener AND last_play >= earliest - {gap} AND session_start <= latest + {gap}")
+        return self.sessions.read(before=load, narrow=lambda versions: versions.join(spans, near, "left_semi"))
+
+    def _merged(self, fragments: DataFrame, stored: DataFrame) -> DataFrame:
+        """The sessions that have new plays, and a removal for every other start that they have absorbed."""
+        pieces = fragments.unionByName(
             stored.selectExpr("*", "session_start AS stored_start"), allowMissingColumns=True
         )
         changed = (
@@ -114,11 +131,5 @@ class ListeningSessions(FeedJob):
             )
             .where("has_new_plays")
         )
-        # A changed session is stored under its start, and every other start that it has absorbed is removed.
         keyed = changed.withColumn("start", F.expr("explode(array_union(absorbed, array(session_start)))"))
-        self.sessions.upsert(
-            keyed.withColumns({REMOVED: F.expr("start != session_start"), "session_start": F.col("start")}), load
-        )
-
-    def read(self) -> DataFrame:
-        return self.sessions.read()
+        return keyed.withColumns({REMOVED: F.expr("start != session_start"), "session_start": F.col("start")})

@@ -28,13 +28,15 @@ def test_an_empty_result_replaces_the_old_one_and_keeps_its_header(spark, tmp_pa
 
 
 def test_columns_are_found_by_name(spark, tmp_path):
-    path = write_file(tmp_path / "log.csv", "duration_sec,device,user_id,song_id\r", "7,tv,u1,s1\r", "3:25,tv,u2,s2\r")
-    assert_rows(read_csv(spark, path, schemas.PLAYS), [("u1", "s1", None, 7), ("u2", "s2", None, None)])
+    lines = ["duration_sec,device,timestamp,User_ID,song_id\r", "7,tv,,u1,s1\r", "3:25,tv,,u2,s2\r"]
+    log = read_csv(spark, write_file(tmp_path / "log.csv", *lines), schemas.PLAYS)
+    assert_rows(log, [("u1", "s1", None, 7), ("u2", "s2", None, None)])
 
 
-def test_a_file_with_none_of_the_columns_is_rejected(spark, tmp_path):
-    with pytest.raises(ValueError, match="none of the columns"):
-        read_csv(spark, write_file(tmp_path / "log.csv", "u1,s1,,7"), schemas.PLAYS)
+@pytest.mark.parametrize("first_line", ["u1,s1,,7", "user_id,song_id,duration_sec"])
+def test_a_file_that_lacks_any_column_is_rejected(spark, tmp_path, first_line):
+    with pytest.raises(ValueError, match="lacks the columns.*timestamp"):
+        read_csv(spark, write_file(tmp_path / "log.csv", first_line), schemas.PLAYS)
 
 
 def test_types_are_inferred_on_request(spark, tmp_path):
@@ -65,18 +67,26 @@ def test_parts_with_different_headers_fail_unless_read_by_name(spark, tmp_path,
         read_csv(spark, str(tmp_path), schemas.PLAYS).collect()
 
     write_file(tmp_path / "part-2.csv", HEADER, "u3,s3,,3", '"u4,s4')
-    assert_rows(load_csv_by_name(spark, str(tmp_path)), [("u1", "s1", None, 1), ("u2", "s2", None, 2)])
+    assert_rows(load_csv_by_name(spark, str(tmp_path), schemas.PLAYS), [("u1", "s1", None, 1), ("u2", "s2", None, 2)])
     assert "part-2.csv: skipped, bad line 3" in caplog.text
 
 
 def test_a_single_file_is_read_by_name_whatever_it_is_called(spark, tmp_path):
     path = write_file(tmp_path / "export.txt", "song_id,user_id", "s1,u1")
-    assert_rows(load_csv_by_name(spark, path), [("u1", "s1", None, None)])
+    assert_rows(load_csv_by_name(spark, path, schemas.PLAYS), [("u1", "s1", None, None)])
+
+
+def test_without_a_schema_all_columns_come_in_order_of_first_appearance(spark, tmp_path):
+    write_file(tmp_path / "1.csv", "b,a.1", "1,2")
+    write_file(tmp_path / "2.csv", "c,b", "3,4")
+    table = load_csv_by_name(spark, str(tmp_path))
+    assert table.columns == ["b", "a.1", "c"]
+    assert_rows(table, [("1", "2", None), ("4", None, "3")])
 
 
 def test_a_folder_without_a_readable_file_is_reported(spark, tmp_path, caplog):
     write_file(tmp_path / "drop" / "part-0.csv", HEADER, "1,2,3,4,5")
-    with pytest.raises(ValueError, match="no readable CSV"):
+    with pytest.raises(FileNotFoundError, match="no readable CSV"):
         load_csv_by_name(spark, str(tmp_path / "drop"))
     assert "drop: no readable CSV file" in caplog.text
 

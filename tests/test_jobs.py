@@ -68,6 +68,16 @@ def test_charts_fall_back_on_saved_results_without_the_log(spark, tmp_path, capl
     assert "skipping chart 'hours'" in caplog.text
 
 
+def test_charts_can_be_drawn_from_mixed_and_damaged_parts(spark, tmp_path):
+    write_file(tmp_path / charts.LOG_NAME / "a.csv", "user_id,timestamp", "u1,2025-03-01 01:00:00")
+    write_file(tmp_path / charts.LOG_NAME / "b.csv", "timestamp,user_id", "2025-03-01 12:00:00,u1")
+    write_file(tmp_path / charts.LOG_NAME / "c.csv", "user_id,timestamp", "u1,2025-03-01 01:00:00", '"u1')
+    write_file(tmp_path / charts.RESULTS_NAME / analysis.LOYALTY / "a.csv", "user_id,Score", "u1,0.25")
+    write_file(tmp_path / charts.RESULTS_NAME / analysis.LOYALTY / "b.csv", "Score,user_id", "1,u2")
+    tables = charts.run_charts(spark, str(tmp_path), str(tmp_path / "charts"), mixed_parts=True)
+    assert_rows(tables["scatter"], [("u1", 0.25, 0.5), ("u2", 1.0, 0.0)])
+
+
 def test_loyalty_alone_still_gives_a_scatter(spark, tmp_path):
     write_file(tmp_path / charts.RESULTS_NAME / "exports" / "old_loyalty.csv", "user_id,loyalty_score", "u1,0.5")
     tables = charts.run_charts(spark, str(tmp_path), str(tmp_path / "charts"))
@@ -78,7 +88,7 @@ def test_an_empty_project_gives_no_charts(spark, tmp_path):
     assert run(["charts", "--root", str(tmp_path), "--out", str(tmp_path / "charts")]) == 1
 
 
-def test_ingest_completes_a_stopped_run_and_loads_nothing_twice(spark, tmp_path):
+def test_ingest_completes_a_stopped_run_and_loads_nothing_twice(spark, tmp_path, configured):
     landing, out = tmp_path / "landing", tmp_path / "out"
     write_csv_file(landing / "drop_1" / "a.csv", schemas.PLAYS, example.PLAYS)
     command = ["ingest", "--landing", str(landing), "--out", str(out)]
@@ -99,6 +109,8 @@ def test_ingest_completes_a_stopped_run_and_loads_nothing_twice(spark, tmp_path)
     assert ingest.plays().count() == 4
     write_file(landing / "drop_2" / "a.csv", "user_id", "u1")
     assert run(command) == 0
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert run(command) == 0
     assert_rows(ingest.outcomes(), [*complete, ("drop_2/a.csv", 2, "no_song", None, None, None, None)])
 
 

@@ -3,8 +3,10 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from earshot import schemas
+from earshot.functions.times import from_clock_seconds
 from earshot.jobs import maintenance
 from earshot.sources.stored import EventLedger, KeyedTable, cut_into_loads
 from tests import example
@@ -47,6 +49,25 @@ def test_an_unfinished_load_is_invisible_and_is_written_again(spark, tmp_path):
     assert_rows(table.read(), [("whole", 2)])
 
 
+def test_a_new_load_cannot_go_in_before_an_applied_one(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"])
+    table.upsert(frame(spark, [("a", 1)], COUNTS), 2)
+    with pytest.raises(ValueError, match="too late"):
+        table.upsert(frame(spark, [("a", 5)], COUNTS), 1)
+
+
+def test_most_of_a_timed_table_is_skipped_when_few_days_are_touched(spark, tmp_path, configured):
+    rows = spark.range(0, 10**6, 1, 1).select(from_clock_seconds(10 * F.col("id")).alias("at"), F.col("id").alias("n"))
+    table = KeyedTable(spark, str(tmp_path), "at timestamp_ntz, n bigint", ["at"], time_key="at")
+    table.upsert(rows, 0)
+    wanted = rows.where("n IN (0, 8639, 8640, 999999)")
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        found = table.matching(wanted.select("at"), before=1)
+        assert_rows(found, ordered_rows(wanted))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 10**5
+
+
 def test_the_ledger_gives_each_event_to_one_load_and_to_its_replays(spark, tmp_path):
     ledger = EventLedger(spark, str(tmp_path))
     loads = {1: feed(spark, (1, 1, None), (1, 1, None), (2, 2, None)), 2: feed(spark, (1, 1, None), (3, 9, None))}
