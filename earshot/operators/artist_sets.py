@@ -9,6 +9,8 @@ per artist, and count only toward sets that the other baskets have brought close
 counted only if all three of its pairs are frequent.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,15 +19,20 @@ from earshot.plans.ordered import with_running_total
 from earshot.plans.skew import lookup
 from earshot.plans.workspace import materialize, materialize_measured
 
-_MASK_BITS = 64
+_MAX_MASK_WORDS = 64
+
+
+def _mask_words(baskets: int) -> range:
+    return range(max(math.ceil(baskets / 64), 1))
 
 
-def _frequent_artists(heard: DataFrame, longest: DataFrame, needed: int) -> DataFrame:
+def _frequent_artists(heard: DataFrame, longest: DataFrame, needed: int, set_aside: int) -> DataFrame:
     """Frequent artists, numbered from the rarest up, with a ``mask`` of the longest baskets that hold them."""
+    words = [f"bit_or(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0L))" for word in _mask_words(set_aside)]
     artists = (
         heard.join(F.broadcast(longest), "user_id", "left")
         .groupBy("artist")
-        .agg(F.count("*").alias("baskets"), F.expr("zeroifnull(bit_or(shiftleft(1L, bit))) AS mask"))
+        .agg(F.count("*").alias("baskets"), F.expr(f"array({', '.join(words)}) AS mask"))
         .where(F.col("baskets") >= needed)
     )
     numbered = with_running_total(artists, [], F.col("baskets"), ["artist"], F.lit(1))
@@ -37,8 +44,10 @@ def _frequent_sets(found: DataFrame, artists: DataFrame, needed: int, set_aside:
     sets = found.groupBy(*found.columns).count().where(F.col("count") >= needed - set_aside)
     for slot in found.columns:
         sets = sets.join(artists.toDF(slot, f"artist_{slot}", f"baskets_{slot}", f"mask_{slot}"), slot)
-    in_longest = " & ".join(f"mask_{slot}" for slot in found.columns)
-    return sets.selectExpr("*", f"count + bit_count({in_longest}) AS listeners").where(F.col("listeners") >= needed)
+    masks = [f"mask_{slot}" for slot in found.columns]
+    shared_words = [" & ".join(f"{mask}[{word}]" for mask in masks) for word in _mask_words(set_aside)]
+    listeners = F.expr(" + ".join(["count", *[f"bit_count({word})" for word in shared_words]]))
+    return sets.withColumn("listeners", listeners).where(F.col("listeners") >= needed).drop(*masks)
 
 
 def _candidate_triples(tails: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -66,13 +75,13 @@ def frequent_artist_sets(plays: DataFrame, songs: DataFrame, min_listeners: int
     needed = max(min_listeners, -(-everyone // one_in), 1)
 
     # Fewer baskets are set aside than a set needs, so every frequent set occurs in some ordinary basket.
-    set_aside = min(_MASK_BITS, needed // 2)
+    set_aside = min(64 * _MAX_MASK_WORDS, needed // 2)
     longest = (
         sizes.orderBy(F.desc("count"), "user_id")
         .limit(set_aside)
         .select("user_id", (F.row_number().over(Window.orderBy("user_id")) - 1).alias("bit"))
     )
-    artists = materialize(_frequent_artists(heard, longest, needed))
+    artists = materialize(_frequent_artists(heard, longest, needed, set_aside))
     ordinary = heard.join(F.broadcast(longest), "user_id", "left_anti")
     baskets = materialize(
         lookup(ordinary, artists.select("artist", "id"), "artist", "inner")

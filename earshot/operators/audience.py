@@ -102,10 +102,9 @@ def _plays_running(plays: DataFrame, *keys: str) -> DataFrame:
     start = clock_seconds("ts")
     changes = (
         timed_plays(plays.where("duration_sec > 0"), *keys)
-        .select(*keys, start.alias("start"), (start + F.col("duration_sec")).alias("end"))
-        .unpivot(list(keys), ["start", "end"], "edge", "second")
+        .select(*keys, F.posexplode(F.array(start, start + F.col("duration_sec"))).alias("is_end", "second"))
         .groupBy(*keys, "second")
-        .agg(F.expr("count_if(edge = 'start') AS starts"), F.expr("count_if(edge = 'end') AS ends"))
+        .agg(F.expr("sum(1 - is_end) AS starts"), F.sum("is_end").alias("ends"))
     )
     swept = with_running_total(changes, keys, F.floor(F.col("second") / DAY), ["second"], F.expr("starts - ends"))
     return swept.where("starts > 0").select(

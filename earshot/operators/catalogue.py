@@ -1,6 +1,6 @@
 """The song catalogue: its defects, its changes and its state at any moment."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.numbers import total
@@ -9,6 +9,7 @@ from earshot.operators.prepare import listings, timed_plays, with_known
 from earshot.operators.songs import play_counts
 from earshot.plans.ordered import with_next
 from earshot.plans.skew import lookup
+from earshot.plans.workspace import materialize
 from earshot.schemas import SONG_ATTRIBUTES
 
 
@@ -51,6 +52,10 @@ def overlay_updates(songs: DataFrame, latest: DataFrame) -> DataFrame:
     return replacements.unionByName(untouched, allowMissingColumns=True)
 
 
+def _first_changes(updates: DataFrame) -> DataFrame:
+    return updates.groupBy("song_id").agg(F.min("changed_at").alias("first_change"))
+
+
 def catalogue_history(songs: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of every song, valid from ``valid_from`` up to but excluding ``valid_to``.
 
@@ -62,47 +67,69 @@ def catalogue_history(songs: DataFrame, updates: DataFrame) -> DataFrame:
     updated = changes.where("NOT is_deleted").selectExpr(
         "song_id", "changed_at AS valid_from", "next.changed_at AS valid_to", *SONG_ATTRIBUTES
     )
-    first_changes = updates.groupBy("song_id").agg(F.min("changed_at").alias("valid_to"))
-    original = lookup(with_known(songs, "song_id").distinct(), first_changes, "song_id")
+    ends = _first_changes(updates).withColumnRenamed("first_change", "valid_to")
+    original = lookup(with_known(songs, "song_id").distinct(), ends, "song_id", skewed_like=songs)
     return updated.unionByName(original, allowMissingColumns=True)
 
 
-def _daily_plays_by_update(plays: DataFrame, updates: DataFrame) -> DataFrame:
-    """Plays and seconds per song, date and the ``state`` that updates had left the song in (null before any).
+def _sums() -> list[Column]:
+    return [F.sum("play_count").alias("play_count"), F.sum("listen_seconds").alias("listen_seconds")]
+
+
+def _plays_by_standing(plays: DataFrame, songs: DataFrame, updates: DataFrame) -> DataFrame:
+    """Sum the plays from before their song's first update by date and genre, and the others by song and ``moment``.
+
+    Most songs never change, so this leaves few rows whose genre still has to be looked for.
+    """
+    is_first_genre = F.row_number().over(Window.partitionBy("song_id").orderBy("genre")) == 1
+    original = listings(songs, "genre").withColumn("is_first_genre", is_first_genre)
+    standing = materialize(original.join(_first_changes(updates), "song_id", "full"))
+    timed = timed_plays(plays).select("song_id", "ts", "duration_sec")
+    return (
+        lookup(timed, standing, "song_id", skewed_like=plays)
+        .withColumn("updated", F.expr("coalesce(ts >= first_change, false)"))
+        # Once updated, a song has one state however many genres it was listed under.
+        .where("NOT updated OR is_first_genre IS NOT false")
+        .withColumn("weight", F.expr("if(updated, 1, coalesce(listings, 1))"))
+        .groupBy(
+            date_of("ts").alias("play_date"),
+            F.expr("if(updated, NULL, genre) AS genre"),
+            F.expr("if(updated, song_id, NULL) AS song_id"),
+            F.expr("if(updated, ts, NULL) AS moment"),
+        )
+        .agg(F.sum("weight").alias("play_count"), total(F.expr("weight * duration_sec")).alias("listen_seconds"))
+    )
+
+
+def _with_updated_genre(moments: DataFrame, updates: DataFrame) -> DataFrame:
+    """Give plays of updated songs the ``genre`` that the latest update up to their ``moment`` had set.
 
     Plays and updates are merged into one timeline rather than joined, which would pair every play of a hit with
     every update of it. The timeline is swept one song and day at a time, and then over the days' closing states.
     """
-    moments = (
-        timed_plays(plays)
-        .groupBy("song_id", F.col("ts").alias("moment"))
-        .agg(F.count("*").alias("plays"), total("duration_sec").alias("seconds"))
-    )
     changes = latest_updates(updates.drop("title", "artist", "mood"), "changed_at").selectExpr(
-        "song_id", "changed_at AS moment", "changed_at", "struct(if(is_deleted, NULL, genre) AS genre) AS state"
+        "song_id",
+        "date(changed_at) AS play_date",
+        "changed_at AS moment",
+        "changed_at",
+        "struct(if(is_deleted, NULL, genre) AS genre) AS state",
     )
-    timeline = moments.unionByName(changes, allowMissingColumns=True).withColumn("play_date", date_of("moment"))
-
-    that_day = Window.partitionBy("song_id", "play_date").orderBy("moment")
-    days = (
-        timeline.withColumn("state", F.last("state", ignorenulls=True).over(that_day))
+    latest_state = F.last("state", ignorenulls=True)
+    return (
+        moments.unionByName(changes, allowMissingColumns=True)
+        .withColumn("state", latest_state.over(Window.partitionBy("song_id", "play_date").orderBy("moment")))
         .groupBy("song_id", "play_date", "state")
-        .agg(F.sum("plays").alias("plays"), F.sum("seconds").alias("seconds"), F.max("changed_at").alias("set_at"))
+        .agg(*_sums(), F.max("changed_at").alias("set_at"))
+        # Plays before their day's first change have no set_at. They sort first and inherit from an earlier day.
+        .withColumn("state", latest_state.over(Window.partitionBy("song_id").orderBy("play_date", "set_at")))
+        .where("play_count > 0")
+        .select("play_date", "state.genre", "play_count", "listen_seconds")
     )
-    # Plays before their day's first change have no set_at. They sort first and inherit from an earlier day.
-    over_days = Window.partitionBy("song_id").orderBy("play_date", "set_at")
-    return days.withColumn("state", F.last("state", ignorenulls=True).over(over_days)).where("plays > 0").drop("set_at")
 
 
 def genre_plays_as_of(plays: DataFrame, songs: DataFrame, updates: DataFrame) -> DataFrame:
     """Daily plays and listen time under the genre that each song had at the moment it was played."""
-    daily = _daily_plays_by_update(plays, updates)
-    original = listings(songs, "genre").withColumnRenamed("song_id", "listed_id")
-    return (
-        daily.join(original, F.expr("song_id = listed_id AND state IS NULL"), "left")
-        .groupBy("play_date", F.coalesce("state.genre", "genre").alias("genre"))
-        .agg(
-            F.expr("sum(plays * coalesce(listings, 1)) AS play_count"),
-            F.expr("sum(seconds * coalesce(listings, 1)) AS listen_seconds"),
-        )
-    )
+    summed = materialize(_plays_by_standing(plays, songs, updates))
+    unchanged = summed.where("moment IS NULL").drop("song_id", "moment")
+    updated = _with_updated_genre(summed.where("moment IS NOT NULL").drop("genre"), updates)
+    return unchanged.unionByName(updated).groupBy("play_date", "genre").agg(*_sums())

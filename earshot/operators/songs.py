@@ -74,34 +74,38 @@ def top_songs_per_genre(plays: DataFrame, songs: DataFrame, n: int = 10) -> Data
 def _places_a_week_earlier(weekly: DataFrame, chart: DataFrame) -> DataFrame:
     """Where each charted song stood the week before, however far down.
 
-    Ranking all of a week's songs would sort them in one task. Instead every song is compared with the few that
+    Ranking all of a week's songs would sort them in one task. Instead every song is compared with the ``n`` that
     chart next week, and a place is the number of songs that stand level with or ahead of one of those.
     """
     earlier = weekly.selectExpr("date_add(week_start, 7) AS week_start", "song_id", "play_count")
-    charted = (
-        earlier.join(chart, ["week_start", "song_id"], "left_semi")
-        .groupBy("week_start")
-        .agg(F.expr("collect_list(struct(song_id AS charted_id, play_count AS charted_plays)) AS charted"))
-    )
+    charted = earlier.join(chart, ["week_start", "song_id"], "left_semi")
     return (
-        lookup(earlier, materialize(charted), "week_start", "inner")
-        .selectExpr("week_start", "song_id", "play_count", "inline(charted)")
+        lookup(earlier, materialize(charted.toDF("week_start", "charted_id", "charted_plays")), "week_start", "inner")
         .where("play_count > charted_plays OR (play_count = charted_plays AND song_id <= charted_id)")
         .groupBy("week_start", F.col("charted_id").alias("song_id"))
         .agg(F.count("*").cast("int").alias("previous_place"))
     )
 
 
+def _weekly_plays(plays: DataFrame) -> DataFrame:
+    return timed_plays(plays, "song_id").select(week_of("ts").alias("week_start"), "song_id", "user_id")
+
+
 def weekly_song_chart(plays: DataFrame, n: int = 40) -> DataFrame:
-    """Each week's top ``n`` songs with their listeners and their place the week before, null if unplayed then."""
-    weekly = materialize(
-        timed_plays(plays, "song_id")
-        .groupBy(week_of("ts").alias("week_start"), "song_id")
-        .agg(F.count("*").alias("play_count"), F.count_distinct("user_id").alias("listeners"))
-    )
-    chart = top_per_group(weekly, ["week_start"], most_played_first(), n)
-    return chart.join(_places_a_week_earlier(weekly, chart), ["week_start", "song_id"], "left").select(
-        "week_start", "place", "song_id", "play_count", "listeners", "previous_place"
+    """Each week's top ``n`` songs with their listeners and their place the week before, null if unplayed then.
+
+    Listeners are counted in a second pass, for the charted songs alone. For all songs, that would shuffle most of
+    the log.
+    """
+    entry = ["week_start", "song_id"]
+    weekly = materialize(_weekly_plays(plays).groupBy(*entry).agg(F.count("*").alias("play_count")))
+    chart = materialize(top_per_group(weekly, ["week_start"], most_played_first(), n))
+    charted_plays = lookup(plays.drop("duration_sec"), chart.select("song_id").distinct(), "song_id", "left_semi")
+    audiences = _weekly_plays(charted_plays).groupBy(*entry).agg(F.count_distinct("user_id").alias("listeners"))
+    return (
+        chart.join(audiences, entry)
+        .join(_places_a_week_earlier(weekly, chart), entry, "left")
+        .select("week_start", "place", "song_id", "play_count", "listeners", "previous_place")
     )
 
 

@@ -87,6 +87,14 @@ def lookup(
     return salted(rows, slices).join(replicated(table, slices), [*keys, SALT], how).drop(SALT)
 
 
+def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Cut a large table down to the keys of a small batch of ``rows``, so that joining them shuffles only that part."""
+    wanted = rows.select(key).distinct()
+    if fits_broadcast(table) or not fits_broadcast(wanted):
+        return table
+    return table.join(F.broadcast(wanted), key, "left_semi")
+
+
 def fan_out(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Left-join a ``table`` with one row per key to ``rows`` whose key may be skewed: ``lookup`` turned around."""
     if fits_broadcast(rows):

@@ -32,7 +32,7 @@ PLAYS_BY_HOUR_SQL = f"""
 
 
 def night_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how night plays are spread over users, to judge where a night-owl threshold belongs.
+    """Show how night plays are spread over users, to see where a night-owl threshold belongs.
 
     One row per count from 0 up to the largest (13 at least), with the number of users who have it, even if none do.
     """

@@ -160,6 +160,9 @@ class KeyedTable:
 
     def add(self, increments: DataFrame, load: int) -> None:
         """Add one row of increments per key to a table whose other columns are all sums."""
+        if not self._live_folders(before=load):
+            self.upsert(increments, load)
+            return
         sums = [F.sum(name).alias(name) for name in self.values]
         # Knowing the increments' real size lets Spark broadcast few keys instead of shuffling the whole table.
         with materialized(increments) as added:

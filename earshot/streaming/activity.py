@@ -8,6 +8,7 @@ from earshot.functions.times import HOUR, period_start
 from earshot.operators.prepare import attribute_plays, timed_plays
 from earshot.operators.songs import most_played_first
 from earshot.plans.ordered import top_per_group
+from earshot.plans.skew import narrowed
 from earshot.sources.stored import KeyedTable
 from earshot.streaming.feed import FeedJob
 
@@ -25,7 +26,7 @@ class HourlyActivity(FeedJob):
     def apply(self, events: DataFrame, load: int) -> None:
         plays = timed_plays(events).select("song_id", "duration_sec", period_start("ts", HOUR).alias("hour_start"))
         increments = (
-            attribute_plays(plays, self.songs, "genre")
+            attribute_plays(plays, narrowed(self.songs, events, "song_id"), "genre", skewed_like=events)
             .groupBy("hour_start", "genre")
             .agg(F.sum("weight").alias("play_count"), total(F.expr("weight * duration_sec")).alias("listen_seconds"))
         )
@@ -65,11 +66,15 @@ class TrendingSongs(FeedJob):
         risen = self.counts.written_by(load)
         listed = self.lists.matching(risen.select("window_start").distinct(), before=load)
         contenders = (
-            risen.unionByName(listed.drop("place"))
+            self._leaders(risen)
+            .unionByName(listed)
             .groupBy("window_start", "song_id")
             .agg(F.max("play_count").alias("play_count"))
         )
-        self.lists.upsert(top_per_group(contenders, ["window_start"], most_played_first(), self.n), load)
+        self.lists.upsert(self._leaders(contenders), load)
 
     def read(self) -> DataFrame:
         return self.lists.read()
+
+    def _leaders(self, counts: DataFrame) -> DataFrame:
+        return top_per_group(counts, ["window_start"], most_played_first(), self.n)

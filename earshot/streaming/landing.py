@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from earshot import schemas
 from earshot.functions.times import DAY, seconds_between
 from earshot.operators.prepare import enrich_plays, play_time
+from earshot.plans.skew import narrowed
 from earshot.sources.stored import append_load
 from earshot.sources.tables import empty_table, read_if_present
 from earshot.streaming.feed import FeedJob
@@ -27,7 +28,7 @@ class EnrichedPlays(FeedJob):
 
     def _enrich(self, events: DataFrame) -> DataFrame:
         parsed = events.withColumn("timestamp", play_time(events)).withColumnRenamed("timestamp", "ts")
-        return enrich_plays(parsed, self.songs)
+        return enrich_plays(parsed, narrowed(self.songs, events, "song_id"))
 
 
 class LatePlayRouting(FeedJob):

@@ -7,6 +7,7 @@ from earshot.operators.genres import genre_counts, loyalty_from_counts
 from earshot.operators.prepare import at_night, timed_plays, with_known
 from earshot.operators.sessions import session_fragments, session_totals, with_session_number
 from earshot.plans.ordered import top_per_group
+from earshot.plans.skew import narrowed
 from earshot.plans.workspace import materialized
 from earshot.settings import NIGHT, RULES, SESSION_GAP_SECONDS, NightHours, SegmentRules
 from earshot.sources.stored import REMOVED, KeyedTable
@@ -31,7 +32,7 @@ class GenreLoyalty(FeedJob):
         self.scores.upsert(loyalty_from_counts(self.counts.written_by(0)), 0)
 
     def apply(self, events: DataFrame, load: int) -> None:
-        self.counts.add(genre_counts(with_known(events, "user_id"), self.songs), load)
+        self.counts.add(genre_counts(with_known(events, "user_id"), narrowed(self.songs, events, "song_id")), load)
         touched = self.counts.written_by(load).select("user_id")
         self.scores.upsert(loyalty_from_counts(self.counts.matching(touched, before=load + 1)), load)
 

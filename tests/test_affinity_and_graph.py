@@ -17,13 +17,13 @@ MOVES = "song_id string, next_song_id string, move_count bigint"
 PAIRS = "user_id string, song_id string"
 
 
-def playlists(seed):
+def playlists(seed, users=70):
     """Variations of a few playlists of very different lengths, a hit in all, and someone who plays everything."""
     chance = random.Random(seed)
     everything = [f"s{number}" for number in range(60)]
     originals = [chance.sample(everything, size) for size in (3, 6, 6, 12, 25)]
     sets = {"all": set(everything)}
-    for number in range(70):
+    for number in range(users):
         kept = {song for song in chance.choice(originals) if chance.random() < 0.8}
         sets[f"u{number}"] = kept | {"s0", *chance.sample(everything, chance.randrange(3))}
     return sets
@@ -48,9 +48,9 @@ def test_no_similar_pair_is_missed_whatever_the_chunk_size(spark, monkeypatch, m
     assert_rows(similarity.similar_listeners(log_of(spark, sets), min_shared, float(min_jaccard)), expected)
 
 
-@pytest.mark.parametrize(("min_listeners", "one_in"), [(6, 1000), (1, 6)])
-def test_artist_sets_are_exact_although_the_longest_baskets_are_not_expanded(spark, min_listeners, one_in):
-    baskets = playlists(5)
+@pytest.mark.parametrize(("users", "min_listeners", "one_in"), [(70, 6, 1000), (70, 1, 6), (2000, 20, 7)])
+def test_artist_sets_are_exact_although_the_longest_baskets_are_not_expanded(spark, users, min_listeners, one_in):
+    baskets = playlists(5, users)
     credits = frame(spark, [(song, song) for song in baskets["all"]], "song_id string, artist string")
     counts = Counter(
         found

@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.operators import genres, night, sessions
-from earshot.operators.audience import genre_mood_hour_cube, peak_concurrent_plays
+from earshot.operators.audience import genre_mood_hour_cube, peak_concurrent_plays, simultaneous_listening
 from earshot.operators.durations import song_listen_time_spread
 from earshot.operators.songs import top_songs_per_genre
 from earshot.plans import workspace
 from earshot.plans.ordered import with_next, with_running_total
-from earshot.plans.skew import fan_out, lookup
+from earshot.plans.skew import fan_out, lookup, narrowed
 from earshot.sources.tables import read_plays, read_songs
 from tests.support import assert_rows, final_plan_of, frame, ordered_rows, plan_of
 
@@ -62,6 +62,13 @@ def test_a_salted_fan_out_keeps_each_unmatched_key_once(spark, without_broadcast
     assert_rows(salted, [(2, "copy")] * 2000 + [(4, None), (None, None)])
 
 
+def test_a_large_table_is_narrowed_to_a_small_batch_and_left_alone_otherwise(spark, configured):
+    large, small = spark.range(10_000), spark.range(9_998, 10_003)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        assert_rows(narrowed(large, small, "id"), [(9_998,), (9_999,)])
+        assert narrowed(large, large, "id") is large and narrowed(small, small, "id") is small
+
+
 def test_stretches_are_joined_up_as_if_each_group_were_sorted_whole(spark):
     chance = random.Random(2)
     groups = {key: sorted(chance.sample(range(-500, 500), 120)) for key in (None, "null", "", "a")}
@@ -97,6 +104,7 @@ def test_a_small_catalogue_is_broadcast_and_a_large_one_is_not(log, catalogue, c
         (lambda log, _: night.plays_by_hour(log), "timestamp:string"),
         (lambda log, _: song_listen_time_spread(log), "song_id:string,duration_sec:int"),
         (lambda log, _: peak_concurrent_plays(log), "timestamp:string,duration_sec:int"),
+        (lambda log, _: simultaneous_listening(log), "user_id:string,timestamp:string,duration_sec:int"),
         (genre_mood_hour_cube, "user_id:string,song_id:string,timestamp:string,duration_sec:int"),
     ],
 )
