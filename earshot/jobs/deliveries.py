@@ -12,7 +12,8 @@ from earshot import schemas
 from earshot.functions.times import date_of
 from earshot.operators.log_files import file_report, header_names, records_by_name, validate_records
 from earshot.plans.skew import fits_broadcast, lookup
-from earshot.plans.workspace import materialize, run_together
+from earshot.plans.workspace import materialize, new_folder, run_together
+from earshot.sources.csv_folders import write_csv
 from earshot.sources.tables import read_if_present
 from earshot.sources.text_lines import read_lines
 
@@ -51,7 +52,9 @@ def _warn(notices: DataFrame) -> None:
     for path, notice in leading[:_LOGGED_NOTICES]:
         log.warning("%s: %s", path, notice)
     if len(leading) > _LOGGED_NOTICES:
-        log.warning("there are more warnings than are logged; the load's table of notices has them all")
+        overflow = new_folder(notices.sparkSession, "notices")
+        write_csv(notices, overflow)
+        log.warning("too many warnings to log; all of them are in %s", overflow)
 
 
 def _all_columns(readable: DataFrame) -> list[str]:

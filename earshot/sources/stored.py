@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from earshot.functions.times import DAY, period_number
-from earshot.plans.workspace import materialized
 from earshot.sources import files
 from earshot.sources.tables import empty_table
 
@@ -158,16 +157,15 @@ class KeyedTable:
         if len(self._live_folders(before=load + 1)) > self.snapshot_every:
             self._write(self.read(before=load + 1), "snapshot", load)
 
-    def add(self, increments: DataFrame, load: int) -> None:
-        """Add one row of increments per key to a table whose other columns are all sums."""
-        if not self._live_folders(before=load):
-            self.upsert(increments, load)
-            return
+    def add(self, increments: DataFrame, load: int, touched: DataFrame | None = None) -> None:
+        """Add increments to a table whose other columns are all sums.
+
+        If the increments are costly to compute, ``touched`` may give their values of some key columns more cheaply.
+        The load then rewrites all rows with those values.
+        """
+        stored = self.matching(increments.select(*self.keys) if touched is None else touched.distinct(), before=load)
         sums = [F.sum(name).alias(name) for name in self.values]
-        # Knowing the increments' real size lets Spark broadcast few keys instead of shuffling the whole table.
-        with materialized(increments) as added:
-            stored = self.matching(added.select(*self.keys), before=load)
-            self.upsert(stored.unionByName(added).groupBy(*self.keys).agg(*sums), load)
+        self.upsert(stored.unionByName(increments).groupBy(*self.keys).agg(*sums), load)
 
     def _day(self) -> Column:
         """Spark pushes no filter on a ``timestamp_ntz`` into Parquet, so the day is stored as a number as well."""

@@ -30,7 +30,7 @@ class HourlyActivity(FeedJob):
             .groupBy("hour_start", "genre")
             .agg(F.sum("weight").alias("play_count"), total(F.expr("weight * duration_sec")).alias("listen_seconds"))
         )
-        self.hours.add(increments, load)
+        self.hours.add(increments, load, touched=plays.select("hour_start"))
 
     def read(self) -> DataFrame:
         return self.hours.read()

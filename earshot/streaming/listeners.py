@@ -8,7 +8,6 @@ from earshot.operators.prepare import at_night, timed_plays, with_known
 from earshot.operators.sessions import session_fragments, session_totals, with_session_number
 from earshot.plans.ordered import top_per_group
 from earshot.plans.skew import narrowed
-from earshot.plans.workspace import materialized
 from earshot.settings import NIGHT, RULES, SESSION_GAP_SECONDS, NightHours, SegmentRules
 from earshot.sources.stored import REMOVED, KeyedTable
 from earshot.streaming.feed import FeedJob
@@ -28,13 +27,14 @@ class GenreLoyalty(FeedJob):
 
     def initialize(self, plays: DataFrame) -> None:
         """Start from the play log. Call this before the first batch."""
-        self.counts.upsert(genre_counts(with_known(plays, "user_id"), self.songs), 0)
-        self.scores.upsert(loyalty_from_counts(self.counts.written_by(0)), 0)
+        self.apply(plays, 0)
 
     def apply(self, events: DataFrame, load: int) -> None:
-        self.counts.add(genre_counts(with_known(events, "user_id"), narrowed(self.songs, events, "song_id")), load)
-        touched = self.counts.written_by(load).select("user_id")
-        self.scores.upsert(loyalty_from_counts(self.counts.matching(touched, before=load + 1)), load)
+        plays = with_known(events, "user_id")
+        increments = genre_counts(plays, narrowed(self.songs, plays, "song_id"))
+        # The load rewrites all genres of the users it touches, so its own rows are enough to score them.
+        self.counts.add(increments, load, touched=plays.select("user_id"))
+        self.scores.upsert(loyalty_from_counts(self.counts.written_by(load)), load)
 
     def read(self) -> DataFrame:
         return self.scores.read()
@@ -102,8 +102,8 @@ class ListeningSessions(FeedJob):
         self.sessions = KeyedTable(spark, f"{root}/sessions", self._SCHEMA, ["user_id", "session_start"])
 
     def apply(self, events: DataFrame, load: int) -> None:
-        with materialized(session_fragments(events, self.gap, self.night)) as fragments:
-            self.sessions.upsert(self._merged(fragments, self._within_reach(fragments, load)), load)
+        fragments = session_fragments(events, self.gap, self.night)
+        self.sessions.upsert(self._merged(fragments, self._within_reach(fragments, load)), load)
 
     def read(self) -> DataFrame:
         return self.sessions.read()

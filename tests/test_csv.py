@@ -3,6 +3,7 @@
 import pytest
 
 from earshot import schemas
+from earshot.jobs import deliveries
 from earshot.jobs.deliveries import load_csv_by_name
 from earshot.sources.csv_folders import read_csv, save_csv, write_results
 from earshot.sources.text_lines import read_lines
@@ -91,6 +92,13 @@ def test_a_folder_without_a_readable_file_is_reported(spark, tmp_path, caplog):
     assert "drop: no readable CSV file" in caplog.text
 
 
+def test_warnings_beyond_what_a_log_can_take_are_saved(spark, caplog, monkeypatch):
+    monkeypatch.setattr(deliveries, "_LOGGED_NOTICES", 2)
+    deliveries.load_folders(frame(spark, [(f"drop/{name}.csv", 1, '"') for name in "abc"], schemas.LOG_LINES))
+    saved = read_csv(spark, caplog.messages[-1].rpartition(" ")[2])
+    assert_rows(saved.select("path"), [("drop",), ("drop/a.csv",), ("drop/b.csv",), ("drop/c.csv",)])
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configured):
     texts = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 2001)]
     names = ["a b+c%20.csv", "deep/é/d.csv"]
