@@ -62,6 +62,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.floor((end - start).cast("decimal(19,6)")).cast("long")
 
 
+def whole_second_from(time: Column) -> Column:
+    """The first whole second at or after a time."""
+    return from_clock_seconds(-seconds_between(time, F.expr(_EPOCH)))
+
+
 def date_of(time: str) -> Column:
     return F.col(time).cast("date")
 

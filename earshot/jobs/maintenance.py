@@ -37,7 +37,7 @@ class StoredCatalogue:
 
     def merge(self, updates: DataFrame, load: int) -> None:
         """Upsert the songs for which ``updates`` holds something newer than is stored."""
-        stored = self.winners.matching(updates.select("song_id").distinct(), before=load)
+        stored = self.winners.matching(updates.select("song_id"), before=load)
         held = stored.selectExpr("song_id", "struct(changed_at, update_id) AS held")
         offered = latest_updates(updates).join(held, "song_id", "left")
         self.winners.upsert(offered.where("held IS NULL OR struct(changed_at, update_id) > held"), load)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.numbers import total
-from earshot.functions.times import HOUR, date_of, period_number
+from earshot.functions.times import date_of, whole_second_from
 from earshot.operators.prepare import listings, timed_plays, with_known
 from earshot.operators.songs import play_counts
 from earshot.plans.ordered import with_next
@@ -61,9 +61,7 @@ def catalogue_history(songs: DataFrame, updates: DataFrame) -> DataFrame:
 
     Versions from the original catalogue have no start, and current ones no end. A removal ends a version.
     """
-    changes = with_next(
-        latest_updates(updates, "changed_at"), ["song_id"], period_number("changed_at", HOUR), ["changed_at"]
-    )
+    changes = with_next(latest_updates(updates, "changed_at"), ["song_id"], ["changed_at"], skewed_like=updates)
     updated = changes.where("NOT is_deleted").selectExpr(
         "song_id", "changed_at AS valid_from", "next.changed_at AS valid_to", *SONG_ATTRIBUTES
     )
@@ -107,10 +105,12 @@ def _with_updated_genre(moments: DataFrame, updates: DataFrame) -> DataFrame:
     Plays and updates are merged into one timeline rather than joined, which would pair every play of a hit with
     every update of it. The timeline is swept one song and day at a time, and then over the days' closing states.
     """
-    changes = latest_updates(updates.drop("title", "artist", "mood"), "changed_at").selectExpr(
+    # Plays start on whole seconds, so of the updates between two of those only the last can matter.
+    effective = updates.drop("title", "artist", "mood").withColumn("moment", whole_second_from(F.col("changed_at")))
+    changes = latest_updates(effective, "moment").selectExpr(
         "song_id",
-        "date(changed_at) AS play_date",
-        "changed_at AS moment",
+        "date(moment) AS play_date",
+        "moment",
         "changed_at",
         "struct(if(is_deleted, NULL, genre) AS genre) AS state",
     )

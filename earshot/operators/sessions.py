@@ -7,11 +7,8 @@ from earshot.functions.numbers import total
 from earshot.functions.times import clock_seconds, period_number
 from earshot.operators.prepare import at_night, timed_plays, with_known
 from earshot.plans.ordered import top_per_group, with_next
-from earshot.plans.skew import hot_key_slices
 from earshot.settings import NIGHT, SESSION_GAP_SECONDS, NightHours
 
-_STRETCH_SECONDS = 300
-
 
 def session_fragments(plays: DataFrame, gap: int = SESSION_GAP_SECONDS, night: NightHours = NIGHT) -> DataFrame:
     """Sum each user's plays per period of ``gap`` seconds, in which they must all belong to one session.
@@ -53,30 +50,15 @@ def listening_sessions(plays: DataFrame, gap: int = SESSION_GAP_SECONDS, night:
     return numbered.groupBy("user_id", "session_no").agg(*session_totals()).drop("session_no")
 
 
-def _with_next_play(plays: DataFrame) -> DataFrame:
-    """Each timed play as ``second, song_id``, with the same of its user's ``next`` one.
-
-    Ordinary accounts are sorted whole, in one shuffle. The few that would swamp a task are sorted in stretches.
-    """
-    plays = with_known(plays, "user_id", "song_id")
-    steps = timed_plays(plays).select("user_id", clock_seconds("ts").alias("second"), "song_id")
-    order = ["second", "song_id"]
-    following = F.lead(F.struct(*order)).over(Window.partitionBy("user_id").orderBy(*order))
-    slices = hot_key_slices(plays, ["user_id"])
-    if slices is None:
-        return steps.withColumn("next", following)
-    stretch = F.floor(F.col("second") / _STRETCH_SECONDS)
-    heavy = with_next(steps.where(slices > 1).distinct(), ["user_id"], stretch, order)
-    return steps.where(slices == 1).withColumn("next", following).unionByName(heavy)
-
-
 def song_moves(plays: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """How often listeners went from ``song_id`` straight to another ``next_song_id`` within a session.
 
     A user's plays are ordered by time, then song id.
     """
+    plays = with_known(plays, "user_id")
+    steps = timed_plays(plays, "song_id").select("user_id", clock_seconds("ts").alias("second"), "song_id")
     return (
-        _with_next_play(plays)
+        with_next(steps, ["user_id"], ["second", "song_id"], skewed_like=plays)
         .where(f"next.song_id != song_id AND next.second - second <= {gap}")
         .groupBy("song_id", F.col("next.song_id").alias("next_song_id"))
         .agg(F.count("*").alias("move_count"))

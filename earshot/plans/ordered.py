@@ -1,8 +1,8 @@
 """Ordered work within groups that may be far too large for one task.
 
-A window over a group sends all of it to a single task. Here the caller also names a ``part``: an expression that
-cuts each group into consecutive stretches of its order, such as the quarter of an hour of a time. The window runs
-inside each stretch, and only a row or two per stretch meet to join the stretches up.
+A window over a group sends all of it to a single task. Here a group is cut into parts, consecutive stretches of its
+order such as the days of a timeline. The window runs inside each part, and only a row or two per part meet to join
+the parts up.
 """
 
 from collections.abc import Sequence
@@ -10,18 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "_part"
+from earshot.plans.skew import hot_key_slices
+from earshot.plans.workspace import materialize
 
+_PART = "_part"
 
-def with_next(rows: DataFrame, keys: Sequence[str], part: Column, order: Sequence[str]) -> DataFrame:
-    """Add ``next``: a struct of the ``order`` columns of the group's following row, null for the last one.
 
-    ``order`` must be unique within a group, and ``part`` must never fall as it rises.
-    """
+def _with_next_in_parts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Range partitioning cuts parts of equal size however the rows cluster. Storing them fixes where it cut."""
     following = F.lead(F.struct(*order))
     inside = Window.partitionBy(*keys, _PART).orderBy(*order)
-    marked = rows.withColumn(_PART, part).withColumns(
-        {"next": following.over(inside), "_opens": F.row_number().over(inside) == 1}
+    marked = materialize(
+        rows.repartitionByRange(*keys, *order)
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumns({"next": following.over(inside), "_opens": F.row_number().over(inside) == 1})
     )
     closing = (
         marked.where("_opens OR next IS NULL")
@@ -32,13 +34,27 @@ def with_next(rows: DataFrame, keys: Sequence[str], part: Column, order: Sequenc
     return marked.where("next IS NOT NULL").select(*rows.columns, "next").unionByName(closing)
 
 
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, skewed_like: DataFrame) -> DataFrame:
+    """Add ``next``: a struct of the ``order`` columns of the group's following row, null for the last one.
+
+    Ordinary groups are sorted whole, in one shuffle. Those that are hot in ``skewed_like`` are sorted in parts, after
+    exact copies among their rows have been merged.
+    """
+    following = F.lead(F.struct(*order)).over(Window.partitionBy(*keys).orderBy(*order))
+    slices = hot_key_slices(skewed_like, keys)
+    if slices is None:
+        return rows.withColumn("next", following)
+    hot = _with_next_in_parts(rows.where(slices > 1).distinct(), keys, order)
+    return rows.where(slices == 1).withColumn("next", following).unionByName(hot)
+
+
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], part: Column, order: Sequence[str | Column], value: Column
 ) -> DataFrame:
     """Add ``running_total``, the sum of ``value`` up to and including each row, and ``group_total``.
 
-    ``part`` must not be null and must never fall as ``order`` advances. Keys may be null. With no keys the whole
-    table is one group.
+    ``part`` numbers the stretches; it must not be null or fall as ``order`` advances. Keys may be null. With no keys
+    the whole table is one group.
     """
     # With no nullable join key, the join and the window share a shuffle, and both branches share that of ``rows``.
     labels = [F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit("null")) for key in keys]

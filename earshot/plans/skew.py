@@ -52,7 +52,7 @@ def salted(rows: DataFrame, slices: Column) -> DataFrame:
     """Assign each row to one slice of its key.
 
     The salt depends on a row's content and input partition but not on its position or on chance, so a retried task
-    sends every row where the first attempt did, and exact copies still spread.
+    sends every row where the first attempt did. Exact copies stay as spread out as their input partitions were.
     """
     # Sums of doubles can differ in their last bit between attempts.
     exact = [name for name, kind in rows.dtypes if kind != "double" and not kind.startswith(("array", "map"))]

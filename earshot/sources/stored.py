@@ -137,7 +137,7 @@ class KeyedTable:
 
     def matching(self, keys: DataFrame, before: int) -> DataFrame:
         """The rows, as they were before a load, that have the values of a table of some of the key columns."""
-        wanted = keys.toDF(*[f"wanted_{key}" for key in keys.columns])
+        wanted = keys.distinct().toDF(*[f"wanted_{key}" for key in keys.columns])
         same = [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in keys.columns]
         touched = F.lit(True)
         if self.time_key in keys.columns and self._live_folders(before):
@@ -163,7 +163,7 @@ class KeyedTable:
         If the increments are costly to compute, ``touched`` may give their values of some key columns more cheaply.
         The load then rewrites all rows with those values.
         """
-        stored = self.matching(increments.select(*self.keys) if touched is None else touched.distinct(), before=load)
+        stored = self.matching(increments.select(*self.keys) if touched is None else touched, before=load)
         sums = [F.sum(name).alias(name) for name in self.values]
         self.upsert(stored.unionByName(increments).groupBy(*self.keys).agg(*sums), load)
 

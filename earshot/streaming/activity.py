@@ -64,7 +64,7 @@ class TrendingSongs(FeedJob):
         self.counts.add(windowed.groupBy(*keys).agg(F.count("*").alias("play_count")), load)
 
         risen = self.counts.written_by(load)
-        listed = self.lists.matching(risen.select("window_start").distinct(), before=load)
+        listed = self.lists.matching(risen.select("window_start"), before=load)
         contenders = (
             self._leaders(risen)
             .unionByName(listed)

@@ -61,7 +61,7 @@ class NightOwlAlerts(FeedJob):
         plays = timed_plays(events, "user_id").where(at_night("ts", self.night)).select("user_id", "ts")
         counts = plays.groupBy("user_id").agg(F.count("*").alias("added"))
         times = top_per_group(plays, ["user_id"], ["ts"], self.needed).groupBy("user_id")
-        stored = self.state.matching(events.select("user_id").distinct(), before=load)
+        stored = self.state.matching(events.select("user_id"), before=load)
         merged = (
             counts.join(times.agg(F.collect_list("ts").alias("times")), "user_id")
             .join(stored, "user_id", "left")

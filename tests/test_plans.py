@@ -69,13 +69,15 @@ def test_a_large_table_is_narrowed_to_a_small_batch_and_left_alone_otherwise(spa
         assert narrowed(large, large, "id") is large and narrowed(small, small, "id") is small
 
 
-def test_stretches_are_joined_up_as_if_each_group_were_sorted_whole(spark):
+def test_stretches_are_joined_up_as_if_each_group_were_sorted_whole(spark, configured):
     chance = random.Random(2)
     groups = {key: sorted(chance.sample(range(-500, 500), 120)) for key in (None, "null", "", "a")}
     rows = frame(spark, [(key, value) for key in groups for value in groups[key]], "key string, value bigint")
     part = F.floor(F.col("value") / 20)
 
-    following = with_next(rows, ["key"], part, ["value"]).select("key", "value", "next.value")
+    mostly_hot = spark.range(9000).selectExpr("array(NULL, 'null', 'a')[id % 3] AS key")
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "40"}):
+        following = with_next(rows, ["key"], ["value"], skewed_like=mostly_hot).select("key", "value", "next.value")
     pairs = [(key, *pair) for key, values in groups.items() for pair in zip(values, [*values[1:], None])]
     assert_rows(following, pairs)
 
@@ -88,6 +90,15 @@ def test_stretches_are_joined_up_as_if_each_group_were_sorted_whole(spark):
     assert_rows(running, totals)
 
 
+def test_a_burst_within_one_second_is_sorted_in_even_parts(spark, configured):
+    burst = spark.range(20_000).selectExpr("'u1' AS key", "0 AS second", "id AS song")
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "40"}):
+        following = with_next(burst, ["key"], ["second", "song"], skewed_like=burst)
+    assert following.where("next.song = song + 1").count() == 19_999
+    rows_per_task = spark.read.parquet(*following.inputFiles()).groupBy("_metadata.file_path").count()
+    assert rows_per_task.where("count > 4000").isEmpty()
+
+
 def test_a_small_catalogue_is_broadcast_and_a_large_one_is_not(log, catalogue, configured):
     assert "BroadcastHashJoin" in plan_of(genres.genre_loyalty(log, catalogue))
     with configured({"spark.sql.autoBroadcastJoinThreshold": "100"}):
