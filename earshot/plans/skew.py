@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 
-_SAMPLED_SHARE = 0.01
+# The sample for hot keys aims at some hundreds of rows per shuffle partition. Its floor allows for overestimates.
+_SAMPLED_BYTES_PER_PARTITION = 2000
+_LEAST_SAMPLED_SHARE = 0.001
 _MAX_HOT_KEYS = 2000
 
 
@@ -23,10 +25,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer's size estimate for a table is within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return _estimated_bytes(table) <= threshold
 
 
 def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -36,9 +42,11 @@ def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     finds these keys. It only steers where rows go, so a misjudged key costs time but never rows.
     """
     fingerprint = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    sample = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).select(fingerprint.alias("key"))
-    heaviest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    half_partition = heaviest.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession))
+    partitions, values = shuffle_partitions(rows.sparkSession), rows.select(*keys)
+    share = _SAMPLED_BYTES_PER_PARTITION * partitions / max(_estimated_bytes(values), 1)
+    sample = values.sample(fraction=min(max(share, _LEAST_SAMPLED_SHARE), 1.0), seed=0).select(fingerprint.alias("key"))
+    heaviest = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
+    half_partition = heaviest.pop(None, 0) / (2 * partitions)
 
     keys_by_slices = defaultdict(list)
     for key, count in heaviest.items():

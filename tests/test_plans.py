@@ -14,7 +14,7 @@ from earshot.operators.durations import song_listen_time_spread
 from earshot.operators.songs import top_songs_per_genre
 from earshot.plans import workspace
 from earshot.plans.ordered import with_next, with_running_total
-from earshot.plans.skew import fan_out, lookup, narrowed
+from earshot.plans.skew import fan_out, hot_key_slices, lookup, narrowed
 from earshot.sources.tables import read_plays, read_songs
 from tests.support import assert_rows, final_plan_of, frame, ordered_rows, plan_of
 
@@ -53,6 +53,11 @@ def test_a_salted_lookup_equals_a_plain_join(spark, without_broadcasts, how):
     assert_rows(salted, ordered_rows(rows.join(table, "key", how)))
 
 
+def test_the_same_hot_keys_are_found_every_time(spark):
+    on_the_edge = spark.range(160_000).selectExpr("id % 16 AS key")
+    assert len({str(hot_key_slices(on_the_edge, ["key"])) for _ in range(3)}) == 1
+
+
 def test_a_salted_fan_out_keeps_each_unmatched_key_once(spark, without_broadcasts):
     keys = "CASE id % 3 WHEN 0 THEN 2 WHEN 1 THEN 3 END AS key"
     rows = spark.range(0, 6000, 1, 2).selectExpr(keys, "'copy' AS value")
