@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.numbers import total
 from earshot.functions.times import LOG_TIME_FORMAT, parse_time
-from earshot.plans.skew import lookup
+from earshot.plans.skew import fan_out, lookup
 from earshot.settings import NIGHT, NightHours
 
 
@@ -59,7 +59,7 @@ def parse_plays(
 def enrich_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Attach the catalogue's columns to every play: nulls for an unknown song, a row for each listing otherwise."""
     attributes = [name for name in songs.columns if name != "song_id"]
-    return lookup(plays, with_known(songs, "song_id"), "song_id").select(*plays.columns, *attributes)
+    return fan_out(plays, songs, "song_id").select(*plays.columns, *attributes)
 
 
 def listings(songs: DataFrame, *attributes: str) -> DataFrame:

@@ -30,7 +30,7 @@ def song_listen_stats(plays: DataFrame, songs: DataFrame) -> DataFrame:
         F.avg("duration_sec").alias("avg_duration_sec"), F.count("*").alias("play_count")
     )
     return (
-        fan_out(stats, songs.select("song_id", "title", "artist"), "song_id")
+        fan_out(stats, songs.select("song_id", "title", "artist"), "song_id", one_row_per_key=True)
         .select("song_id", "title", "artist", "avg_duration_sec", "play_count")
         # The last key lets the sort spread the rows of a song that is listed very many times.
         .orderBy(*most_played_first(), F.spark_partition_id())

@@ -103,18 +103,23 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(wanted), key, "left_semi")
 
 
-def fan_out(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Left-join a ``table`` with one row per key to ``rows`` whose key may be skewed: ``lookup`` turned around."""
-    if fits_broadcast(rows):
-        return table.join(F.broadcast(rows), key, "left")
-    rows = rows.where(F.isnotnull(key))
-    slices = hot_key_slices(rows, [key])
+def fan_out(rows: DataFrame, table: DataFrame, key: str, *, one_row_per_key: bool = False) -> DataFrame:
+    """A left ``lookup`` in a table that may itself hold very many rows for a key.
+
+    For such keys the roles are swapped: the table is salted and ``rows`` are repeated. ``one_row_per_key`` says that
+    ``rows`` cannot be skewed and need no sampling.
+    """
+
+    def ordinary(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right, key, "left") if one_row_per_key else lookup(left, right, key)
+
+    table = table.where(F.isnotnull(key))
+    slices = None if fits_broadcast(table) else hot_key_slices(table, [key])
     if slices is None:
-        return table.join(rows, key, "left")
-    spread = salted(rows, slices).withColumn("_matched", F.lit(True))
-    joined = replicated(table, slices).join(spread, [key, SALT], "left")
-    # A hot key has matches, so those of its slices that received none must not appear as unmatched.
-    return joined.where(F.col("_matched") | (slices == 1)).drop(SALT, "_matched")
+        return ordinary(rows, table)
+    is_hot = slices > 1
+    hot = replicated(rows.where(is_hot), slices).join(salted(table.where(is_hot), slices), [key, SALT])
+    return ordinary(rows.where(~is_hot), table.where(~is_hot)).unionByName(hot.drop(SALT))
 
 
 @contextmanager

@@ -67,6 +67,12 @@ def test_a_salted_fan_out_keeps_each_unmatched_key_once(spark, without_broadcast
     assert_rows(salted, [(2, "copy")] * 2000 + [(4, None), (None, None)])
 
 
+def test_a_join_that_is_skewed_on_both_sides_equals_a_plain_one(spark, without_broadcasts):
+    rows = spark.range(300).selectExpr("CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN 2 WHEN 2 THEN id END AS key", "id AS a")
+    table = spark.range(200).selectExpr("CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN 6 WHEN 2 THEN id END AS key", "id AS b")
+    assert_rows(fan_out(rows, table, "key"), ordered_rows(rows.join(table, "key", "left")))
+
+
 def test_a_large_table_is_narrowed_to_a_small_batch_and_left_alone_otherwise(spark, configured):
     large, small = spark.range(10_000), spark.range(9_998, 10_003)
     with configured({"spark.sql.autoBroadcastJoinThreshold": "1000"}):
