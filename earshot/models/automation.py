@@ -52,7 +52,8 @@ def score_listeners(plays: DataFrame, threshold: float = 3.5) -> DataFrame:
     so the accounts being looked for cannot hide by widening it.
     """
     habits = materialize(listening_habits(plays))
-    quartiles = habits.agg(*[F.percentile_approx(F.log(name), [0.25, 0.5, 0.75]) for name in SIGNALS.values()]).first()
+    summaries = [F.percentile_approx(F.log(name), [0.25, 0.5, 0.75], accuracy=1000) for name in SIGNALS.values()]
+    quartiles = habits.agg(*summaries).first()
 
     excesses = []
     for (signal, figure), known in zip(SIGNALS.items(), quartiles):

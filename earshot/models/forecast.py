@@ -12,6 +12,9 @@ from earshot.plans.axes import zero_filled
 
 _WEEK_HOURS = 168
 
+# A past day with less than this part of the usual volume lies before the log begins, or in an outage.
+_LEAST_COVERAGE = 0.1
+
 
 def _pooled(value: str, *by: str) -> Column:
     """The recency-weighted sum of a column over the past hours that are alike in ``by``."""
@@ -24,7 +27,7 @@ def forecast_hourly_plays(
     """Forecast the 168 hours from ``cutoff`` from earlier plays, beside the plays that the log shows for them.
 
     An hour's forecast is the usual volume of its weekday times that hour's usual part of a working day or a weekend
-    day. Recent days weigh more, and days before the log begins not at all. After one aggregate over the log,
+    day. Recent days weigh more, and days that the log doesn't cover not at all. After one aggregate over the log,
     the work is on a fixed grid of ``history_weeks + 1`` weeks of hours.
     """
     first = -history_weeks * _WEEK_HOURS
@@ -39,8 +42,10 @@ def forecast_hourly_plays(
         zero_filled(counts, plays.sparkSession.range(first, _WEEK_HOURS, 1, 1).toDF("offset"))
         .withColumn("hour_start", F.timestamp_add("HOUR", "offset", F.lit(cutoff).cast("timestamp_ntz")))
         .selectExpr("*", "floor(offset / 24) AS day", "hour(hour_start) AS hour", "weekday(hour_start) AS weekday")
-        .selectExpr("*", "weekday >= 5 AS weekend", "min(if(actual_plays > 0, day, NULL)) OVER () AS first_day")
-        .selectExpr("*", f"if(day BETWEEN first_day AND -1, pow(2, day / {half_life_days}), 0) AS weight")
+        .withColumn("weekend", F.col("weekday") >= 5)
+        .withColumn("volume", F.expr("sum(if(day < 0, actual_plays, 0)) OVER (PARTITION BY day)"))
+        .withColumn("is_covered", F.expr(f"volume >= {_LEAST_COVERAGE} * avg(nullif(volume, 0)) OVER ()"))
+        .withColumn("weight", F.expr(f"if(is_covered, pow(2, day / {half_life_days}), 0)"))
     )
     day_volume = 24 * F.coalesce(
         F.try_divide(_pooled("actual_plays", "weekday"), _pooled("1", "weekday")),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _LOWEST, _HIGHEST = 1e-3, 1e3
 
 # Counts below this have a bin each; larger ones share bins whose relative width is its inverse.
-_RESOLUTION = 10_000
+_RESOLUTION = 2000
 
 _log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
@@ -19,7 +19,7 @@ def _log_rising_sums(profile: DataFrame) -> dict[str, Callable[[float], float]]:
     """For night, day and all plays: the function ``a -> sum over users of ln(a (a + 1) ... (a + plays - 1))``.
 
     The likelihood is made of these three sums, so three histograms hold all that the fit needs. Their logarithmic
-    bins limit each to 440,000 rows for any 64-bit counts; real ones have a few thousand.
+    bins limit each to 88,000 rows for any 64-bit counts; real ones have a few thousand.
     """
     counts = profile.selectExpr(
         """stack(3, 'night', night_play_count, 'day', total_play_count - night_play_count, 'all', total_play_count)

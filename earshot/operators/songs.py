@@ -1,14 +1,14 @@
 """Figures and charts for songs and artists."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.numbers import share
+from earshot.functions.numbers import share, total
 from earshot.functions.times import week_of
 from earshot.operators.prepare import listings, timed_plays, with_known
 from earshot.plans.ordered import top_per_group
 from earshot.plans.skew import fan_out, lookup
-from earshot.plans.workspace import materialize
+from earshot.plans.workspace import materialize, materialize_measured
 
 
 def most_played_first() -> list[Column]:
@@ -112,15 +112,12 @@ def weekly_song_chart(plays: DataFrame, n: int = 40) -> DataFrame:
 def heavy_songs(plays: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The songs with at least ``min_share`` of all plays that name a song, without shuffling the long tail.
 
-    A frequent-items summary of fixed size nominates at most ``2 / min_share`` songs and misses no heavy one.
-    A second pass counts just those, and all other plays as one.
+    A first pass counts plays in a fixed number of hash buckets. A heavy song makes its bucket heavy, and at most
+    ``1 / min_share`` buckets can be, so a second pass counts only the songs in those.
     """
-    played = with_known(plays, "song_id").select("song_id")
-    nominated = played.freqItems(["song_id"], min_share / 2).toDF("songs")
-    counts = (
-        played.join(F.broadcast(nominated.selectExpr("explode(songs) AS nominee")), F.expr("song_id = nominee"), "left")
-        .groupBy(F.col("nominee").alias("song_id"))
-        .agg(F.count("*").alias("approx_play_count"))
-        .withColumn("total_plays", F.sum("approx_play_count").over(Window.partitionBy()))
-    )
-    return with_known(counts, "song_id").where(F.col("approx_play_count") / F.col("total_plays") >= min_share)
+    played = with_known(plays, "song_id").selectExpr("song_id", f"pmod(hash(song_id), {int(32 / min_share)}) AS bucket")
+    buckets, measured = materialize_measured(played.groupBy("bucket").count(), plays=total("count"))
+    is_heavy = F.col("count") / max(measured["plays"], 1) >= min_share
+    candidates = played.join(F.broadcast(buckets.where(is_heavy)), "bucket", "left_semi")
+    heavy = candidates.groupBy("song_id").count().where(is_heavy)
+    return heavy.selectExpr("song_id", "count AS approx_play_count", f"{measured['plays']}L AS total_plays")

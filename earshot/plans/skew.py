@@ -17,7 +17,7 @@ SALT = "_salt"
 
 # The sample for hot keys aims at some hundreds of rows per shuffle partition. Its floor allows for overestimates.
 _SAMPLED_BYTES_PER_PARTITION = 2000
-_LEAST_SAMPLED_SHARE = 0.001
+_LEAST_SAMPLED_SHARE = 0.0001
 _MAX_HOT_KEYS = 2000
 
 
@@ -45,12 +45,13 @@ def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     partitions, values = shuffle_partitions(rows.sparkSession), rows.select(*keys)
     share = _SAMPLED_BYTES_PER_PARTITION * partitions / max(_estimated_bytes(values), 1)
     sample = values.sample(fraction=min(max(share, _LEAST_SAMPLED_SHARE), 1.0), seed=0).select(fingerprint.alias("key"))
-    heaviest = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
+    repeated = sample.rollup("key").count().where("count > 1")
+    heaviest = dict(repeated.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
     half_partition = heaviest.pop(None, 0) / (2 * partitions)
 
     keys_by_slices = defaultdict(list)
     for key, count in heaviest.items():
-        if count > max(half_partition, 1):
+        if count > half_partition:
             keys_by_slices[2 ** math.ceil(math.log2(4 * count / half_partition))].append(key)
     choices = [F.when(fingerprint.isin(hot), slices) for slices, hot in keys_by_slices.items()]
     return F.coalesce(*choices, F.lit(1)) if choices else None

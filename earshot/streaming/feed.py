@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot import schemas
+from earshot.sources import files
 from earshot.sources.stored import EventLedger, cut_into_loads
 
 
@@ -44,7 +45,10 @@ class FeedJob(ABC):
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Follow a feed stream from where the last run stopped, with the arguments of ``DataStreamWriter.trigger``."""
-        writer = feed.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/checkpoint")
+        checkpoint = f"{self.root}/checkpoint"
+        if files.exists(self.spark, self.ledger.path) and not files.exists(self.spark, checkpoint):
+            raise ValueError(f"{checkpoint} is gone, so new batches would be taken for replays; start in a new root")
+        writer = feed.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, feed: DataFrame) -> None:

@@ -170,6 +170,14 @@ def test_the_forecast_beats_the_recent_mean(spark, medium_dir, ask):
     assert rmse(actual, forecast) < 0.95 * rmse(actual, recent)
 
 
+def test_an_outage_and_a_stray_early_play_do_not_lower_the_forecast(spark):
+    cutoff = datetime(2024, 4, 1)
+    hours_back = [back for back in range(1, 14 * 24 + 1) if not 48 < back <= 96]
+    times = [cutoff - timedelta(hours=back) for back in [*hours_back * 3, 50 * 24]]
+    forecast = forecast_hourly_plays(frame(spark, [(str(time),) for time in times], "timestamp string"), cutoff.date())
+    assert_rows(forecast.select("forecast_plays"), [(3.0,)] * 168)
+
+
 def test_predictions_do_not_depend_on_what_happens_after_the_cutoff(spark, small_dir):
     plays, songs = read_plays(spark, small_dir), read_songs(spark, small_dir)
     earlier = plays.where("timestamp < '2024-04-01'")

@@ -53,6 +53,18 @@ def test_a_salted_lookup_equals_a_plain_join(spark, without_broadcasts, how):
     assert_rows(salted, ordered_rows(rows.join(table, "key", how)))
 
 
+def test_a_salted_join_is_whole_when_its_shuffle_is_lost_halfway(spark, configured, without_broadcasts):
+    rows = spark.range(30_000).repartition(8, "id").selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    outputs = spark._jvm.org.apache.spark.SparkEnv.get()
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(rows, spark.range(30_000).toDF("key"), "key", "inner").rdd
+        halves = []
+        for partitions in ([0, 1, 2, 3], [4, 5, 6, 7]):
+            halves += spark.sparkContext.runJob(joined, lambda part: [row.id for row in part], partitions)
+            outputs.mapOutputTracker().removeOutputsOnExecutor(outputs.executorId())
+    assert sorted(halves) == list(range(30_000))
+
+
 def test_the_same_hot_keys_are_found_every_time(spark):
     on_the_edge = spark.range(160_000).selectExpr("id % 16 AS key")
     assert len({str(hot_key_slices(on_the_edge, ["key"])) for _ in range(3)}) == 1

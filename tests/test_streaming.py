@@ -100,6 +100,13 @@ def test_a_late_play_joins_two_sessions_and_another_moves_their_start(spark, tmp
     assert job.sessions.written_by(2).count() == 1
 
 
+def test_a_job_refuses_to_start_over_on_tables_that_have_lost_their_checkpoint(spark, tmp_path, tmp_path_factory):
+    job = LatePlayRouting(spark, str(tmp_path))
+    job.process(plays_at(spark, "10:00:00"), batch_id=0)
+    with pytest.raises(ValueError, match="checkpoint is gone"):
+        job.catch_up(read_feed(spark, str(tmp_path_factory.mktemp("inbox"))))
+
+
 def test_each_route_has_its_own_output_of_whole_events(spark, tmp_path_factory):
     inbox = deliver(tmp_path_factory.mktemp("inbox"), awkward.tables()["play_feed"])
     out = tmp_path_factory.mktemp("out")
