@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from earshot.functions.numbers import total
 from earshot.operators.prepare import song_genres, with_known
+from earshot.plans.components import connected_components
 from earshot.plans.skew import lookup, repeated_lookup
-from earshot.plans.workspace import materialize, materialize_measured
+from earshot.plans.workspace import materialize, materialize_measured, release
 
 
 def _from_either_end(moves: DataFrame) -> DataFrame:
@@ -42,6 +43,7 @@ def song_pagerank(moves: DataFrame, iterations: int = 20, damping: float = 0.85)
     even_part, scores, earned_by_dead_ends = 1 / graph["size"], songs.withColumn("earned", F.lit(0.0)), 0.0
     with repeated_lookup(moves, songs, "song_id") as moves_with:
         for _ in range(iterations):
+            previous = scores
             rates = scores.selectExpr("song_id", f"try_divide({even_part!r}D + earned, leaving) AS per_move")
             passed = moves_with(rates).selectExpr("next_song_id AS song_id", "per_move * move_count AS received")
             scores, measured = materialize_measured(
@@ -50,48 +52,22 @@ def song_pagerank(moves: DataFrame, iterations: int = 20, damping: float = 0.85)
                 .agg(F.max("leaving").alias("leaving"), (damping * total("received")).alias("earned")),
                 dead_ends=F.expr("sum(if(leaving = 0, earned, 0))"),
             )
+            release(previous)
             stranded = graph["dead_ends"] * even_part + earned_by_dead_ends
             even_part, earned_by_dead_ends = (1 - damping + damping * stranded) / graph["size"], measured["dead_ends"]
+    release(moves)
     return scores.select("song_id", (even_part + F.col("earned")).alias("score"))
 
 
-def _toward_stars(links: DataFrame, smallest: DataFrame) -> DataFrame:
-    """One large-star and one small-star step over ``high > low`` links."""
-    hooked = materialize(
-        lookup(links, smallest.selectExpr("song_id AS low", "component_id"), "low", "inner")
-        .selectExpr("high", "component_id AS low")
-        .distinct()
-    )
-    lowest = hooked.groupBy("high").agg(F.min("low").alias("lowest"))
-    rehung = lookup(hooked, lowest, "high", "inner")
-    return rehung.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
-
-
 def song_flow_components(moves: DataFrame, min_moves: int = 3) -> DataFrame:
-    """Islands of songs linked by at least ``min_moves`` moves, each named by its smallest song id.
-
-    Star contraction (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) needs a number of steps
-    that grows with the logarithm of an island's size, not with its diameter.
-    """
-    links = materialize(
+    """Islands of songs linked by at least ``min_moves`` moves, each named by its smallest song id."""
+    links = (
         moves.groupBy(F.expr("greatest(song_id, next_song_id) AS high"), F.expr("least(song_id, next_song_id) AS low"))
         .agg(F.sum("move_count").alias("move_count"))
         .where(F.col("move_count") >= min_moves)
         .drop("move_count")
     )
-    while True:
-        ends = links.selectExpr("stack(2, high, low, low, high) AS (song_id, neighbour)")
-        smallest, measured = materialize_measured(
-            ends.groupBy("song_id").agg(
-                F.expr("least(song_id, min(neighbour)) AS component_id"), F.max("neighbour").alias("greatest")
-            ),
-            # An island is finished when each song but its smallest is linked to that one alone.
-            unfinished=F.expr("max(component_id < song_id AND greatest != component_id)"),
-        )
-        if not measured["unfinished"]:
-            break
-        links = materialize(_toward_stars(links, smallest))
-    members = smallest.drop("greatest")
+    members = connected_components(links).toDF("song_id", "component_id")
     sizes = members.groupBy("component_id").agg(F.count("*").alias("component_songs"))
     return lookup(members, sizes, "component_id", "inner").select("song_id", "component_id", "component_songs")
 
@@ -121,5 +97,8 @@ def propagate_genres(plays: DataFrame, songs: DataFrame, moves: DataFrame) -> Da
         steps.append(voters.selectExpr("song_id", "genre AS suggested_genre", f"{step} AS round_no"))
         if not measured["reached"]:
             break
-        open_edges = materialize(lookup(open_edges, voters.select("song_id"), "song_id", "left_anti"))
+        previous = open_edges
+        open_edges = materialize(lookup(previous, voters.select("song_id"), "song_id", "left_anti"))
+        release(previous)
+    release(open_edges)
     return untagged.join(reduce(DataFrame.unionByName, steps), "song_id", "left")

@@ -7,9 +7,11 @@ size, which a plain checkpoint does not.
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +20,12 @@ from earshot.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -48,14 +56,40 @@ def save_parquet(table: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table now, into a scratch folder of its own that lasts until the application ends."""
+    """Compute a table now, into a scratch folder of its own that lasts until ``release`` or the application's end."""
     path = new_folder(table.sparkSession, "scratch")
     stored = save_parquet(table, path)
     system, scratch = files.resolve(table.sparkSession, path)
     system.deleteOnExit(scratch)
+    _scratch_folders[stored] = path
     return stored
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove the scratch folders that ``materialize`` made for these tables. Any other table is left alone."""
+    for table in tables:
+        if path := _scratch_folders.pop(table, None):
+            system, scratch = files.resolve(table.sparkSession, path)
+            system.delete(scratch, True)
+            system.cancelDeleteOnExit(scratch)
+
+
+@contextmanager
+def frugal_scratch(spark: SparkSession) -> Iterator[None]:
+    """Within the block, compress stored tables harder and drop each one's shuffle files as soon as it is written.
+
+    A job of several large steps then needs the disk space of its largest step rather than that of all together.
+    """
+    before = {key: spark.conf.get(key) for key in _FRUGAL_SETTINGS}
+    try:
+        for key, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def materialize_measured(table: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, also returning whole-table aggregates that are gathered during the same pass."""
     observation = Observation()
