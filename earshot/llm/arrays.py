@@ -70,12 +70,6 @@ def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
-def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and exclusive ends of the runs of true values."""
-    edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
-    return edges[::2], edges[1::2]
-
-
 def spanning_links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect what the given ones do, but one per node at most: to the smallest node that it reaches."""
     nodes, ends = np.unique(np.concatenate([first, second]), return_inverse=True)

@@ -108,15 +108,10 @@ def pack_sequences(
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece, with a checksum of the ids that its sequence holds for it, to audit a packing by."""
+    """One row per piece, with the ``ids`` that its sequence holds for it and their checksum."""
     width = ID_TYPE.itemsize
-    checksum = f"crc32(substring(ids, piece.offset * {width} + 1, piece.length * {width}))"
-    return sequences.selectExpr("sequence_id", "ids", "explode(pieces) AS piece").selectExpr(
-        "piece.doc_id",
-        "piece.start",
-        "piece.length",
-        f"{checksum} AS ids_crc32",
-        "piece.doc_tokens",
-        "sequence_id",
-        "piece.offset",
+    return (
+        sequences.selectExpr("sequence_id", "ids", "inline(pieces)")
+        .withColumn("ids", F.expr(f"substring(ids, offset * {width} + 1, length * {width})"))
+        .selectExpr("doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
     )

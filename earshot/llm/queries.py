@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm import mixing, packing, quality, token_files
+from earshot.llm.embedding_dedup import embedding_groups
+from earshot.llm.near_dedup import near_duplicate_groups
+from earshot.llm.substring_dedup import remove_repeated_passages
+from earshot.llm.suffix_dedup import remove_repeated_bytes
 from earshot.llm.tokenizing import Vocabulary
 from earshot.plans.workspace import output_folder
 
@@ -24,7 +28,8 @@ def packed_token_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 1024 tokens, and report where each piece of a document lies."""
-    return packing.sequence_pieces(packing.pack_sequences(read_table(spark, data_dir, "documents"), Vocabulary(spark)))
+    sequences = packing.pack_sequences(read_table(spark, data_dir, "documents"), Vocabulary(spark))
+    return packing.sequence_pieces(sequences).drop("ids")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +52,27 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = quality.with_quality(docs, trained_quality_model(spark, docs, data_dir))
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where links need 85% of the two documents' five-word shingles in common."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), threshold=0.85)
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, when repeated strings of 400 bytes are removed."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and a digest of the words it keeps, when repeated runs of 35 words are removed."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r][\t-\r ]*| [\t-\r ]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group and number of direct links, where a link is a cosine of at least 0.9."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
