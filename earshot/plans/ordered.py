@@ -14,6 +14,7 @@ from earshot.plans.skew import hot_key_slices
 from earshot.plans.workspace import materialize
 
 _PART = "_part"
+_PARTS_PER_BLOCK = 4096
 
 
 def _with_next_in_parts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -21,13 +22,15 @@ def _with_next_in_parts(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     following = F.lead(F.struct(*order))
     inside = Window.partitionBy(*keys, _PART).orderBy(*order)
     marked = materialize(
-        rows.repartitionByRange(*keys, *order)
+        # With the input partition as the last key, even exact copies of one row can span parts.
+        rows.withColumn(_PART, F.spark_partition_id())
+        .repartitionByRange(*keys, *order, _PART)
         .withColumn(_PART, F.spark_partition_id())
         .withColumns({"next": following.over(inside), "_opens": F.row_number().over(inside) == 1})
     )
     closing = (
         marked.where("_opens OR next IS NULL")
-        .withColumn("_beyond", following.over(Window.partitionBy(*keys).orderBy(*order)))
+        .withColumn("_beyond", following.over(Window.partitionBy(*keys).orderBy(_PART, F.desc("_opens"))))
         .where("next IS NULL")
         .select(*rows.columns, F.col("_beyond").alias("next"))
     )
@@ -37,46 +40,63 @@ def _with_next_in_parts(rows: DataFrame, keys: Sequence[str], order: Sequence[st
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, skewed_like: DataFrame) -> DataFrame:
     """Add ``next``: a struct of the ``order`` columns of the group's following row, null for the last one.
 
-    Ordinary groups are sorted whole, in one shuffle. Those that are hot in ``skewed_like`` are sorted in parts, after
-    exact copies among their rows have been merged.
+    Ordinary groups are sorted whole, in one shuffle. Those that are hot in ``skewed_like`` are sorted in parts.
     """
     following = F.lead(F.struct(*order)).over(Window.partitionBy(*keys).orderBy(*order))
     slices = hot_key_slices(skewed_like, keys)
     if slices is None:
         return rows.withColumn("next", following)
-    hot = _with_next_in_parts(rows.where(slices > 1).distinct(), keys, order)
+    hot = _with_next_in_parts(rows.where(slices > 1), keys, order)
     return rows.where(slices == 1).withColumn("next", following).unionByName(hot)
 
 
+def _summed_in_parts(
+    rows: DataFrame, group: list[str], parts: list[str], order: Sequence[str | Column], names: list[str]
+) -> DataFrame:
+    """For each of the ``names``, add its sum so far and its group's total. ``parts`` go from coarse to fine."""
+    ordered = Window.partitionBy(*group, *parts).orderBy(*order)
+    so_far = {name: F.sum(name).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) for name in names}
+    if not parts:
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = {f"{name}_total": F.sum(name).over(whole) for name in names}
+        return rows.withColumns({f"{name}_so_far": so_far[name] for name in names} | totals)
+
+    sums = rows.groupBy(*group, *parts).agg(*[F.sum(name).alias(name) for name in names])
+    offsets = _summed_in_parts(sums, group, parts[:-1], parts[-1:], names).selectExpr(
+        *group, *parts, *[f"{name}_so_far - {name} AS {name}_before" for name in names], *[f"{n}_total" for n in names]
+    )
+    joined = rows.join(offsets, [*group, *parts])
+    return joined.withColumns({f"{name}_so_far": F.col(f"{name}_before") + so_far[name] for name in names})
+
+
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], part: Column, order: Sequence[str | Column], value: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    part: Column,
+    order: Sequence[str | Column],
+    value: Column,
+    *,
+    in_blocks: bool = False,
+    **further: Column,
 ) -> DataFrame:
     """Add ``running_total``, the sum of ``value`` up to and including each row, and ``group_total``.
 
     ``part`` numbers the stretches; it must not be null or fall as ``order`` advances. Keys may be null. With no keys
-    the whole table is one group.
+    the whole table is one group, whose stretches are in turn summed ``in_blocks``; ask for that too if a group can have
+    millions of them. Any ``further`` values get a running total under their own name.
     """
     # With no nullable join key, the join and the window share a shuffle, and both branches share that of ``rows``.
     labels = [F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit("null")) for key in keys]
     group = {f"_key{index}": label for index, label in enumerate(labels)}
-    parts = rows.withColumns({**group, _PART: F.coalesce(part, F.lit(0)), "_value": value})
-
-    across = Window.partitionBy(*group).orderBy(_PART)
-    before = across.rowsBetween(Window.unboundedPreceding, -1)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        parts.groupBy(*group, _PART)
-        .agg(F.sum("_value").alias("_sum"))
-        .select(
-            *group,
-            _PART,
-            F.zeroifnull(F.sum("_sum").over(before)).alias("_offset"),
-            F.sum("_sum").over(whole).alias("group_total"),
-        )
-    )
-    so_far = Window.partitionBy(*group, _PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return parts.join(offsets, [*group, _PART]).select(
-        *rows.columns, (F.col("_offset") + F.sum("_value").over(so_far)).alias("running_total"), "group_total"
+    blocks = {"_block": F.floor(part / _PARTS_PER_BLOCK)} if in_blocks or not keys else {}
+    parts = {name: F.coalesce(number, F.lit(0)) for name, number in (blocks | {_PART: part}).items()}
+    values = {"_value": value} | {f"_{name}": column for name, column in further.items()}
+    summed = _summed_in_parts(rows.withColumns(group | parts | values), list(group), list(parts), order, list(values))
+    return summed.select(
+        *rows.columns,
+        F.col("_value_so_far").alias("running_total"),
+        F.col("_value_total").alias("group_total"),
+        *[F.col(f"_{name}_so_far").alias(name) for name in further],
     )
 
 

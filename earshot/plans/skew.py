@@ -1,8 +1,8 @@
 """Joins that stay balanced when a hit song or a shared account holds a large part of the rows.
 
-A table is broadcast only while its size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond that the join
-is shuffled and its hot keys are salted. Adaptive skew handling alone is not enough, because it does not apply when
-the other side comes straight from an aggregate, as most of ours do.
+A table is broadcast only while its measured, decoded size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond
+that the join is shuffled and its hot keys are salted. Adaptive skew handling alone is not enough, because it does not
+apply when the other side comes straight from an aggregate, as most of ours do.
 """
 
 import math
@@ -12,13 +12,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 SALT = "_salt"
 
 # The sample for hot keys aims at some hundreds of rows per shuffle partition. Its floor allows for overestimates.
 _SAMPLED_BYTES_PER_PARTITION = 2000
 _LEAST_SAMPLED_SHARE = 0.0001
-_MAX_HOT_KEYS = 2000
+
+_SLOT_BYTES = 8
+_REMEMBERED_SIZES = 1000
+_measured_sizes: dict[tuple[int, int], int] = {}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -29,10 +33,47 @@ def _estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate for a table is within the session's broadcast threshold."""
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda size, one: size + _value_bytes(one, kind.elementType)), slot)
+    return _value_bytes(value.cast("string"), StringType()) if isinstance(kind, MapType) else slot
+
+
+def _decoded_bytes(table: DataFrame, estimate: int) -> int:
+    """A table's size in memory. It is measured again only if its plan or the size of its files has changed."""
+    identity = (table.semanticHash(), estimate)
+    size = _measured_sizes.get(identity)
+    if size is None:
+        rows = table.select(F.struct("*").alias("row"))
+        ((size,),) = rows.agg(F.zeroifnull(F.sum(_value_bytes(F.col("row"), table.schema)))).collect()
+        if len(_measured_sizes) >= _REMEMBERED_SIZES:
+            _measured_sizes.clear()
+        _measured_sizes[identity] = size
+    return size
+
+
+def _hinted_by_size(table: DataFrame) -> tuple[DataFrame, bool]:
+    """A table with the join hint that its size calls for, and whether that is a broadcast.
+
+    The optimizer's estimate counts compressed bytes, so it only tells which tables are cheap enough to measure. One
+    that then turns out too large is also kept from the broadcast that Spark itself would choose.
+    """
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= threshold
+    if (estimate := _estimated_bytes(table)) > threshold:
+        return table, False
+    if _decoded_bytes(table, estimate) > threshold:
+        return table.hint("merge"), False
+    return F.broadcast(table), True
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table's decoded size is within the session's broadcast threshold."""
+    return _hinted_by_size(table)[1]
 
 
 def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -46,7 +87,7 @@ def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     share = _SAMPLED_BYTES_PER_PARTITION * partitions / max(_estimated_bytes(values), 1)
     sample = values.sample(fraction=min(max(share, _LEAST_SAMPLED_SHARE), 1.0), seed=0).select(fingerprint.alias("key"))
     repeated = sample.rollup("key").count().where("count > 1")
-    heaviest = dict(repeated.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
+    heaviest = dict(repeated.orderBy(F.desc("count"), "key").take(2 * partitions + 1))
     half_partition = heaviest.pop(None, 0) / (2 * partitions)
 
     keys_by_slices = defaultdict(list)
@@ -88,9 +129,8 @@ def lookup(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps no unmatched rows of the table, so {how!r} is not supported")
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    slices = hot_key_slices(rows if skewed_like is None else skewed_like, keys)
+    table, is_broadcast = _hinted_by_size(table)
+    slices = None if is_broadcast else hot_key_slices(rows if skewed_like is None else skewed_like, keys)
     if slices is None:
         return rows.join(table, keys, how)
     return salted(rows, slices).join(replicated(table, slices), [*keys, SALT], how).drop(SALT)
@@ -114,8 +154,10 @@ def fan_out(rows: DataFrame, table: DataFrame, key: str, *, one_row_per_key: boo
     def ordinary(left: DataFrame, right: DataFrame) -> DataFrame:
         return left.join(right, key, "left") if one_row_per_key else lookup(left, right, key)
 
-    table = table.where(F.isnotnull(key))
-    slices = None if fits_broadcast(table) else hot_key_slices(table, [key])
+    table, is_broadcast = _hinted_by_size(table.where(F.isnotnull(key)))
+    if is_broadcast:
+        return rows.join(table, key, "left")
+    slices = hot_key_slices(table, [key])
     if slices is None:
         return ordinary(rows, table)
     is_hot = slices > 1
@@ -125,13 +167,13 @@ def fan_out(rows: DataFrame, table: DataFrame, key: str, *, one_row_per_key: boo
 
 @contextmanager
 def repeated_lookup(rows: DataFrame, like: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that inner-joins ``rows`` to one table after another, each about as large as ``like``.
+    """Yield a function that inner-joins ``rows`` to one table after another, none larger than ``like``.
 
     If those are too large to broadcast, ``rows`` is salted, shuffled and sorted once and then cached, so that an
     iteration moves only the table. Pass stored ``rows``, from which lost cache blocks can be rebuilt.
     """
     if fits_broadcast(like):
-        yield lambda table: lookup(rows, table, key, "inner")
+        yield lambda table: rows.join(F.broadcast(table), key)
         return
     slices = hot_key_slices(rows, [key])
     slices = F.lit(1) if slices is None else slices

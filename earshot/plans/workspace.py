@@ -20,6 +20,7 @@ from earshot.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MOST_ACTIONS_AT_ONCE = 32
 _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -99,6 +100,6 @@ def materialize_measured(table: DataFrame, **aggregates: Column) -> tuple[DataFr
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks don't leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MOST_ACTIONS_AT_ONCE) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
