@@ -7,10 +7,11 @@ The favorite is the most-played genre. Ties go to the greatest name, and the nul
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.numbers import share
+from earshot.functions.numbers import share, total
 from earshot.functions.times import week_of
-from earshot.operators.prepare import attribute_plays, timed_plays, with_known
+from earshot.operators.prepare import attribute_plays, listings, timed_plays, with_known
 from earshot.plans.ordered import with_running_total
+from earshot.plans.skew import lookup
 from earshot.settings import RULES
 
 
@@ -20,6 +21,20 @@ def genre_counts(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return attributed.groupBy("user_id", "genre").agg(F.sum("weight").alias("plays"))
 
 
+def genre_counts_carrying(sums: DataFrame, songs: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+    """``genre_counts`` from rows of ``user_id, song_id, play_count``, with all of their figures summed along.
+
+    Each figure is carried under only one genre of its song, so that over a user's genres it adds up to their own total.
+    That spares a second scan of the log and a join.
+    """
+    figures = [name for name in sums.columns if name not in ("user_id", "song_id")]
+    is_further = F.row_number().over(Window.partitionBy("song_id").orderBy("genre")) > 1
+    listed = listings(songs, "genre").withColumn("is_further", is_further)
+    carried = [total(F.expr(f"if(is_further, NULL, {name})")).alias(name) for name in figures]
+    joined = lookup(sums, listed, "song_id", skewed_like=skewed_like)
+    return joined.groupBy("user_id", "genre").agg(F.expr("sum(play_count * coalesce(listings, 1)) AS plays"), *carried)
+
+
 def favorite() -> Column:
     """Aggregate over ``genre_counts``: a struct ``favorite`` of the winning ``plays`` and ``genre``."""
     return F.max(F.struct("plays", "genre")).alias("favorite")
@@ -53,6 +68,12 @@ def genre_loyalty(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return loyalty_from_counts(genre_counts(plays, songs))
 
 
+def loyalty_carrying(sums: DataFrame, songs: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+    """Loyalty rows with each user's totals of the figures that ``genre_counts_carrying`` takes along."""
+    counts = genre_counts_carrying(sums, songs, skewed_like)
+    return loyalty_from_counts(counts, **{name: F.sum(name) for name in sums.drop("user_id", "song_id").columns})
+
+
 def favorites_of(loyalty: DataFrame) -> DataFrame:
     """The ``favorite_genres`` table that a loyalty table contains."""
     return loyalty.selectExpr("user_id", "top_genre AS genre", "top_genre_plays AS plays")
@@ -79,12 +100,12 @@ def proven_loyal_users(loyalty: DataFrame, threshold: float = RULES.loyalty_thre
     return loyalty.withColumn("loyalty_floor", floor).where(F.col("loyalty_floor") > threshold)
 
 
-def loyalty_from_favorites(favorites: DataFrame, plays: DataFrame) -> DataFrame:
-    """Rebuild loyalty from saved favorites and the log when the catalogue is not at hand.
+def loyalty_from_favorites(favorites: DataFrame, profile: DataFrame) -> DataFrame:
+    """Rebuild loyalty from saved favorites and the log's ``night_profile`` when the catalogue is not at hand.
 
     The saved count is set against the user's validly timed plays, so a score can exceed 1. It is 0 without any.
     """
-    totals = timed_plays(plays, "user_id").groupBy("user_id").agg(F.count("*").alias("timed"))
+    totals = profile.selectExpr("user_id", "total_play_count AS timed")
     return favorites.join(totals, "user_id", "left").select(
         "user_id",
         F.col("genre").alias("top_genre"),

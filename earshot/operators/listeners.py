@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.numbers import correlation, entropy_bits, total
+from earshot.functions.numbers import correlation, entropy_bits, share, total
 from earshot.functions.times import date_of
-from earshot.operators.genres import genre_counts, genre_loyalty, loyalty_from_counts
+from earshot.operators.genres import genre_counts_carrying, loyalty_carrying, loyalty_from_counts
 from earshot.operators.night import night_counts
 from earshot.operators.prepare import at_night, attribute_plays, play_time, with_known
 from earshot.plans.axes import grid, zero_filled
@@ -16,11 +16,14 @@ from earshot.settings import NIGHT, RULES, NightHours, SegmentRules
 def listener_profiles(plays: DataFrame, songs: DataFrame, night: NightHours = NIGHT) -> DataFrame:
     """One wide row per known listener: volume, activity, night listening and taste."""
     plays = with_known(plays, "user_id")
-    volume = plays.groupBy("user_id").agg(
+    per_song = plays.groupBy("user_id", "song_id").agg(
         F.count("*").alias("play_count"),
-        F.count_distinct("song_id").alias("distinct_songs"),
+        F.isnotnull("song_id").cast("long").alias("distinct_songs"),
         total("duration_sec").alias("listen_seconds"),
     )
+    volume = {name: F.sum(name) for name in ("play_count", "distinct_songs", "listen_seconds")}
+    counts = genre_counts_carrying(per_song, songs, skewed_like=plays)
+    taste = loyalty_from_counts(counts, **volume, genre_entropy=entropy_bits("plays"))
     activity = (
         plays.select("user_id", play_time(plays).alias("ts"))
         .groupBy("user_id")
@@ -30,37 +33,55 @@ def listener_profiles(plays: DataFrame, songs: DataFrame, night: NightHours = NI
             F.max("ts").alias("last_played"),
         )
     )
-    taste = loyalty_from_counts(genre_counts(plays, songs), genre_entropy=entropy_bits("plays"))
-    return volume.join(activity, "user_id").join(taste.drop("top_genre_plays", "total_plays"), "user_id")
+    return taste.join(activity, "user_id").select(
+        "user_id", *volume, *activity.columns[1:], "top_genre", "loyalty_score", "genre_entropy"
+    )
+
 
+def loyalty_with_nights(plays: DataFrame, songs: DataFrame, night: NightHours = NIGHT) -> DataFrame:
+    """Loyalty rows with each user's ``play_count``, ``timed_plays`` and ``night_play_count``, in one scan of the log.
 
-def _with_night_share(loyalty: DataFrame, profile: DataFrame) -> DataFrame:
-    joined = loyalty.join(profile.select("user_id", "night_play_proportion"), "user_id", "left")
-    return joined.fillna(0.0, ["loyalty_score", "night_play_proportion"])
+    ``night_play_proportion`` is taken of the validly timed plays. It is 0 without any, and for plays without a user.
+    """
+    hours = plays.select("user_id", "song_id", F.hour(play_time(plays)).alias("hour"))
+    figures = {
+        "play_count": F.lit(1),
+        "timed_plays": F.isnotnull("hour").cast("int"),
+        "night_play_count": night.contain(F.col("hour")).cast("int"),
+    }
+    users = loyalty_carrying(hours.withColumns(figures).drop("hour"), songs)
+    known_nights = F.when(F.isnotnull("user_id"), F.col("night_play_count"))
+    return users.withColumn("night_play_proportion", share(known_nights, "timed_plays"))
+
+
+def scatter_points(users: DataFrame) -> DataFrame:
+    """Each user's loyalty score and night share. A missing figure is 0."""
+    figures = ["loyalty_score", "night_play_proportion"]
+    return users.select("user_id", *figures).fillna(0.0, figures)
 
 
 def loyalty_vs_night(loyalty: DataFrame, profile: DataFrame) -> DataFrame:
-    """Pair every loyalty row's score with that user's night share. A missing figure is 0."""
-    return _with_night_share(loyalty.select("user_id", "loyalty_score"), profile)
+    """The ``scatter_points`` of every row of a loyalty table, with the night shares of a separate profile."""
+    shares = profile.select("user_id", "night_play_proportion")
+    return scatter_points(loyalty.select("user_id", "loyalty_score").join(shares, "user_id", "left"))
 
 
-def loyalty_night_density(loyalty: DataFrame, profile: DataFrame, bins: int = 10) -> DataFrame:
-    """Known users per cell of a grid over loyalty and night share: a scatter plot of fixed size.
+def loyalty_night_density(users: DataFrame, bins: int = 10) -> DataFrame:
+    """From ``loyalty_with_nights``, known users per cell of a grid over both figures: a scatter plot of fixed size.
 
     Bins come from integer division of the counts, so a share on a bin's edge cannot slip below it.
     """
-    users = with_known(loyalty, "user_id").join(profile, "user_id", "left")
-    cells = users.selectExpr(
+    cells = with_known(users, "user_id").selectExpr(
         f"int(least({bins} * top_genre_plays DIV total_plays, {bins - 1})) AS loyalty_bin",
-        f"int(least(zeroifnull({bins} * night_play_count DIV total_play_count), {bins - 1})) AS night_bin",
+        f"int(least({bins} * night_play_count DIV greatest(timed_plays, 1), {bins - 1})) AS night_bin",
     )
     counts = cells.groupBy("loyalty_bin", "night_bin").agg(F.count("*").alias("user_count"))
-    return zero_filled(counts, grid(loyalty.sparkSession, loyalty_bin=range(bins), night_bin=range(bins)))
+    return zero_filled(counts, grid(users.sparkSession, loyalty_bin=range(bins), night_bin=range(bins)))
 
 
-def loyalty_night_correlation(loyalty: DataFrame, profile: DataFrame) -> DataFrame:
-    """For each genre's fans, their mean loyalty and night share and the correlation of the two."""
-    fans = _with_night_share(with_known(loyalty, "user_id"), profile)
+def loyalty_night_correlation(users: DataFrame) -> DataFrame:
+    """From ``loyalty_with_nights``, each genre's fans' mean loyalty and night share and the correlation of the two."""
+    fans = with_known(users, "user_id")
     return fans.groupBy("top_genre").agg(
         F.count("*").alias("user_count"),
         F.avg("loyalty_score").alias("mean_loyalty"),
@@ -71,13 +92,12 @@ def loyalty_night_correlation(loyalty: DataFrame, profile: DataFrame) -> DataFra
 
 def segment_overlap(plays: DataFrame, songs: DataFrame, rules: SegmentRules = RULES) -> DataFrame:
     """Known users in each of the eight combinations of loyal, night owl by count and night owl by share."""
-    plays = with_known(plays, "user_id")
-    users = genre_loyalty(plays, songs).join(night_counts(plays, rules.night), "user_id")
+    users = loyalty_with_nights(with_known(plays, "user_id"), songs, rules.night)
     night_plays = F.col("night_play_count")
     flags = {
         "is_loyal": F.col("loyalty_score") > rules.loyalty_threshold,
         "owl_by_count": night_plays >= rules.min_night_plays,
-        "owl_by_share": (night_plays > 0) & (night_plays / F.col("total_play_count") >= rules.min_night_share),
+        "owl_by_share": (night_plays > 0) & (night_plays / F.col("play_count") >= rules.min_night_share),
     }
     counts = users.withColumns(flags).groupBy(*flags).agg(F.count("*").alias("user_count"))
     return zero_filled(counts, grid(plays.sparkSession, **dict.fromkeys(flags, (False, True))))

@@ -7,6 +7,7 @@ ones included. The night profile, which feeds charts and statistics, uses validl
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.functions.numbers import total
 from earshot.functions.times import date_of
 from earshot.operators.prepare import at_night, play_time, timed_plays, with_known
 from earshot.plans.axes import grid, integers_up_to, zero_filled
@@ -56,7 +57,22 @@ def night_owls_by_share(
 
 def night_profile(plays: DataFrame, night: NightHours = NIGHT) -> DataFrame:
     """Every known user's validly timed plays, how many of them were at night, and that share."""
-    counts = night_counts(timed_plays(plays, "user_id"), night)
+    return _profile_of(night_counts(timed_plays(plays, "user_id"), night))
+
+
+def user_hours(plays: DataFrame) -> DataFrame:
+    """``play_count`` per user and ``hour_of_day``, which is null for plays without a valid time."""
+    return plays.groupBy("user_id", F.hour(play_time(plays)).alias("hour_of_day")).agg(F.count("*").alias("play_count"))
+
+
+def profile_from_hours(hours: DataFrame, night: NightHours = NIGHT) -> DataFrame:
+    """The ``night_profile`` that ``user_hours`` hold."""
+    night_plays = total(F.when(night.contain(F.col("hour_of_day")), F.col("play_count"))).alias("night_play_count")
+    users = with_known(hours, "user_id", "hour_of_day").groupBy("user_id")
+    return _profile_of(users.agg(night_plays, F.sum("play_count").alias("total_play_count")))
+
+
+def _profile_of(counts: DataFrame) -> DataFrame:
     return counts.selectExpr(
         "user_id",
         "total_play_count",
@@ -80,8 +96,13 @@ def night_count_histogram(profile: DataFrame) -> DataFrame:
 
 def plays_by_hour(plays: DataFrame) -> DataFrame:
     """Validly timed plays in each of the 24 hours of the day, in order."""
-    hours = timed_plays(plays).selectExpr("hour(ts) AS hour_of_day", "1 AS play_count")
-    counts = zero_filled(hours, grid(plays.sparkSession, hour_of_day=range(24)))
+    return hour_totals(timed_plays(plays).selectExpr("hour(ts) AS hour_of_day", "1 AS play_count"))
+
+
+def hour_totals(hours: DataFrame) -> DataFrame:
+    """The sum of ``play_count`` for each of the 24 values of ``hour_of_day``, in order."""
+    timed = with_known(hours, "hour_of_day").select("hour_of_day", "play_count")
+    counts = zero_filled(timed, grid(hours.sparkSession, hour_of_day=range(24)))
     # Stating the size lets Spark order the rows without sampling and shuffling them first.
     return counts.orderBy("hour_of_day").limit(24)
 

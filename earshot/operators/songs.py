@@ -29,6 +29,20 @@ def song_listen_stats(plays: DataFrame, songs: DataFrame) -> DataFrame:
     stats = plays.groupBy("song_id").agg(
         F.avg("duration_sec").alias("avg_duration_sec"), F.count("*").alias("play_count")
     )
+    return with_titles(stats, songs)
+
+
+def duration_sums() -> list[Column]:
+    """Aggregates over plays from which a mean listen time follows, and which can be added to or taken from."""
+    return [
+        F.count("*").alias("play_count"),
+        F.count("duration_sec").alias("measured_plays"),
+        total("duration_sec").alias("listen_seconds"),
+    ]
+
+
+def with_titles(stats: DataFrame, songs: DataFrame) -> DataFrame:
+    """The ``song_listen_stats`` for a table of ``song_id, avg_duration_sec, play_count``."""
     return (
         fan_out(stats, songs.select("song_id", "title", "artist"), "song_id", one_row_per_key=True)
         .select("song_id", "title", "artist", "avg_duration_sec", "play_count")

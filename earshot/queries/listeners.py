@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import genres, listeners
-from earshot.operators.night import night_profile
 from earshot.queries.shared_sql import LOYALTY, NIGHT_COUNTS, NIGHT_PROFILE, PARSED_PLAYS, TIMED_PLAYS
 from earshot.sources.tables import read_plays, read_songs
 
@@ -55,9 +54,8 @@ def loyalty_night_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per favorite genre, with both means and their correlation, which is null if either figure is constant.
     """
-    plays = read_plays(spark, data_dir)
-    loyalty = genres.genre_loyalty(plays, read_songs(spark, data_dir))
-    return listeners.loyalty_night_correlation(loyalty, night_profile(plays))
+    users = listeners.loyalty_with_nights(read_plays(spark, data_dir), read_songs(spark, data_dir))
+    return listeners.loyalty_night_correlation(users)
 
 
 LOYALTY_NIGHT_CORRELATION_SQL = f"""

@@ -103,7 +103,7 @@ def test_missing_figures_are_zero_in_the_scatter(plays, songs):
 
 
 def test_rebuilt_loyalty_is_not_clamped(plays, songs):
-    rebuilt = genres.loyalty_from_favorites(genres.favorite_genres(plays, songs), plays)
+    rebuilt = genres.loyalty_from_favorites(genres.favorite_genres(plays, songs), night.night_profile(plays))
     assert_rows(
         rebuilt.select("user_id", "total_plays", "loyalty_score"),
         [("u1", 2, 0.5), ("u2", 5, 0.8), ("u3", 1, 1.0), ("u4", 1, 2.0), ("u5", 0, 0.0), (None, 0, 0.0)],
