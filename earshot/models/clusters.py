@@ -3,16 +3,16 @@
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from earshot.operators.genres import genre_counts
 from earshot.operators.prepare import with_known
+from earshot.plans.ordered import with_running_total
 from earshot.plans.skew import lookup
-from earshot.plans.workspace import materialize, run_together
-
-_OWN_DIMENSIONS = 63
+from earshot.plans.workspace import materialize, materialize_measured, run_together
 
 
 @dataclass(frozen=True)
@@ -29,24 +29,30 @@ def genre_shares(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return counts.selectExpr("user_id", "genre", "plays / sum(plays) OVER (PARTITION BY user_id) AS share")
 
 
-def _assign(shares: DataFrame, k: int, seeds: range) -> DataFrame:
-    """Each user's ``cluster_id`` from the best of several k-means runs.
-
-    The commonest genres get a dimension each and all others share one, so misspellings cannot inflate the model.
-    """
-    by_weight = shares.groupBy("genre").agg(F.round(F.sum("share"), 6).alias("weight"))
-    common = [row.genre for row in by_weight.orderBy(F.desc("weight"), "genre").take(_OWN_DIMENSIONS)]
-    if not common:
-        return shares.selectExpr("user_id", "0 AS cluster_id")
-    mixes = (
-        shares.groupBy("user_id", F.array_position(F.lit(common), F.col("genre")).cast("int").alias("dimension"))
-        .agg(F.round(F.sum("share"), 12).alias("share"))
+def _sparse_vectors(shares: DataFrame, dimensions: DataFrame, size: int) -> DataFrame:
+    """Each user's shares as MLlib ``features``, stored as the fields of a sparse vector and read back as one."""
+    fields = f"struct(0Y AS type, {size} AS size, mix.dimension AS indices, mix.share AS values)"
+    stored = materialize(
+        lookup(shares, dimensions, "genre", "inner")
         .groupBy("user_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(dimension, share))) AS mix"))
-        .selectExpr("user_id", f"transform(sequence(0, {len(common)}), i -> zeroifnull(mix[i])) AS mix")
+        .agg(F.expr("sort_array(collect_list(struct(dimension, share))) AS mix"))
+        .selectExpr("user_id", f"{fields} AS features")
         .sortWithinPartitions("user_id")
     )
-    vectors = materialize(mixes).select("user_id", array_to_vector("mix").alias("features"))
+    layout = StructType([stored.schema["user_id"], StructField("features", VectorUDT())])
+    return shares.sparkSession.read.schema(layout).parquet(*sorted(stored.inputFiles()))
+
+
+def _assign(shares: DataFrame, k: int, seeds: range) -> DataFrame:
+    """Each user's ``cluster_id`` from the best of several k-means runs, with a dimension for every genre."""
+    genres = shares.select("genre").distinct()
+    numbered = with_running_total(genres, [], F.expr("hash(genre) >> 20"), ["genre"], F.lit(1))
+    dimensions, measured = materialize_measured(
+        numbered.selectExpr("genre", "int(running_total - 1) AS dimension"), genres=F.count("*")
+    )
+    if not measured["genres"]:
+        return shares.selectExpr("user_id", "0 AS cluster_id")
+    vectors = _sparse_vectors(shares, dimensions, measured["genres"])
     runs = [KMeans(k=k, seed=seed, maxIter=30, tol=2e-3, predictionCol="cluster_id") for seed in seeds]
     models = run_together(shares.sparkSession, *[lambda run=run: run.fit(vectors) for run in runs])
     best = min(models, key=lambda model: model.summary.trainingCost)

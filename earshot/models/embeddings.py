@@ -10,19 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.song_graph import neighbours
-from earshot.plans.skew import repeated_lookup
-from earshot.plans.workspace import materialize, materialize_measured
+from earshot.plans.skew import fits_broadcast, repeated_lookup
+from earshot.plans.workspace import materialize, materialize_measured, release
 
 # How many moves a song's own vector counts for. Not a whole number, so that two songs never merge in one step.
 _OWN_MOVES = 1.5
 
 
-def _centred_unit_vectors(vectors: DataFrame, axes: list[str]) -> DataFrame:
-    """Remove the direction that all songs share, toward which averaging would otherwise drive them."""
+def _centred_unit_vectors(vectors: DataFrame, axes: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Remove the direction that all songs share, toward which averaging would otherwise drive them.
+
+    Returns the new vectors and the scratch table that they are read from.
+    """
     stored, means = materialize_measured(vectors, **{axis: F.expr(f"zeroifnull(avg({axis}))") for axis in axes})
-    return _unit_vectors(
-        stored.selectExpr("song_id", "moves", *[f"{axis} - {means[axis]!r}D AS {axis}" for axis in axes]), axes
-    )
+    centred = stored.selectExpr("song_id", "moves", *[f"{axis} - {means[axis]!r}D AS {axis}" for axis in axes])
+    return _unit_vectors(centred, axes), stored
 
 
 def _unit_vectors(vectors: DataFrame, axes: list[str]) -> DataFrame:
@@ -34,11 +36,13 @@ def _unit_vectors(vectors: DataFrame, axes: list[str]) -> DataFrame:
 def song_embeddings(moves: DataFrame, dimensions: int = 32, steps: int = 6, seed: int = 0) -> DataFrame:
     """From ``song_moves``: each song's unit-length ``embedding``, and the number of ``moves`` it was learned from."""
     axes = [f"x{index}" for index in range(dimensions)]
-    # Edges that lead to one song lie together, so that their vectors are mostly summed before any shuffle.
-    edges = materialize(neighbours(moves).repartitionByRange("neighbour", "song_id"))
-    songs = materialize(edges.groupBy("song_id").agg(F.sum("move_count").alias("moves")))
+    links = materialize(neighbours(moves))
+    songs = links.groupBy("song_id").agg(F.sum("move_count").alias("moves"))
     noise = [f"hash(song_id, {seed}, {index}) / 2147483648 AS {axis}" for index, axis in enumerate(axes)]
-    vectors = _centred_unit_vectors(songs.selectExpr("*", *noise), axes)
+    vectors, stored = _centred_unit_vectors(songs.selectExpr("*", *noise), axes)
+    # Where vectors are broadcast, the edges that lead to one song can lie together and be summed before any shuffle.
+    # Otherwise the join needs them laid out by the song that they come from, and sees to that itself.
+    edges = materialize(links.repartitionByRange("neighbour", "song_id")) if fits_broadcast(vectors) else links
 
     with repeated_lookup(edges, vectors, "song_id") as edges_with:
         for _ in range(steps):
@@ -50,7 +54,10 @@ def song_embeddings(moves: DataFrame, dimensions: int = 32, steps: int = 6, seed
                 .groupBy("song_id")
                 .agg(F.max("moves").alias("moves"), *[F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes])
             )
-            vectors = _centred_unit_vectors(_unit_vectors(averaged, axes), axes)
+            previous = stored
+            vectors, stored = _centred_unit_vectors(_unit_vectors(averaged, axes), axes)
+            release(previous)
+    release(links, edges)
     return vectors.selectExpr("song_id", "moves", f"CAST(array({', '.join(axes)}) AS array<float>) AS embedding")
 
 

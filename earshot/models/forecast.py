@@ -9,51 +9,58 @@ from earshot.functions.numbers import share
 from earshot.functions.times import date_of
 from earshot.operators.prepare import timed_plays
 from earshot.plans.axes import zero_filled
+from earshot.plans.workspace import materialize_measured
 
 _WEEK_HOURS = 168
 
-# A past day with less than this part of the usual volume lies before the log begins, or in an outage.
-_LEAST_COVERAGE = 0.1
+# A past day with this part of the usual volume has half its weight. Far quieter ones are mostly outages or stray times.
+_HALF_TRUSTED_VOLUME = 0.1
 
 
 def _pooled(value: str, *by: str) -> Column:
-    """The recency-weighted sum of a column over the past hours that are alike in ``by``."""
-    return F.sum(F.col("weight") * F.expr(value)).over(Window.partitionBy(*by))
+    """The sum of a column over the hours of the week that are alike in ``by``."""
+    return F.sum(value).over(Window.partitionBy(*by))
 
 
-def forecast_hourly_plays(
-    plays: DataFrame, cutoff: date, history_weeks: int = 8, half_life_days: float = 28
-) -> DataFrame:
-    """Forecast the 168 hours from ``cutoff`` from earlier plays, beside the plays that the log shows for them.
+def forecast_hourly_plays(plays: DataFrame, cutoff: date, half_life_days: float = 28) -> DataFrame:
+    """Forecast the 168 hours from ``cutoff`` from all earlier plays, beside the plays that the log shows for them.
 
     An hour's forecast is the usual volume of its weekday times that hour's usual part of a working day or a weekend
-    day. Recent days weigh more, and days that the log doesn't cover not at all. After one aggregate over the log,
-    the work is on a fixed grid of ``history_weeks + 1`` weeks of hours.
+    day. A day weighs less the older it is, and the further its volume falls short of the usual one. After one
+    aggregate over the log, the past is folded onto the hours of a single week.
     """
-    first = -history_weeks * _WEEK_HOURS
-    hours_from_cutoff = (24 * F.datediff(date_of("ts"), F.lit(cutoff)) + F.hour("ts")).cast("long")
-    counts = (
+    day = F.datediff(date_of("ts"), F.lit(cutoff)).alias("day")
+    days, measured = materialize_measured(
         timed_plays(plays)
-        .groupBy(hours_from_cutoff.alias("offset"))
-        .agg(F.count("*").alias("actual_plays"))
-        .where(F.col("offset").between(first, _WEEK_HOURS - 1))
+        .groupBy(day, F.hour("ts").alias("hour"))
+        .count()
+        .groupBy("day")
+        .agg(F.sum("count").alias("volume"), F.expr("map_from_entries(collect_list(struct(hour, count))) AS by_hour")),
+        usual=F.expr("avg(if(day < 0, volume, NULL))"),
+    )
+    trust = 1 / (1 + F.pow(_HALF_TRUSTED_VOLUME * (measured["usual"] or 0) / F.col("volume"), 4))
+    folded = (
+        days.withColumn("weight", F.when(F.col("day") < 0, trust * F.pow(2, F.col("day") / half_life_days)))
+        .selectExpr("*", "explode(sequence(0, 23)) AS hour")
+        .selectExpr(
+            "24 * pmod(day, 7) + hour AS offset",
+            "if(day BETWEEN 0 AND 6, by_hour[hour], 0) AS actual_plays",
+            "weight * by_hour[hour] AS past_plays",
+            "weight",
+        )
     )
     hours = (
-        zero_filled(counts, plays.sparkSession.range(first, _WEEK_HOURS, 1, 1).toDF("offset"))
+        zero_filled(folded, plays.sparkSession.range(0, _WEEK_HOURS, 1, 1).toDF("offset"))
         .withColumn("hour_start", F.timestamp_add("HOUR", "offset", F.lit(cutoff).cast("timestamp_ntz")))
-        .selectExpr("*", "floor(offset / 24) AS day", "hour(hour_start) AS hour", "weekday(hour_start) AS weekday")
+        .selectExpr("*", "hour(hour_start) AS hour", "weekday(hour_start) AS weekday")
         .withColumn("weekend", F.col("weekday") >= 5)
-        .withColumn("volume", F.expr("sum(if(day < 0, actual_plays, 0)) OVER (PARTITION BY day)"))
-        .withColumn("is_covered", F.expr(f"volume >= {_LEAST_COVERAGE} * avg(nullif(volume, 0)) OVER ()"))
-        .withColumn("weight", F.expr(f"if(is_covered, pow(2, day / {half_life_days}), 0)"))
     )
     day_volume = 24 * F.coalesce(
-        F.try_divide(_pooled("actual_plays", "weekday"), _pooled("1", "weekday")),
-        share(_pooled("actual_plays"), _pooled("1")),
+        F.try_divide(_pooled("past_plays", "weekday"), _pooled("weight", "weekday")),
+        share(_pooled("past_plays"), _pooled("weight")),
     )
     part_of_day = F.coalesce(
-        F.try_divide(_pooled("actual_plays", "weekend", "hour"), _pooled("actual_plays", "weekend")),
-        share(_pooled("actual_plays", "hour"), _pooled("actual_plays")),
+        F.try_divide(_pooled("past_plays", "weekend", "hour"), _pooled("past_plays", "weekend")),
+        share(_pooled("past_plays", "hour"), _pooled("past_plays")),
     )
-    forecast = hours.withColumn("forecast_plays", day_volume * part_of_day)
-    return forecast.where("offset >= 0").select("hour_start", "actual_plays", "forecast_plays")
+    return hours.select("hour_start", "actual_plays", (day_volume * part_of_day).alias("forecast_plays"))

@@ -4,35 +4,52 @@ import math
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from numpy.polynomial import chebyshev
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LOWEST, _HIGHEST = 1e-3, 1e3
+_KINDS = ("night", "day", "all")
 
-# Counts below this have a bin each; larger ones share bins whose relative width is its inverse.
-_RESOLUTION = 2000
+# The sums below are smooth in ln(a), so their values at this many Chebyshev points fix them to rounding error.
+_POINTS = 80
 
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+
+def _log_gamma(x: Column) -> Column:
+    """Stirling's series, taken at ``x + 12`` and brought back, which is right to about 13 decimals."""
+    far = x + 12
+    inverse_square = F.pow(far, -2)
+    series = (1 / 12 - inverse_square * (1 / 360 - inverse_square * (1 / 1260 - inverse_square / 1680))) / far
+    stirling = (far - 0.5) * F.log(far) - far + math.log(2 * math.pi) / 2 + series
+    return stirling - F.log(math.prod(x + step for step in range(12)))
 
 
 def _log_rising_sums(profile: DataFrame) -> dict[str, Callable[[float], float]]:
     """For night, day and all plays: the function ``a -> sum over users of ln(a (a + 1) ... (a + plays - 1))``.
 
-    The likelihood is made of these three sums, so three histograms hold all that the fit needs. Their logarithmic
-    bins limit each to 88,000 rows for any 64-bit counts; real ones have a few thousand.
+    The likelihood is made of these three sums. Spark takes them over the exact histogram of counts at fixed values of
+    ``a``, and only those few figures come back.
     """
-    counts = profile.selectExpr(
-        """stack(3, 'night', night_play_count, 'day', total_play_count - night_play_count, 'all', total_play_count)
-           AS (kind, plays)"""
+    low, high = math.log(_LOWEST), math.log(2 * _HIGHEST)
+    points = low + (high - low) * (chebyshev.chebpts1(_POINTS) + 1) / 2
+    plays = "array(night_play_count, total_play_count - night_play_count, total_play_count)"
+    sums = (
+        profile.selectExpr(f"posexplode({plays}) AS (kind, plays)")
+        .groupBy("kind", "plays")
+        .count()
+        .select("*", F.posexplode(F.lit(np.exp(points).tolist())).alias("point", "a"))
+        .groupBy("kind", "point")
+        .agg(F.sum(F.col("count") * (_log_gamma(F.col("plays") + F.col("a")) - _log_gamma(F.col("a")))))
     )
-    bins = counts.groupBy("kind", F.floor(F.log1p("plays") * _RESOLUTION))
-    rows = bins.agg(F.avg("plays").alias("plays"), F.count("*").alias("users")).collect()
+    values = np.zeros((len(_KINDS), _POINTS))
+    for kind, point, value in sums.collect():
+        values[kind, point] = value
 
-    def summed(kind: str) -> Callable[[float], float]:
-        plays, users = np.array(sorted((row.plays, row.users) for row in rows if row.kind == kind)).reshape(-1, 2).T
-        return lambda a: float(users @ (_log_gamma(plays + a) - math.lgamma(a)))
+    def through(own: np.ndarray) -> Callable[[float], float]:
+        curve = chebyshev.Chebyshev.fit(points, own, _POINTS - 1, [low, high])
+        return lambda a: float(curve(math.log(a)))
 
-    return {kind: summed(kind) for kind in ("night", "day", "all")}
+    return dict(zip(_KINDS, map(through, values)))
 
 
 def _best_parameter(score: Callable[[float], float]) -> float:

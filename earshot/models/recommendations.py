@@ -1,93 +1,109 @@
-"""Songs to recommend: where a listener would land by moving on from a song they play, as other listeners do.
+"""Songs to recommend: the best-liked unheard ones in the groups of songs that a listener plays.
 
-The model is a one-step walk. From each of a listener's songs it follows the established links to other songs, and
-with a fixed chance it jumps to any song in proportion to its audience. A song's score is the chance of landing on it.
-The lists are the exact best under this score over the whole catalogue, although no listener is paired with every
-song: a song without a link to theirs scores by audience alone, so only the most popular unheard ones can compete.
+Songs that listeners move between form groups. The model picks one of a listener's groups in proportion to their
+interest in it, or with a fixed chance the whole catalogue, and then a song there in proportion to its audience. A
+song's score is the chance of picking it. Every play and move has a say, and the lists are the exact best over the whole
+catalogue although no listener is paired with every song: within a group, only the leading unheard songs can compete.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.prepare import timed_plays
 from earshot.operators.sessions import song_moves
 from earshot.operators.song_graph import neighbours
 from earshot.plans.ordered import top_per_group, with_running_total
-from earshot.plans.skew import lookup
-from earshot.plans.workspace import materialize, materialize_measured, run_together
+from earshot.plans.skew import lookup, repeated_lookup
+from earshot.plans.workspace import materialize, materialize_measured, release, run_together
 
-# Moves that every song is assumed to have besides its own, so that one move from a rare song is not a certainty.
-_PRIOR_MOVES = 20
+# The chart of the whole catalogue. Those of the groups have numbers from 0.
+_OVERALL = -1
 
 
-def song_links(moves: DataFrame, min_chance: float = 0.02) -> DataFrame:
-    """The ``chance`` of going from a song to a ``neighbour``, where it was seen twice and is at least ``min_chance``.
+def song_groups(moves: DataFrame, rounds: int = 3) -> DataFrame:
+    """A ``group_id`` for each song in a move, by label propagation.
 
-    Weaker links are noise. A song's chances sum to at most 1, so it has at most ``1 / min_chance`` links.
+    Each song starts alone and then repeatedly joins the group that it shares the most moves with. Its present group
+    gets the weight of its strongest link on top, which keeps pairs of songs from swapping places for ever.
     """
-    edges = materialize(neighbours(moves))
-    totals = edges.groupBy("song_id").agg(F.sum("move_count").alias("all_moves"))
-    return (
-        lookup(edges.where("move_count > 1"), totals, "song_id", "inner")
-        .selectExpr("song_id", "neighbour", f"move_count / (all_moves + {_PRIOR_MOVES}) AS chance")
-        .where(F.col("chance") >= min_chance)
-    )
+    links = materialize(neighbours(moves))
+    loops = links.groupBy("song_id").agg(F.col("song_id").alias("neighbour"), F.max("move_count").alias("move_count"))
+    edges = materialize(links.unionByName(loops))
+    groups = materialize(loops.select("song_id", _own_group()))
+    with repeated_lookup(edges, groups, "song_id") as edges_with:
+        for _ in range(rounds):
+            votes = edges_with(groups).groupBy("neighbour", "group_id").agg(F.sum("move_count").alias("votes"))
+            winner = F.expr("max(struct(votes, group_id)).group_id AS group_id")
+            previous, groups = groups, materialize(votes.groupBy(F.col("neighbour").alias("song_id")).agg(winner))
+            release(previous)
+    release(links, edges)
+    return groups
+
+
+def _own_group() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("song_id"), 1).alias("group_id")
 
 
-def _popularity(heard: DataFrame) -> DataFrame:
-    """Each song's ``listeners`` and its ``rank`` by them, from 0. A hash orders the long runs of ties."""
-    audiences = heard.groupBy("song_id").agg(F.count("*").alias("listeners"))
+def _chart_pages(songs: DataFrame, page_size: int) -> DataFrame:
+    """Each song's ``page`` by audience in its group's ``chart`` and in the overall one. A hash orders runs of ties."""
+    entries = songs.selectExpr("song_id", "listeners", f"explode(array(group_id, {_OVERALL})) AS chart")
     standing = F.expr("pmod(hash(song_id), 256) - 256 * listeners")
-    ranked = with_running_total(audiences, [], standing, ["song_id"], F.lit(1))
-    return ranked.selectExpr("song_id", "listeners", "running_total - 1 AS rank")
+    ranked = with_running_total(entries, ["chart"], standing, ["song_id"], F.lit(1), in_blocks=True)
+    return ranked.selectExpr("song_id", "chart", f"(running_total - 1) DIV {page_size} AS page")
 
 
-def _popular_candidates(heard: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
-    """For each user, leading songs by popularity that include their first ``n`` unheard ones.
+def _candidates(heard: DataFrame, pages: DataFrame, n: int) -> DataFrame:
+    """For each user, unheard songs that include the first ``n`` of every chart that they have played from.
 
-    The ranking is read in pages of ``2 n``. Everyone gets the first, and the one after any page on which they have
-    heard more than half.
+    Charts are read in pages of ``2 n``. A user gets the first, and the one after any page on which they have heard
+    more than half.
     """
-    page_size = 2 * n
-    pages = popularity.selectExpr("song_id", f"rank DIV {page_size} AS page")
-    wanted = (
+    wanted = materialize(
         lookup(heard.select("user_id", "song_id"), pages, "song_id", "inner")
-        .groupBy("user_id", "page")
+        .groupBy("user_id", "chart", "page")
         .count()
-        .selectExpr("user_id", f"explode(if(count > {n}, array(0L, page + 1), array(0L))) AS page")
+        .selectExpr("user_id", "chart", f"explode(if(count > {n}, array(0L, page + 1), array(0L))) AS page")
         .distinct()
     )
-    return lookup(materialize(wanted), pages, "page", "inner").drop("page")
+    offered = lookup(wanted, pages, ["chart", "page"], "inner").select("user_id", "song_id")
+    # The heard songs go through the same aggregate, which strikes them out without another join.
+    pairs = offered.unionByName(heard, allowMissingColumns=True).groupBy("user_id", "song_id")
+    unheard = materialize(pairs.agg(F.count("interest").alias("heard")).where("heard = 0").drop("heard"))
+    release(wanted)
+    return unheard
+
+
+def _pulls(heard: DataFrame, songs: DataFrame) -> DataFrame:
+    """Per user and group, the chance of picking that group over the size of its audience."""
+    audiences = songs.groupBy("group_id").agg(F.sum("listeners").alias("audience"))
+    grouped = lookup(songs.select("song_id", "group_id"), audiences, "group_id", "inner")
+    interests = materialize(
+        lookup(heard, grouped, "song_id", "inner")
+        .groupBy("user_id", "group_id", "audience")
+        .agg(F.sum("interest").alias("interest"))
+    )
+    overall = interests.groupBy("user_id").agg(F.sum("interest").alias("all_interest"))
+    shares = lookup(interests, overall, "user_id", "inner")
+    return shares.selectExpr("user_id", "group_id", "interest / all_interest / audience AS pull")
 
 
 def recommend_songs(plays: DataFrame, n: int = 10, jump_chance: float = 0.25) -> DataFrame:
     """From the validly timed plays, each user's ``n`` best unplayed songs as ``place, song_id, score``."""
     plays = timed_plays(plays, "user_id", "song_id")
     interests = plays.groupBy("user_id", "song_id").agg(F.log1p(F.count("*")).alias("interest"))
-    (heard, measured), links = run_together(
+    (heard, measured), groups = run_together(
         plays.sparkSession,
         lambda: materialize_measured(interests, pairs=F.count("*")),
-        lambda: materialize(song_links(song_moves(plays))),
+        lambda: song_groups(song_moves(plays)),
     )
-    popularity = materialize(_popularity(heard))
+    audiences = heard.groupBy("song_id").agg(F.count("*").alias("listeners")).join(groups, "song_id", "left")
+    songs = materialize(audiences.withColumn("group_id", F.coalesce("group_id", _own_group())))
+    candidates = _candidates(heard, materialize(_chart_pages(songs, 2 * n)), n)
 
-    linked = lookup(heard, links, "song_id", "inner").selectExpr(
-        "user_id", "neighbour AS song_id", "interest * chance AS pull"
-    )
-    # The heard songs go through the same aggregate, which strikes them out without another join.
-    candidates = materialize(
-        linked.unionByName(_popular_candidates(heard, popularity, n), allowMissingColumns=True)
-        .unionByName(heard, allowMissingColumns=True)
-        .groupBy("user_id", "song_id")
-        .agg(F.zeroifnull(F.sum("pull")).alias("pull"), F.count("interest").alias("heard"))
-        .where("heard = 0")
-        .drop("heard")
-    )
-    all_interest = heard.groupBy("user_id").agg(F.sum("interest").alias("all_interest"))
-    with_audience = lookup(candidates, popularity.drop("rank"), "song_id", "inner")
-    described = lookup(with_audience, all_interest, "user_id", "inner", skewed_like=candidates)
-    walk, jump = F.col("pull") / F.col("all_interest"), F.col("listeners") / max(measured["pairs"], 1)
+    grouped = lookup(candidates, songs, "song_id", "inner")
+    described = grouped.join(_pulls(heard, songs), ["user_id", "group_id"], "left")
+    per_listener = (1 - jump_chance) * F.zeroifnull("pull") + jump_chance / max(measured["pairs"], 1)
     # Rounding keeps the order of floating-point sums from deciding ties.
-    scored = described.withColumn("score", ((1 - jump_chance) * walk + jump_chance * jump).cast("float").cast("double"))
+    scored = described.withColumn("score", (per_listener * F.col("listeners")).cast("float").cast("double"))
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "song_id"], n)
     return best.select("user_id", "place", "song_id", "score")

@@ -53,8 +53,8 @@ def song_recommendations(
 ) -> DataFrame:
     """Store ten recommendations for each listener, all of songs they had not played by the cutoff.
 
-    One row per user and place. Songs score by how often others play them next to the user's own, and by their
-    audience.
+    One row per user and place. Songs score by the user's interest in their group, those that are played in each
+    other's company, and by their audience.
     """
     earlier, _ = split_at(timed_plays(read_plays(spark, data_dir)), cutoff)
     return save_parquet(recommend_songs(earlier), output_folder(spark, output_dir, "song_recommendations"))

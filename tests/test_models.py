@@ -10,12 +10,13 @@ import pytest
 
 from earshot import schemas
 from earshot.models.automation import score_listeners
+from earshot.models.clusters import cluster_listeners
 from earshot.models.embeddings import similar_songs, song_embeddings
 from earshot.models.evaluation import area_under_roc
 from earshot.models.forecast import forecast_hourly_plays
 from earshot.models.listen_time import backtest_listen_time
 from earshot.models.night_share import fit_night_prior
-from earshot.models.recommendations import recommend_songs, song_links
+from earshot.models.recommendations import recommend_songs, song_groups
 from earshot.models.retention import predict_returns
 from earshot.operators.genres import sample_by_favorite
 from earshot.operators.sessions import song_moves
@@ -86,6 +87,20 @@ def test_clusters_are_tight_and_distances_exact(spark, medium_dir, ask, tmp_path
     assert csv_lines(tmp_path / "listener_clusters")[0] == "cluster_id,listeners,genre,mean_share"
 
 
+def test_tastes_for_the_rarest_of_seventy_genres_are_told_apart(spark):
+    songs = spark.range(70).selectExpr("id AS song_id", "string(id) AS genre")
+    broad = spark.range(400).selectExpr("concat('broad', id) AS user_id", "explode(sequence(0L, 62)) AS song_id")
+    narrow = spark.range(35).selectExpr("concat('narrow', id) AS user_id", "63 + id % 7 AS song_id")
+    members = cluster_listeners(broad.union(narrow), songs).members
+    assert sorted(size for _, size in ordered_rows(members.groupBy("cluster_id").count())) == [5] * 7 + [400]
+
+
+def test_a_move_seen_once_affects_recommendations(spark):
+    histories = [("a", "s1", 0), ("b", "s1", 0), ("b", "s2", 5), ("c", "s3", 0), ("d", "s3", 0)]
+    plays = frame(spark, [(user, song, f"2024-03-01 10:0{at}:00", 60) for user, song, at in histories], schemas.PLAYS)
+    assert_rows(recommend_songs(plays).where("user_id = 'a'").select("place", "song_id"), [(1, "s2"), (2, "s3")])
+
+
 def test_recommendations_beat_the_most_popular_songs_on_the_following_week(spark, medium_dir, ask):
     heard = set(ask(f"SELECT user_id, song_id FROM {KNOWN_PLAYS} WHERE ts < '2024-04-01'"))
     later = set(ask(f"SELECT user_id, song_id FROM {KNOWN_PLAYS} WHERE ts >= '2024-04-01'"))
@@ -111,7 +126,7 @@ def test_recommendations_are_the_best_of_the_whole_catalogue_even_for_those_who_
         for minute, song in enumerate(history)
     ]
     plays = frame(spark, [*records, (None, "s00", str(start), 1), ("u1", "s44", None, 1)], schemas.PLAYS)
-    links = {(song, neighbour): value for song, neighbour, value in ordered_rows(song_links(song_moves(plays)))}
+    groups = {song: song for song in catalogue} | dict(ordered_rows(song_groups(song_moves(plays))))
     audiences = Counter(song for history in histories.values() for song in set(history))
 
     listed = defaultdict(list)
@@ -120,7 +135,10 @@ def test_recommendations_are_the_best_of_the_whole_catalogue_even_for_those_who_
     for user, history in histories.items():
         interest = {song: math.log1p(count) for song, count in Counter(history).items()}
         scores = {
-            song: 0.75 * np.average([links.get((own, song), 0) for own in interest], weights=list(interest.values()))
+            song: 0.75
+            * np.average([groups[own] == groups[song] for own in interest], weights=list(interest.values()))
+            * audiences[song]
+            / sum(audiences[other] for other in catalogue if groups[other] == groups[song])
             + 0.25 * audiences[song] / audiences.total()
             for song in set(catalogue) - set(history)
         }
@@ -170,12 +188,28 @@ def test_the_forecast_beats_the_recent_mean(spark, medium_dir, ask):
     assert rmse(actual, forecast) < 0.95 * rmse(actual, recent)
 
 
-def test_an_outage_and_a_stray_early_play_do_not_lower_the_forecast(spark):
+def test_an_outage_does_not_lower_the_forecast_and_a_stray_early_play_weighs_next_to_nothing(spark):
     cutoff = datetime(2024, 4, 1)
-    hours_back = [back for back in range(1, 14 * 24 + 1) if not 48 < back <= 96]
-    times = [cutoff - timedelta(hours=back) for back in [*hours_back * 3, 50 * 24]]
-    forecast = forecast_hourly_plays(frame(spark, [(str(time),) for time in times], "timestamp string"), cutoff.date())
-    assert_rows(forecast.select("forecast_plays"), [(3.0,)] * 168)
+    steady = [back for back in range(1, 14 * 24 + 1) if not 48 < back <= 96] * 3
+
+    def forecast(hours_back):
+        times = [(str(cutoff - timedelta(hours=back)),) for back in hours_back]
+        return forecast_hourly_plays(frame(spark, times, "timestamp string"), cutoff.date())
+
+    def weight(day, volume):
+        return 2 ** (day / 28) / (1 + (0.1 * (12 * 72 + 1) / 13 / volume) ** 4)
+
+    assert_rows(forecast(steady).select("forecast_plays"), [(3.0,)] * 168)
+    sunday = float(np.average([72, 72, 1], weights=[weight(-1, 72), weight(-8, 72), weight(-50, 1)]))
+    daily = forecast([*steady, 50 * 24]).selectExpr("day(hour_start) AS day", "forecast_plays").groupBy("day")
+    assert_rows(daily.sum("forecast_plays"), [*[(day, 72.0) for day in range(1, 7)], (7, sunday)])
+    assert 71.99 < sunday < 72
+
+
+def test_a_play_nine_weeks_old_affects_the_forecast(spark):
+    plays = frame(spark, [("2024-01-29 03:00:00",), ("2024-03-25 10:00:00",)], "timestamp string")
+    monday = forecast_hourly_plays(plays, models.CUTOFF).where("day(hour_start) = 1 AND forecast_plays > 0")
+    assert_rows(monday.selectExpr("hour(hour_start)", "forecast_plays"), [(3, 0.2), (10, 0.8)])
 
 
 def test_predictions_do_not_depend_on_what_happens_after_the_cutoff(spark, small_dir):
