@@ -70,7 +70,7 @@ def weekly_cohort_retention(plays: DataFrame) -> DataFrame:
 def weekly_listener_lifecycle(plays: DataFrame) -> DataFrame:
     """Each week's listeners as new, retained from the week before or returning after a pause, and those it lost.
 
-    Only weeks with plays have a row, so that the week after the log ends doesn't appear to lose everyone.
+    A week without plays has a row if anyone lapsed in it, except the one after the log ends, which is not yet known.
     """
     in_order = Window.partitionBy("user_id").orderBy("week")
     alike = (
@@ -93,23 +93,42 @@ def weekly_listener_lifecycle(plays: DataFrame) -> DataFrame:
             F.expr("sum(if(present AND days_away > 7, count, 0)) AS returning_users"),
             F.expr("sum(if(present OR stays, 0, count)) AS lapsed_users"),
         )
-        .where("active_users > 0")
+        .withColumn("is_known", F.lead("week_start").over(Window.orderBy("week_start")).isNotNull())
+        .where("is_known")
+        .drop("is_known")
     )
 
 
-def _plays_running(plays: DataFrame, *keys: str) -> DataFrame:
-    """For each ``moment`` at which plays start: the number of ``starts``, and of plays then ``running``."""
-    start = clock_seconds("ts")
-    changes = (
-        timed_plays(plays.where("duration_sec > 0"), *keys)
-        .select(*keys, F.posexplode(F.array(start, start + F.col("duration_sec"))).alias("is_end", "second"))
-        .groupBy(*keys, "second")
-        .agg(F.expr("sum(1 - is_end) AS starts"), F.sum("is_end").alias("ends"))
+def _edges(plays: DataFrame, *keys: str) -> DataFrame:
+    """The ``second`` at which each play starts and ends, with its ``change`` to the number running.
+
+    A play without a positive duration starts but never runs.
+    """
+    start, length = clock_seconds("ts"), F.greatest("duration_sec", F.lit(0))
+    return (
+        timed_plays(plays, *keys)
+        .select(*keys, "duration_sec", F.posexplode(F.array(start, start + length)).alias("is_end", "second"))
+        .withColumn("change", F.expr("if(duration_sec > 0, 1 - 2 * is_end, 0)"))
     )
-    swept = with_running_total(changes, keys, F.floor(F.col("second") / DAY), ["second"], F.expr("starts - ends"))
-    return swept.where("starts > 0").select(
-        *keys, from_clock_seconds(F.col("second")).alias("moment"), "starts", F.col("running_total").alias("running")
+
+
+def _plays_running(edges: DataFrame, *keys: str, **among: Column) -> DataFrame:
+    """For each ``moment`` at which plays start: the number of ``starts``, and of plays then ``running``.
+
+    ``run_starts`` leaves out the plays that never run. Each condition ``among`` counts the running plays that meet it.
+    """
+    changes = edges.groupBy(*keys, "second").agg(
+        F.expr("sum(1 - is_end) AS starts"),
+        F.expr("sum(greatest(change, 0)) AS run_starts"),
+        F.sum("change").alias("change"),
+        *[total(F.when(condition, F.col("change"))).alias(f"{name}_change") for name, condition in among.items()],
     )
+    # Sweeping every column keeps both branches of the sweep alike, so Spark scans and aggregates once for the two.
+    change = F.expr("if(starts >= run_starts, change, 0)")
+    further = {name: F.col(f"{name}_change") for name in among}
+    swept = with_running_total(changes, keys, F.floor(F.col("second") / DAY), ["second"], change, **further)
+    moments = swept.where("starts > 0").withColumn("moment", from_clock_seconds(F.col("second")))
+    return moments.withColumnRenamed("running_total", "running")
 
 
 def _peak() -> list[Column]:
@@ -118,20 +137,23 @@ def _peak() -> list[Column]:
 
 def peak_concurrent_plays(plays: DataFrame) -> DataFrame:
     """Each date's greatest number of plays running as one starts, and the first moment that reaches it."""
-    return _plays_running(plays).groupBy(date_of("moment").alias("play_date")).agg(*_peak())
+    moments = _plays_running(_edges(plays.where("duration_sec > 0")))
+    return moments.groupBy(date_of("moment").alias("play_date")).agg(*_peak())
 
 
 def simultaneous_listening(plays: DataFrame, longest_play: int = HOUR) -> DataFrame:
     """The accounts that have had several plays running at once, a sign of sharing: how often, how many and when.
 
-    A duration beyond ``longest_play`` comes from a player that never reported its end, and says nothing about overlap.
+    Every validly timed play counts. A duration beyond ``longest_play`` may come from a player that never reported its
+    end, so ``overlong_overlaps`` counts the ``overlapping_plays`` that start when only such plays make an overlap.
     """
     return (
-        _plays_running(plays.where(F.col("duration_sec") <= longest_play), "user_id")
+        _plays_running(_edges(plays, "user_id"), "user_id", plausible=F.col("duration_sec") <= longest_play)
         .groupBy("user_id")
         .agg(
             F.sum("starts").alias("play_count"),
-            F.expr("sum(if(running > 1, starts, 0)) AS overlapping_plays"),
+            F.expr("sum(if(running > 1, run_starts, 0)) AS overlapping_plays"),
+            F.expr("sum(if(running > 1 AND plausible < 2, run_starts, 0)) AS overlong_overlaps"),
             *_peak(),
         )
         .where("peak_plays > 1")

@@ -104,7 +104,11 @@ WEEKLY_LISTENER_LIFECYCLE_SQL = f"""
         GROUP BY ALL)
     SELECT now.*, now.active_users - now.new_users - now.retained_users AS returning_users,
            coalesce(was.active_users, 0) - now.retained_users AS lapsed_users
-    FROM counts AS now LEFT JOIN counts AS was ON was.week_start = now.week_start - 7"""
+    FROM (FROM counts
+          UNION ALL
+          SELECT week_start + 7, 0, 0, 0 FROM counts
+          QUALIFY lead(week_start) OVER (ORDER BY week_start) > week_start + 7) AS now
+    LEFT JOIN counts AS was ON was.week_start = now.week_start - 7"""
 
 
 def simultaneous_listening(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +118,14 @@ def simultaneous_listening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SIMULTANEOUS_LISTENING_SQL = f"""
     WITH spans AS (
-        SELECT user_id, ts, ts + to_seconds(duration_sec) AS finish
-        FROM {TIMED_PLAYS} WHERE duration_sec BETWEEN 1 AND 3600),
+        SELECT user_id, ts, duration_sec, ts + to_seconds(duration_sec) AS finish,
+               count(*) OVER (PARTITION BY user_id) AS play_count
+        FROM {TIMED_PLAYS} QUALIFY duration_sec > 0),
     moments AS (
-        SELECT user_id, moment, starts, count(*) AS running
+        SELECT user_id, play_count, moment, starts, count(*) AS running, count_if(duration_sec <= 3600) AS plausible
         FROM (SELECT user_id, ts AS moment, count(*) AS starts FROM spans GROUP BY ALL) JOIN spans USING (user_id)
         WHERE ts <= moment AND moment < finish GROUP BY ALL)
-    SELECT user_id, sum(starts)::BIGINT AS play_count, (sum(starts) FILTER (running > 1))::BIGINT AS overlapping_plays,
+    SELECT user_id, play_count, sum(if(running > 1, starts, 0))::BIGINT AS overlapping_plays,
+           sum(if(running > 1 AND plausible < 2, starts, 0))::BIGINT AS overlong_overlaps,
            max(running) AS peak_plays, first(moment ORDER BY running DESC, moment) AS peak_at
-    FROM moments GROUP BY user_id HAVING peak_plays > 1"""
+    FROM moments GROUP BY user_id, play_count HAVING peak_plays > 1"""

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.operators import genres, night, sessions
+from earshot.operators import genres, listeners, night, sessions
 from earshot.operators.audience import genre_mood_hour_cube, peak_concurrent_plays, simultaneous_listening
 from earshot.operators.durations import song_listen_time_spread
 from earshot.operators.songs import top_songs_per_genre
@@ -139,6 +139,7 @@ def test_a_small_catalogue_is_broadcast_and_a_large_one_is_not(log, catalogue, c
         (lambda log, _: song_listen_time_spread(log), "song_id:string,duration_sec:int"),
         (lambda log, _: peak_concurrent_plays(log), "timestamp:string,duration_sec:int"),
         (lambda log, _: simultaneous_listening(log), "user_id:string,timestamp:string,duration_sec:int"),
+        (listeners.loyalty_with_nights, "user_id:string,song_id:string,timestamp:string"),
         (genre_mood_hour_cube, "user_id:string,song_id:string,timestamp:string,duration_sec:int"),
     ],
 )
@@ -150,6 +151,33 @@ def test_the_log_is_scanned_once_for_the_needed_columns_and_stays_out_of_python(
     assert not any(node in plan for node in ("Python", "Pandas", "Cartesian", "NestedLoop"))
 
 
+def test_listener_profiles_scan_the_log_twice(log, catalogue, without_broadcasts):
+    assert len(scans_of_the_log(final_plan_of(listeners.listener_profiles(log, catalogue)))) == 2
+
+
+def test_a_wide_catalogue_is_not_broadcast_however_well_it_compresses(spark):
+    wide = workspace.materialize(spark.range(5000).selectExpr("id AS key", "repeat('la', 5000) AS title"))
+    rows = spark.range(10**7).selectExpr("id % 5000 AS key")
+    assert "Broadcast" in plan_of(rows.join(wide, "key", "left"))
+    assert "Broadcast" not in plan_of(lookup(rows, wide, "key")) + plan_of(fan_out(rows, wide, "key"))
+    assert "Broadcast" in plan_of(lookup(rows, wide.select("key"), "key"))
+
+
+def test_a_running_total_over_a_whole_table_brings_only_blocks_into_one_task(spark):
+    running = with_running_total(spark.range(-9000, 9000), [], F.col("id"), ["id"], F.lit(1), doubled=F.lit(2))
+    assert_rows(running, [(number, number + 9001, 18_000, 2 * (number + 9001)) for number in range(-9000, 9000)])
+    lines = plan_of(running).splitlines()
+    gathered = [below for line, below in zip(lines, lines[1:]) if "SinglePartition" in line]
+    assert gathered and all("keys=[_block" in line and "_part" not in line for line in gathered)
+
+
+def test_exact_copies_in_a_hot_group_all_stay(spark, configured):
+    rows = spark.range(0, 6000, 1, 12).selectExpr("'u1' AS key", "id % 2 AS value")
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        following = with_next(rows, ["key"], ["value"], skewed_like=rows).select("value", "next.value")
+    assert Counter(ordered_rows(following)) == {(0, 0): 2999, (0, 1): 1, (1, 1): 2999, (1, None): 1}
+
+
 def test_charts_are_trimmed_before_their_shuffle(log, catalogue):
     for ranking in (top_songs_per_genre(log, catalogue), sessions.likeliest_next_songs(sessions.song_moves(log))):
         assert any("WindowGroupLimit" in line and "Partial" in line for line in plan_of(ranking).splitlines())
