@@ -3,63 +3,65 @@
 This is level-wise mining (Agrawal and Srikant, 1994). MLlib's FP-growth cannot stop at three items, and a ring of
 accounts with one long playlist would make it list every subset of that playlist.
 
-Three things keep the work per listener from growing with the log. Baskets hold frequent artists only, of whom there
-are at most ``one_in`` times the mean basket size. The longest baskets are never expanded: they become bits in a mask
-per artist, and count only toward sets that the other baskets have brought close to the threshold. And a triple is
-counted only if all three of its pairs are frequent.
+Four things keep the work per listener from growing with the log. Baskets hold frequent artists only, of whom there
+are at most ``one_in`` times the mean basket size. Equal baskets are expanded once, with a weight. The longest baskets
+are never expanded: they become bits in a bitmap per artist, and count only toward sets that the other baskets have
+brought close to the threshold. And triples are sought only among the frequent partners of their rarest artist.
 """
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.prepare import with_known
 from earshot.plans.ordered import with_running_total
-from earshot.plans.skew import lookup
-from earshot.plans.workspace import materialize, materialize_measured
+from earshot.plans.skew import lookup, shuffle_partitions
+from earshot.plans.workspace import materialize, materialize_measured, release, run_together
 
-_MAX_MASK_WORDS = 64
 
+def _ranked(counts: DataFrame, key: str) -> DataFrame:
+    """Number rows from 0 as ``rank``, from the smallest ``count`` up. A hash orders the long runs of ties."""
+    ranked = with_running_total(counts, [], F.expr(f"256 * count + pmod(hash({key}), 256)"), [key], F.lit(1))
+    return ranked.selectExpr(key, "count", "running_total - 1 AS rank")
 
-def _mask_words(baskets: int) -> range:
-    return range(max(math.ceil(baskets / 64), 1))
 
+def _merged(baskets: DataFrame, *keys: str) -> DataFrame:
+    """Sum the weights of equal baskets, and keep them spread out for the expansion that follows."""
+    summed = baskets.groupBy(*keys, "basket").agg(F.sum("weight").alias("weight"))
+    return summed.repartition(shuffle_partitions(baskets.sparkSession), "basket")
 
-def _frequent_artists(heard: DataFrame, longest: DataFrame, needed: int, set_aside: int) -> DataFrame:
-    """Frequent artists, numbered from the rarest up, with a ``mask`` of the longest baskets that hold them."""
-    words = [f"bit_or(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0L))" for word in _mask_words(set_aside)]
-    artists = (
-        heard.join(F.broadcast(longest), "user_id", "left")
-        .groupBy("artist")
-        .agg(F.count("*").alias("baskets"), F.expr(f"array({', '.join(words)}) AS mask"))
-        .where(F.col("baskets") >= needed)
-    )
-    numbered = with_running_total(artists, [], F.col("baskets"), ["artist"], F.lit(1))
-    return numbered.selectExpr("int(running_total) AS id", "artist", "baskets", "mask")
-
-
-def _frequent_sets(found: DataFrame, artists: DataFrame, needed: int, set_aside: int) -> DataFrame:
-    """Count the id tuples ``found`` in ordinary baskets, add the longest baskets, and keep the frequent ones."""
-    sets = found.groupBy(*found.columns).count().where(F.col("count") >= needed - set_aside)
-    for slot in found.columns:
-        sets = sets.join(artists.toDF(slot, f"artist_{slot}", f"baskets_{slot}", f"mask_{slot}"), slot)
-    masks = [f"mask_{slot}" for slot in found.columns]
-    shared_words = [" & ".join(f"{mask}[{word}]" for mask in masks) for word in _mask_words(set_aside)]
-    listeners = F.expr(" + ".join(["count", *[f"bit_count({word})" for word in shared_words]]))
-    return sets.withColumn("listeners", listeners).where(F.col("listeners") >= needed).drop(*masks)
-
-
-def _candidate_triples(tails: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The triples in each basket whose three pairs are all frequent."""
-    partners = pairs.groupBy("a").agg(F.collect_list("b").alias("partners"))
-    with_a = (
-        lookup(tails.where("size(later) > 1"), partners, "a", "inner")
-        .selectExpr("a", "array_intersect(partners, later) AS later")
-        .selectExpr("a", "later", "explode(later) AS b")
+
+def _tails(baskets: DataFrame, slot: str) -> DataFrame:
+    """A row for each artist of each basket, as ``slot``, with the artists after it as its ``basket``."""
+    heads = baskets.selectExpr("*", f"posexplode(basket) AS (position, {slot})")
+    return heads.withColumn("basket", F.expr("slice(basket, position + 2, size(basket))")).drop("position")
+
+
+def _frequent_sets(tails: DataFrame, slots: str, bitmaps: DataFrame, needed: int, set_aside: int) -> DataFrame:
+    """Count each tail's artists as the last of the ``slots``, add the longest baskets, and keep the frequent sets."""
+    found = tails.withColumn(slots[-1], F.explode("basket")).groupBy(*slots).agg(F.sum("weight").alias("listeners"))
+    candidates = materialize(found.where(F.col("listeners") >= needed - set_aside))
+    words = lookup(candidates.select(*slots), bitmaps.toDF(slots[0], "word", f"bits_{slots[0]}"), slots[0], "inner")
+    for slot in slots[1:]:
+        words = words.join(bitmaps.toDF(slot, "word", f"bits_{slot}"), [slot, "word"])
+    in_longest = words.selectExpr(*slots, f"bit_count({' & '.join(f'bits_{slot}' for slot in slots)}) AS listeners")
+    counted = candidates.unionByName(in_longest).groupBy(*slots).agg(F.sum("listeners").alias("listeners"))
+    frequent = materialize(counted.where(F.col("listeners") >= needed))
+    release(candidates)
+    return frequent
+
+
+def _with_lift(sets: DataFrame, artists: DataFrame, everyone: int) -> DataFrame:
+    named = sets
+    for slot in "abc":
+        named = lookup(named, artists.toDF(f"artist_{slot}", f"baskets_{slot}", slot), slot, skewed_like=sets)
+    by_chance = f"baskets_a * (baskets_b / {everyone}) * coalesce(baskets_c / {everyone}, 1)"
+    return named.withColumn("names", F.array_sort(F.array("artist_a", "artist_b", "artist_c"))).selectExpr(
+        "names[0] AS artist_a",
+        "names[1] AS artist_b",
+        "names[2] AS artist_c",
+        "listeners",
+        f"listeners / ({by_chance}) AS lift",
     )
-    with_both = lookup(with_a, partners.toDF("b", "partners"), "b", "inner")
-    return with_both.selectExpr("a", "b", "explode(array_intersect(partners, later)) AS c")
 
 
 def frequent_artist_sets(plays: DataFrame, songs: DataFrame, min_listeners: int = 20, one_in: int = 1000) -> DataFrame:
@@ -67,6 +69,7 @@ def frequent_artist_sets(plays: DataFrame, songs: DataFrame, min_listeners: int
 
     ``lift`` is the set's share of listeners over what it would be if its artists were heard independently.
     """
+    spark = plays.sparkSession
     credits = with_known(songs, "song_id", "artist").select("song_id", "artist").distinct()
     known_plays = with_known(plays, "user_id").select("user_id", "song_id")
     heard = materialize(lookup(known_plays, credits, "song_id", "inner").select("user_id", "artist").distinct())
@@ -75,35 +78,31 @@ def frequent_artist_sets(plays: DataFrame, songs: DataFrame, min_listeners: int
     needed = max(min_listeners, -(-everyone // one_in), 1)
 
     # Fewer baskets are set aside than a set needs, so every frequent set occurs in some ordinary basket.
-    set_aside = min(64 * _MAX_MASK_WORDS, needed // 2)
-    longest = (
-        sizes.orderBy(F.desc("count"), "user_id")
-        .limit(set_aside)
-        .select("user_id", (F.row_number().over(Window.orderBy("user_id")) - 1).alias("bit"))
+    set_aside = needed // 2
+    bits = _ranked(sizes, "user_id").selectExpr("user_id", f"{everyone} - 1 - rank AS bit")
+    longest, artists = run_together(
+        spark,
+        lambda: materialize(bits.where(F.col("bit") < set_aside)),
+        lambda: materialize(_ranked(heard.groupBy("artist").count().where(F.col("count") >= needed), "artist")),
     )
-    artists = materialize(_frequent_artists(heard, longest, needed, set_aside))
-    ordinary = heard.join(F.broadcast(longest), "user_id", "left_anti")
-    baskets = materialize(
-        lookup(ordinary, artists.select("artist", "id"), "artist", "inner")
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("id")).alias("basket"))
-        .select("basket")
+    numbered = lookup(heard, artists.select("artist", "rank"), "artist", "inner")
+    ordinary = lookup(numbered, longest, "user_id", "left_anti", skewed_like=heard).groupBy("user_id")
+    word = F.expr("bit DIV 64 AS word")
+    masked = lookup(numbered, longest, "user_id", "inner", skewed_like=heard).groupBy("rank", word)
+    baskets, bitmaps = run_together(
+        spark,
+        lambda: materialize(ordinary.agg(F.expr("sort_array(collect_list(rank)) AS basket"), F.expr("1L AS weight"))),
+        lambda: materialize(masked.agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))),
     )
-    tails = baskets.selectExpr("basket", "posexplode(basket) AS (position, a)").selectExpr(
-        "a", "slice(basket, position + 2, size(basket)) AS later"
-    )
-    pairs = materialize(_frequent_sets(tails.selectExpr("a", "explode(later) AS b"), artists, needed, set_aside))
-    triples = _frequent_sets(_candidate_triples(tails, pairs), artists, needed, set_aside)
 
-    by_chance = f"baskets_a * (baskets_b / {everyone}) * coalesce(baskets_c / {everyone}, 1)"
-    return (
-        pairs.unionByName(triples, allowMissingColumns=True)
-        .withColumn("names", F.array_sort(F.array("artist_a", "artist_b", "artist_c")))
-        .selectExpr(
-            "names[0] AS artist_a",
-            "names[1] AS artist_b",
-            "names[2] AS artist_c",
-            "listeners",
-            f"listeners / ({by_chance}) AS lift",
-        )
+    tails = _tails(_merged(baskets), "a")
+    pairs = _frequent_sets(tails, "ab", bitmaps, needed, set_aside)
+    partners = materialize(pairs.groupBy("a").agg(F.collect_list("b").alias("partners")))
+    narrowed = (
+        lookup(tails, partners, "a", "inner", skewed_like=baskets.selectExpr("explode(basket) AS a"))
+        .withColumn("basket", F.array_intersect("basket", "partners"))
+        .where("size(basket) > 1")
     )
+    triples = _frequent_sets(_tails(_merged(narrowed, "a"), "b"), "abc", bitmaps, needed, set_aside)
+    release(heard, sizes, longest, baskets, bitmaps, partners)
+    return _with_lift(pairs.unionByName(triples, allowMissingColumns=True), artists, everyone)

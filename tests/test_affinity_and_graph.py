@@ -11,6 +11,7 @@ import pytest
 
 from earshot.operators import similarity, song_graph
 from earshot.operators.artist_sets import frequent_artist_sets
+from earshot.plans import components, workspace
 from tests.support import assert_rows, frame
 
 MOVES = "song_id string, next_song_id string, move_count bigint"
@@ -67,6 +68,24 @@ def test_artist_sets_are_exact_although_the_longest_baskets_are_not_expanded(spa
     assert_rows(frequent_artist_sets(log_of(spark, baskets), credits, min_listeners, one_in), expected)
 
 
+def test_thousands_of_long_baskets_count_through_their_bitmaps(spark):
+    def audience(name, users, artists):
+        return spark.range(users).selectExpr(f"concat('{name}', id) AS user_id", f"explode({artists}) AS song_id")
+
+    # Each of the 60 artists has over 10,000 listeners, but only artists 1 to 3 have that many in common.
+    plays = audience("long", 5000, "sequence(1, 60)").union(audience("trio", 5000, "sequence(1, 3)"))
+    plays = plays.union(audience("single", 57 * 5000, "array(int(4 + id % 57))"))
+    credits = spark.range(1, 61).selectExpr("int(id) AS song_id", "string(id) AS artist")
+    found = frequent_artist_sets(plays, credits, min_listeners=10_000).drop("lift")
+    assert_rows(found, [(*names, 10_000) for names in [("1", "2", None), ("1", "3", None), ("2", "3", None), "123"]])
+
+
+def test_pagerank_keeps_only_its_latest_scores(spark):
+    before = set(workspace.files.matches(spark, f"{workspace.shared_folder(spark)}/earshot/scratch-*"))
+    song_graph.song_pagerank(frame(spark, [("a", "b", 1), ("b", "c", 2)], MOVES), iterations=5)
+    assert len(set(workspace.files.matches(spark, f"{workspace.shared_folder(spark)}/earshot/scratch-*")) - before) <= 2
+
+
 def test_long_chains_are_found_whole_in_few_steps(spark, monkeypatch):
     names = [f"s{number:03}" for number in range(200)]
     random.Random(3).shuffle(names)
@@ -74,8 +93,8 @@ def test_long_chains_are_found_whole_in_few_steps(spark, monkeypatch):
     moves = [move for chain in chains for a, b in zip(chain, chain[1:]) for move in ((a, b, 2), (b, a, 1))]
     too_weak = [(chains[0][0], chains[1][0], 2), ("alone", chains[0][0], 1)]
 
-    steps, step = [], song_graph._toward_stars
-    monkeypatch.setattr(song_graph, "_toward_stars", lambda *tables: steps.append(1) or step(*tables))
+    steps, step = [], components._toward_stars
+    monkeypatch.setattr(components, "_toward_stars", lambda *tables: steps.append(1) or step(*tables))
     islands = song_graph.song_flow_components(frame(spark, moves + too_weak, MOVES))
     assert_rows(islands, [(song, min(chain), len(chain)) for chain in chains for song in chain])
     assert len(steps) <= 9
