@@ -1,8 +1,11 @@
-"""Stored tables that batch loads keep current. Any load can be replayed after a stop without changing the result.
+"""Stored tables that batch loads keep current.
 
-Load 0 is a table's initial content; the caller numbers later loads upward from 1.
+Each table numbers its own loads, so it can be offered the same or grown input any number of times, also after a stop.
+``initialize`` takes a ``version`` of its input, such as ``files.version``, and reads that input only if it has changed.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,34 +16,47 @@ from earshot.operators.catalogue import latest_updates, overlay_updates
 from earshot.operators.genres import favorite_genres
 from earshot.operators.night import daily_activity
 from earshot.operators.prepare import with_known
-from earshot.plans.workspace import materialize
+from earshot.operators.songs import duration_sums
+from earshot.plans.workspace import materialize_measured, release
 from earshot.settings import NIGHT, NightHours
-from earshot.sources import files
-from earshot.sources.stored import EventLedger, KeyedTable, overwrite_partitions, write_once
+from earshot.sources.keyed import REMOVED, KeyedTable
+from earshot.sources.stored import EventLedger, Loads, overwrite_partitions, write_once
 from earshot.sources.tables import read_if_present
 
 
+def _difference(wanted: DataFrame, held: DataFrame, *keys: str) -> DataFrame:
+    """What must be added to the sums ``held`` per key to give those ``wanted``, for the keys where that is anything."""
+    sums = [name for name in wanted.columns if name not in keys]
+    both = wanted.unionByName(held.select(*keys, *[(-F.col(name)).alias(name) for name in sums]))
+    differs = " OR ".join(f"{name} != 0" for name in sums)
+    return both.groupBy(*keys).agg(*[total(name).alias(name) for name in sums]).where(differs)
+
+
 class StoredCatalogue:
     """The song catalogue under a stream of additions, corrections and removals.
 
-    The original rows are stored once. Beside them lies each changed song's winning update, removals included, so that
-    an older update that arrives later can neither undo a newer one nor bring a removed song back.
+    Beside the original rows lies each changed song's winning update, removals included, so that an older update that
+    arrives later can neither undo a newer one nor bring a removed song back.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.original_path = f"{root}/original"
         self.winners = KeyedTable(spark, f"{root}/updates", schemas.SONG_UPDATES.toDDL(), ["song_id"])
+        self.loads = Loads(spark, f"{root}/loads")
 
-    def initialize(self, songs: DataFrame) -> None:
-        write_once(songs, self.original_path)
+    def initialize(self, songs: DataFrame, version: str) -> None:
+        if self.loads.holding(version) is None:
+            with self.loads.next(version):
+                songs.write.mode("overwrite").parquet(self.original_path)
 
-    def merge(self, updates: DataFrame, load: int) -> None:
+    def merge(self, updates: DataFrame) -> None:
         """Upsert the songs for which ``updates`` holds something newer than is stored."""
-        stored = self.winners.matching(updates.select("song_id"), before=load)
-        held = stored.selectExpr("song_id", "struct(changed_at, update_id) AS held")
-        offered = latest_updates(updates).join(held, "song_id", "left")
-        self.winners.upsert(offered.where("held IS NULL OR struct(changed_at, update_id) > held"), load)
+        with self.loads.next() as load:
+            stored = self.winners.matching(updates.select("song_id"), before=load)
+            held = stored.selectExpr("song_id", "struct(changed_at, update_id) AS held")
+            offered = latest_updates(updates).join(held, "song_id", "left")
+            self.winners.upsert(offered.where("held IS NULL OR struct(changed_at, update_id) > held"), load)
 
     def read(self) -> DataFrame:
         """The current catalogue, with the ``update_id`` that each changed row came from."""
@@ -52,13 +68,16 @@ class StoredFavorites:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.table = KeyedTable(spark, root, "user_id string, genre string, plays bigint", ["user_id"])
+        self.loads = Loads(spark, f"{root}/loads")
 
-    def refresh(self, plays: DataFrame, songs: DataFrame, load: int) -> None:
-        """Upsert the users whose favorite or its count differs from the stored one."""
-        current = favorite_genres(with_known(plays, "user_id"), songs)
-        stored = self.table.read(before=load).toDF("user_id", "old_genre", "old_plays")
-        compared = current.join(stored, "user_id", "left")
-        self.table.upsert(compared.where("NOT (genre <=> old_genre AND plays <=> old_plays)"), load)
+    def refresh(self, plays: DataFrame, songs: DataFrame) -> int:
+        """Upsert the users whose favorite or its count differs from the stored one. Returns the load's number."""
+        with self.loads.next() as load:
+            current = favorite_genres(with_known(plays, "user_id"), songs)
+            stored = self.table.read(before=load).toDF("user_id", "old_genre", "old_plays")
+            compared = current.join(stored, "user_id", "full").withColumn(REMOVED, F.isnull("plays"))
+            self.table.upsert(compared.where("NOT (genre <=> old_genre AND plays <=> old_plays)"), load)
+        return load
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -70,78 +89,117 @@ class StoredFavorites:
         return old.join(new, "user_id").where("NOT old_genre <=> new_genre")
 
 
-class StoredSongStats:
-    """Play count and mean listen time per song, kept as sums to which feed events are added."""
-
-    _SCHEMA = "song_id string, play_count bigint, new_plays bigint, timed_plays bigint, listen_seconds bigint"
+class FedTable(ABC):
+    """Figures that start from the play log and then take in each feed event once."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.sums = KeyedTable(spark, f"{root}/songs", self._SCHEMA, ["song_id"])
+        self.spark = spark
+        self.root = root
+        self.loads = Loads(spark, f"{root}/loads")
         self.ledger = EventLedger(spark, f"{root}/events")
 
-    def initialize(self, plays: DataFrame) -> None:
-        self.sums.upsert(self._sum(plays).withColumn("new_plays", F.lit(0)), 0)
+    def initialize(self, plays: DataFrame, version: str) -> None:
+        """Make the log's part of the figures equal to this log. What came from the feed stays."""
+        self._resume()
+        if self.loads.holding(version) is None:
+            with self.loads.next(version) as load:
+                self._set_log(plays, load)
 
-    def merge(self, events: DataFrame, load: int) -> None:
+    def merge(self, events: DataFrame) -> None:
         """Add the feed events that no earlier load has brought."""
-        self.sums.add(self._sum(self.ledger.take(events, load)).withColumn("new_plays", F.col("play_count")), load)
+        self._resume()
+        with self.loads.next() as load:
+            self._add_events(self.ledger.take(events, load), load)
 
-    def read(self) -> DataFrame:
-        return self.sums.read().selectExpr(
-            "song_id", "play_count", "new_plays", "try_divide(listen_seconds, timed_plays) AS avg_duration_sec"
-        )
+    def _resume(self) -> None:
+        """Finish a stopped load over just the events that it had taken. Any others are left for the next."""
+        if (load := self.loads.unfinished()) is not None:
+            self._add_events(self.ledger.taken_by(load, schemas.PLAY_FEED), load)
+            self.loads.close(load)
 
-    @staticmethod
-    def _sum(plays: DataFrame) -> DataFrame:
+    @abstractmethod
+    def _set_log(self, plays: DataFrame, load: int) -> None:
+        """Replace the log's part of the figures."""
+
+    @abstractmethod
+    def _add_events(self, events: DataFrame, load: int) -> None:
+        """Add new events. If the load has been written before, this must at most complete it."""
+
+
+class StoredSongStats(FedTable):
+    """Play count and mean listen time per song, kept as sums for the log and for the feed."""
+
+    _SCHEMA = "song_id string, from_feed boolean, play_count bigint, measured_plays bigint, listen_seconds bigint"
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self.sums = KeyedTable(spark, f"{root}/songs", self._SCHEMA, ["song_id", "from_feed"])
+
+    def read(self) -> DataFrame:
         return (
-            with_known(plays, "song_id")
+            self.sums.read()
+            .where("play_count > 0")
             .groupBy("song_id")
             .agg(
-                F.count("*").alias("play_count"),
-                F.count("duration_sec").alias("timed_plays"),
-                total("duration_sec").alias("listen_seconds"),
+                F.sum("play_count").alias("play_count"),
+                F.expr("sum(if(from_feed, play_count, 0)) AS new_plays"),
+                F.expr("try_divide(sum(listen_seconds), sum(measured_plays)) AS avg_duration_sec"),
             )
         )
 
+    def _set_log(self, plays: DataFrame, load: int) -> None:
+        held = self.sums.read(before=load).where("NOT from_feed")
+        self.sums.add(_difference(self._sum(plays, from_feed=False), held, *self.sums.keys), load)
 
-class StoredDailyActivity:
+    def _add_events(self, events: DataFrame, load: int) -> None:
+        self.sums.add(self._sum(events, from_feed=True), load)
+
+    @staticmethod
+    def _sum(plays: DataFrame, from_feed: bool) -> DataFrame:
+        known = with_known(plays, "song_id").withColumn("from_feed", F.lit(from_feed))
+        return known.groupBy("song_id", "from_feed").agg(*duration_sums())
+
+
+class StoredDailyActivity(FedTable):
     """Plays and night plays per date and user, as a plain Parquet table divided by date under ``root/daily``.
 
-    A backfill first stages the corrected dates in full and then publishes them. Publishing can be repeated from the
-    staged copy, so a stop halfway through neither loses a date nor adds a play twice.
+    A load rewrites only the dates that it changes. It first stages them in full and then publishes them. Publishing
+    can be repeated from the staged copy, so a stop halfway through neither loses a date nor adds a play twice.
     """
 
-    _SCHEMA = "play_date date, user_id string, play_count bigint, night_play_count bigint, added_plays bigint"
     _KEY = ("play_date", "user_id")
+    _SUMS = ("play_count", "night_play_count", "added_plays", "added_night_plays")
+    _SCHEMA = ", ".join(["play_date date", "user_id string", *[f"{name} bigint" for name in _SUMS]])
 
     def __init__(self, spark: SparkSession, root: str, night: NightHours = NIGHT) -> None:
-        self.spark = spark
-        self.root = root
+        super().__init__(spark, root)
         self.path = f"{root}/daily"
         self.night = night
-        self.ledger = EventLedger(spark, f"{root}/events")
-
-    def initialize(self, plays: DataFrame) -> None:
-        daily = daily_activity(plays, self.night).selectExpr("*", "0L AS added_plays")
-        write_once(daily.repartitionByRange(*self._KEY), self.path, "play_date")
-
-    def backfill(self, events: DataFrame, load: int) -> None:
-        """Add the feed events that no earlier load has brought, rewriting only the dates they were played on."""
-        staged, published = f"{self.root}/staged/{load}", f"{self.root}/published/{load}"
-        if files.exists(self.spark, published):
-            return
-        write_once(self._corrected_dates(self.ledger.take(events, load)), staged)
-        corrected = self.spark.read.schema(self._SCHEMA).parquet(staged)
-        overwrite_partitions(corrected, self.path, "play_date")
-        files.touch(self.spark, published)
 
     def read(self) -> DataFrame:
+        return self._stored().where("play_count > 0").drop("added_night_plays")
+
+    def _stored(self) -> DataFrame:
         return read_if_present(self.spark, self.path, StructType.fromDDL(self._SCHEMA))
 
-    def _corrected_dates(self, events: DataFrame) -> DataFrame:
-        added = materialize(daily_activity(events, self.night).selectExpr("*", "play_count AS added_plays"))
-        day_number = F.unix_date("play_date")
-        touched = [day for (day,) in added.select(day_number).distinct().collect()]
-        sums = [F.sum(name).alias(name) for name in ("play_count", "night_play_count", "added_plays")]
-        merged = self.read().where(day_number.isin(touched)).unionByName(added)
-        return merged.repartitionByRange(*self._KEY).groupBy(*self._KEY).agg(*sums)
+    def _set_log(self, plays: DataFrame, load: int) -> None:
+        nothing_added = dict.fromkeys(self._SUMS[2:], F.lit(0).cast("long"))
+        wanted = daily_activity(plays, self.night).withColumns(nothing_added)
+        if load == 0:
+            write_once(wanted.repartitionByRange(*self._KEY), self.path, "play_date")
+            return
+        from_log = {name: F.col(name) - F.col(added) for name, added in zip(self._SUMS, nothing_added)}
+        self._correct(_difference(wanted, self._stored().withColumns(from_log | nothing_added), *self._KEY), load)
+
+    def _add_events(self, events: DataFrame, load: int) -> None:
+        daily = daily_activity(events, self.night)
+        self._correct(daily.selectExpr("*", "play_count AS added_plays", "night_play_count AS added_night_plays"), load)
+
+    def _correct(self, increments: DataFrame, load: int) -> None:
+        day_number, staged = F.unix_date("play_date"), f"{self.root}/staged/{load}"
+        increments, measured = materialize_measured(increments, days=F.collect_set(day_number))
+        merged = self._stored().where(day_number.isin(list(measured["days"]))).unionByName(increments)
+        sums = [F.sum(name).alias(name) for name in self._SUMS]
+        write_once(merged.repartitionByRange(*self._KEY).groupBy(*self._KEY).agg(*sums), staged)
+        overwrite_partitions(self.spark.read.schema(self._SCHEMA).parquet(staged), self.path, "play_date")
+        release(increments)

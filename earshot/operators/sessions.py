@@ -29,9 +29,9 @@ def session_fragments(plays: DataFrame, gap: int = SESSION_GAP_SECONDS, night: N
     )
 
 
-def with_session_number(fragments: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Add ``session_no``, shared by a user's fragments that overlap or follow within ``gap`` seconds."""
-    in_order = Window.partitionBy("user_id").orderBy("session_start")
+def with_session_number(fragments: DataFrame, gap: int = SESSION_GAP_SECONDS, *per: str) -> DataFrame:
+    """Add ``session_no``, shared by fragments of one user and ``per`` that overlap or follow within ``gap`` seconds."""
+    in_order = Window.partitionBy("user_id", *per).orderBy("session_start")
     reached = F.max("last_play").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = clock_seconds("session_start") - clock_seconds(reached) > gap
     marked = fragments.withColumn("opens", opens)
@@ -44,10 +44,15 @@ def session_totals() -> list[Column]:
     return [F.min("session_start").alias("session_start"), F.max("last_play").alias("last_play"), *sums]
 
 
+def joined_fragments(fragments: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The whole sessions that some fragments make up."""
+    numbered = with_session_number(fragments, gap)
+    return numbered.groupBy("user_id", "session_no").agg(*session_totals()).drop("session_no")
+
+
 def listening_sessions(plays: DataFrame, gap: int = SESSION_GAP_SECONDS, night: NightHours = NIGHT) -> DataFrame:
     """One row per session. A session ends when the user's next play starts more than ``gap`` seconds after the last."""
-    numbered = with_session_number(session_fragments(plays, gap, night), gap)
-    return numbered.groupBy("user_id", "session_no").agg(*session_totals()).drop("session_no")
+    return joined_fragments(session_fragments(plays, gap, night), gap)
 
 
 def song_moves(plays: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:

@@ -7,7 +7,7 @@ from earshot.operators import catalogue, repairs
 from earshot.plans.workspace import output_folder, save_parquet
 from earshot.queries.shared_sql import LOYALTY, TIMED_PLAYS, loyalty_of
 from earshot.sources.stored import cut_into_loads
-from earshot.sources.tables import read_plays, read_song_updates, read_songs
+from earshot.sources.tables import read_plays, read_song_updates, read_songs, version_of
 
 # The updates that count, each with the time at which the next one ends it.
 _VERSIONS = """(
@@ -49,9 +49,9 @@ def catalogue_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     or none if it was removed. Other rows stay as they were.
     """
     stored = StoredCatalogue(spark, output_folder(spark, output_dir, "catalogue"))
-    stored.initialize(read_songs(spark, data_dir))
-    for load, updates in enumerate(cut_into_loads(read_song_updates(spark, data_dir), "update_id", loads), 1):
-        stored.merge(updates, load)
+    stored.initialize(read_songs(spark, data_dir), version_of(spark, data_dir, "songs"))
+    for updates in cut_into_loads(read_song_updates(spark, data_dir), "update_id", loads):
+        stored.merge(updates)
     return stored.read()
 
 
@@ -105,9 +105,8 @@ def favorites_changed_by_updates(spark: SparkSession, data_dir: str, output_dir:
     plays, songs = read_plays(spark, data_dir), read_songs(spark, data_dir)
     corrected = catalogue.overlay_updates(songs, catalogue.latest_updates(read_song_updates(spark, data_dir)))
     favorites = StoredFavorites(spark, output_folder(spark, output_dir, "favorites"))
-    favorites.refresh(plays, songs, load=0)
-    favorites.refresh(plays, corrected, load=1)
-    return favorites.switched_in(load=1)
+    favorites.refresh(plays, songs)
+    return favorites.switched_in(favorites.refresh(plays, corrected))
 
 
 FAVORITES_CHANGED_BY_UPDATES_SQL = f"""

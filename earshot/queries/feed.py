@@ -9,7 +9,7 @@ from earshot.jobs.maintenance import StoredDailyActivity, StoredSongStats
 from earshot.plans.workspace import output_folder
 from earshot.queries.shared_sql import FEED_EVENTS, LOG_AND_FEED, loyalty_of, sessions_of
 from earshot.sources.stored import cut_into_loads
-from earshot.sources.tables import read_play_feed, read_plays, read_songs
+from earshot.sources.tables import read_play_feed, read_plays, read_songs, version_of
 from earshot.streaming.activity import HourlyActivity, TrendingSongs
 from earshot.streaming.landing import EnrichedPlays, LatePlayRouting
 from earshot.streaming.listeners import GenreLoyalty, ListeningSessions, NightOwlAlerts
@@ -21,13 +21,13 @@ def incremental_song_stats(
     """Bring per-song play counts and mean listen times up to date from the feed.
 
     The log is summed once. The feed is then added in several loads, each event once, so the cost of an update doesn't
-    depend on the log's size. ``new_plays`` counts the plays that came from the feed.
+    depend on the log's size. ``new_plays`` counts the plays that came from the feed. A later run into the same folder
+    takes in what is new.
     """
     stats = StoredSongStats(spark, output_folder(spark, output_dir, "song_stats"))
-    stats.initialize(read_plays(spark, data_dir))
-    feed = read_play_feed(spark, data_dir)
-    for load, events in enumerate(cut_into_loads(feed, "received_at", loads), 1):
-        stats.merge(events, load)
+    stats.initialize(read_plays(spark, data_dir), version_of(spark, data_dir, "plays"))
+    for events in cut_into_loads(read_play_feed(spark, data_dir), "received_at", loads):
+        stats.merge(events)
     return stats.read()
 
 
@@ -41,11 +41,12 @@ def late_play_backfill(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Correct a stored table of daily plays per user for plays that arrive late.
 
     The table is built from the log. The feed's plays are then added to the dates they were played on, however old,
-    and only those dates are rewritten. ``added_plays`` counts the plays that came from the feed.
+    and only those dates are rewritten. ``added_plays`` counts the plays that came from the feed. A later run into the
+    same folder takes in what is new.
     """
     daily = StoredDailyActivity(spark, output_folder(spark, output_dir, "daily_activity"))
-    daily.initialize(read_plays(spark, data_dir))
-    daily.backfill(read_play_feed(spark, data_dir), load=1)
+    daily.initialize(read_plays(spark, data_dir), version_of(spark, data_dir, "plays"))
+    daily.merge(read_play_feed(spark, data_dir))
     return daily.read()
 
 

@@ -38,3 +38,11 @@ LOG_LINES = StructType(
         StructField("line_text", StringType()),
     ]
 )
+
+ERASURE_REQUESTS = StructType(
+    [
+        StructField("request_id", LongType()),
+        StructField("requested_at", TimestampNTZType()),
+        StructField("user_id", StringType()),
+    ]
+)

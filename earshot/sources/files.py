@@ -1,7 +1,7 @@
 """Path checks through Hadoop's file system layer, so that they work wherever Spark can read."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -38,12 +38,28 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def listing(spark: SparkSession, *paths: str, names: str = "*") -> DataFrame:
+    """``path, length, modificationTime`` of the files at any depth whose names match a glob. None of them is read."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
+    return reader.load(list(paths)).drop("content")
+
+
+def version(spark: SparkSession, *paths: str) -> str:
+    """A text that changes whenever a file under these paths is added, removed or rewritten."""
+    return listing(spark, *paths).selectExpr("hex(zeroifnull(bit_xor(xxhash64(*))))").first()[0]
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many segments the absolute form of a path has."""
     system, location = resolve(spark, path)
     return system.makeQualified(location).depth()
 
 
+def leading_segments(count: int) -> str:
+    """A pattern for a full path's scheme, host and first ``count`` segments."""
+    return rf"\A[^:/]+:(?://[^/]*)?/(?:[^/]+/){{{count}}}"
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it, unless it exists."""
     system, location = resolve(spark, path)

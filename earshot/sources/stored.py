@@ -3,23 +3,19 @@
 Loads are applied in ascending order by one writer at a time. In a stream, each batch is a load.
 """
 
-import operator
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from earshot.functions.times import DAY, period_number
 from earshot.sources import files
 from earshot.sources.tables import empty_table
 
 LOAD = "load_no"
-REMOVED = "is_removed"
-
-_DAY = "day_no"
-_MAX_PUSHED_RANGES = 50
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -30,7 +26,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def write_once(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a folder unless an earlier run finished it. What a stopped run left there is replaced."""
     if not is_complete(rows.sparkSession, path):
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.write.mode("overwrite").option(MARK_SUCCESS, True)
         writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
@@ -45,7 +41,7 @@ def append_load(rows: DataFrame, path: str, load: int, *partition_by: str) -> No
 
 
 def cut_into_loads(rows: DataFrame, column: str, loads: int) -> list[DataFrame]:
-    """Cut a table into equally wide ranges of an integer or time column. Every run cuts at the same places."""
+    """Cut a table into equally wide ranges of an integer or time column."""
     first, last = rows.agg(F.min(column), F.max(column)).first()
     if first is None:
         return [rows] * loads
@@ -55,6 +51,49 @@ def cut_into_loads(rows: DataFrame, column: str, loads: int) -> list[DataFrame]:
     return [rows.where(~beyond[0] | F.isnull(column)), *later]
 
 
+class Loads:
+    """Numbers a table's batch loads, and marks with empty files which have begun and which are done.
+
+    No number is given out twice, so new input can never be mistaken for the replay of an old load.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+
+    @contextmanager
+    def next(self, version: str | None = None) -> Iterator[int]:
+        """Run a load under a new number. One that replaces the table's base content names its ``version``."""
+        load = max(self._marked("begun"), default=-1) + 1
+        self._mark(load, "begun", version)
+        yield load
+        self._mark(load, "done", version)
+
+    def finished(self) -> list[int]:
+        return sorted(self._marked("done"))
+
+    def unfinished(self) -> int | None:
+        """The latest load, if it was stopped."""
+        latest = max(self._marked("begun"), default=None)
+        return None if latest in self._marked("done") else latest
+
+    def close(self, load: int) -> None:
+        """Record that a stopped load has been dealt with."""
+        self._mark(load, "done", None)
+
+    def holding(self, version: str) -> int | None:
+        """The load that brought this version of the base content, if it ran to its end and none has brought another."""
+        latest = max((load for load, named in self._marked("begun").items() if named), default=None)
+        return latest if self._marked("done").get(latest) == quote(version, safe="") else None
+
+    def _mark(self, load: int, state: str, version: str | None) -> None:
+        files.touch(self.spark, f"{self.path}/{state}-{load:010d}-{quote(version or '', safe='')}")
+
+    def _marked(self, state: str) -> dict[int, str]:
+        names = (path.rpartition("/")[2].split("-", 2) for path in files.matches(self.spark, f"{self.path}/{state}-*"))
+        return {int(load): version for _, load, version in names}
+
+
 class EventLedger:
     """Holds one copy of every feed event taken so far, turning at-least-once delivery into exactly-once.
 
@@ -75,6 +114,13 @@ class EventLedger:
         append_load(unseen.withColumn("received_on", received_on), self.path, load, "received_on")
         return self._read(dates, events.schema).where(F.col(LOAD) == load).select(*events.columns)
 
+    def taken_by(self, load: int, event_schema: StructType) -> DataFrame:
+        """The events that a load has recorded so far."""
+        folders = files.matches(self.spark, f"{self.path}/received_on=*/{LOAD}={load}")
+        if not folders:
+            return empty_table(self.spark, event_schema)
+        return self.spark.read.schema(event_schema).parquet(*folders)
+
     def _read(self, dates: list[str], event_schema: StructType) -> DataFrame:
         layout = StructType([*event_schema, StructField("received_on", StringType()), StructField(LOAD, LongType())])
         folders = [f"{self.path}/received_on={date}" for date in dates]
@@ -82,120 +128,3 @@ class EventLedger:
         if not present:
             return empty_table(self.spark, layout)
         return self.spark.read.schema(layout).option("basePath", self.path).parquet(*present)
-
-
-def _stored_on(days: set[int]) -> Column:
-    """A condition on a keyed table's day column as ranges, by which Parquet skips pages. A long list would not."""
-    starts = sorted(day for day in days if day - 1 not in days)
-    ends = sorted(day for day in days if day + 1 not in days)
-    if len(starts) > _MAX_PUSHED_RANGES:
-        starts, ends = starts[:1], ends[-1:]
-    return reduce(operator.or_, [F.col(_DAY).between(*run) for run in zip(starts, ends)], F.lit(False))
-
-
-class KeyedTable:
-    """A table with one row per key, upserted without rewriting the rows that stay.
-
-    Each load writes only the rows it changes, to a folder that counts once it is complete. A read takes every key's
-    row from the latest load. Every ``snapshot_every`` loads the whole table is written anew, so that a read never
-    merges more folders than that.
-
-    If one of the keys is a time that is never null, name it as ``time_key``. Files are then sorted by day, and a load
-    skips the stored days that it does not touch.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        *,
-        time_key: str | None = None,
-        snapshot_every: int = 20,
-    ) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema)
-        self.keys = list(keys)
-        self.values = [name for name in self.schema.names if name not in keys]
-        self.time_key = time_key
-        self.snapshot_every = snapshot_every
-
-    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table as it is, or as it was before a load.
-
-        ``narrow`` filters the stored rows before their versions are merged, which is what shuffles them. Whenever it
-        keeps one version of a key, it must keep the later ones too.
-        """
-        folders = self._live_folders(before)
-        versions = narrow(self._scan(folders)) if narrow else self._scan(folders)
-        if len(folders) > 1:
-            latest = [F.max_by(name, LOAD).alias(name) for name in (*self.values, REMOVED)]
-            versions = versions.groupBy(*self.keys).agg(*latest)
-        return self._present(versions)
-
-    def matching(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows, as they were before a load, that have the values of a table of some of the key columns."""
-        wanted = keys.distinct().toDF(*[f"wanted_{key}" for key in keys.columns])
-        same = [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in keys.columns]
-        touched = F.lit(True)
-        if self.time_key in keys.columns and self._live_folders(before):
-            touched = _stored_on({day for (day,) in keys.select(self._day()).distinct().collect()})
-        return self.read(before, lambda versions: versions.where(touched).join(wanted, same, "left_semi"))
-
-    def written_by(self, load: int) -> DataFrame:
-        """The rows that one load added or replaced."""
-        return self._present(self._scan([self._folder("changes", load)]))
-
-    def upsert(self, rows: DataFrame, load: int) -> None:
-        """Add or replace rows, one per key. Where an optional ``is_removed`` column is true, the key is removed."""
-        applied = self._complete_loads("changes", before=None)
-        if load not in applied and load < max(applied, default=load):
-            raise ValueError(f"load {load} comes too late: {self.path} already holds load {max(applied)}")
-        self._write(rows, "changes", load)
-        if len(self._live_folders(before=load + 1)) > self.snapshot_every:
-            self._write(self.read(before=load + 1), "snapshot", load)
-
-    def add(self, increments: DataFrame, load: int, touched: DataFrame | None = None) -> None:
-        """Add increments to a table whose other columns are all sums.
-
-        If the increments are costly to compute, ``touched`` may give their values of some key columns more cheaply.
-        The load then rewrites all rows with those values.
-        """
-        stored = self.matching(increments.select(*self.keys) if touched is None else touched, before=load)
-        sums = [F.sum(name).alias(name) for name in self.values]
-        self.upsert(stored.unionByName(increments).groupBy(*self.keys).agg(*sums), load)
-
-    def _day(self) -> Column:
-        """Spark pushes no filter on a ``timestamp_ntz`` into Parquet, so the day is stored as a number as well."""
-        return period_number(self.time_key, DAY)
-
-    def _folder(self, kind: str, load: int) -> str:
-        return f"{self.path}/{kind}-{load:010d}"
-
-    def _complete_loads(self, kind: str, before: int | None) -> list[int]:
-        markers = files.matches(self.spark, f"{self.path}/{kind}-*/_SUCCESS")
-        loads = [int(marker.removesuffix("/_SUCCESS").rpartition("-")[2]) for marker in markers]
-        return [load for load in loads if before is None or load < before]
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        """The latest snapshot and the changes since."""
-        snapshot = max(self._complete_loads("snapshot", before), default=-1)
-        changes = [self._folder("changes", load) for load in self._complete_loads("changes", before) if load > snapshot]
-        return changes if snapshot < 0 else [self._folder("snapshot", snapshot), *changes]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        layout = StructType(list(self.schema)).add(LOAD, LongType()).add(REMOVED, BooleanType()).add(_DAY, LongType())
-        return self.spark.read.schema(layout).parquet(*folders) if folders else empty_table(self.spark, layout)
-
-    def _present(self, versions: DataFrame) -> DataFrame:
-        return versions.where(f"NOT {REMOVED}").select(*self.schema.names)
-
-    def _write(self, rows: DataFrame, kind: str, load: int) -> None:
-        typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-        removed = REMOVED if REMOVED in rows.columns else "false"
-        stamped = rows.selectExpr(*typed, f"{load}L AS {LOAD}", f"{removed} AS {REMOVED}")
-        if self.time_key:
-            stamped = stamped.withColumn(_DAY, self._day()).sortWithinPartitions(_DAY)
-        write_once(stamped, self._folder(kind, load))

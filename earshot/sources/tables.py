@@ -28,6 +28,15 @@ def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.LOG_LINES).parquet(f"{data_dir}/log_lines.parquet")
 
 
+def read_erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(schemas.ERASURE_REQUESTS).parquet(f"{data_dir}/erasure_requests.parquet")
+
+
+def version_of(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """The ``files.version`` of some tables."""
+    return files.version(spark, *[f"{data_dir}/{name}.parquet" for name in names])
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 

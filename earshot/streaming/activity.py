@@ -9,7 +9,7 @@ from earshot.operators.prepare import attribute_plays, timed_plays
 from earshot.operators.songs import most_played_first
 from earshot.plans.ordered import top_per_group
 from earshot.plans.skew import narrowed
-from earshot.sources.stored import KeyedTable
+from earshot.sources.keyed import DailyTable, KeyedTable
 from earshot.streaming.feed import FeedJob
 
 
@@ -53,9 +53,7 @@ class TrendingSongs(FeedJob):
         self.n = n
         self.length = length
         self.slide = slide
-        self.counts = KeyedTable(
-            spark, f"{root}/counts", self._COUNTS, ["window_start", "song_id"], time_key="window_start"
-        )
+        self.counts = DailyTable(spark, f"{root}/counts", self._COUNTS, ["window_start", "song_id"])
         self.lists = KeyedTable(spark, f"{root}/lists", self._LISTS, ["window_start", "place"])
 
     def apply(self, events: DataFrame, load: int) -> None:

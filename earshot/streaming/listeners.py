@@ -1,17 +1,23 @@
 """Feed jobs that keep figures per listener current."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.times import date_of
 from earshot.operators.genres import genre_counts, loyalty_from_counts
 from earshot.operators.prepare import at_night, timed_plays, with_known
-from earshot.operators.sessions import session_fragments, session_totals, with_session_number
+from earshot.operators.sessions import joined_fragments, session_fragments, session_totals, with_session_number
 from earshot.plans.ordered import top_per_group
 from earshot.plans.skew import narrowed
 from earshot.settings import NIGHT, RULES, SESSION_GAP_SECONDS, NightHours, SegmentRules
-from earshot.sources.stored import REMOVED, KeyedTable
+from earshot.sources import files
+from earshot.sources.keyed import REMOVED, BucketedTable, DailyTable, KeyedTable
 from earshot.streaming.feed import FeedJob
 
+log = logging.getLogger(__name__)
+
 
 class GenreLoyalty(FeedJob):
     """Every known user's favorite genre and loyalty score. A batch upserts only the users it has plays of."""
@@ -22,12 +28,15 @@ class GenreLoyalty(FeedJob):
     def __init__(self, spark: SparkSession, root: str, songs: DataFrame) -> None:
         super().__init__(spark, root)
         self.songs = songs
-        self.counts = KeyedTable(spark, f"{root}/genre_counts", self._COUNTS, ["user_id", "genre"])
+        self.counts = BucketedTable(spark, f"{root}/genre_counts", self._COUNTS, ["user_id", "genre"])
         self.scores = KeyedTable(spark, f"{root}/scores", self._SCORES, ["user_id"])
 
     def initialize(self, plays: DataFrame) -> None:
         """Start from the play log. Call this before the first batch."""
-        self.apply(plays, 0)
+        if files.exists(self.spark, self.ledger.path):
+            log.warning("%s already follows the feed, so it keeps the log that it started from", self.root)
+        else:
+            self.apply(plays, 0)
 
     def apply(self, events: DataFrame, load: int) -> None:
         plays = with_known(events, "user_id")
@@ -54,7 +63,7 @@ class NightOwlAlerts(FeedJob):
         super().__init__(spark, root)
         self.night = rules.night
         self.needed = rules.min_night_plays
-        self.state = KeyedTable(spark, f"{root}/listeners", self._STATE, ["user_id"])
+        self.state = BucketedTable(spark, f"{root}/listeners", self._STATE, ["user_id"])
         self.alerts = KeyedTable(spark, f"{root}/alerts", self._ALERTS, ["user_id"])
 
     def apply(self, events: DataFrame, load: int) -> None:
@@ -86,7 +95,10 @@ class NightOwlAlerts(FeedJob):
 
 
 class ListeningSessions(FeedJob):
-    """Listening sessions that later events extend, move earlier or join together."""
+    """Listening sessions that later events extend, move earlier or join together.
+
+    Sessions are stored cut at midnight and joined up when they are read, so a batch needs no day but its own.
+    """
 
     _SCHEMA = (
         "user_id string, session_start timestamp_ntz, last_play timestamp_ntz, "
@@ -99,14 +111,14 @@ class ListeningSessions(FeedJob):
         super().__init__(spark, root)
         self.gap = gap
         self.night = night
-        self.sessions = KeyedTable(spark, f"{root}/sessions", self._SCHEMA, ["user_id", "session_start"])
+        self.sessions = DailyTable(spark, f"{root}/sessions", self._SCHEMA, ["session_start", "user_id"])
 
     def apply(self, events: DataFrame, load: int) -> None:
         fragments = session_fragments(events, self.gap, self.night)
         self.sessions.upsert(self._merged(fragments, self._within_reach(fragments, load)), load)
 
     def read(self) -> DataFrame:
-        return self.sessions.read()
+        return joined_fragments(self.sessions.read(), self.gap)
 
     def _within_reach(self, fragments: DataFrame, load: int) -> DataFrame:
         """The stored sessions that new plays could touch. A session only grows, so its later versions qualify too."""
@@ -115,7 +127,7 @@ class ListeningSessions(FeedJob):
         )
         gap = f"INTERVAL {self.gap} SECONDS"
         near = F.expr(f"user_id = listener AND last_play >= earliest - {gap} AND session_start <= latest + {gap}")
-        return self.sessions.read(before=load, narrow=lambda versions: versions.join(spans, near, "left_semi"))
+        return self.sessions.near(fragments, load, lambda versions: versions.join(spans, near, "left_semi"))
 
     def _merged(self, fragments: DataFrame, stored: DataFrame) -> DataFrame:
         """The sessions that have new plays, and a removal for every other start that they have absorbed."""
@@ -123,8 +135,8 @@ class ListeningSessions(FeedJob):
             stored.selectExpr("*", "session_start AS stored_start"), allowMissingColumns=True
         )
         changed = (
-            with_session_number(pieces, self.gap)
-            .groupBy("user_id", "session_no")
+            with_session_number(pieces.withColumn("day", date_of("session_start")), self.gap, "day")
+            .groupBy("user_id", "day", "session_no")
             .agg(
                 *session_totals(),
                 F.collect_list("stored_start").alias("absorbed"),

@@ -43,6 +43,7 @@ DURATIONS = [None, 0, -1, 29, 30, 31, 180, 200, 240, 3600, 90_000, 2**31 - 1, -(
 _START = datetime(2024, 3, 4)
 _USERS = [None, "", "U1", " u1", "two\nlines", *[f"u{number}" for number in range(40)]]
 _SONGS = [None, "", "S1", "unlisted", *[f"s{number}" for number in range(30)]]
+_ERASED = [None, "u0", "U1", "never timed", "nobody"]
 _HEADER = "user_id,song_id,timestamp,duration_sec"
 
 
@@ -130,4 +131,5 @@ def tables(seed=1):
         "play_feed": _feed(chance),
         "song_updates": _updates(chance),
         "log_lines": _log_lines(),
+        "erasure_requests": [(number, _START, user) for number, user in enumerate(_ERASED)] * 2,
     }

@@ -1,10 +1,12 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +18,7 @@ TABLE_SCHEMAS = {
     "play_feed": schemas.PLAY_FEED,
     "song_updates": schemas.SONG_UPDATES,
     "log_lines": schemas.LOG_LINES,
+    "erasure_requests": schemas.ERASURE_REQUESTS,
 }
 
 
@@ -95,3 +98,34 @@ def write_csv_file(path, schema, records):
 def csv_lines(folder):
     """The lines of a result folder's parts, in order."""
     return [line for part in sorted(folder.glob("*.csv")) for line in part.read_text().splitlines()]
+
+
+@contextmanager
+def stopped_after(owner, name, calls=1):
+    """Expect the block to be cut short, as by a crash, just after a function has returned so many times."""
+    original, returned = getattr(owner, name), []
+
+    def call_and_stop(*args, **options):
+        returned.append(original(*args, **options))
+        if len(returned) >= calls:
+            raise InterruptedError
+        return returned[-1]
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, name, call_and_stop)
+        yield
+
+
+def make_unreadable(paths):
+    """Deliberately corrupt some files, so that any read of them fails. Returns a function that mends them."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+
+    def mend():
+        for path, content in contents.items():
+            assert not any(path.read_bytes())
+            path.write_bytes(content)
+
+    return mend

@@ -17,7 +17,7 @@ from earshot.streaming.feed import read_feed
 from earshot.streaming.landing import EnrichedPlays, LatePlayRouting
 from earshot.streaming.listeners import GenreLoyalty, ListeningSessions, NightOwlAlerts
 from tests import awkward
-from tests.support import arrow_table, assert_rows, duck, frame
+from tests.support import arrow_table, assert_rows, duck, frame, make_unreadable
 
 EXPECTED = {
     EnrichedPlays: statements.STREAM_ENRICHED_PLAYS_SQL,
@@ -100,6 +100,43 @@ def test_a_late_play_joins_two_sessions_and_another_moves_their_start(spark, tmp
     assert job.sessions.written_by(2).count() == 1
 
 
+def events(spark, *plays):
+    """Plays of ten seconds each, given as user, song, and day and time in March."""
+    received = datetime(2025, 3, 9)
+    records = [(n, received, user, song, f"2025-03-{time}", 10) for n, (user, song, time) in enumerate(plays)]
+    return frame(spark, records, schemas.PLAY_FEED)
+
+
+def test_a_session_grows_past_midnight_without_the_earlier_day_being_read(spark, tmp_path):
+    job = ListeningSessions(spark, str(tmp_path))
+    job.apply(events(spark, ("u1", "s1", "01 23:45:00")), 1)
+    mend = make_unreadable(tmp_path.glob("sessions/days/*/*/*.parquet"))
+    job.apply(events(spark, ("u1", "s1", "02 00:15:00")), 2)
+    mend()
+    assert_rows(job.read(), [("u1", datetime(2025, 3, 1, 23, 45), datetime(2025, 3, 2, 0, 15), 2, 1, 20)])
+
+
+def test_two_batches_worked_out_by_hand(spark, tmp_path, songs):
+    first = events(spark, ("u1", "s1", "01 05:59:59"), ("u1", "s9", "01 06:00:00"))
+    second = events(spark, ("u1", "s2", "01 05:00:00"), (None, "s2", "01 05:10:00"), ("u2", "s1", "soon"))
+
+    def result(job):
+        job.apply(first, 1)
+        job.apply(second, 2)
+        return job.read()
+
+    enriched = result(EnrichedPlays(spark, f"{tmp_path}/a", songs)).selectExpr("user_id", "title", "hour(ts)")
+    assert_rows(enriched, [("u1", "One", 5), ("u1", None, 6), ("u1", "Two", 5), (None, "Two", 5), ("u2", "One", None)])
+    five, six = datetime(2025, 3, 1, 5), datetime(2025, 3, 1, 6)
+    hourly = [(five, "Pop", 1, 10), (five, "Rock", 2, 20), (six, None, 1, 10)]
+    assert_rows(result(HourlyActivity(spark, f"{tmp_path}/b", songs)), hourly)
+    loyalty = [("u1", "Rock", 1, 3, 1 / 3), ("u2", "Pop", 1, 1, 1.0)]
+    assert_rows(result(GenreLoyalty(spark, f"{tmp_path}/c", songs)), loyalty)
+    starts = [datetime(2025, 2, 28, 6), datetime(2025, 2, 28, 12), datetime(2025, 2, 28, 18), datetime(2025, 3, 1)]
+    leaders = [*[(start, 1, "s2", 2) for start in starts], (six, 1, "s9", 1)]
+    assert_rows(result(TrendingSongs(spark, f"{tmp_path}/d", n=1)), leaders)
+
+
 def test_a_job_refuses_to_start_over_on_tables_that_have_lost_their_checkpoint(spark, tmp_path, tmp_path_factory):
     job = LatePlayRouting(spark, str(tmp_path))
     job.process(plays_at(spark, "10:00:00"), batch_id=0)
