@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from earshot import schemas
+from earshot.functions.times import LOG_TIME_FORMAT
 from earshot.jobs.analysis import run_analysis
 from earshot.jobs.charts import run_charts
 from earshot.jobs.deliveries import PlayIngest
@@ -34,19 +35,19 @@ _STREAMS = {
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     rules = SegmentRules(NightHours(*args.night), args.min_night_plays, args.min_night_share, args.loyalty_threshold)
-    run_analysis(spark, args.plays, args.songs, args.out, rules, multiline_log=args.multiline_log)
+    options = {"time_format": args.time_format, "multiline_log": args.multiline_log}
+    run_analysis(spark, args.plays, args.songs, args.out, rules, multiline_songs=not args.single_line_songs, **options)
 
 
 def _charts(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {"night": NightHours(*args.night), "multiline_log": args.multiline_log, "mixed_parts": args.mixed_parts}
-    if not run_charts(spark, args.root, args.out, args.top_n, **options):
+    if not run_charts(spark, args.root, args.out, args.top_n, time_format=args.time_format, **options).tables:
         raise FileNotFoundError(f"{args.root} holds neither a play log nor usable results")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    ingest = PlayIngest(spark, args.out)
-    ingest.load(read_lines(spark, args.landing, keep_own_name=False))
-    ingest.outcomes().groupBy("outcome").count().orderBy("outcome").show()
+    added = PlayIngest(spark, args.out).load(read_lines(spark, args.landing, keep_own_name=False))
+    print(", ".join(f"{count} {outcome}" for outcome, count in added.items()) or "no new records")
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,6 +89,7 @@ def _list_queries() -> None:
 def _add_log_options(command: argparse.ArgumentParser) -> None:
     hours = (RULES.night.first, RULES.night.last)
     command.add_argument("--night", nargs=2, type=int, default=hours, metavar=("FIRST", "LAST"), help="night hours")
+    command.add_argument("--time-format", default=LOG_TIME_FORMAT, help="Spark datetime pattern of the timestamps")
     command.add_argument("--multiline-log", action="store_true", help="values in the log may span lines")
 
 
@@ -102,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("--min-night-plays", type=int, default=RULES.min_night_plays)
     analyse.add_argument("--min-night-share", type=float, default=RULES.min_night_share)
     analyse.add_argument("--loyalty-threshold", type=float, default=RULES.loyalty_threshold)
+    analyse.add_argument("--single-line-songs", action="store_true", help="no value in the catalogue spans lines")
     _add_log_options(analyse)
     analyse.set_defaults(handle=_analyse)
 
@@ -109,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     charts.add_argument("--root", default=".", help="project folder with the log and the saved results")
     charts.add_argument("--out", default="charts", help="root of the chart tables")
     charts.add_argument("--top-n", type=int, default=20, help="length of the night-owl ranking")
-    charts.add_argument("--mixed-parts", action="store_true", help="align part files by name and skip damaged ones")
+    charts.add_argument("--mixed-parts", action="store_true", help="align the log's parts by name, skip damaged ones")
     _add_log_options(charts)
     charts.set_defaults(handle=_charts)
 

@@ -19,6 +19,15 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted_fields)
 
 
+def quote_count(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+
+
+def is_sound(record: Column) -> Column:
+    """Whether a record's quoting keeps to RFC 4180."""
+    return ~record.contains('"') | record.rlike(_LINE)
+
+
 def unquote(field: Column) -> Column:
     """The text of one field from ``split_fields``, untrimmed."""
     inner = F.substring(field, F.lit(2), F.length(field) - 2)

@@ -4,6 +4,8 @@ Log times carry no zone. They are held as ``timestamp_ntz`` and never converted
 session's time zone nor daylight saving can move them.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,7 +36,12 @@ def parse_time(column: str, fmt: str = LOG_TIME_FORMAT) -> Column:
     """The time that a text column states, or null unless it is a real time written exactly in ``fmt``."""
     if fmt == LOG_TIME_FORMAT:
         return F.when(_has_log_layout(column), F.col(column).try_cast("timestamp_ntz"))
-    return F.when(F.try_to_timestamp(column, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(column, F.lit(fmt)))
+    # Spark's parser ignores the case of a pattern's quoted letters, and takes signed years and year 0.
+    fits = F.try_to_timestamp(column, F.lit(fmt)).isNotNull()
+    for letters in re.findall("'([^']+)'", re.sub(r"\[.*\]", "", fmt)):
+        fits &= F.col(column).contains(letters)
+    time = F.when(fits, F.to_timestamp_ntz(column, F.lit(fmt)))
+    return F.when(F.year(time).between(1, 9999), time)
 
 
 def clock_seconds(time: Column | str) -> Column:

@@ -1,6 +1,7 @@
 """The listening analysis: from a CSV play log and song catalogue to six result folders."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from earshot import schemas
-from earshot.operators.genres import favorites_of, genre_loyalty, loyal_users
-from earshot.operators.night import night_counts, owls_by_count, owls_by_share
+from earshot.functions.numbers import total
+from earshot.functions.times import LOG_TIME_FORMAT, parse_time
+from earshot.operators.genres import favorites_of, loyal_users, loyalty_carrying
+from earshot.operators.night import owls_by_count, owls_by_share
 from earshot.operators.prepare import play_time
-from earshot.operators.songs import song_listen_stats
-from earshot.plans.workspace import materialize, materialize_measured, run_together
-from earshot.settings import RULES, SegmentRules
+from earshot.operators.songs import duration_sums, with_titles
+from earshot.plans.workspace import materialize, materialize_measured, release, run_together
+from earshot.settings import NIGHT, RULES, NightHours, SegmentRules
 from earshot.sources import files
 from earshot.sources.csv_folders import read_csv, write_results
 
@@ -32,7 +35,7 @@ OWLS_BY_SHARE = "night_owl_users_by_proportion"
 _LOG = StructType([*schemas.PLAYS[:3], StructField("duration_sec", DoubleType())])
 _CATALOGUE = StructType([field for field in schemas.SONGS if field.name != "mood"])
 
-_PLAY_COLUMNS = {
+PLAY_COLUMNS = {
     FAVORITES: "plays",
     SONG_STATS: "play_count",
     LOYALTY: "top_genre_plays",
@@ -50,12 +53,19 @@ _PREVIEW_ORDER = {
 }
 
 
+def _aligned(rows: list[Sequence]) -> str:
+    cells = [[" ".join(str("NULL" if value is None else value).splitlines())[:60] for value in row] for row in rows]
+    widths = [max(map(len, column)) for column in zip(*cells)]
+    return "\n".join("  ".join(map(str.ljust, row, widths)).rstrip() for row in cells)
+
+
 @dataclass(frozen=True)
 class AnalysisReport:
     """What a run read, and its results as they were stored."""
 
     play_rows: int
     song_rows: int
+    bad_timestamps: int
     results: dict[str, DataFrame]
 
     def summary(self) -> DataFrame:
@@ -64,28 +74,41 @@ class AnalysisReport:
             self.results[name].selectExpr(
                 f"'{name}' AS result_name", "count(*) AS row_count", f"zeroifnull(sum({column})) AS play_sum"
             )
-            for name, column in _PLAY_COLUMNS.items()
+            for name, column in PLAY_COLUMNS.items()
         ]
         return reduce(DataFrame.unionByName, plays)
 
     def show(self, rows: int = 10) -> None:
         """Print the input sizes and the leading rows of each analysis."""
-        print(f"{self.play_rows} plays, {self.song_rows} catalogue rows")
-        for name, column in _PREVIEW_ORDER.items():
-            print(f"{name}, by {column}")
-            self.results[name].orderBy(F.desc(column)).show(rows, truncate=60)
-
-
-def analyse(plays: DataFrame, songs: DataFrame, rules: SegmentRules = RULES) -> dict[str, DataFrame]:
-    """The six results by folder name. The two per-user tables behind five of them are computed once."""
-    loyalty, nights = run_together(
-        plays.sparkSession,
-        lambda: materialize(genre_loyalty(plays, songs)),
-        lambda: materialize(night_counts(plays, rules.night)),
+        print(f"{self.play_rows} plays, {self.song_rows} catalogue rows, {self.bad_timestamps} bad timestamps")
+        leading = [self.results[name].orderBy(F.desc(column)).limit(rows) for name, column in _PREVIEW_ORDER.items()]
+        previews = run_together(leading[0].sparkSession, *[table.collect for table in leading])
+        for (name, column), table, preview in zip(_PREVIEW_ORDER.items(), leading, previews):
+            print(f"\n{name}, by {column}\n{_aligned([table.columns, *preview])}")
+
+
+def listening_sums(plays: DataFrame, night: NightHours = NIGHT) -> DataFrame:
+    """Per user and song, the sums from which all six results follow under any catalogue."""
+    hours = plays.select("user_id", "song_id", "duration_sec", F.hour(play_time(plays)).alias("hour"))
+    return hours.groupBy("user_id", "song_id").agg(
+        *duration_sums(),
+        F.count_if(night.contain(F.col("hour"))).alias("night_play_count"),
+        F.count_if(F.isnull("hour")).alias("untimed_plays"),
+    )
+
+
+def analyse(sums: DataFrame, songs: DataFrame, rules: SegmentRules = RULES) -> dict[str, DataFrame]:
+    """The six results by folder name, from ``listening_sums``. The table of users behind five is computed once."""
+    users = materialize(loyalty_carrying(sums.select("user_id", "song_id", "play_count", "night_play_count"), songs))
+    loyalty = users.drop("play_count", "night_play_count")
+    nights = users.selectExpr("user_id", "night_play_count", "play_count AS total_play_count")
+    per_song = sums.groupBy("song_id").agg(
+        F.expr("try_divide(sum(listen_seconds), sum(measured_plays)) AS avg_duration_sec"),
+        F.sum("play_count").alias("play_count"),
     )
     return {
         FAVORITES: favorites_of(loyalty),
-        SONG_STATS: song_listen_stats(plays, songs),
+        SONG_STATS: with_titles(per_song, songs),
         LOYALTY: loyalty,
         LOYAL_USERS: loyal_users(loyalty, rules.loyalty_threshold),
         OWLS_BY_COUNT: owls_by_count(nights, rules.min_night_plays),
@@ -100,30 +123,37 @@ def run_analysis(
     output_root: str,
     rules: SegmentRules = RULES,
     *,
+    time_format: str = LOG_TIME_FORMAT,
     preview_rows: int = 10,
     multiline_log: bool = False,
+    multiline_songs: bool = True,
 ) -> AnalysisReport:
     """Analyse a CSV log and catalogue, overwrite the six result folders under ``output_root`` and show previews.
 
     Nothing is written unless both inputs exist. Every result is replaced whole, so a rerun repairs a stopped run.
-    Each input is parsed once, into Parquet that the analyses then read by column. Set ``multiline_log`` if values in
-    the log may span lines; its files can then no longer be split over tasks.
+    The log is read once and only its sums are kept. The two ``multiline`` options say whether an input's values may
+    span lines; if so, each of its files is read by a single task.
     """
     files.require(spark, plays_path, songs_path)
 
-    def load_plays():
+    def sum_plays():
         raw = read_csv(spark, plays_path, _LOG, multiline=multiline_log)
-        return materialize_measured(raw.withColumn("ts", play_time(raw)).drop("timestamp"), rows=F.count("*"))
+        sums = listening_sums(raw.withColumn("ts", parse_time("timestamp", time_format)), rules.night)
+        return materialize_measured(sums, rows=total("play_count"), untimed=total("untimed_plays"))
 
     def load_songs():
-        return materialize_measured(read_csv(spark, songs_path, _CATALOGUE), rows=F.count("*"))
+        raw = read_csv(spark, songs_path, _CATALOGUE, multiline=multiline_songs)
+        return materialize_measured(raw, rows=F.count("*"))
 
-    (plays, log_size), (songs, catalogue_size) = run_together(spark, load_plays, load_songs)
-    log.info("read %d plays and %d catalogue rows", log_size["rows"], catalogue_size["rows"])
+    (sums, in_log), (songs, in_catalogue) = run_together(spark, sum_plays, load_songs)
+    log.info("read %d plays and %d catalogue rows", in_log["rows"], in_catalogue["rows"])
+    if in_log["untimed"]:
+        log.warning("%d plays have no timestamp of the form %s and count as day plays", in_log["untimed"], time_format)
 
-    results = write_results(analyse(plays, songs, rules), output_root)
+    results = write_results(analyse(sums, songs, rules), output_root)
+    release(sums, songs)
     log.info("saved %d results under %s", len(results), output_root)
-    report = AnalysisReport(log_size["rows"], catalogue_size["rows"], results)
+    report = AnalysisReport(in_log["rows"], in_catalogue["rows"], in_log["untimed"], results)
     if preview_rows:
         report.show(preview_rows)
     return report

@@ -7,6 +7,7 @@ rebuilt from the saved favorites and the log. A chart whose input cannot be had
 
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,14 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot import schemas
+from earshot.functions.numbers import total
+from earshot.functions.times import LOG_TIME_FORMAT, parse_time
 from earshot.jobs.analysis import FAVORITES, LOYAL_USERS, LOYALTY, OWLS_BY_COUNT, OWLS_BY_SHARE
 from earshot.jobs.deliveries import load_csv_by_name
 from earshot.operators.conform import UnusableResult, conform_favorites, conform_loyalty, conform_night
 from earshot.operators.genres import loyalty_from_favorites
 from earshot.operators.listeners import loyalty_vs_night
-from earshot.operators.night import night_count_histogram, night_profile, plays_by_hour, top_night_owls
-from earshot.operators.prepare import play_time
-from earshot.plans.workspace import materialize, materialize_measured
+from earshot.operators.night import hour_totals, night_count_histogram, profile_from_hours, top_night_owls, user_hours
+from earshot.plans.workspace import materialize_measured, release, run_together
 from earshot.settings import NIGHT, NightHours
 from earshot.sources import files
 from earshot.sources.csv_folders import read_csv, write_results
@@ -36,8 +38,6 @@ RESULTS_NAME = "output"
 LOYALTY_FOLDERS = ("genre_loyalty_scores", LOYALTY, LOYAL_USERS)
 NIGHT_FOLDERS = ("night_owl_users", OWLS_BY_SHARE, OWLS_BY_COUNT)
 
-CsvReader = Callable[[str, StructType | None], DataFrame]
-
 _LOG = StructType([schemas.PLAYS["user_id"], schemas.PLAYS["timestamp"]])
 
 # The label, x and y of each chart's points.
@@ -49,59 +49,72 @@ _AXES = {
 }
 
 
-def _load_log(read: CsvReader, path: str) -> DataFrame | None:
+@dataclass(frozen=True)
+class ChartReport:
+    """The stored tables by chart name, the plays dropped for their time, and the result that loyalty came from."""
+
+    tables: dict[str, DataFrame]
+    bad_timestamps: int
+    loyalty_folder: str | None
+
+
+def _count_log(read: Callable[[], DataFrame], time_format: str) -> tuple[DataFrame | None, int]:
+    """The log's stored ``user_hours``, which are all that the charts need of it, and its plays without a valid time."""
     try:
-        raw = read(path, _LOG)
+        raw = read()
     except FileNotFoundError as problem:
         log.warning("no play log: %s", problem)
-        return None
-    plays, measured = materialize_measured(
-        raw.select("user_id", play_time(raw).alias("ts")), untimed=F.count("*") - F.count("ts")
+        return None, 0
+    hours, measured = materialize_measured(
+        user_hours(raw.withColumn("ts", parse_time("timestamp", time_format))),
+        untimed=total(F.expr("if(hour_of_day IS NULL, play_count, 0)")),
     )
     level = logging.WARNING if measured["untimed"] else logging.INFO
-    log.log(level, "dropping %d plays with a missing or invalid timestamp", measured["untimed"])
-    return plays
+    log.log(level, "dropping %d plays without a timestamp of the form %s", measured["untimed"], time_format)
+    return hours, measured["untimed"]
 
 
 def _first_usable(
-    spark: SparkSession, read: CsvReader, paths: Iterable[str], repair: Callable[[DataFrame], DataFrame]
-) -> DataFrame | None:
-    """The first of some saved results that exists and can be repaired."""
-    for path in paths:
+    spark: SparkSession, results: str, folders: Iterable[str], repair: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame | None, str | None]:
+    """The first of some saved results that exists and can be repaired, and its folder. Parts are aligned by name."""
+    for folder in folders:
+        path = f"{results}/{folder}"
         if not files.exists(spark, path):
             continue
         try:
-            repaired = repair(read(path, None))
+            repaired = repair(load_csv_by_name(spark, path))
         except (FileNotFoundError, UnusableResult) as problem:
             log.warning("cannot use %s: %s", path, problem)
         else:
             log.info("using %s", path)
-            return repaired
-    return None
+            return repaired, folder
+    return None, None
 
 
-def _loyalty_paths(spark: SparkSession, results: str) -> Iterator[str]:
-    """The usual folders, then anything in or just below the results whose name speaks of loyalty."""
-    yield from (f"{results}/{name}" for name in LOYALTY_FOLDERS)
-    for path in files.matches(spark, f"{results}/*"):
-        name = path.rpartition("/")[2]
-        if "loyal" in name.lower() and name not in LOYALTY_FOLDERS:
-            yield path
-    yield from files.matches(spark, f"{results}/*/*loyal*.csv")
+def _loyalty_folders(spark: SparkSession, results: str) -> Iterator[str]:
+    """Folders with CSV files of their own: the usual ones, others named for loyalty, then any with a file so named."""
+    names = [path.rpartition("/")[2] for path in files.matches(spark, f"{results}/*")]
+    named = [*LOYALTY_FOLDERS, *[name for name in names if "loyal" in name.lower() and name not in LOYALTY_FOLDERS]]
+    yield from (name for name in named if name in names and files.any_match(spark, f"{results}/{name}/*.csv"))
+    if names:
+        below = F.regexp_replace("path", files.leading_segments(files.depth(spark, results)), "")
+        holders = files.listing(spark, results, names="*loyal*.csv").select(F.regexp_replace(below, r"/?[^/]+\z", ""))
+        yield from (folder for (folder,) in sorted(holders.distinct().collect()) if folder not in named)
 
 
-def rebuild_loyalty(saved_favorites: DataFrame, plays: DataFrame) -> DataFrame:
-    """Loyalty from reloaded favorites and the log. Raises ``UnusableResult`` if their columns can't be found."""
-    return loyalty_from_favorites(conform_favorites(saved_favorites), plays)
+def rebuild_loyalty(saved_favorites: DataFrame, profile: DataFrame) -> DataFrame:
+    """Loyalty from reloaded favorites and the log's night profile. Raises ``UnusableResult`` if columns are missing."""
+    return loyalty_from_favorites(conform_favorites(saved_favorites), profile)
 
 
 def chart_tables(
-    plays: DataFrame | None, profile: DataFrame | None, loyalty: DataFrame | None, top_n: int = 20
+    hours: DataFrame | None, profile: DataFrame | None, loyalty: DataFrame | None, top_n: int = 20
 ) -> dict[str, DataFrame]:
     """The table of every chart whose input is given."""
     tables = {}
-    if plays is not None:
-        tables["hours"] = plays_by_hour(plays)
+    if hours is not None:
+        tables["hours"] = hour_totals(hours)
     if profile is not None:
         position = F.row_number().over(Window.orderBy(F.desc("night_play_count"), "user_id"))
         tables["night_counts"] = night_count_histogram(profile).orderBy("night_play_count")
@@ -119,31 +132,37 @@ def run_charts(
     top_n: int = 20,
     *,
     night: NightHours = NIGHT,
+    time_format: str = LOG_TIME_FORMAT,
     multiline_log: bool = False,
     mixed_parts: bool = False,
-) -> dict[str, DataFrame]:
-    """Overwrite one CSV folder per chart under ``output_dir`` and return the stored tables by chart name.
+) -> ChartReport:
+    """Overwrite one CSV folder per chart under ``output_dir``.
 
-    Set ``mixed_parts`` if the parts of a folder may differ in their headers or be damaged. They are then aligned by
-    name and unreadable ones are skipped, which costs further passes.
+    The parts of a saved result are always aligned by name, and unreadable ones skipped. Set ``mixed_parts`` to read the
+    log that way too, which costs further passes over it.
     """
-    read = partial(load_csv_by_name if mixed_parts else read_csv, spark)
-    results = f"{project_root}/{RESULTS_NAME}"
-    plays = _load_log(read if mixed_parts else partial(read, multiline=multiline_log), f"{project_root}/{LOG_NAME}")
-    if plays is None:
-        profile = _first_usable(spark, read, (f"{results}/{name}" for name in NIGHT_FOLDERS), conform_night)
+    results, log_path = f"{project_root}/{RESULTS_NAME}", f"{project_root}/{LOG_NAME}"
+    read_log = load_csv_by_name if mixed_parts else partial(read_csv, multiline=multiline_log)
+    (hours, bad_timestamps), (loyalty, source) = run_together(
+        spark,
+        lambda: _count_log(lambda: read_log(spark, log_path, _LOG), time_format),
+        lambda: _first_usable(spark, results, _loyalty_folders(spark, results), conform_loyalty),
+    )
+    if hours is None:
+        profile, _ = _first_usable(spark, results, NIGHT_FOLDERS, conform_night)
     else:
-        profile = materialize(night_profile(plays, night))
-
-    loyalty = _first_usable(spark, read, _loyalty_paths(spark, results), conform_loyalty)
-    if loyalty is None and plays is not None:
-        loyalty = _first_usable(spark, read, [f"{results}/{FAVORITES}"], partial(rebuild_loyalty, plays=plays))
+        profile = profile_from_hours(hours, night)
+        if loyalty is None:
+            loyalty, source = _first_usable(spark, results, [FAVORITES], partial(rebuild_loyalty, profile=profile))
 
-    tables = chart_tables(plays, profile, loyalty, top_n)
+    tables = chart_tables(hours, profile, loyalty, top_n)
     for chart in _AXES:
         if chart not in tables:
             log.warning("skipping chart %r: its input is missing", chart)
-    return write_results(tables, output_dir)
+    stored = write_results(tables, output_dir)
+    if hours is not None:
+        release(hours)
+    return ChartReport(stored, bad_timestamps, source)
 
 
 def chart_points(tables: Mapping[str, DataFrame]) -> DataFrame:

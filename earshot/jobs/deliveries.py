@@ -11,17 +11,15 @@ from pyspark.sql.types import StructType
 from earshot import schemas
 from earshot.functions.times import date_of
 from earshot.operators.log_files import file_report, header_names, records_by_name, validate_records
-from earshot.plans.skew import fits_broadcast, lookup
-from earshot.plans.workspace import materialize, new_folder, run_together
-from earshot.sources.csv_folders import write_csv
+from earshot.plans.skew import lookup
+from earshot.plans.workspace import materialize, materialize_measured, release, run_together
+from earshot.sources import files
+from earshot.sources.csv_folders import read_if_uniform
 from earshot.sources.tables import read_if_present
-from earshot.sources.text_lines import read_lines
+from earshot.sources.text_lines import read_records
 
 log = logging.getLogger(__name__)
 
-_LOGGED_NOTICES = 1000
-_MAX_COLUMNS = 1000
-
 
 @dataclass(frozen=True)
 class FolderLoad:
@@ -47,24 +45,11 @@ def _notices(report: DataFrame) -> DataFrame:
     return skipped.unionByName(unreadable)
 
 
-def _warn(notices: DataFrame) -> None:
-    leading = notices.orderBy("path").take(_LOGGED_NOTICES + 1)
-    for path, notice in leading[:_LOGGED_NOTICES]:
-        log.warning("%s: %s", path, notice)
-    if len(leading) > _LOGGED_NOTICES:
-        overflow = new_folder(notices.sparkSession, "notices")
-        write_csv(notices, overflow)
-        log.warning("too many warnings to log; all of them are in %s", overflow)
-
-
 def _all_columns(readable: DataFrame) -> list[str]:
     """The names in the files' headers, in order of first appearance."""
     names = readable.select("file_path", F.posexplode(header_names()).alias("position", "name")).where("name != ''")
     first_seen = names.groupBy("name").agg(F.min(F.struct("file_path", "position")).alias("first_seen"))
-    columns = [row.name for row in first_seen.orderBy("first_seen").take(_MAX_COLUMNS + 1)]
-    if len(columns) > _MAX_COLUMNS:
-        raise ValueError(f"the files have over {_MAX_COLUMNS} different column names, so some must lack a header")
-    return columns
+    return [row.name for row in sorted(first_seen.collect(), key=lambda row: row.first_seen)]
 
 
 def load_folders(lines: DataFrame, columns: Sequence[str] | None = tuple(schemas.PLAYS.names)) -> FolderLoad:
@@ -74,7 +59,8 @@ def load_folders(lines: DataFrame, columns: Sequence[str] | None = tuple(schemas
     """
     report = materialize(file_report(lines))
     notices = _notices(report)
-    _warn(notices)
+    for path, notice in notices.toLocalIterator():
+        log.warning("%s: %s", path, notice)
     readable = report.where("status = 'read'")
     records = records_by_name(lines, readable, _all_columns(readable) if columns is None else columns)
     return FolderLoad(records.drop("line_text", "is_whole"), report, notices)
@@ -84,20 +70,27 @@ def load_csv_by_name(spark: SparkSession, path: str, schema: StructType | None =
     """Load one CSV file, or a folder of parts whose headers may differ, skipping the unreadable parts.
 
     The result has the schema's columns, or without one all columns as text; a part that lacks one gives nulls.
-    Records must not span lines. Raises ``FileNotFoundError`` if no file can be read.
+    Quoted values may span lines. Raises ``FileNotFoundError`` if no file can be read.
     """
-    loaded = load_folders(read_lines(spark, path), schema.names if schema else None)
-    if loaded.files.where("status = 'read'").isEmpty():
-        raise FileNotFoundError(f"no readable CSV file at {path}")
-    text = loaded.records.drop("file_path", "line_no")
-    return text.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in schema or []})
+    files.require(spark, path)
+    text = read_if_uniform(spark, path)
+    if text is None:
+        loaded = load_folders(read_records(spark, path), schema.names if schema else None)
+        if loaded.files.where("status = 'read'").isEmpty():
+            raise FileNotFoundError(f"no readable CSV file at {path}")
+        text = loaded.records.drop("file_path", "line_no")
+    if schema is None:
+        return text
+    present = {name: text[index] for index, name in enumerate(text.columns)}
+    return text.select(*[present.get(one.name, F.lit(None)).try_cast(one.dataType).alias(one.name) for one in schema])
 
 
 class PlayIngest:
     """A typed play table divided by date under ``root/plays``, and its rejects under ``root/quarantine``.
 
-    A record is known by its file and line, and only records that neither table holds are appended. So the job can be
-    stopped at any point, or be given the same files again, without loading anything twice.
+    ``root/files`` records which contents of which files a load has begun and finished. Finished files are passed over.
+    Stored records are read only for a file that has changed or whose load was stopped, and its lines that they hold are
+    left out. So the job can be stopped at any point, or be given the same files again, without loading anything twice.
     """
 
     _KEY = ["file_path", "line_no"]
@@ -106,11 +99,13 @@ class PlayIngest:
         "play_date date"
     )
     _QUARANTINE = "file_path string, line_no bigint, line_text string, reason string"
+    _FILES = "file_path string, content bigint, is_finished boolean"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.plays_path = f"{root}/plays"
         self.quarantine_path = f"{root}/quarantine"
+        self.files_path = f"{root}/files"
 
     def plays(self) -> DataFrame:
         return read_if_present(self.spark, self.plays_path, StructType.fromDDL(self._PLAYS))
@@ -125,9 +120,39 @@ class PlayIngest:
         rejected = self.quarantine().selectExpr(*self._KEY, "reason AS outcome")
         return accepted.unionByName(rejected, allowMissingColumns=True)
 
-    def load(self, lines: DataFrame) -> None:
-        """Validate the ``.csv`` files among some delivered lines and append their new records."""
-        records = materialize(validate_records(lines).join(self._loaded_from(lines), self._KEY, "left_anti"))
+    def load(self, lines: DataFrame) -> dict[str, int]:
+        """Validate the ``.csv`` files among delivered lines, append their new records and count those by outcome."""
+        added = {}
+        pending, measured = materialize_measured(self._pending_files(lines), any_begun=F.max("was_begun"))
+        if measured["any_begun"] is not None:
+            records = validate_records(lookup(lines, pending.select("file_path"), "file_path", "left_semi"))
+            if measured["any_begun"]:
+                begun = pending.where("was_begun").select("file_path")
+                loaded = lookup(self.outcomes().select(*self._KEY), begun, "file_path", "left_semi")
+                records = records.join(loaded, self._KEY, "left_anti")
+            self._record(pending, is_finished=False)
+            added = self._append(records)
+            self._record(pending, is_finished=True)
+        release(pending)
+        return added
+
+    def _pending_files(self, lines: DataFrame) -> DataFrame:
+        """The delivered files whose ``content`` no load has finished, and whether any load of them ``was_begun``."""
+        known = read_if_present(self.spark, self.files_path, StructType.fromDDL(self._FILES))
+        history = known.groupBy("file_path").agg(F.expr("collect_set(if(is_finished, content, NULL)) AS finished"))
+        delivered = lines.groupBy("file_path").agg(F.expr("bit_xor(xxhash64(line_no, line_text)) AS content"))
+        return (
+            delivered.join(history, "file_path", "left")
+            .where("finished IS NULL OR NOT array_contains(finished, content)")
+            .selectExpr("file_path", "content", "finished IS NOT NULL AS was_begun")
+        )
+
+    def _record(self, pending: DataFrame, is_finished: bool) -> None:
+        entries = pending.select("file_path", "content", F.lit(is_finished).alias("is_finished"))
+        entries.write.mode("append").parquet(self.files_path)
+
+    def _append(self, records: DataFrame) -> dict[str, int]:
+        records = materialize(records)
         accepted = (
             records.where("outcome = 'accepted'")
             .drop("outcome", "line_text")
@@ -135,15 +160,11 @@ class PlayIngest:
             .repartitionByRange("play_date", *self._KEY)
         )
         rejected = records.where("outcome != 'accepted'").selectExpr(*self._KEY, "line_text", "outcome AS reason")
-        run_together(
+        counts, *_ = run_together(
             self.spark,
+            records.groupBy("outcome").count().collect,
             lambda: accepted.write.mode("append").partitionBy("play_date").parquet(self.plays_path),
             lambda: rejected.write.mode("append").parquet(self.quarantine_path),
         )
-
-    def _loaded_from(self, lines: DataFrame) -> DataFrame:
-        """The keys of stored records. Once there are many, only those of the delivered files, to spare a shuffle."""
-        loaded = self.outcomes().select(*self._KEY)
-        if fits_broadcast(loaded):
-            return loaded
-        return lookup(loaded, materialize(lines.select("file_path").distinct()), "file_path", "left_semi")
+        release(records)
+        return dict(sorted(counts))

@@ -6,10 +6,10 @@ from earshot.jobs import analysis
 from earshot.operators.genres import favorite_genres, genre_loyalty, loyal_users, most_loyal_users
 from earshot.operators.night import night_owls_by_count, night_owls_by_share
 from earshot.operators.songs import song_listen_stats
-from earshot.plans.workspace import output_folder
+from earshot.plans.workspace import output_folder, run_together
 from earshot.queries.shared_sql import LOYALTY, NIGHT_COUNTS, after_csv
 from earshot.settings import RULES, SegmentRules
-from earshot.sources.csv_folders import save_csv, write_results
+from earshot.sources.csv_folders import export_csv, save_csv
 from earshot.sources.tables import read_plays, read_songs
 
 
@@ -116,9 +116,14 @@ def listening_analysis_job(spark: SparkSession, data_dir: str, output_dir: str |
     between runs shows at once whether an input was cut short.
     """
     root = output_folder(spark, output_dir, "listening_analysis")
-    write_results({"plays": read_plays(spark, data_dir), "songs": read_songs(spark, data_dir)}, f"{root}/input")
+    plays_path, songs_path = f"{root}/input/plays", f"{root}/input/songs"
+    in_log, in_songs = run_together(
+        spark,
+        lambda: export_csv(read_plays(spark, data_dir), plays_path),
+        lambda: export_csv(read_songs(spark, data_dir), songs_path),
+    )
     report = analysis.run_analysis(
-        spark, f"{root}/input/plays", f"{root}/input/songs", f"{root}/output", multiline_log=True
+        spark, plays_path, songs_path, f"{root}/output", multiline_log=in_log, multiline_songs=in_songs
     )
     return report.summary()
 

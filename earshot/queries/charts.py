@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.jobs import analysis, charts
 from earshot.operators import listeners, night
 from earshot.operators.genres import genre_loyalty, sample_by_favorite
-from earshot.plans.workspace import output_folder
+from earshot.plans.workspace import output_folder, run_together
 from earshot.queries.shared_sql import (
     LOYALTY,
     NIGHT_PROFILE,
@@ -14,7 +14,7 @@ from earshot.queries.shared_sql import (
     night_charts_of,
     night_histogram_of,
 )
-from earshot.sources.csv_folders import empty_text_as_null, write_results
+from earshot.sources.csv_folders import empty_text_as_null, export_csv, write_csv
 from earshot.sources.tables import read_plays, read_songs
 
 
@@ -59,8 +59,8 @@ def loyalty_vs_night(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per user. A figure that cannot be computed is 0.
     """
-    plays = read_plays(spark, data_dir)
-    return listeners.loyalty_vs_night(genre_loyalty(plays, read_songs(spark, data_dir)), night.night_profile(plays))
+    users = listeners.loyalty_with_nights(read_plays(spark, data_dir), read_songs(spark, data_dir))
+    return listeners.scatter_points(users)
 
 
 LOYALTY_VS_NIGHT_SQL = f"""
@@ -74,9 +74,8 @@ def loyalty_night_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows what ``loyalty_vs_night`` does for audiences too large to plot one by one. Always 100 rows.
     """
-    plays = read_plays(spark, data_dir)
-    loyalty = genre_loyalty(plays, read_songs(spark, data_dir))
-    return listeners.loyalty_night_density(loyalty, night.night_profile(plays))
+    users = listeners.loyalty_with_nights(read_plays(spark, data_dir), read_songs(spark, data_dir))
+    return listeners.loyalty_night_density(users)
 
 
 LOYALTY_NIGHT_DENSITY_SQL = f"""
@@ -104,10 +103,12 @@ def chart_data_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     root = output_folder(spark, output_dir, "chart_data")
     plays, songs = (empty_text_as_null(read(spark, data_dir)) for read in (read_plays, read_songs))
-    write_results(
-        {charts.LOG_NAME: plays, f"{charts.RESULTS_NAME}/{analysis.LOYALTY}": genre_loyalty(plays, songs)}, root
+    spans_lines, _ = run_together(
+        spark,
+        lambda: export_csv(plays, f"{root}/{charts.LOG_NAME}"),
+        lambda: write_csv(genre_loyalty(plays, songs), f"{root}/{charts.RESULTS_NAME}/{analysis.LOYALTY}"),
     )
-    return charts.chart_points(charts.run_charts(spark, root, f"{root}/charts", multiline_log=True))
+    return charts.chart_points(charts.run_charts(spark, root, f"{root}/charts", multiline_log=spans_lines).tables)
 
 
 CHART_DATA_JOB_SQL = after_csv(f"""

@@ -6,6 +6,7 @@ from earshot.jobs.deliveries import PlayIngest, load_folders
 from earshot.operators.log_files import file_report, infer_column_types, resent_files
 from earshot.plans.workspace import output_folder
 from earshot.queries.shared_sql import VALID_TIME
+from earshot.sources.csv_folders import write_csv
 from earshot.sources.tables import read_log_lines
 
 # Every non-empty line with its unquoted fields (null if its quoting is broken) and those of its file's header.
@@ -65,13 +66,15 @@ RESENT_LOG_FILES_SQL = """
     QUALIFY file_path <> original_path AND record_count > 0"""
 
 
-def read_log_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_log_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all delivered folders as one play log of text, however their columns are ordered.
 
     One row per record, with the file and line it came from. A damaged file is skipped whole with a warning, and so is
-    a folder that has nothing to read.
+    a folder that has nothing to read. These notices are also saved as a table.
     """
-    return load_folders(read_log_lines(spark, data_dir)).records
+    loaded = load_folders(read_log_lines(spark, data_dir))
+    write_csv(loaded.notices, output_folder(spark, output_dir, "log_folder_notices"))
+    return loaded.records
 
 
 READ_LOG_FOLDERS_SQL = f"""

@@ -8,10 +8,11 @@ import uuid
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from earshot.functions.csv_text import field_at, split_fields
 from earshot.plans.workspace import run_together
 from earshot.sources import files
 
@@ -64,6 +65,27 @@ def read_csv(
     return reader.schema(layout).csv(path).select(*schema.names)
 
 
+def read_if_uniform(spark: SparkSession, path: str) -> DataFrame | None:
+    """The text columns of a file or folder, if all its parts have one header and one sound, full record on each line.
+
+    Finding that out takes a single pass that shuffles no records.
+    """
+    lines = spark.read.options(**_part_file_options(spark, path)).text(path).where("value != ''")
+    (header,) = lines.first() or [""]
+    names = header.split(",")
+    if '"' in header or "" in names or len({name.lower() for name in names}) < len(names):
+        return None
+    is_header, fields = F.col("value") == header, split_fields(F.col("value"))
+    position = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    opens_with_header = F.min("position").eqNullSafe(F.min(F.when(is_header, F.col("position"))))
+    is_uniform = opens_with_header & (F.count_if(is_header) == 1) & F.every(F.array_size(fields).eqNullSafe(len(names)))
+    parts = lines.select("_metadata.file_path", position.alias("position"), "value").groupBy("file_path")
+    if not parts.agg(is_uniform.alias("is_uniform")).where("NOT is_uniform").isEmpty():
+        return None
+    values = [field_at(F.col("fields"), F.lit(number)).alias(name) for number, name in enumerate(names, 1)]
+    return lines.where(~is_header).select(fields.alias("fields")).select(*values)
+
+
 def empty_text_as_null(table: DataFrame) -> DataFrame:
     """A table as ``read_csv`` would give it back."""
     text_columns = [name for name, kind in table.dtypes if kind == "string"]
@@ -78,8 +100,21 @@ def write_csv(table: DataFrame, path: str) -> None:
 def save_csv(table: DataFrame, path: str) -> DataFrame:
     """``write_csv``, returning the stored copy, in which empty text is still distinct from null."""
     write_csv(table, path)
+    return read_saved(table.sparkSession, path, table.schema)
+
+
+def read_saved(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Exactly the table that ``write_csv`` was given."""
     # Any marker that occurs in no value stops the reader from taking a quoted empty text for null.
-    return _reader(table.sparkSession).option("nullValue", uuid.uuid4().hex).schema(table.schema).csv(path)
+    return _reader(spark).option("nullValue", uuid.uuid4().hex).schema(schema).csv(path)
+
+
+def export_csv(table: DataFrame, path: str) -> bool:
+    """``write_csv``, returning whether any value spans lines, which decides how the files can be read."""
+    text = F.concat_ws("", *[table[index] for index, (_, kind) in enumerate(table.dtypes) if kind == "string"])
+    observation = Observation()
+    write_csv(table.observe(observation, F.max(text.contains("\n") | text.contains("\r")).alias("spans")), path)
+    return bool(observation.get["spans"])
 
 
 def write_results(tables: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:

@@ -3,23 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.csv_text import is_sound, quote_count
 from earshot.plans.ordered import with_running_total
-from earshot.plans.workspace import materialize
+from earshot.plans.skew import lookup
+from earshot.plans.workspace import materialize, release
 from earshot.sources import files
 
+_LINES_PER_PART = 1 << 18
 
-def read_lines(spark: SparkSession, path: str, *, keep_own_name: bool = True) -> DataFrame:
+
+def read_lines(spark: SparkSession, path: str, *, keep_own_name: bool = True, line_end: str | None = None) -> DataFrame:
     """Every line of a file, or of all files below a folder, as ``file_path, line_no, line_text``.
 
     ``file_path`` starts with the last segment of ``path``. With ``keep_own_name=False`` it starts below it, which
     suits a landing area that holds one folder per delivery. Large files are read and numbered split by split.
-    As everywhere in Spark, names that start with ``_`` or ``.`` are passed over.
+    As everywhere in Spark, names that start with ``_`` or ``.`` are passed over. Lines end at any usual line
+    break, or only at the given ``line_end``.
     """
     files.require(spark, path)
     dropped_segments = files.depth(spark, path) - (1 if keep_own_name or not files.is_folder(spark, path) else 0)
-    above = rf"\A[^:/]+:(?://[^/]*)?/(?:[^/]+/){{{dropped_segments}}}"
-    encoded = F.regexp_replace("_metadata.file_path", above, "")
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    encoded = F.regexp_replace("_metadata.file_path", files.leading_segments(dropped_segments), "")
+    lines = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
         F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
@@ -27,3 +31,31 @@ def read_lines(spark: SparkSession, path: str, *, keep_own_name: bool = True) ->
     )
     numbered = with_running_total(lines, ["file_path"], F.col("split_start"), ["position"], F.lit(1))
     return materialize(numbered.select("file_path", F.col("running_total").alias("line_no"), "line_text"))
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lines``, but a CSV record whose quoted values span lines is one row, numbered by its first line.
+
+    A line ends inside a value if its file has had an odd number of quotes by then, so even one huge file is read by
+    many tasks. Of a file with broken quoting only the first offending line is kept, as a lone quote. A stray quote
+    therefore cannot gather the rest of its file into one record.
+    """
+    lines, text = read_lines(spark, path, line_end="\n"), F.col("line_text")
+    flagged, part = lines.withColumn("flips", quote_count(text) % 2), F.expr(f"line_no DIV {_LINES_PER_PART}")
+    counted = with_running_total(flagged, ["file_path"], part, ["line_no"], F.col("flips"))
+    ends_inside, starts_inside = F.expr("running_total % 2 = 1"), F.expr("(running_total - flips) % 2 = 1")
+    closed = F.concat_ws("", F.when(starts_inside, '"'), text, F.when(ends_inside, '"'))
+    marked = materialize(
+        counted.withColumn("line_text", F.when(ends_inside, text).otherwise(F.regexp_replace(text, r"\r\z", "")))
+        .withColumn("is_broken", ~is_sound(closed) | (ends_inside & F.expr("running_total = group_total")))
+        .withColumn("record", F.when(starts_inside | ends_inside, F.expr("(running_total + 1) DIV 2")))
+        .select(*lines.columns, "is_broken", "record")
+    )
+    broken = materialize(marked.where("is_broken").groupBy("file_path").agg(F.min("line_no").alias("line_no")))
+    sound = lookup(marked, broken.select("file_path"), "file_path", "left_anti")
+    whole_text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
+    spanning = sound.where("record IS NOT NULL").groupBy("file_path", "record").agg(F.min("line_no"), whole_text)
+    single = sound.where("record IS NULL").select(*lines.columns)
+    records = materialize(single.union(spanning.drop("record")).union(broken.withColumn("line_text", F.lit('"'))))
+    release(lines, marked, broken)
+    return records

@@ -3,12 +3,12 @@
 import pytest
 
 from earshot import schemas
-from earshot.jobs import deliveries
 from earshot.jobs.deliveries import load_csv_by_name
+from earshot.queries.deliveries import read_log_folders
 from earshot.sources.csv_folders import read_csv, save_csv, write_results
 from earshot.sources.text_lines import read_lines
 from tests import awkward
-from tests.support import assert_rows, csv_lines, frame, write_file
+from tests.support import assert_rows, csv_lines, frame, write_file, write_tables
 
 HEADER = "user_id,song_id,timestamp,duration_sec"
 HARD_TEXTS = [*awkward.ODD_TEXTS, "\r", "\n", '"', '""', '\\"', "#", "\0", "\ufeffa", "null", "\\N", "x" * 100_000]
@@ -92,11 +92,30 @@ def test_a_folder_without_a_readable_file_is_reported(spark, tmp_path, caplog):
     assert "drop: no readable CSV file" in caplog.text
 
 
-def test_warnings_beyond_what_a_log_can_take_are_saved(spark, caplog, monkeypatch):
-    monkeypatch.setattr(deliveries, "_LOGGED_NOTICES", 2)
-    deliveries.load_folders(frame(spark, [(f"drop/{name}.csv", 1, '"') for name in "abc"], schemas.LOG_LINES))
-    saved = read_csv(spark, caplog.messages[-1].rpartition(" ")[2])
-    assert_rows(saved.select("path"), [("drop",), ("drop/a.csv",), ("drop/b.csv",), ("drop/c.csv",)])
+@pytest.mark.parametrize("count", [3, 1001])
+def test_every_notice_is_logged_and_saved_however_many_there_are(spark, caplog, tmp_path, count):
+    paths = [f"drop/{number}.csv" for number in range(count)]
+    read_log_folders(spark, write_tables(tmp_path, {"log_lines": [(path, 1, '"') for path in paths]}), str(tmp_path))
+    assert sorted(message.partition(":")[0] for message in caplog.messages) == sorted(["drop", *paths])
+    saved = read_csv(spark, f"{tmp_path}/log_folder_notices")
+    assert_rows(saved.select("path"), [(path,) for path in ["drop", *paths]])
+
+
+def test_values_that_span_lines_and_splits_are_read_by_name(spark, tmp_path, configured):
+    texts = [*HARD_TEXTS, "\n\n", 'a"\n"b', "ends\r", "many\r\nlines\n" * 900]
+    table = frame(spark, [(text, index, text) for index, text in enumerate(texts)], "a string, n int, b string")
+    save_csv(table.coalesce(1), str(tmp_path / "t"))
+    with configured({"spark.sql.files.maxPartitionBytes": "9000"}):
+        loaded = load_csv_by_name(spark, str(tmp_path / "t"), table.schema)
+    assert_rows(loaded, [(text or None, index, text or None) for index, text in enumerate(texts)])
+
+
+def test_only_parts_with_broken_quoting_are_skipped(spark, tmp_path, caplog):
+    write_file(tmp_path / "windows.csv", "a,b\r", '"x\r', 'y",1\r', "z,2\r")
+    write_file(tmp_path / "stray.csv", "a,b", '"sound', 'value",1', '5" disk,2', '3" disk,3')
+    write_file(tmp_path / "cut.csv", "a,b", '"sound', 'value",1', '"never', "closed,2")
+    assert_rows(load_csv_by_name(spark, str(tmp_path)), [("x\r\ny", "1"), ("z", "2")])
+    assert "stray.csv: skipped, bad line 4" in caplog.text and "cut.csv: skipped, bad line 4" in caplog.text
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configured):

@@ -6,9 +6,19 @@ from earshot import schemas
 from earshot.cli import run
 from earshot.jobs import analysis, charts
 from earshot.jobs.deliveries import PlayIngest
+from earshot.plans.workspace import materialize_measured
 from earshot.queries.index import all_queries
+from earshot.sources.csv_folders import read_csv
 from tests import example
-from tests.support import assert_rows, csv_lines, ordered_rows, write_csv_file, write_file
+from tests.support import (
+    assert_rows,
+    csv_lines,
+    make_unreadable,
+    ordered_rows,
+    stopped_after,
+    write_csv_file,
+    write_file,
+)
 
 
 @pytest.fixture
@@ -53,7 +63,7 @@ def test_charts_rebuild_loyalty_from_favorites_when_the_saved_one_is_unusable(sp
     results = tmp_path / charts.RESULTS_NAME
     write_file(results / analysis.LOYALTY / "part-0.csv", "user_id,total", "u2,5")
     write_file(results / analysis.FAVORITES / "part-0.csv", "UserKey,genre,play_total", "u2,Pop,4")
-    tables = charts.run_charts(spark, str(tmp_path), str(tmp_path / "charts"))
+    tables = charts.run_charts(spark, str(tmp_path), str(tmp_path / "charts")).tables
     assert_rows(tables["scatter"], [("u2", 0.8, 0.2)])
     assert "cannot use" in caplog.text
 
@@ -62,7 +72,7 @@ def test_charts_fall_back_on_saved_results_without_the_log(spark, tmp_path, capl
     results = tmp_path / charts.RESULTS_NAME
     write_file(results / "night_owl_users" / "part-0.csv", "user_id,night_plays,total_play_count", "u1,3,4")
     write_file(results / "Loyal fans" / "export.csv", "user_id,Score", "u1,0.5", "u2,1")
-    tables = charts.run_charts(spark, str(tmp_path), str(tmp_path / "charts"))
+    tables = charts.run_charts(spark, str(tmp_path), str(tmp_path / "charts")).tables
     assert list(tables) == ["night_counts", "top_owls", "scatter"]
     assert_rows(tables["scatter"], [("u1", 0.5, 0.75), ("u2", 1.0, 0.0)])
     assert "skipping chart 'hours'" in caplog.text
@@ -74,16 +84,62 @@ def test_charts_can_be_drawn_from_mixed_and_damaged_parts(spark, tmp_path):
     write_file(tmp_path / charts.LOG_NAME / "c.csv", "user_id,timestamp", "u1,2025-03-01 01:00:00", '"u1')
     write_file(tmp_path / charts.RESULTS_NAME / analysis.LOYALTY / "a.csv", "user_id,Score", "u1,0.25")
     write_file(tmp_path / charts.RESULTS_NAME / analysis.LOYALTY / "b.csv", "Score,user_id", "1,u2")
-    tables = charts.run_charts(spark, str(tmp_path), str(tmp_path / "charts"), mixed_parts=True)
+    tables = charts.run_charts(spark, str(tmp_path), str(tmp_path / "charts"), mixed_parts=True).tables
     assert_rows(tables["scatter"], [("u1", 0.25, 0.5), ("u2", 1.0, 0.0)])
 
 
 def test_loyalty_alone_still_gives_a_scatter(spark, tmp_path):
     write_file(tmp_path / charts.RESULTS_NAME / "exports" / "old_loyalty.csv", "user_id,loyalty_score", "u1,0.5")
-    tables = charts.run_charts(spark, str(tmp_path), str(tmp_path / "charts"))
+    tables = charts.run_charts(spark, str(tmp_path), str(tmp_path / "charts")).tables
     assert_rows(charts.chart_points(tables), [("scatter", "u1", 0.5, 0.0)])
 
 
+def test_loyalty_is_found_at_any_depth_and_read_despite_odd_parts(spark, tmp_path, log_path, caplog):
+    results = tmp_path / charts.RESULTS_NAME
+    write_file(results / analysis.LOYALTY / "notes.txt", "moved")
+    write_file(results / "old runs/2024/may/loyalty.csv", "user_id,loyalty_score", "u1,0.5")
+    write_file(results / "old runs/2024/may/rest.csv", "loyalty_score,user_id", "0.8,u2")
+    write_file(results / "old runs/2024/may/a.csv", '"')
+    report = charts.run_charts(spark, str(tmp_path), str(tmp_path / "charts"))
+    assert_rows(report.tables["scatter"], [("u1", 0.5, 1.0), ("u2", 0.8, 0.2)])
+    assert report.loyalty_folder == "old runs/2024/may" and "a.csv: skipped" in caplog.text
+
+
+def test_both_jobs_take_a_time_format_and_warn_of_what_does_not_fit(spark, tmp_path, songs_path, caplog):
+    times = ["2024-03-10T02:30:00Z"] * 10 + ["2024-03-10t02:30:00z", "0000-03-10T02:30:00Z", "2024-03-10 12:30:00"]
+    log_path = write_csv_file(tmp_path / charts.LOG_NAME, schemas.PLAYS, [("u1", "s1", time, 1) for time in times])
+    results, iso = tmp_path / charts.RESULTS_NAME, ["--time-format", "yyyy-MM-dd'T'HH:mm:ss'Z'"]
+    analyse = ["analyse", "--plays", log_path, "--songs", songs_path, "--out", str(results)]
+    assert run(analyse) == 0 and "12 plays have no timestamp" in caplog.text
+    assert run([*analyse, *iso]) == 0 and "3 plays have no timestamp" in caplog.text
+    assert csv_lines(results / analysis.OWLS_BY_COUNT)[1:] == ["u1,10"]
+    assert run(["charts", "--root", str(tmp_path), "--out", str(tmp_path / "charts"), *iso]) == 0
+    assert "2,10" in csv_lines(tmp_path / "charts" / "hours") and "dropping 3 plays" in caplog.text
+
+
+def test_one_large_file_of_either_input_is_split_and_only_sums_are_stored(spark, tmp_path, configured, monkeypatch):
+    log_path = write_csv_file(tmp_path / "log.csv", schemas.PLAYS, example.PLAYS * 500)
+    catalogue = [(f"s{number}", "x" * 99, "A", "Pop", "Calm") for number in range(1000)]
+    songs_path = write_csv_file(tmp_path / "songs.csv", schemas.SONGS, catalogue)
+    inputs, stored = [], []
+
+    def read(*args, **options):
+        inputs.append(table := read_csv(*args, **options))
+        return table
+
+    def store(table, **aggregates):
+        stored.append(table.count())
+        return materialize_measured(table, **aggregates)
+
+    monkeypatch.setattr(analysis, "read_csv", read)
+    monkeypatch.setattr(analysis, "materialize_measured", store)
+    with configured({"spark.sql.files.maxPartitionBytes": "30000"}):
+        command = ["analyse", "--plays", log_path, "--songs", songs_path, "--out", str(tmp_path / "out")]
+        assert run([*command, "--single-line-songs"]) == 0
+        assert [table.rdd.getNumPartitions() > 2 for table in inputs] == [True, True]
+    assert sorted(stored) == [8, 1000]
+
+
 def test_an_empty_project_gives_no_charts(spark, tmp_path):
     assert run(["charts", "--root", str(tmp_path), "--out", str(tmp_path / "charts")]) == 1
 
@@ -92,7 +148,8 @@ def test_ingest_completes_a_stopped_run_and_loads_nothing_twice(spark, tmp_path,
     landing, out = tmp_path / "landing", tmp_path / "out"
     write_csv_file(landing / "drop_1" / "a.csv", schemas.PLAYS, example.PLAYS)
     command = ["ingest", "--landing", str(landing), "--out", str(out)]
-    assert run(command) == 0
+    with stopped_after(PlayIngest, "_append"):
+        run(command)
     ingest = PlayIngest(spark, str(out))
     complete = ordered_rows(ingest.outcomes())
     assert_rows(
@@ -114,6 +171,21 @@ def test_ingest_completes_a_stopped_run_and_loads_nothing_twice(spark, tmp_path,
     assert_rows(ingest.outcomes(), [*complete, ("drop_2/a.csv", 2, "no_song", None, None, None, None)])
 
 
+def test_ingest_reads_stored_records_only_for_a_file_that_has_changed(spark, tmp_path):
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    command = ["ingest", "--landing", str(landing), "--out", str(out)]
+    write_csv_file(landing / "drop_1" / "a.csv", schemas.PLAYS, example.PLAYS[:2])
+    assert run(command) == 0
+    mend = make_unreadable(out.glob("plays/*/*.parquet"))
+    write_csv_file(landing / "drop_2" / "a.csv", schemas.PLAYS, example.PLAYS[:3])
+    assert run(command) == 0
+    mend()
+    write_csv_file(landing / "drop_1" / "a.csv", schemas.PLAYS, example.PLAYS[:4])
+    assert run(command) == 0
+    per_file = PlayIngest(spark, str(out)).plays().groupBy("file_path").count()
+    assert_rows(per_file, [("drop_1/a.csv", 4), ("drop_2/a.csv", 3)])
+
+
 def test_queries_are_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
     assert run(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
