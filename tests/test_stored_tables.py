@@ -8,9 +8,20 @@ from pyspark.sql import functions as F
 from earshot import schemas
 from earshot.functions.times import from_clock_seconds
 from earshot.jobs import maintenance
-from earshot.sources.stored import EventLedger, KeyedTable, cut_into_loads
-from tests import example
-from tests.support import assert_rows, frame, ordered_rows
+from earshot.queries.index import all_queries, result_sql
+from earshot.sources.keyed import BucketedTable, DailyTable, KeyedTable
+from earshot.sources.stored import EventLedger, cut_into_loads
+from tests import awkward, example
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    final_plan_of,
+    frame,
+    make_unreadable,
+    ordered_rows,
+    stopped_after,
+    write_tables,
+)
 
 COUNTS = "name string, n bigint"
 
@@ -56,16 +67,28 @@ def test_a_new_load_cannot_go_in_before_an_applied_one(spark, tmp_path):
         table.upsert(frame(spark, [("a", 5)], COUNTS), 1)
 
 
-def test_most_of_a_timed_table_is_skipped_when_few_days_are_touched(spark, tmp_path, configured):
-    rows = spark.range(0, 10**6, 1, 1).select(from_clock_seconds(10 * F.col("id")).alias("at"), F.col("id").alias("n"))
-    table = KeyedTable(spark, str(tmp_path), "at timestamp_ntz, n bigint", ["at"], time_key="at")
-    table.upsert(rows, 0)
-    wanted = rows.where("n IN (0, 8639, 8640, 999999)")
-    with configured({"spark.sql.adaptive.enabled": "false"}):
-        found = table.matching(wanted.select("at"), before=1)
-        assert_rows(found, ordered_rows(wanted))
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 0 < scan.metrics().apply("numOutputRows").value() < 10**5
+def test_untouched_days_are_neither_read_nor_rewritten(spark, tmp_path):
+    rows = spark.range(96).select(from_clock_seconds(3600 * (F.col("id") - 24)).alias("at"), F.lit(1).alias("n"))
+    table = DailyTable(spark, str(tmp_path), "at timestamp_ntz, n bigint", ["at"], snapshot_every=2)
+    table.add(rows, 0)
+    mend = make_unreadable(tmp_path.glob("days/day_no=[012]/*/*.parquet"))
+    for load in (1, 2, 2, 3):
+        table.add(rows.where("day(at) = 31 AND hour(at) < 2"), load)
+    table.add(rows.where("false"), 4)
+    mend()
+    assert [path.parent.name for path in tmp_path.glob("days/*/version=snapshot-*")] == ["day_no=-1"]
+    assert_rows(table.read().groupBy("n").count(), [(1, 94), (4, 2)])
+
+
+def test_bucketed_rows_are_found_without_being_shuffled(spark, tmp_path, without_broadcasts):
+    table = BucketedTable(spark, str(tmp_path / "it's here"), COUNTS, ["name"], snapshot_every=2)
+    for load, keys in [(0, 1000), (1, 3), (2, 2), (2, 2), (3, 1)]:
+        table.add(spark.range(keys).selectExpr("string(id) AS name", "1L AS n"), load)
+    found = table.matching(spark.range(4).selectExpr("string(id) AS name"), before=4)
+    assert_rows(found, [("0", 4), ("1", 3), ("2", 2), ("3", 1)])
+    *above_scans, _ = final_plan_of(found).split("FileScan")
+    assert len(above_scans) == 2 and not any("Exchange" in part.rpartition("HashJoin")[2] for part in above_scans)
+    assert table.read().count() == 1000 and not spark.catalog.listTables()
 
 
 def test_the_ledger_gives_each_event_to_one_load_and_to_its_replays(spark, tmp_path):
@@ -91,48 +114,63 @@ def test_an_older_update_undoes_neither_a_newer_one_nor_a_removal(spark, tmp_pat
         return frame(spark, records, schemas.SONG_UPDATES)
 
     catalogue = maintenance.StoredCatalogue(spark, str(tmp_path))
-    catalogue.initialize(songs)
-    catalogue.merge(updates((1, 5, "s1", True, None), (2, 5, "s2", False, "New")), 1)
+    catalogue.initialize(songs, "first")
+    catalogue.merge(updates((1, 5, "s1", True, None), (2, 5, "s2", False, "New")))
     for _ in range(2):
-        catalogue.merge(updates((3, 4, "s1", False, "Old"), (4, 4, "s2", False, "Old"), (5, 1, "s4", False, "Ska")), 2)
+        catalogue.merge(updates((3, 4, "s1", False, "Old"), (4, 4, "s2", False, "Old"), (5, 1, "s4", False, "Ska")))
     expected = [("s2", "New", 2), ("s3", "Jazz", None), ("s4", "Ska", 5)]
     assert_rows(catalogue.read().select("song_id", "genre", "update_id"), expected)
 
 
 def test_a_refresh_writes_only_the_favorites_that_changed(spark, tmp_path, plays, songs):
     favorites = maintenance.StoredFavorites(spark, str(tmp_path))
-    favorites.refresh(plays, songs, 0)
-    favorites.refresh(plays, frame(spark, [("s1", None, None, "Rock", None), *example.SONGS[1:]], schemas.SONGS), 1)
+    favorites.refresh(plays, songs)
+    favorites.refresh(plays, frame(spark, [("s1", None, None, "Rock", None), *example.SONGS[1:]], schemas.SONGS))
     assert_rows(favorites.table.written_by(1), [("u1", "Rock", 2), ("u2", "Rock", 5), ("u5", "Rock", 1)])
     assert_rows(favorites.switched_in(1), [("u2", "Pop", 4, "Rock", 5), ("u5", "Pop", 1, "Rock", 1)])
 
 
 def test_song_stats_ignore_replays_and_copies_in_later_loads(spark, tmp_path, plays):
     stats = maintenance.StoredSongStats(spark, str(tmp_path))
-    stats.initialize(plays)
-    for load, events in [(1, [(1, 1, None)]), (1, [(1, 1, None)]), (2, [(1, 1, None), (2, 1, None)])]:
-        stats.merge(feed(spark, *events), load)
-    stats.initialize(plays)
+    stats.initialize(plays, "first")
+    for events in [[(1, 1, None)], [(1, 1, None)], [(1, 1, None), (2, 1, None)]]:
+        stats.merge(feed(spark, *events))
+    stats.initialize(plays.where(F.raise_error("the same log must not be read again").isNull()), "first")
     assert_rows(stats.read().where("song_id = 's1'"), [("s1", 8, 2, 60.0)])
 
 
-def test_a_backfill_rewrites_only_its_dates_and_survives_a_stop(spark, tmp_path, plays, monkeypatch):
+def test_a_backfill_rewrites_only_its_dates_and_survives_a_stop(spark, tmp_path, plays):
     daily = maintenance.StoredDailyActivity(spark, str(tmp_path))
-    daily.initialize(plays)
+    daily.initialize(plays, "first")
     files_before = set(tmp_path.glob("daily/*/*.parquet"))
     late = feed(spark, (1, 20, "2025-03-01 01:00:00"), (2, 20, "2025-03-19 12:00:00"))
 
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(maintenance.files, "touch", stop)
-        daily.backfill(late, 1)
-    daily.backfill(late, 1)
-    daily.backfill(feed(spark, (1, 20, "2025-03-01 01:00:00"), (3, 21, "2025-03-01 09:00:00")), 2)
-    daily.initialize(plays)
-    daily.backfill(late, 1)
+    with stopped_after(maintenance, "overwrite_partitions"):
+        daily.merge(late)
+    daily.merge(late)
+    daily.merge(feed(spark, (1, 20, "2025-03-01 01:00:00"), (3, 21, "2025-03-01 09:00:00")))
+    daily.initialize(plays, "first")
+    daily.merge(late)
 
     expected = [(date(2025, 3, 1), "u1", 4, 3, 2), (date(2025, 3, 19), "u1", 1, 0, 1)]
     assert_rows(daily.read().where("user_id = 'u1'"), expected)
     assert {path.parent.name for path in files_before if not path.exists()} == {"play_date=2025-03-01"}
+
+
+@pytest.mark.parametrize(
+    ("name", "stop"),
+    [
+        ("incremental_song_stats", (EventLedger, "take", 2)),
+        ("incremental_song_stats", (KeyedTable, "upsert", 3)),
+        ("late_play_backfill", (maintenance, "write_once", 2)),
+        ("catalogue_upsert", (KeyedTable, "upsert", 2)),
+        ("favorites_changed_by_updates", (KeyedTable, "upsert", 2)),
+        ("results_refresh_job", (KeyedTable, "upsert", 1)),
+    ],
+)
+def test_a_run_over_half_of_every_input_a_stop_and_a_run_over_all_equal_a_fresh_run(spark, tmp_path, name, stop):
+    query, whole, out = all_queries()[name], awkward.tables(), str(tmp_path / "out")
+    with stopped_after(*stop):
+        query(spark, write_tables(tmp_path, {table: rows[::2] for table, rows in whole.items()}), out)
+    result = query(spark, write_tables(tmp_path, whole), out)
+    assert_matches_sql(result.columns, ordered_rows(result), result_sql(query), tmp_path)
