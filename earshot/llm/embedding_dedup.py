@@ -49,7 +49,7 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
 def cells_to_visit(points: np.ndarray, pivots: np.ndarray, apart: np.ndarray, radius: float) -> pa.StructArray:
     """Each point's ``home`` and the ``cells`` that need it, for unit pivots that lie these distances ``apart``.
 
-    Of any two cells only one hosts the other's border points, so that each pair meets once. Parity shares that role out.
+    Of any two cells only one hosts the other's border points, so that each pair meets once. Parity decides which.
     """
     nearness, cells = points @ pivots.T, np.arange(len(pivots))
     home = nearness.argmax(axis=1)

@@ -96,14 +96,16 @@ def _words_outside(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.concat_arrays([_cut_chunk(texts[start:stop], spans[start:stop]) for start, stop in chunk_bounds(texts)])
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = WINDOW_WORDS, bucket_limit: int = BUCKET_LIMIT
+) -> DataFrame:
     """Cut from each ``text`` all words in a run of ``window`` words that also starts anywhere else.
 
     Words lie between ASCII white space and compare exactly. A removed word takes the space after it along; the rest
-    of the text stays as it was. Adds or replaces ``spans`` (the removed runs of words), ``n_words`` (before the cut) and
-    ``n_removed``. Other columns pass through. Every occurrence goes, so there is no tie to break, and occurrences may
-    overlap or lie in one document. Each row is a document whatever its id, so repeated rows remove each other. A null
-    text has no words and stays null, and an empty table stays empty.
+    of the text stays as it was. Adds or replaces ``spans`` (the removed runs of words), ``n_words`` (before the cut)
+    and ``n_removed``. Other columns pass through. Every occurrence goes, so there is no tie to break, and occurrences
+    may overlap or lie in one document, however long. Each row is a document whatever its id, so repeated rows remove
+    each other. A null text has no words and stays null, and an empty table stays empty.
     """
     cut = unused_name(docs, "_cut")
     outside = F.arrow_udf(_words_outside, "struct<text: string, n_words: long, n_removed: long>")

@@ -1,8 +1,8 @@
 """Removing every byte that lies in a long repeated string, found with suffix arrays.
 
 No single array spans the corpus. Suffixes are dealt out by the least q-gram of their first ``min_length`` bytes, on
-which suffixes that begin alike must agree. Each task sorts its share by bucket-pointer refinement (Schuermann and Stoye,
-"An incomplex algorithm for fast suffix array construction", 2007) and compares the neighbours in that order.
+which suffixes that begin alike must agree. Each task sorts its share by bucket-pointer refinement (Schuermann and
+Stoye, "An incomplex algorithm for fast suffix array construction", 2007) and compares the neighbours in that order.
 """
 
 from collections.abc import Iterator
@@ -130,10 +130,10 @@ def _bytes_outside(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def remove_repeated_bytes(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
     """Cut from each ``text`` all UTF-8 bytes in a string of ``min_length`` bytes that also starts anywhere else.
 
-    Adds or replaces ``spans`` (the removed runs), ``n_bytes``, ``n_removed`` and ``kept``, which is binary because a cut
-    may fall inside a character. Other columns pass through. Every occurrence goes, so there is no tie to break, and
-    occurrences may overlap or lie in one document but never cross two. Each row is a document whatever its id, so
-    repeated rows remove each other. A null text is an empty one, and an empty table stays empty.
+    Adds or replaces ``spans`` (the removed runs), ``n_bytes``, ``n_removed`` and ``kept``, which is binary because a
+    cut may fall inside a character. Other columns pass through. Every occurrence goes, so there is no tie to break.
+    Occurrences may overlap or lie in one document, however long, but never cross two. Each row is a document whatever
+    its id, so repeated rows remove each other. A null text is an empty one, and an empty table stays empty.
     """
     data = F.coalesce("text", F.lit("")).cast("binary")
     cut = F.arrow_udf(_bytes_outside, "binary")(F.when(F.size("spans") > 0, data), "spans")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for their own outputs and working columns.
-CLASHING = """_row _key _cut _source _law _draw _count _converted _rendered row node first spans kept score predicted shard
-    start n_removed n_words copy_no shuffle_key draw turns formatted digest good own a.b""".split()
+CLASHING = """_row _key _cut _source _law _draw _count _converted _rendered row node first spans kept score predicted
+    shard start n_removed n_words copy_no shuffle_key draw turns formatted digest good own a.b""".split()
 
 _SYLLABLES = "ka lo mi ne su ta ré ße an or th qu".split()
 _COMMON = "the of and to a in is it".split()

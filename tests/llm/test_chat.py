@@ -24,7 +24,8 @@ RECORDS = [
     ({"title": "no turns"}, None),
     ([1, 2], None),
 ]
-TRICKY = st.lists(st.sampled_from([*"\\[]</s>\n", "</s>", "<s>", "[INST]", "[/INST]", "[REPLY]", "[SAYS]"])).map("".join)
+FRAGMENTS = [*"\\[]</s>\n", "</s>", "<s>", "[INST]", "[/INST]", "[REPLY]", "[SAYS]"]
+TRICKY = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def converted(spark, records, **options):

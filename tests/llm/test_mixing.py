@@ -26,7 +26,8 @@ def test_rates_follow_the_temperature_or_the_given_weights(uneven):
         return dict(repetition_rates(uneven, **options).select("source", "rate").collect())
 
     assert rates() == pytest.approx({"web": 0.75, "books": 1.5, None: 3})
-    assert rates(weights={"books": 2, None: 1, "absent": 5}, epochs=2) == pytest.approx({"web": 0, "books": 7, None: 14})
+    weights = {"books": 2, None: 1, "absent": 5}
+    assert rates(weights=weights, epochs=2) == pytest.approx({"web": 0, "books": 7, None: 14})
     with pytest.raises(ValueError):
         rates(weights={"web": -1})
 
@@ -36,7 +37,8 @@ def test_the_mix_meets_its_targets_with_poisson_counts_in_a_shuffled_order(uneve
     assert Counter(row.source for row in mixed) == pytest.approx({"web": 12_000, "books": 6000, None: 3000}, rel=0.06)
     copies = np.bincount([row.doc_id for row in mixed], minlength=21_000)
     assert copies[16_000:20_000].var() == pytest.approx(1.5, rel=0.1)
-    assert bag((r.doc_id, r.copy_no) for r in mixed) == bag((i, n) for i, count in enumerate(copies) for n in range(count))
+    numbered = [(doc_id, number) for doc_id, count in enumerate(copies) for number in range(count)]
+    assert sorted((row.doc_id, row.copy_no) for row in mixed) == numbered
     assert abs(np.corrcoef(range(len(mixed)), [row.doc_id for row in mixed])[0, 1]) < 0.03
 
 

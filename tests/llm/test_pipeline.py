@@ -73,7 +73,8 @@ def test_both_kinds_of_held_out_document_are_recognised(spark, medium_dir):
 
 def test_held_out_labels_have_no_effect(spark, small_dir, tmp_path):
     flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) AS quality"
-    queries.read_table(spark, small_dir, "labels").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = queries.read_table(spark, small_dir, "labels").selectExpr("doc_id", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     queries.read_table(spark, small_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
-    before, after = (queries.quality_scores(spark, folder).select("doc_id", "score") for folder in (small_dir, tmp_path))
+    before, after = (queries.quality_scores(spark, path).select("doc_id", "score") for path in (small_dir, tmp_path))
     assert dict(after.collect()) == pytest.approx(dict(before.collect()))

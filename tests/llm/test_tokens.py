@@ -61,7 +61,7 @@ def test_the_lowest_bit_comes_first_and_wider_ids_are_refused():
         pack_ids(np.array([8]), 3)
 
 
-def test_token_files_hold_the_corpus_in_order_and_can_be_read_anywhere(spark, configured, vocabulary, plain_ids, tmp_path):
+def test_token_files_are_in_order_and_can_be_read_anywhere(spark, configured, vocabulary, plain_ids, tmp_path):
     rows, path = [*((i * 37 % 101, prose(i, i)) for i in range(100)), *odd_rows()], str(tmp_path / "tokens")
     with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_token_files(documents(spark, rows), path, vocabulary, block_ids=500)
