@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, with the operators of ``earshot.llm``.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that the
-one before it kept. All but the last return the columns of ``documents`` and drop any others. Nulls, ties and repeated
-rows are treated as each operator describes, texts of any length are used whole, and an empty table stays empty.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
+the one before it kept. All but the last return the columns of ``documents`` and drop any others. Nulls, ties and
+repeated rows are treated as each operator describes, texts of any length are used whole, and an empty table stays
+empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
