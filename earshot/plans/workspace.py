@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -26,6 +27,7 @@ _FRUGAL_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 _scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_step: ContextVar[list[DataFrame]] = ContextVar("made_in_step")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,6 +65,7 @@ def materialize(table: DataFrame) -> DataFrame:
     system, scratch = files.resolve(table.sparkSession, path)
     system.deleteOnExit(scratch)
     _scratch_folders[stored] = path
+    _made_in_step.get([]).append(stored)
     return stored
 
 
@@ -75,6 +78,18 @@ def release(*tables: DataFrame) -> None:
             system.cancelDeleteOnExit(scratch)
 
 
+def materialize_step(step: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what a step returns, and release every scratch table that the step made on the way."""
+    token = _made_in_step.set(made := [])
+    try:
+        result = step()
+    finally:
+        _made_in_step.reset(token)
+    stored = materialize(result)
+    release(*made)
+    return stored
+
+
 @contextmanager
 def frugal_scratch(spark: SparkSession) -> Iterator[None]:
     """Within the block, compress stored tables harder and drop each one's shuffle files as soon as it is written.

@@ -190,6 +190,19 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(workspace.shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_step_leaves_only_its_result_and_no_other_folder_is_ever_released(spark, tmp_path):
+    given, scratch = workspace.save_parquet(spark.range(5), str(tmp_path)), []
+
+    def step():
+        scratch.extend((copy := workspace.materialize(given)).inputFiles())
+        return copy
+
+    result = workspace.materialize_step(step)
+    workspace.release(given)
+    assert given.count() == result.count() == 5
+    assert scratch and not any(workspace.files.exists(spark, path) for path in scratch)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
