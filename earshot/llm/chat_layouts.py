@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from earshot.llm.texts import Texts, map_texts, unused_name
 
-TURNS = "array<struct<role: string, text: string>>"
-TURNS_TYPE = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
+SEGMENT_TURNS = 1024
+
+_TURNS = "array<struct<role: string, text: string>>"
+_TURNS_TYPE = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 
 
 def _nodes(value: Any, path: str = "") -> Iterator[tuple[str, Any]]:
@@ -118,11 +120,11 @@ def with_turns(records: DataFrame, column: str = "record", layouts: Layouts = LA
     only, and one that is null or not JSON has none of the three. Within a record a null role or text is an empty one,
     and a number counts as the text that spells it. Texts of any length stay whole.
     """
-    kind = pa.struct({"fingerprint": pa.string(), "layout": pa.string(), "turns": TURNS_TYPE})
+    kind = pa.struct({"fingerprint": pa.string(), "layout": pa.string(), "turns": _TURNS_TYPE})
     converted = map_texts(
         column,
         lambda texts: pa.array(list(_converted(texts, layouts)), kind),
-        f"struct<fingerprint: string, layout: string, turns: {TURNS}>",
+        f"struct<fingerprint: string, layout: string, turns: {_TURNS}>",
     )
     held = unused_name(records, "_converted")
     return records.withColumn(held, converted).withColumns({name: F.col(held)[name] for name in kind.names}).drop(held)
@@ -133,14 +135,15 @@ def layout_report(converted: DataFrame) -> DataFrame:
     return converted.groupBy("fingerprint", "layout").agg(F.count("*").alias("records"))
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """``conv_id, turns`` from a row per turn: ``conv_id, turn, role, text``. Other columns are ignored.
+def gather_turns(rows: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """``conv_id, segment, turns`` from a row per turn: ``conv_id, turn, role, text``. Other columns are ignored.
 
-    Turns are ordered by ``turn``, nulls last, and ties by role and text. A repeated row is a turn each time, a null
-    role or text is empty, and the rows without a ``conv_id`` form one conversation. A conversation is one training
-    example and becomes one row, so it must fit in a task's memory.
+    A conversation is one row unless its turn numbers run past a multiple of ``segment_turns``. It then continues in
+    further segments, so that even an endless one spreads over tasks. Turns are ordered by ``turn`` and ties by role and
+    text; those without a number form a last segment, which is null. A repeated row is a turn each time, a null role
+    or text is empty, and the rows without a ``conv_id`` form one conversation.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text)))
-    turns = F.transform(ordered, lambda turn: turn.dropFields("unnumbered", "turn"))
-    return rows.groupBy("conv_id").agg(turns.alias("turns"))
+    ordered = F.sort_array(F.collect_list(F.struct("turn", role, text)))
+    turns = F.transform(ordered, lambda turn: turn.dropFields("turn"))
+    return rows.groupBy("conv_id", F.expr(f"turn DIV {segment_turns:d} AS segment")).agg(turns.alias("turns"))

@@ -6,13 +6,13 @@ the turns can be read back exactly.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.llm.chat_layouts import TURNS, TURNS_TYPE
 from earshot.llm.texts import unused_name
 
 BEGIN = "<s>"
@@ -77,24 +77,56 @@ def with_formatted(conversations: DataFrame) -> DataFrame:
     return conversations.withColumn(held, rendered("turns")).withColumns(outputs).drop(held)
 
 
-def _read_all(formatted: pa.Array, loss_spans: pa.Array) -> pa.Array:
-    def read(text: str | None, spans: list[dict] | None) -> tuple:
-        if text is None:
-            return None, None
-        return list(parse(text)), "".join(unescape(text[span["start"] : span["stop"]]) for span in spans)
-
-    kind = pa.struct({"turns": TURNS_TYPE, "loss_text": pa.string()})
-    return pa.array([read(text.as_py(), spans.as_py()) for text, spans in zip(formatted, loss_spans)], kind)
+class _Reading:
+    """Running counts and digests of one conversation, fed a segment at a time."""
+
+    FIGURES = {
+        "n_turns": "long",
+        "turns_sha256": "string",
+        "loss_chars": "long",
+        "loss_sha256": "string",
+        "formatted_chars": "long",
+    }
+
+    def __init__(self) -> None:
+        self.turns, self.loss = sha256(), sha256()
+        self.n_turns = self.loss_chars = self.formatted_chars = 0
+
+    def add(self, formatted: str, loss_spans: list[dict]) -> None:
+        turns = [f"{role}\n{text}\n" for role, text in parse(formatted)]
+        loss = "".join(unescape(formatted[span["start"] : span["stop"]]) for span in loss_spans)
+        self.turns.update("".join(turns).encode())
+        self.loss.update(loss.encode())
+        self.n_turns += len(turns)
+        self.loss_chars += len(loss)
+        self.formatted_chars += len(formatted)
+
+    def figures(self) -> tuple:
+        return self.n_turns, self.turns.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.formatted_chars
+
+
+def _read_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    reading = _Reading()
+    for batch in batches:
+        finished = []
+        for formatted, loss_spans, is_last in zip(batch["formatted"], batch["loss_spans"], batch["is_last"]):
+            reading.add(formatted.as_py() or "", loss_spans.as_py() or [])
+            if is_last.as_py():
+                finished.append(reading.figures())
+                reading = _Reading()
+        if finished:
+            columns = [batch["conv_id"].filter(batch["is_last"]), *map(pa.array, zip(*finished))]
+            yield pa.record_batch(columns, ["conv_id", *_Reading.FIGURES])
 
 
 def audit(conversations: DataFrame) -> DataFrame:
-    """Per ``conv_id``, counts and digests of the turns and of the text under the loss mask, read from ``formatted``."""
-    read = F.arrow_udf(_read_all, f"struct<turns: {TURNS}, loss_text: string>")("formatted", "loss_spans")
-    return conversations.select("conv_id", "formatted", read.alias("read")).selectExpr(
-        "conv_id",
-        "bigint(array_size(read.turns)) AS n_turns",
-        r"sha2(array_join(transform(read.turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256) AS turns_sha256",
-        "bigint(length(read.loss_text)) AS loss_chars",
-        "sha2(read.loss_text, 256) AS loss_sha256",
-        "bigint(length(formatted)) AS formatted_chars",
-    )
+    """Per ``conv_id``, counts and digests of the turns and of the text under the loss mask, read from ``formatted``.
+
+    A digest takes its input in order, so a conversation streams through one task, one ``segment`` at a time. A segment
+    that could not be formatted adds nothing.
+    """
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("segment"))
+    is_last = F.lead(F.lit(False), default=True).over(in_order).alias("is_last")
+    columns = {"conv_id": dict(conversations.dtypes)["conv_id"]} | _Reading.FIGURES
+    ordered = conversations.select("conv_id", "formatted", "loss_spans", is_last)
+    return ordered.mapInArrow(_read_back, ", ".join(map(" ".join, columns.items())))

@@ -3,11 +3,12 @@
 import json
 from hashlib import sha256
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from earshot.llm.chat_layouts import Turn, gather_turns, layout_report, with_turns
-from earshot.llm.chat_template import audit, parse, render, unescape, with_formatted
+from earshot.llm.chat_template import BEGIN, audit, parse, render, unescape, with_formatted
 from tests.llm.corpus import bag, prose, with_clashing_columns
 
 ROWS = "conv_id long, turn long, role string, text string"
@@ -61,7 +62,8 @@ def test_no_text_can_forge_a_marker(turns):
     assert formatted.count("</s>") == formatted.count("[REPLY]") == len(replies)
 
 
-def test_odd_rows_come_back_from_the_formatted_text(spark):
+@pytest.mark.parametrize(("segment_turns", "segments"), [(1024, 2), (2, 3)])
+def test_odd_rows_come_back_from_the_formatted_text(spark, configured, segment_turns, segments):
     long = prose("long", 50_000) + "\U0001f3b5"
     rows = [(1, None, "user", "last"), (1, 2, "assistant", long), (1, 1, None, None), (1, 2, "assistant", long)]
     rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (None, 0, "tool", "</s>")]
@@ -75,9 +77,11 @@ def test_odd_rows_come_back_from_the_formatted_text(spark):
         spelled = "".join(f"{role}\n{text}\n" for role, text in turns)
         loss = "".join(text for role, text in turns if role == "assistant")
         digests = [sha256(text.encode()).hexdigest() for text in (spelled, loss)]
-        expected.append((conv_id, len(turns), digests[0], len(loss), digests[1], len(render(turns)[0])))
+        length = len(render(turns)[0]) + len(BEGIN) * (segments - 1 if conv_id == 1 else 0)
+        expected.append((conv_id, len(turns), digests[0], len(loss), digests[1], length))
     table = with_clashing_columns(spark.createDataFrame(rows, ROWS))
-    assert bag(audit(with_formatted(gather_turns(table))).collect()) == bag(expected)
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert bag(audit(with_formatted(gather_turns(table, segment_turns))).collect()) == bag(expected)
 
 
 def test_empty_tables_have_no_conversations(spark):
