@@ -1,5 +1,7 @@
 """NumPy steps that several operators take inside their tasks: hashing, ragged ranges, runs and small graphs."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -70,6 +72,12 @@ def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def rows_of(matrix: np.ndarray) -> Iterator[list]:
+    """A matrix's rows as Python values, of which only a block exists at a time."""
+    for start in range(0, len(matrix), CACHE_BLOCK):
+        yield from matrix[start : start + CACHE_BLOCK].tolist()
+
+
 def spanning_links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect what the given ones do, but one per node at most: to the smallest node that it reaches."""
     nodes, ends = np.unique(np.concatenate([first, second]), return_inverse=True)

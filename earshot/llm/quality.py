@@ -75,7 +75,7 @@ def text_statistics(texts: Texts) -> np.ndarray:
 
 
 class _Gaussian:
-    """One class. Its Cholesky factor is inverted once, so that scoring is a single matrix product."""
+    """One class. Its Cholesky factor is inverted once, so that scoring solves no equations."""
 
     def __init__(self, mean: np.ndarray, covariance: np.ndarray):
         factor = np.linalg.cholesky(covariance)
@@ -83,7 +83,9 @@ class _Gaussian:
         self.half_log_determinant = np.log(np.diag(factor)).sum()
 
     def log_density(self, points: np.ndarray) -> np.ndarray:
-        squared_mahalanobis = np.square((points - self.mean) @ self.whitening).sum(axis=1)
+        # Unlike a library's matrix product, these sums round a row the same way wherever it lies in its batch.
+        whitened = sum(map(np.outer, self.whitening, (points - self.mean).T))
+        squared_mahalanobis = sum(np.square(whitened))
         return -squared_mahalanobis / 2 - self.half_log_determinant
 
 

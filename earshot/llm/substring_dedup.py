@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.anchors import Anchors
-from earshot.llm.arrays import equal_runs, offsets_of, owners_of, ranges, stretch_sums, window_hashes
+from earshot.llm.arrays import equal_runs, offsets_of, owners_of, ranges, rows_of, stretch_sums, window_hashes
 from earshot.llm.repeats import BUCKET_LIMIT, Excerpt, with_repeated_spans
 from earshot.llm.texts import Texts, Words, chunk_bounds, unused_name
 
@@ -51,7 +51,7 @@ class BlockAnchorFinder:
 
         words = text.split()
         spaced, at = b" ".join(words), list(accumulate((len(word) + 1 for word in words), initial=0))
-        for hit, first, windows in np.column_stack([positions, firsts, counts])[hits & (counts > 0)].tolist():
+        for hit, first, windows in rows_of(np.column_stack([positions, firsts, counts])[hits & (counts > 0)]):
             content = spaced[at[first] : at[first + windows + self.window - 1] - 1]
             key = spaced[at[hit] : at[hit + self.block] - 1]
             yield Excerpt(content, key, hit - first, first, windows, hit % self.block == 0)

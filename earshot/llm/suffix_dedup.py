@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.anchors import Anchors
-from earshot.llm.arrays import CACHE_BLOCK, equal_runs, mix, owners_of, ranges, window_hashes
+from earshot.llm.arrays import CACHE_BLOCK, equal_runs, mix, owners_of, ranges, rows_of, window_hashes
 from earshot.llm.repeats import BUCKET_LIMIT, Excerpt, with_repeated_spans
 from earshot.llm.texts import Texts
 
@@ -97,7 +97,7 @@ class SuffixArrayFinder:
     def excerpts(self, text: bytes, positions: np.ndarray, hits: np.ndarray) -> Iterator[Excerpt]:
         firsts, places, _ = self._least_grams(np.frombuffer(text, np.uint8))
         runs = np.column_stack([firsts, np.diff(firsts, append=len(text) - self.window + 1), places])
-        for first, windows, place in runs[np.searchsorted(places, positions[hits])].tolist():
+        for first, windows, place in rows_of(runs[np.searchsorted(places, positions[hits])]):
             content, key = text[first : first + windows + self.window - 1], text[place : place + self.gram]
             yield Excerpt(content, key, place - first, first, windows, True)
 

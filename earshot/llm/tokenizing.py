@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from earshot.llm.arrays import offsets_of, ranges, stretch_sums
-from earshot.llm.texts import Texts, is_space
+from earshot.llm.texts import Texts, chunk_bounds, is_space
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
@@ -24,7 +24,7 @@ END_ID = 0
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 12 << 20
-_PIECES_PER_CALL = 2048
+_BYTES_PER_CALL = 1 << 18
 
 
 def _allows_cuts(tokenizer: Tokenizer) -> bool:
@@ -69,9 +69,8 @@ class _Encoder:
 
     def _learn(self, pieces: pa.Array) -> None:
         ids, counts = [self.ids], [self.counts]
-        step = _PIECES_PER_CALL if self.allows_cuts else 1
-        for start in range(0, len(pieces), step):
-            words = [piece.decode(errors="replace") for piece in pieces[start : start + step].to_numpy(False)]
+        for start, stop in chunk_bounds(pieces, _BYTES_PER_CALL):
+            words = [piece.decode(errors="replace") for piece in pieces[start:stop].to_numpy(False)]
             encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, ID_TYPE))
             counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)))
