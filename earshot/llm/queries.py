@@ -1,8 +1,11 @@
 """Ready-made corpus queries: functions of ``(spark, data_dir)`` over ``<data_dir>/<table>.parquet``.
 
-Each applies one operator to a whole table and reports digests of its outputs, by which runs can be compared.
+Each applies one operator to a whole table and reports digests of its outputs, by which runs can be compared. Where
+plain SQL can state a result, that statement stands beside the query.
 """
 
+from string import ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,13 @@ from earshot.llm.suffix_dedup import remove_repeated_bytes
 from earshot.llm.tokenizing import Vocabulary
 from earshot.plans.workspace import output_folder
 
+_WORDS = r"""(SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^ \t-\r]+') AS words FROM documents)"""
+
+# Follows a table of ``links(a, b)`` that holds each link in both directions, and one from every linked id to itself.
+_COMPONENTS = """
+    reached(id, other) AS (FROM links WHERE b <= a UNION SELECT a, other FROM links JOIN reached ON b = id),
+    components AS (SELECT id, min(other) AS smallest FROM reached GROUP BY id)"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -59,6 +69,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), threshold=0.85)
 
 
+NEAR_DUPLICATE_DOCUMENTS_SQL = f"""
+    WITH RECURSIVE shingles AS (
+        SELECT DISTINCT doc_id, translate(array_to_string(words[i:i + 4], ' '), '{ascii_uppercase}',
+                                          '{ascii_uppercase.lower()}') AS shingle
+        FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 4, 1))) AS i FROM {_WORDS} WHERE words <> [])),
+    sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+    links AS (
+        SELECT x.doc_id AS a, y.doc_id AS b FROM sized AS x JOIN sized AS y USING (shingle)
+        GROUP BY a, b, x.n, y.n HAVING 100 * count(*) >= 85 * (x.n + y.n - count(*))),
+    {_COMPONENTS}
+    SELECT doc_id, count(shingle) AS n_shingles, coalesce(smallest, doc_id) AS component_id,
+           doc_id = component_id AS kept
+    FROM documents LEFT JOIN shingles USING (doc_id) LEFT JOIN components ON id = doc_id GROUP BY doc_id, smallest"""
+
+
 def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses, and a digest of what it keeps, when repeated strings of 400 bytes are removed."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
@@ -73,6 +98,33 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = f"""
+    WITH places AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS i FROM {_WORDS}),
+    windows AS (
+        SELECT doc_id, i, string_agg(word, ' ') OVER ahead AS passage FROM places
+        WINDOW ahead AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+        QUALIFY count(*) OVER ahead = 35),
+    removed AS (
+        SELECT DISTINCT doc_id, unnest(range(first, first + 35)) AS i, true AS gone
+        FROM (SELECT doc_id, i AS first FROM windows QUALIFY count(*) OVER (PARTITION BY passage) > 1))
+    SELECT doc_id, count(word) AS n_words, count(gone) AS n_removed,
+           sha256(coalesce(string_agg(word, ' ' ORDER BY i) FILTER (gone IS NULL), '')) AS kept_sha256
+    FROM documents LEFT JOIN places USING (doc_id) LEFT JOIN removed USING (doc_id, i) GROUP BY doc_id"""
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's group and number of direct links, where a link is a cosine of at least 0.9."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
+NEAR_DUPLICATE_EMBEDDINGS_SQL = f"""
+    WITH RECURSIVE usable AS MATERIALIZED (
+        SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+        WHERE list_bool_and([isfinite(x) IS TRUE FOR x IN embedding]) AND list_bool_or([x <> 0 FOR x IN embedding])),
+    links AS (
+        SELECT x.vec_id AS a, y.vec_id AS b
+        FROM usable AS x JOIN usable AS y ON list_cosine_similarity(x.vector, y.vector) >= 0.9),
+    {_COMPONENTS}
+    SELECT vec_id, count(*) FILTER (a <> b) AS n_links, coalesce(smallest, vec_id) AS component_id,
+           vec_id = component_id AS kept
+    FROM embeddings LEFT JOIN links ON a = vec_id LEFT JOIN components ON id = vec_id GROUP BY vec_id, smallest"""

@@ -2,13 +2,15 @@
 
 from hashlib import sha256
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from earshot.llm import queries
 from earshot.plans.workspace import materialize
 from tests.llm.brute_force import covered, jaccard_links, shingles_of, smallest_reachable, spans_of, words_of
-from tests.llm.corpus import bag, documents, odd_rows
+from tests.llm.corpus import documents, odd_rows
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +67,25 @@ def test_repeat_reports_equal_brute_force(spark, small_dir, sample):
     assert sorted(queries.repeated_passages(spark, small_dir).collect()) == expected
 
 
+def assert_equals_sql(spark, query, statement, folder, table):
+    connection = duckdb.connect()
+    connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+    found, expected = query(spark, folder), connection.sql(statement)
+    assert (found.columns, sorted(found.collect())) == (list(expected.columns), sorted(expected.fetchall()))
+
+
+@pytest.mark.parametrize("name", ["near_duplicate_documents", "repeated_passages"])
+def test_document_queries_equal_their_sql(spark, medium_dir, name):
+    assert_equals_sql(spark, getattr(queries, name), getattr(queries, f"{name.upper()}_SQL"), medium_dir, "documents")
+
+
+def test_the_embedding_query_equals_its_sql_where_vectors_are_close(spark, small_dir, tmp_path):
+    short = queries.read_table(spark, small_dir, "embeddings").selectExpr("vec_id", "slice(embedding, 1, 6) embedding")
+    pq.write_table(short.toArrow(), tmp_path / "embeddings.parquet")
+    query, statement = queries.near_duplicate_embeddings, queries.NEAR_DUPLICATE_EMBEDDINGS_SQL
+    assert_equals_sql(spark, query, statement, tmp_path, "embeddings")
+
+
 def test_both_kinds_of_held_out_document_are_recognised(spark, medium_dir):
     scored = queries.quality_scores(spark, medium_dir).join(queries.read_table(spark, medium_dir, "labels"), "doc_id")
     accepted = dict(scored.where("held_out").groupBy("quality").avg("predicted").collect())
