@@ -6,6 +6,8 @@ repeated rows are treated as each operator describes, texts of any length are us
 empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from earshot.llm.quality import keep_good
 from earshot.llm.queries import read_table, trained_quality_model
 from earshot.llm.substring_dedup import remove_repeated_passages
 from earshot.llm.tokenizing import Vocabulary
-from earshot.plans.workspace import materialize, release
+from earshot.plans.workspace import frugal_scratch, materialize_step, release
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -62,7 +64,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
-        release(previous)
+    with frugal_scratch(spark):
+        for _, stage in STAGES:
+            previous, docs = docs, materialize_step(partial(stage, spark, docs, sf_dir))
+            release(previous)
     return docs
