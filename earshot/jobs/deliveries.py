@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot import schemas
+from earshot.functions.names import column_named
 from earshot.functions.times import date_of
 from earshot.operators.log_files import file_report, header_names, records_by_name, validate_records
 from earshot.plans.skew import lookup
@@ -81,7 +82,7 @@ def load_csv_by_name(spark: SparkSession, path: str, schema: StructType | None =
         text = loaded.records.drop("file_path", "line_no")
     if schema is None:
         return text
-    present = {name: text[index] for index, name in enumerate(text.columns)}
+    present = {name: column_named(name) for name in text.columns}
     return text.select(*[present.get(one.name, F.lit(None)).try_cast(one.dataType).alias(one.name) for one in schema])
 
 

@@ -20,7 +20,7 @@ from earshot.plans.workspace import materialize, materialize_measured, release,
 _OVERALL = -1
 
 
-def song_groups(moves: DataFrame, rounds: int = 3) -> DataFrame:
+def song_groups(moves: DataFrame, steps: int = 3) -> DataFrame:
     """A ``group_id`` for each song in a move, by label propagation.
 
     Each song starts alone and then repeatedly joins the group that it shares the most moves with. Its present group
@@ -31,7 +31,7 @@ def song_groups(moves: DataFrame, rounds: int = 3) -> DataFrame:
     edges = materialize(links.unionByName(loops))
     groups = materialize(loops.select("song_id", _own_group()))
     with repeated_lookup(edges, groups, "song_id") as edges_with:
-        for _ in range(rounds):
+        for _ in range(steps):
             votes = edges_with(groups).groupBy("neighbour", "group_id").agg(F.sum("move_count").alias("votes"))
             winner = F.expr("max(struct(votes, group_id)).group_id AS group_id")
             previous, groups = groups, materialize(votes.groupBy(F.col("neighbour").alias("song_id")).agg(winner))

@@ -6,6 +6,7 @@ apply when the other side comes straight from an aggregate, as most of ours do.
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -14,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-SALT = "_salt"
+from earshot.functions.names import column_named
+
+SALT = "_salt_of_hot_key"
 
 # The sample for hot keys aims at some hundreds of rows per shuffle partition. Its floor allows for overestimates.
 _SAMPLED_BYTES_PER_PARTITION = 2000
@@ -105,7 +108,7 @@ def salted(rows: DataFrame, slices: Column) -> DataFrame:
     sends every row where the first attempt did. Exact copies stay as spread out as their input partitions were.
     """
     # Sums of doubles can differ in their last bit between attempts.
-    exact = [name for name, kind in rows.dtypes if kind != "double" and not kind.startswith(("array", "map"))]
+    exact = [column_named(name) for name, kind in rows.dtypes if not re.search("double|array<|map<", kind)]
     return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *exact), slices))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from earshot.functions.csv_text import field_at, split_fields
+from earshot.functions.names import column_named
 from earshot.plans.workspace import run_together
 from earshot.sources import files
 
@@ -111,7 +112,7 @@ def read_saved(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 def export_csv(table: DataFrame, path: str) -> bool:
     """``write_csv``, returning whether any value spans lines, which decides how the files can be read."""
-    text = F.concat_ws("", *[table[index] for index, (_, kind) in enumerate(table.dtypes) if kind == "string"])
+    text = F.concat_ws("", *[column_named(name) for name, kind in table.dtypes if kind == "string"])
     observation = Observation()
     write_csv(table.observe(observation, F.max(text.contains("\n") | text.contains("\r")).alias("spans")), path)
     return bool(observation.get["spans"])

@@ -73,7 +73,7 @@ def test_parts_with_different_headers_fail_unless_read_by_name(spark, tmp_path,
 
 
 def test_a_single_file_is_read_by_name_whatever_it_is_called(spark, tmp_path):
-    path = write_file(tmp_path / "export.txt", "song_id,user_id", "s1,u1")
+    path = write_file(tmp_path / "export.txt", "song_id,user_id,app.version", "s1,u1,7")
     assert_rows(load_csv_by_name(spark, path, schemas.PLAYS), [("u1", "s1", None, None)])
 
 
