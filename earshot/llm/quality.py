@@ -147,10 +147,10 @@ def fit_quality_model(
     def as_lists(texts: Texts) -> pa.Array:
         return list_array(text_statistics(texts).ravel(), np.full(len(texts), len(STATISTICS)))
 
-    verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("good"))
+    shares = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("good"))
     sums = (
         docs.select("doc_id", map_texts("text", as_lists, "array<double>").alias("statistics"))
-        .join(verdicts, "doc_id")
+        .join(shares, "doc_id")
         .select("statistics", "good")
         .mapInArrow(_class_moments, "cell long, value double")
         .groupBy("cell")

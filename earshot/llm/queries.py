@@ -58,7 +58,7 @@ def trained_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score and verdict, and whether it was held out from training."""
+    """Every document's quality score and predicted label, and whether it was held out from training."""
     docs = read_table(spark, data_dir, "documents")
     scored = quality.with_quality(docs, trained_quality_model(spark, docs, data_dir))
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")

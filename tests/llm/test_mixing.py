@@ -50,7 +50,7 @@ def test_draws_depend_on_the_seed_but_not_on_the_plan(uneven, configured):
     assert bag(mix_sources(uneven, rates, seed=1).collect()) != first
 
 
-def test_odd_rows_are_all_drawn_and_repeated_ones_alike(spark):
+def test_odd_rows_are_all_drawn_and_repeated_ones_alike(spark, without_broadcasts):
     docs = documents(spark, odd_rows())
     mixed = mix_sources(docs, repetition_rates(docs, temperature=1, epochs=15))
     assert mixed.columns == docs.columns
