@@ -109,15 +109,22 @@ def _compared(excerpts: DataFrame, finder: RepeatFinder, size: int) -> DataFrame
     return grouped.applyInArrow(lambda table: _unique_windows(table, finder), "row long, start long, windows long")
 
 
+def _merged(excerpts: DataFrame) -> DataFrame:
+    """One row for equal excerpts, which need no answer since they repeat each other."""
+    asks = F.when(F.count("*") == 1, F.min("row")).alias("row")
+    return excerpts.groupBy("bucket", "content", "anchor", "windows").agg(asks, F.min("start").alias("start"))
+
+
 def _divided(excerpts: DataFrame, finder: RepeatFinder, span: int) -> DataFrame:
-    """Divide excerpts into parts of ``span`` anchor offsets. What all windows of a part share is its new anchor."""
+    """Divide distinct excerpts into parts of ``span`` anchor offsets. What a part's windows share is its new anchor."""
     anchor = F.col("anchor") - F.col("part") * span
     first = F.greatest(anchor - span + 1, F.lit(0))
     windows = F.least(anchor + 1, "windows") - first
     key = finder.cut(F.col("content"), anchor, F.lit(finder.window - span + 1))
-    return (
-        excerpts.selectExpr("*", f"explode(sequence((anchor - windows + 1) div {span}, anchor div {span})) AS part")
-        .select(
+    numbers = F.expr(f"sequence((anchor - windows + 1) div {span}, anchor div {span})")
+    parts = _merged(excerpts).withColumn("part", F.explode(numbers))
+    return _merged(
+        parts.select(
             F.xxhash64("bucket", "part", key).alias("bucket"),
             finder.cut(F.col("content"), first, windows + finder.window - 1).alias("content"),
             (anchor - first).alias("anchor"),
@@ -125,8 +132,6 @@ def _divided(excerpts: DataFrame, finder: RepeatFinder, span: int) -> DataFrame:
             "row",
             (F.col("start") + first).alias("start"),
         )
-        .groupBy("bucket", "content", "anchor", "windows")
-        .agg(F.when(F.count("*") == 1, F.min("row")).alias("row"), F.min("start").alias("start"))
     )
 
 
@@ -136,7 +141,7 @@ def _stored_with_size(excerpts: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _stretches(excerpts: DataFrame, finder: RepeatFinder, bucket_limit: int) -> list[DataFrame]:
-    """Stored tables of ``row, start, windows``. A window lies in two stretches if it is unique, in one if it repeats."""
+    """Stored tables of ``row, start, windows``. An owned window lies in a second stretch only if it is unique."""
     found, span = [], finder.span
     stored, size = _stored_with_size(excerpts)
     while stored is not None:
@@ -172,7 +177,7 @@ def _spans(stretches: DataFrame, window: int) -> DataFrame:
 
 
 def with_repeated_spans(docs: DataFrame, finder: RepeatFinder, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
-    """Add or replace ``spans``: the maximal runs of symbols, from ``start`` up to ``stop``, that repeated windows cover.
+    """Add or replace ``spans``: the maximal runs, from ``start`` up to ``stop``, that repeated windows cover.
 
     The documents are first stored with a number each, so the three passes over them agree whatever their ids are.
     ``bucket_limit`` only steers how work is divided.
