@@ -79,6 +79,8 @@ class ListenerStore:
 
     def erase(self, requests: DataFrame) -> ErasureReport:
         """Remove every ``user_id`` in ``requests``. Null, unknown and already erased ones change nothing."""
+        if not self._buckets():
+            raise FileNotFoundError(f"{self.root} holds no stored log to erase listeners from")
         if (stopped := self.publications.unfinished()) is not None:
             self._publish()
             self.publications.close(stopped)
