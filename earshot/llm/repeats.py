@@ -9,6 +9,7 @@ Step 3 reports the windows that are unique rather than those that repeat. A uniq
 excerpt carries along, so nothing is ever joined back to a large group of copies.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple, Protocol
@@ -151,7 +152,7 @@ def _stretches(excerpts: DataFrame, finder: RepeatFinder, bucket_limit: int) ->
             excerpts.groupBy("bucket").count().where(F.col("count") > bucket_limit).select("bucket"), n=F.count("*")
         )
         if measured["n"] and (span > 1 or not found):
-            span = max(span // 16, 1)
+            span = math.isqrt(span) if span > 4 else 1
             stored, size = _stored_with_size(_divided(lookup(excerpts, crowded, "bucket", "left_semi"), finder, span))
             excerpts = lookup(excerpts, crowded, "bucket", "left_anti")
         found.append(materialize(_compared(excerpts, finder, level_size).unionByName(owned)))
