@@ -136,28 +136,22 @@ def _divided(excerpts: DataFrame, finder: RepeatFinder, span: int) -> DataFrame:
     )
 
 
-def _stored_with_size(excerpts: DataFrame) -> tuple[DataFrame, int]:
-    stored, measured = materialize_measured(excerpts, size=F.sum(F.octet_length("content")))
-    return stored, measured["size"] or 0
-
-
-def _stretches(excerpts: DataFrame, finder: RepeatFinder, bucket_limit: int) -> list[DataFrame]:
+def _stretches(excerpts: DataFrame, finder: RepeatFinder, span: int, bucket_limit: int) -> list[DataFrame]:
     """Stored tables of ``row, start, windows``. An owned window lies in a second stretch only if it is unique."""
-    found, span = [], finder.span
-    stored, size = _stored_with_size(excerpts)
-    while stored is not None:
-        level, owned = stored, stored.where("bucket IS NULL").select("row", "start", "windows")
-        excerpts, stored, level_size = level.where("bucket IS NOT NULL"), None, size
-        crowded, measured = materialize_measured(
-            excerpts.groupBy("bucket").count().where(F.col("count") > bucket_limit).select("bucket"), n=F.count("*")
-        )
-        if measured["n"] and (span > 1 or not found):
-            span = math.isqrt(span) if span > 4 else 1
-            stored, size = _stored_with_size(_divided(lookup(excerpts, crowded, "bucket", "left_semi"), finder, span))
-            excerpts = lookup(excerpts, crowded, "bucket", "left_anti")
-        found.append(materialize(_compared(excerpts, finder, level_size).unionByName(owned)))
-        release(level, crowded)
-    return found
+    stored, measured = materialize_measured(excerpts, size=F.zeroifnull(F.sum(F.octet_length("content"))))
+    owned = stored.where("bucket IS NULL").select("row", "start", "windows")
+    excerpts, finer = stored.where("bucket IS NOT NULL"), []
+    crowded, counted = materialize_measured(
+        excerpts.groupBy("bucket").count().where(F.col("count") > bucket_limit).select("bucket"), n=F.count("*")
+    )
+    if counted["n"]:
+        span = math.isqrt(span) if span > 4 else 1
+        parts = _divided(lookup(excerpts, crowded, "bucket", "left_semi"), finder, span)
+        finer = _stretches(parts, finder, span, bucket_limit)
+        excerpts = lookup(excerpts, crowded, "bucket", "left_anti")
+    found = materialize(_compared(excerpts, finder, measured["size"]).unionByName(owned))
+    release(stored, crowded)
+    return [found, *finer]
 
 
 def _spans(stretches: DataFrame, window: int) -> DataFrame:
@@ -183,6 +177,8 @@ def with_repeated_spans(docs: DataFrame, finder: RepeatFinder, bucket_limit: int
     The documents are first stored with a number each, so the three passes over them agree whatever their ids are.
     ``bucket_limit`` only steers how work is divided.
     """
+    if bucket_limit < 1:
+        raise ValueError(f"a bucket must be allowed at least one excerpt, got {bucket_limit}")
 
     def cut_excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_excerpts_of(chunk, finder) for chunk in in_chunks(batches, _COMPARED_BYTES))
@@ -194,7 +190,7 @@ def with_repeated_spans(docs: DataFrame, finder: RepeatFinder, bucket_limit: int
         corpus = numbered.select(F.col(row).alias("row"), "text")
         marks = materialize(shared_anchors(corpus, finder.anchors, (measured["size"] or 0) // finder.bytes_per_anchor))
         excerpts = corpus.join(marks.hint("shuffle_hash"), "row").mapInArrow(cut_excerpts, _EXCERPTS)
-        stretches = _stretches(excerpts, finder, bucket_limit)
+        stretches = _stretches(excerpts, finder, finder.span, bucket_limit)
         spans = materialize(_spans(reduce(DataFrame.unionByName, stretches), finder.window).toDF(row, "spans"))
         release(marks, *stretches)
     joined = numbered.join(spans.hint("shuffle_hash"), row, "left")
