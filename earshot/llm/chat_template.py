@@ -119,14 +119,18 @@ def _read_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["conv_id", *_Reading.FIGURES])
 
 
-def audit(conversations: DataFrame) -> DataFrame:
+def in_reading_order(segments: DataFrame) -> DataFrame:
+    """Bring each conversation's segments together in order, and add ``is_last``. Row-wise steps keep that order."""
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("segment"))
+    return segments.withColumn("is_last", F.lead(F.lit(False), default=True).over(in_order))
+
+
+def audit(segments: DataFrame) -> DataFrame:
     """Per ``conv_id``, counts and digests of the turns and of the text under the loss mask, read from ``formatted``.
 
-    A digest takes its input in order, so a conversation streams through one task, one ``segment`` at a time. A segment
-    that could not be formatted adds nothing.
+    The segments must be ``in_reading_order``, since a conversation streams through its digests one segment at a time.
+    A segment that could not be formatted adds nothing.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("segment"))
-    is_last = F.lead(F.lit(False), default=True).over(in_order).alias("is_last")
-    columns = {"conv_id": dict(conversations.dtypes)["conv_id"]} | _Reading.FIGURES
-    ordered = conversations.select("conv_id", "formatted", "loss_spans", is_last)
-    return ordered.mapInArrow(_read_back, ", ".join(map(" ".join, columns.items())))
+    columns = {"conv_id": dict(segments.dtypes)["conv_id"]} | _Reading.FIGURES
+    needed = segments.select("conv_id", "formatted", "loss_spans", "is_last")
+    return needed.mapInArrow(_read_back, ", ".join(map(" ".join, columns.items())))

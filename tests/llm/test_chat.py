@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from earshot.llm.chat_layouts import Turn, gather_turns, layout_report, with_turns
-from earshot.llm.chat_template import BEGIN, audit, parse, render, unescape, with_formatted
+from earshot.llm.chat_template import BEGIN, audit, in_reading_order, parse, render, unescape, with_formatted
 from tests.llm.corpus import bag, prose, with_clashing_columns
 
 ROWS = "conv_id long, turn long, role string, text string"
@@ -81,9 +81,10 @@ def test_odd_rows_come_back_from_the_formatted_text(spark, configured, segment_t
         expected.append((conv_id, len(turns), digests[0], len(loss), digests[1], length))
     table = with_clashing_columns(spark.createDataFrame(rows, ROWS))
     with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        assert bag(audit(with_formatted(gather_turns(table, segment_turns))).collect()) == bag(expected)
+        found = audit(with_formatted(in_reading_order(gather_turns(table, segment_turns)))).collect()
+    assert bag(found) == bag(expected)
 
 
 def test_empty_tables_have_no_conversations(spark):
-    assert audit(with_formatted(gather_turns(spark.createDataFrame([], ROWS)))).collect() == []
+    assert audit(with_formatted(in_reading_order(gather_turns(spark.createDataFrame([], ROWS))))).collect() == []
     assert converted(spark, []).collect() == []
