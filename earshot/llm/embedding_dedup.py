@@ -7,6 +7,7 @@ link per vector rather than their pairs.
 
 How much the boundaries prune depends on the data. Clustered vectors stay in few cells. Vectors spread evenly over many
 dimensions are near most boundaries, and for them the work of any exact join grows with the square of their number.
+The disk space does not: copies are shuffled in waves of about twice the table's size.
 """
 
 import math
@@ -20,7 +21,7 @@ from earshot.llm.arrays import list_array, owners_of, ranges, spanning_links
 from earshot.llm.groups import compare_in_tiles, with_first_of_component
 from earshot.plans.components import connected_components
 from earshot.plans.skew import lookup
-from earshot.plans.workspace import frugal_scratch, materialize, materialize_measured, release
+from earshot.plans.workspace import frugal_scratch, materialize_measured, release
 
 THRESHOLD = 0.9
 CELL_VECTORS = 4096
@@ -30,6 +31,7 @@ MOST_PIVOTS, MOST_PIVOT_VALUES = 2048, 1 << 22
 
 _DIGEST = ["digest", "second_digest"]
 _SLICE_VALUES = 1 << 22
+_COPIES_PER_WAVE = 2
 _ROWS_PER_PRODUCT = 128
 _ROUNDING = 1e-9
 
@@ -99,18 +101,14 @@ def _join_tile(residents: pa.Table, others: pa.Table, threshold: float) -> pa.Ta
     return pa.concat_tables([counted, pa.table({"node": high, "low": low})], promote_options="default")
 
 
-def _joined(nodes: DataFrame, placement: Column, threshold: float, cell_vectors: int) -> DataFrame:
-    placed = materialize(nodes.select("node", "copies", "embedding", "width", placement.alias("place")))
-    members = placed.select("*", F.explode("place.cells").alias("cell")).withColumns(
-        {
-            "leading": F.col("cell") == F.col("place.home"),
-            "weight": F.greatest(F.col("width") / _SLICE_VALUES, F.lit(0.5 / cell_vectors)),
-        }
+def _joined(placed: DataFrame, weight: float, threshold: float) -> DataFrame:
+    members = placed.selectExpr("*", "explode(place.cells) AS cell").selectExpr(
+        "width", "cell", "node", "copies", "embedding", "weight", "cell = place.home AS leading"
     )
+    # A wave has at least a tile, of two slices, for every core.
+    wave_weight = max(_COPIES_PER_WAVE * weight, 2 * placed.sparkSession.sparkContext.defaultParallelism)
     schema = "node long, links long, low long"
-    joined = compare_in_tiles(members.drop("place"), ["width", "cell"], lambda *t: _join_tile(*t, threshold), schema)
-    release(placed)
-    return joined
+    return compare_in_tiles(members, ["width", "cell"], lambda *tile: _join_tile(*tile, threshold), schema, wave_weight)
 
 
 def embedding_groups(vectors: DataFrame, threshold: float = THRESHOLD, cell_vectors: int = CELL_VECTORS) -> DataFrame:
@@ -137,10 +135,16 @@ def embedding_groups(vectors: DataFrame, threshold: float = THRESHOLD, cell_vect
             width=F.max("width"),
         )
         placement = _placement(nodes, measured["count"], measured["width"] or 1, threshold, cell_vectors)
-        joined = _joined(nodes, placement, threshold, cell_vectors)
+        weight = F.greatest(F.col("width") / _SLICE_VALUES, F.lit(0.5 / cell_vectors))
+        placed, measured = materialize_measured(
+            nodes.withColumns({"place": placement, "weight": weight}), weight=F.zeroifnull(F.sum("weight"))
+        )
+        release(nodes)
+        joined = _joined(placed, measured["weight"], threshold)
         components = connected_components(joined.where("low IS NOT NULL").selectExpr("node AS high", "low"))
     degrees = joined.groupBy("node").agg(F.sum("links").alias("links"))
-    groups = with_first_of_component(nodes.drop("embedding"), components).join(degrees, "node", "left")
+    named = with_first_of_component(placed.select(*_DIGEST, "node", "first", "copies"), components)
+    groups = named.join(degrees, "node", "left")
     return lookup(rows.drop("embedding"), groups, _DIGEST).selectExpr(
         "vec_id",
         "zeroifnull(links) + zeroifnull(copies - 1) AS n_links",

@@ -1,6 +1,8 @@
 """What the similarity joins share: comparing within groups of any size, and naming the components that result."""
 
+import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,36 +10,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.plans.skew import lookup
-from earshot.plans.workspace import materialize, release
+from earshot.plans.workspace import materialize, materialize_measured, release
 
 
 def compare_in_tiles(
-    members: DataFrame, keys: Sequence[str], compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    members: DataFrame,
+    keys: Sequence[str],
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    wave_weight: float = math.inf,
 ) -> DataFrame:
     """Have ``compare(leading, others)`` see each group's ``leading`` members against all of its members, once.
 
     Each member has a unique ``node`` and a ``weight``. Both sides of a group are sliced to a weight of about 1 and each
-    pair of slices is a tile, so a group of any size spreads over tasks of bounded memory. The result is stored.
+    pair of slices is a tile, so a group of any size spreads over tasks of bounded memory. Tiles are shuffled in waves
+    of about ``wave_weight``, which under ``frugal_scratch`` bounds the disk space too. The result is stored.
     """
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         return compare(tile.filter(tile["leads"]), tile.filter(pc.invert(tile["leads"])))
 
-    slices = materialize(
+    def compare_strips(strips: DataFrame) -> DataFrame:
+        as_other = "array(struct(pmod(xxhash64(node), down) AS j, false AS leads))"
+        as_leader = "transform(sequence(0, down - 1), j -> struct(j, true AS leads))"
+        leads = "leading AND pmod(xxhash64(node), across) = i"
+        return materialize(
+            lookup(members, strips.select(*keys, "i", "across", "down"), keys, "inner")
+            .selectExpr("*", f"inline(concat({as_other}, if({leads}, {as_leader}, array()))) AS (j, leads)")
+            .drop("weight", "across", "down")
+            .groupBy(*keys, "i", "j")
+            .applyInArrow(compare_tile, schema)
+        )
+
+    slices, measured = materialize_measured(
         members.groupBy(*keys)
-        .agg(F.expr("ceil(sum(if(leading, weight, 0))) AS across"), F.expr("ceil(sum(weight)) AS down"))
-        .where("across > 0")
-    )
-    as_other = "transform(sequence(0, across - 1), i -> struct(i, pmod(xxhash64(node), down) AS j, false AS leads))"
-    as_leader = "transform(sequence(0, down - 1), j -> struct(pmod(xxhash64(node), across) AS i, j, true AS leads))"
-    compared = materialize(
-        lookup(members, slices, keys, "inner")
-        .selectExpr("*", f"inline(concat({as_other}, if(leading, {as_leader}, array()))) AS (i, j, leads)")
-        .drop("weight", "across", "down")
-        .groupBy(*keys, "i", "j")
-        .applyInArrow(compare_tile, schema)
+        .agg(F.expr("sum(if(leading, weight, 0)) AS led"), F.expr("sum(weight) AS whole"))
+        .where("led > 0")
+        .withColumns({"across": F.ceil("led"), "down": F.ceil("whole"), "turn": F.monotonically_increasing_id()})
+        .withColumn("turn", F.col("turn") + F.hash(F.spark_partition_id())),
+        shuffled=F.expr("zeroifnull(sum(across * whole + down * led))"),
     )
-    release(slices)
+    # A strip is the tiles of one leading slice. Strips are dealt to the waves in turn.
+    strips = slices.selectExpr("*", "explode(sequence(0, across - 1)) AS i")
+    count = max(math.ceil(measured["shuffled"] / wave_weight), 1)
+    found = [compare_strips(strips.where(f"pmod(turn + i, {count}) = {wave}")) for wave in range(count)]
+    compared = found.pop() if count == 1 else materialize(reduce(DataFrame.union, found))
+    release(slices, *found)
     return compared
 
 
