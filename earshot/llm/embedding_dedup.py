@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.arrays import list_array, owners_of, ranges, spanning_links
+from earshot.llm.arrays import binary_array, list_array, owners_of, ranges, spanning_links
 from earshot.llm.groups import compare_in_tiles, with_first_of_component
+from earshot.llm.texts import Texts
 from earshot.plans.components import connected_components
 from earshot.plans.skew import lookup
 from earshot.plans.workspace import frugal_scratch, materialize_measured, release
@@ -36,12 +37,29 @@ _ROWS_PER_PRODUCT = 128
 _ROUNDING = 1e-9
 
 
+def _scaled(matrix: np.ndarray) -> np.ndarray:
+    """Rows of doubles whose squares are finite. They are scaled by a power of two, which is exact."""
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1], dtype=np.float64)
+
+
 def _matrix(vectors: pa.ListArray, least_width: int = 1) -> np.ndarray:
-    """Vectors as rows of doubles, filled up with zeros. Scaling by a power of two is exact and keeps squares finite."""
+    """Vectors as scaled rows, filled up with zeros."""
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), lengths.max(initial=least_width)))
     matrix[owners_of(lengths), ranges(0, lengths)] = vectors.flatten().to_numpy()
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return _scaled(matrix)
+
+
+def _packed(vectors: pa.ListArray) -> pa.BinaryArray:
+    """Each vector as one binary value, which Spark copies whole rather than number by number."""
+    kind = "<f4" if vectors.type.value_type == pa.float32() else "<f8"
+    return binary_array(vectors.flatten().to_numpy().astype(kind), vectors.value_lengths().to_numpy())
+
+
+def _unpacked(packed: pa.ChunkedArray, width: int) -> np.ndarray:
+    """Packed vectors of one ``width`` as scaled rows."""
+    rows = Texts.of(packed).data.reshape(len(packed), -1)
+    return _scaled(rows.view(f"<f{rows.shape[1] // width}"))
 
 
 def _unit(matrix: np.ndarray) -> np.ndarray:
@@ -72,16 +90,17 @@ def _placement(nodes: DataFrame, count: int, width: int, threshold: float, cell_
     def place(vectors: pa.Array) -> pa.Array:
         blocks = (vectors[start : start + _ROWS_PER_PRODUCT] for start in range(0, len(vectors), _ROWS_PER_PRODUCT))
         points = (_unit(_matrix(block, pivot_width))[:, :pivot_width] for block in blocks)
-        return pa.concat_arrays([cells_to_visit(block, *shared.value, radius) for block in points])
+        visits = pa.concat_arrays([cells_to_visit(block, *shared.value, radius) for block in points])
+        return pa.StructArray.from_arrays([*visits.flatten(), _packed(vectors)], ["home", "cells", "packed"])
 
-    return F.arrow_udf(place, "struct<home: long, cells: array<long>>")("embedding")
+    return F.arrow_udf(place, "struct<home: long, cells: array<long>, packed: binary>")("embedding")
 
 
 def _join_tile(residents: pa.Table, others: pa.Table, threshold: float) -> pa.Table:
     """``node, links`` for each vector with partners in this tile, and ``node, low`` for links that connect them all."""
     both, split = pa.concat_tables([residents, others]), len(residents)
     nodes, copies, at_home = (both[name].to_numpy() for name in ("node", "copies", "leading"))
-    vectors = _matrix(both["embedding"].combine_chunks())
+    vectors = _unpacked(both["packed"], both["width"][0].as_py())
     points, squares = _unit(vectors), np.square(vectors).sum(axis=1)
     links, high, low = np.zeros(len(both), np.int64), nodes[:0], nodes[:0]
     for start in range(0, split, _ROWS_PER_PRODUCT):
@@ -103,7 +122,7 @@ def _join_tile(residents: pa.Table, others: pa.Table, threshold: float) -> pa.Ta
 
 def _joined(placed: DataFrame, weight: float, threshold: float) -> DataFrame:
     members = placed.selectExpr("*", "explode(place.cells) AS cell").selectExpr(
-        "width", "cell", "node", "copies", "embedding", "weight", "cell = place.home AS leading"
+        "width", "cell", "node", "copies", "place.packed", "weight", "cell = place.home AS leading"
     )
     # A wave has at least a tile, of two slices, for every core.
     wave_weight = max(_COPIES_PER_WAVE * weight, 2 * placed.sparkSession.sparkContext.defaultParallelism)
@@ -136,9 +155,8 @@ def embedding_groups(vectors: DataFrame, threshold: float = THRESHOLD, cell_vect
         )
         placement = _placement(nodes, measured["count"], measured["width"] or 1, threshold, cell_vectors)
         weight = F.greatest(F.col("width") / _SLICE_VALUES, F.lit(0.5 / cell_vectors))
-        placed, measured = materialize_measured(
-            nodes.withColumns({"place": placement, "weight": weight}), weight=F.zeroifnull(F.sum("weight"))
-        )
+        placed = nodes.withColumns({"place": placement, "weight": weight}).drop("embedding")
+        placed, measured = materialize_measured(placed, weight=F.zeroifnull(F.sum("weight")))
         release(nodes)
         joined = _joined(placed, measured["weight"], threshold)
         components = connected_components(joined.where("low IS NOT NULL").selectExpr("node AS high", "low"))
