@@ -55,21 +55,23 @@ def artist_listen_stats(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Each artist's plays, played songs, audience, mean listen time and the share owed to their top listener."""
     credits = listings(with_known(songs, "artist"), "artist")
     credited = lookup(plays.select("song_id", "user_id", "duration_sec"), credits, "song_id", "inner")
-    per_listener = credited.groupBy("artist", "user_id").agg(
+    by_listener_and_by_song = [["artist", "user_id"], ["artist", "song_id"]]
+    sums = credited.groupingSets(by_listener_and_by_song, "artist", "user_id", "song_id").agg(
         F.sum("listings").alias("plays"),
         F.expr("sum(listings) FILTER (WHERE duration_sec IS NOT NULL) AS timed_plays"),
         F.expr("sum(double(duration_sec) * listings) AS seconds"),
     )
-    audience = per_listener.groupBy("artist").agg(
-        F.sum("plays").alias("play_count"),
+
+    def over_songs(name: str) -> Column:
+        return F.sum(F.when(F.isnotnull("song_id"), F.col(name)))
+
+    top_listener_plays = F.expr("max(plays) FILTER (WHERE user_id IS NOT NULL)")
+    return sums.groupBy("artist").agg(
+        over_songs("plays").alias("play_count"),
+        F.count("song_id").alias("songs_played"),
         F.count("user_id").alias("listeners"),
-        F.try_divide(F.sum("seconds"), F.sum("timed_plays")).alias("avg_duration_sec"),
-        share(F.expr("max(plays) FILTER (WHERE user_id IS NOT NULL)"), F.sum("plays")).alias("top_listener_share"),
-    )
-    played = lookup(credits, plays.select("song_id").distinct(), "song_id", "inner")
-    repertoire = played.groupBy("artist").agg(F.count("*").alias("songs_played"))
-    return audience.join(repertoire, "artist").select(
-        "artist", "play_count", "songs_played", "listeners", "avg_duration_sec", "top_listener_share"
+        F.try_divide(over_songs("seconds"), over_songs("timed_plays")).alias("avg_duration_sec"),
+        share(top_listener_plays, over_songs("plays")).alias("top_listener_share"),
     )
 
 

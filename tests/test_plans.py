@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from earshot.operators import genres, listeners, night, sessions
 from earshot.operators.audience import genre_mood_hour_cube, peak_concurrent_plays, simultaneous_listening
 from earshot.operators.durations import song_listen_time_spread
-from earshot.operators.songs import top_songs_per_genre
+from earshot.operators.songs import artist_listen_stats, top_songs_per_genre
 from earshot.plans import workspace
 from earshot.plans.ordered import with_next, with_running_total
 from earshot.plans.skew import fan_out, hot_key_slices, lookup, narrowed
@@ -140,6 +140,7 @@ def test_a_small_catalogue_is_broadcast_and_a_large_one_is_not(log, catalogue, c
         (lambda log, _: peak_concurrent_plays(log), "timestamp:string,duration_sec:int"),
         (lambda log, _: simultaneous_listening(log), "user_id:string,timestamp:string,duration_sec:int"),
         (listeners.loyalty_with_nights, "user_id:string,song_id:string,timestamp:string"),
+        (artist_listen_stats, "user_id:string,song_id:string,duration_sec:int"),
         (genre_mood_hour_cube, "user_id:string,song_id:string,timestamp:string,duration_sec:int"),
     ],
 )
