@@ -4,6 +4,9 @@ Pairing everything that shares a member would be quadratic in a hit song's audie
 "Efficient Similarity Joins for Near Duplicate Detection", 2008) avoids that. With each set ordered from its rarest
 member to its commonest, two similar sets must share a member near the front of both, so only the fronts are joined,
 and hits and heavy accounts, which sort last, stay out. Every filter here is lossless.
+
+A ring of looping accounts, or a crowd that plays nothing but hits, has few distinct sets. Equal sets therefore take
+part once, and their owners come back only for the pairs that are reported.
 """
 
 from fractions import Fraction
@@ -13,12 +16,13 @@ from pyspark.sql import functions as F
 
 from earshot.operators.prepare import with_known
 from earshot.plans.ordered import with_running_total
-from earshot.plans.skew import SALT, lookup, replicated, salted, shuffle_partitions
-from earshot.plans.workspace import materialize
+from earshot.plans.skew import SALT, fan_out, lookup, replicated, salted, shuffle_partitions
+from earshot.plans.workspace import materialize, materialize_step, release
 
 # Sets are ranked and intersected in chunks of about this many members, so none has to fit in one task.
 _CHUNK_MEMBERS = 4096
 _SIGNATURE_WORDS = 4
+_DIGEST = ["size", "digest", "second_digest"]
 
 
 def _at_least(share: Fraction, size: str) -> str:
@@ -27,7 +31,7 @@ def _at_least(share: Fraction, size: str) -> str:
 
 
 def _summaries(members: DataFrame, min_shared: int) -> DataFrame:
-    """Size and signature of every set that is large enough to qualify.
+    """Size, 128-bit digest and signature of every set that is large enough to qualify.
 
     Each member flips one bit of the signature, so two sets differ in at least as many members as their
     signatures differ in bits.
@@ -36,15 +40,27 @@ def _summaries(members: DataFrame, min_shared: int) -> DataFrame:
     words = [f"bit_xor(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0L))" for word in range(_SIGNATURE_WORDS)]
     return (
         bits.groupBy("owner")
-        .agg(F.count("*").alias("size"), F.expr(f"array({', '.join(words)}) AS signature"))
+        .agg(
+            F.count("*").alias("size"),
+            F.expr("bit_xor(xxhash64(member)) AS digest"),
+            F.expr("bit_xor(xxhash64(1, member)) AS second_digest"),
+            F.expr(f"array({', '.join(words)}) AS signature"),
+        )
         .where(F.col("size") >= min_shared)
     )
 
 
+def _distinct_sets(summaries: DataFrame) -> DataFrame:
+    """One summary for equal sets, under the smallest of their ``owners``."""
+    first = [F.min("owner").alias("owner"), F.first("signature").alias("signature")]
+    return summaries.groupBy(*_DIGEST).agg(*first, F.count("*").alias("owners"))
+
+
 def _ranked_members(members: DataFrame, summaries: DataFrame) -> DataFrame:
     """Each member with its ``frequency`` and the number of its set's members ``remaining`` from it onward."""
     frequencies = members.groupBy("member").agg(F.count("*").alias("frequency"))
     with_frequency = lookup(members, frequencies, "member", "inner")
+    summaries = summaries.select("owner", "size", "signature")
     described = lookup(with_frequency, summaries, "owner", "inner", skewed_like=members)
     rarity = F.expr("256 * frequency + pmod(hash(member), 256)")
     stretch = F.when(F.col("size") > _CHUNK_MEMBERS, rarity).otherwise(0)
@@ -101,25 +117,41 @@ def _overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:
     return filled.groupBy(*candidates.columns).agg(shared.alias("shared"))
 
 
+def _similar_distinct_sets(members: DataFrame, sets: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
+    """``small, large, shared, jaccard``, where a set with several owners is also paired with itself."""
+    candidates = materialize(_candidates(_ranked_members(members, sets), min_shared, min_jaccard))
+    union = "small_size + large_size - shared"
+    return (
+        _overlaps(candidates, members)
+        .where(f"shared >= greatest({min_shared}, {_at_least(min_jaccard, union)})")
+        .selectExpr("small", "large", "shared", f"shared / ({union}) AS jaccard")
+        .union(sets.where("owners > 1").selectExpr("owner", "owner", "size", "1D"))
+    )
+
+
+def _for_all_owners(pairs: DataFrame, twins: DataFrame) -> DataFrame:
+    """Repeat each pair of sets for every pair of their owners. ``twins`` lists those of the sets that have several."""
+    for side in ("small", "large"):
+        twin = f"{side}_twin"
+        pairs = fan_out(pairs, twins.toDF(side, twin), side).withColumn(twin, F.coalesce(twin, side))
+    return pairs.where("small != large OR small_twin < large_twin").selectExpr(
+        "least(small_twin, large_twin) AS first", "greatest(small_twin, large_twin) AS second", "shared", "jaccard"
+    )
+
+
 def similar_sets(rows: DataFrame, owner: str, member: str, min_shared: int, min_jaccard: float) -> DataFrame:
     """All pairs of owners ``first < second`` whose sets of members overlap enough, with ``shared`` and ``jaccard``."""
     if min_shared < 1 or not 0 < min_jaccard <= 1:
         raise ValueError("min_shared must be at least 1, and min_jaccard above 0 and at most 1")
     threshold = Fraction(min_jaccard).limit_denominator(10_000)
     members = materialize(with_known(rows, owner, member).select(owner, member).toDF("owner", "member").distinct())
-    ranked = _ranked_members(members, _summaries(members, min_shared))
-    candidates = materialize(_candidates(ranked, min_shared, threshold))
-    union = "small_size + large_size - shared"
-    return (
-        _overlaps(candidates, members)
-        .where(f"shared >= greatest({min_shared}, {_at_least(threshold, union)})")
-        .selectExpr(
-            "least(small, large) AS first",
-            "greatest(small, large) AS second",
-            "shared",
-            f"shared / ({union}) AS jaccard",
-        )
-    )
+    summaries = materialize(_summaries(members, min_shared))
+    sets = materialize(_distinct_sets(summaries))
+    shared_sets = sets.where("owners > 1").selectExpr(*_DIGEST, "owner AS smallest")
+    twins = materialize(lookup(summaries, shared_sets, _DIGEST, "inner").select("smallest", "owner"))
+    pairs = materialize_step(lambda: _similar_distinct_sets(members, sets, min_shared, threshold))
+    release(members, summaries, sets)
+    return _for_all_owners(pairs, twins)
 
 
 def song_audience_overlap(plays: DataFrame, min_shared: int = 5, min_jaccard: float = 0.5) -> DataFrame:

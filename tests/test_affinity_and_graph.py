@@ -35,20 +35,38 @@ def log_of(spark, sets):
     return frame(spark, pairs + pairs[::5] + [(None, "s0"), ("u1", None)], PAIRS)
 
 
-@pytest.mark.parametrize(("min_shared", "min_jaccard", "chunk"), [(5, "0.5", 4), (1, "0.3", 4096), (2, "1", 3)])
-def test_no_similar_pair_is_missed_whatever_the_chunk_size(spark, monkeypatch, min_shared, min_jaccard, chunk):
-    monkeypatch.setattr(similarity, "_CHUNK_MEMBERS", chunk)
-    sets = playlists(chunk)
+def similar_pairs(sets, min_shared, min_jaccard):
     sizes = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in itertools.combinations(sorted(sets), 2)]
-    expected = [
+    return [
         (a, b, shared, shared / union)
         for a, b, shared, union in sizes
         if shared >= min_shared and shared >= Fraction(min_jaccard) * union
     ]
+
+
+@pytest.mark.parametrize(("min_shared", "min_jaccard", "chunk"), [(5, "0.5", 4), (1, "0.3", 4096), (2, "1", 3)])
+def test_no_similar_pair_is_missed_whatever_the_chunk_size(spark, monkeypatch, min_shared, min_jaccard, chunk):
+    monkeypatch.setattr(similarity, "_CHUNK_MEMBERS", chunk)
+    sets = playlists(chunk)
+    expected = similar_pairs(sets, min_shared, min_jaccard)
     assert expected
     assert_rows(similarity.similar_listeners(log_of(spark, sets), min_shared, float(min_jaccard)), expected)
 
 
+def test_rings_of_equal_accounts_are_compared_once_and_reported_in_full(spark, monkeypatch, without_broadcasts):
+    rings = {"abcdef": 60, "abcdeg": 40, "abcdefg": 1, "uvwxyz": 2, "abcd": 30}
+    sets = {f"{number}{songs}": set(songs) for songs, accounts in rings.items() for number in range(accounts)}
+    compared, overlaps = [], similarity._overlaps
+
+    def counted(candidates, members):
+        compared.append(candidates.count())
+        return overlaps(candidates, members)
+
+    monkeypatch.setattr(similarity, "_overlaps", counted)
+    assert_rows(similarity.similar_listeners(log_of(spark, sets)), similar_pairs(sets, 5, "0.5"))
+    assert compared == [3]
+
+
 @pytest.mark.parametrize(("users", "min_listeners", "one_in"), [(70, 6, 1000), (70, 1, 6), (2000, 20, 7)])
 def test_artist_sets_are_exact_although_the_longest_baskets_are_not_expanded(spark, users, min_listeners, one_in):
     baskets = playlists(5, users)
