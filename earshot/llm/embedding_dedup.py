@@ -120,14 +120,28 @@ def _join_tile(residents: pa.Table, others: pa.Table, threshold: float) -> pa.Ta
     return pa.concat_tables([counted, pa.table({"node": high, "low": low})], promote_options="default")
 
 
-def _joined(placed: DataFrame, weight: float, threshold: float) -> DataFrame:
-    members = placed.selectExpr("*", "explode(place.cells) AS cell").selectExpr(
+def _copied_to(cells: Column, placed: DataFrame) -> DataFrame:
+    return placed.withColumn("cell", F.explode(cells)).selectExpr(
         "width", "cell", "node", "copies", "place.packed", "weight", "cell = place.home AS leading"
     )
+
+
+def _joined(placed: DataFrame, weight: float, threshold: float) -> DataFrame:
+    def members_of(wave: DataFrame) -> DataFrame:
+        # There are at most ``MOST_PIVOTS`` cells.
+        cells = [cell for (cell,) in wave.select("cell").distinct().collect()]
+        return _copied_to(F.filter("place.cells", lambda cell: cell.isin(cells)), placed)
+
     # A wave has at least a tile, of two slices, for every core.
     wave_weight = max(_COPIES_PER_WAVE * weight, 2 * placed.sparkSession.sparkContext.defaultParallelism)
-    schema = "node long, links long, low long"
-    return compare_in_tiles(members, ["width", "cell"], lambda *tile: _join_tile(*tile, threshold), schema, wave_weight)
+    return compare_in_tiles(
+        _copied_to(F.col("place.cells"), placed),
+        ["width", "cell"],
+        lambda *tile: _join_tile(*tile, threshold),
+        "node long, links long, low long",
+        wave_weight,
+        members_of,
+    )
 
 
 def embedding_groups(vectors: DataFrame, threshold: float = THRESHOLD, cell_vectors: int = CELL_VECTORS) -> DataFrame:

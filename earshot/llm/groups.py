@@ -19,12 +19,15 @@ def compare_in_tiles(
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
     wave_weight: float = math.inf,
+    members_of: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Have ``compare(leading, others)`` see each group's ``leading`` members against all of its members, once.
 
     Each member has a unique ``node`` and a ``weight``. Both sides of a group are sliced to a weight of about 1 and each
     pair of slices is a tile, so a group of any size spreads over tasks of bounded memory. Tiles are shuffled in waves
     of about ``wave_weight``, which under ``frugal_scratch`` bounds the disk space too. The result is stored.
+
+    Where members are costly to list, ``members_of`` gets a table of a wave's keys and may leave out all other groups.
     """
 
     def compare_tile(tile: pa.Table) -> pa.Table:
@@ -34,8 +37,9 @@ def compare_in_tiles(
         as_other = "array(struct(pmod(xxhash64(node), down) AS j, false AS leads))"
         as_leader = "transform(sequence(0, down - 1), j -> struct(j, true AS leads))"
         leads = "leading AND pmod(xxhash64(node), across) = i"
+        needed = members_of(strips.select(*keys)) if members_of and count > 1 else members
         return materialize(
-            lookup(members, strips.select(*keys, "i", "across", "down"), keys, "inner")
+            lookup(needed, strips.select(*keys, "i", "across", "down"), keys, "inner")
             .selectExpr("*", f"inline(concat({as_other}, if({leads}, {as_leader}, array()))) AS (j, leads)")
             .drop("weight", "across", "down")
             .groupBy(*keys, "i", "j")

@@ -18,8 +18,16 @@ def test_every_pair_meets_once_and_a_hot_group_is_spread_over_the_waves(spark, w
 
     rows = [("hot" if node < 64 else "cold", node, node % 2 == 0, 1 / 8) for node in range(72)]
     members = spark.createDataFrame(rows, "key string, node long, leading boolean, weight double").coalesce(2)
-    met = compare_in_tiles(members, ["key"], meetings, "a long, b long, stage long", wave_weight).collect()
+    asked_for = Counter()
 
+    def members_of(wave):
+        keys = {row.key for row in wave.collect()}
+        asked_for.update(keys)
+        return members.where(members.key.isin(keys))
+
+    met = compare_in_tiles(members, ["key"], meetings, "a long, b long, stage long", wave_weight, members_of).collect()
+
+    assert asked_for == ({"hot": waves, "cold": 1} if waves > 1 else {})
     assert sorted(row[:2] for row in met) == [(x[1], y[1]) for x, y in product(rows, rows) if x[2] and x[0] == y[0]]
     per_wave = Counter(row.stage for row in met)
     assert len(per_wave) == waves
