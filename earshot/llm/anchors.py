@@ -3,18 +3,28 @@
 An anchor is the hash of a short stretch of text. There can be one for every word, too many for a row each, so a chunk
 of documents sends each shard of the hash space a single packed parcel. Shards answer only for anchors that met
 another. They compare shortened hashes, so they report a few too many but never too few.
+
+A very large corpus has more shards than a chunk has anchors. Its parcels are therefore relayed: they first go to wide
+ranges of the hash space, where each takes the place of a document, and chunks of them are posted on. Parcels then stay
+full, and the copies of a frequent anchor are merged again at every hop.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from earshot.llm.arrays import binary_array, equal_runs, mix, offsets_of, stretch_sums
+from earshot.llm.arrays import binary_array, equal_runs, mix, offsets_of, owners_of, ranges, stretch_sums
 from earshot.llm.texts import Texts, in_chunks
 from earshot.plans.skew import shuffle_partitions
+from earshot.plans.workspace import materialize
+
+# The most shards that one chunk posts to directly.
+FAN_OUT = 1 << 14
 
 _ANCHORS_PER_SHARD = 1 << 20
 # An anchor that one chunk holds more often than this is settled there, so that no shard fills up with its copies.
@@ -22,7 +32,9 @@ _MOST_COPIES_SENT = 16
 
 # The two low bits of an anchor's place.
 _INDEXED, _SETTLED = 1, 2
-_WORD = np.dtype("<u4")
+_WORD, _HASH = np.dtype("<u4"), np.dtype("<u8")
+_PARCELS = "shard long, first_row long, stride long, tags binary, low binary, high binary"
+_ANSWERS = "first_row long, stride long, places binary"
 
 
 class Anchors(NamedTuple):
@@ -42,7 +54,9 @@ def _by_hash(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.nda
     return hashes[order], places[order]
 
 
-def _parcels(hashes: np.ndarray, places: np.ndarray, shards: int, first_row: int, stride: int) -> pa.RecordBatch:
+def _parcels(
+    hashes: np.ndarray, places: np.ndarray, shards: int, tag: np.dtype, first_row: int, stride: int
+) -> pa.RecordBatch:
     shard = ((hashes >> 32) * shards >> 32).view(np.int64)
     starts, counts = equal_runs(shard)
     high = (places >> 32).astype(_WORD)
@@ -51,14 +65,14 @@ def _parcels(hashes: np.ndarray, places: np.ndarray, shards: int, first_row: int
             "shard": shard[starts],
             "first_row": np.full(len(starts), first_row),
             "stride": np.full(len(starts), stride),
-            "tags": binary_array(hashes.astype(_WORD), counts),
+            "tags": binary_array(hashes.astype(tag), counts),
             "low": binary_array(places.astype(_WORD), counts),
             "high": binary_array(high, counts * high.any()),
         }
     )
 
 
-def _post(anchors: Anchors, shards: int, first_row: int) -> Iterator[pa.RecordBatch]:
+def _post(anchors: Anchors, shards: int, tag: np.dtype, first_row: int) -> Iterator[pa.RecordBatch]:
     stride = anchors.positions.max(initial=0) + 1
     hashes, places = _by_hash(anchors.hashes, anchors.texts * stride + anchors.positions << 2 | anchors.indexed)
     starts, copies = equal_runs(hashes)
@@ -67,16 +81,21 @@ def _post(anchors: Anchors, shards: int, first_row: int) -> Iterator[pa.RecordBa
     # One copy still goes to its own shard, for other chunks to meet. The rest only pass through any shard.
     surplus[starts] = False
     scattered = mix(hashes[surplus] + places[surplus].view(np.uint64))
-    yield _parcels(hashes[~surplus], places[~surplus], shards, first_row, stride)
-    yield _parcels(*_by_hash(scattered, places[surplus]), shards, first_row, stride)
+    yield _parcels(hashes[~surplus], places[~surplus], shards, tag, first_row, stride)
+    yield _parcels(*_by_hash(scattered, places[surplus]), shards, tag, first_row, stride)
 
 
-def _meet(parcels: pa.Table) -> pa.Table:
-    tags, low, high = (Texts.of(parcels[name]) for name in ("tags", "low", "high"))
-    counts = tags.lengths // _WORD.itemsize
+def _places(parcels: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all anchors in some parcels, and how many each parcel holds."""
+    low, high = Texts.of(parcels["low"]), Texts.of(parcels["high"])
+    counts = low.lengths // _WORD.itemsize
     places = low.data.view(_WORD).astype(np.int64)
     places[np.repeat(high.lengths > 0, counts)] |= high.data.view(_WORD).astype(np.int64) << 32
+    return places, counts
 
+
+def _meet(parcels: pa.Table) -> pa.Table:
+    tags, (places, counts) = Texts.of(parcels["tags"]), _places(parcels)
     keyed = np.sort(tags.data.view(_WORD).astype(np.int64) << 32 | np.arange(len(places)))
     same = np.diff(keyed >> 32) == 0
     keyed = keyed[np.append(same, False) | np.insert(same, 0, False)]
@@ -103,23 +122,64 @@ def read_marks(marks: bytes) -> tuple[np.ndarray, np.ndarray]:
     return values >> 1, values & 1 > 0
 
 
-def shared_anchors(corpus: DataFrame, find: Callable[[Texts], Anchors], expected: int) -> DataFrame:
-    """``row, marks`` for each text of a stored ``row, text`` table with anchors that occur again; see ``read_marks``.
+def _unpacked(parcels: Texts) -> Anchors:
+    """The anchors of parcels that are given as their hashes followed by their low places. Both flags travel on."""
+    words, starts = parcels.data.view(_WORD), parcels.offsets[:-1] // _WORD.itemsize
+    counts = parcels.lengths // (_HASH.itemsize + _WORD.itemsize)
+    hashes, low = words[ranges(starts, 2 * counts)].view(_HASH), words[ranges(starts + 2 * counts, counts)]
+    return Anchors(hashes, owners_of(counts), ranges(0, counts), low & (_INDEXED | _SETTLED))
+
+
+def _passed_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the marks that relayed parcels received into answers for the chunks that sent them."""
+    for parcels in batches:
+        marks, (places, counts) = Texts.of(parcels["marks"]), _places(parcels)
+        marked, (positions, hits) = marks.lengths // _WORD.itemsize, read_marks(marks.data)
+        met = places[np.repeat(offsets_of(counts)[:-1], marked) + positions] | hits
+        yield parcels.select(["first_row", "stride"]).append_column("places", binary_array(met, marked))
+
+
+def _relayed(parcels: DataFrame, shards: int, further: Sequence[int]) -> DataFrame:
+    """The answers to parcels whose shards are too wide for a task. Those are spread over lanes and read in chunks."""
+    lanes = math.ceil(8 * shuffle_partitions(parcels.sparkSession) / shards)
+    gathered = parcels.repartition("shard", F.pmod(F.hash("first_row"), F.lit(lanes))).sortWithinPartitions("shard")
+    stored = materialize(gathered.withColumn("row", F.monotonically_increasing_id()))
+    marks = _marks(stored.select("row", F.concat("tags", "low").alias("text")), _unpacked, further)
+    return stored.drop("shard", "tags").join(marks.hint("merge"), "row").mapInArrow(_passed_back, _ANSWERS)
 
-    ``expected`` is a rough count of all anchors, by which shards are sized.
-    """
-    shards = max(expected // _ANCHORS_PER_SHARD, shuffle_partitions(corpus.sparkSession))
+
+def _marks(corpus: DataFrame, find: Callable[[Texts], Anchors], route: Sequence[int]) -> DataFrame:
+    shards, *further = route
+    tag = _HASH if further else _WORD
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             rows = chunk["row"].to_numpy()
             for start, count in zip(*equal_runs(rows - np.arange(len(rows)))):
-                yield from _post(find(Texts.of(chunk["text"].slice(start, count))), shards, rows[start])
-
-    return (
-        corpus.mapInArrow(post, "shard long, first_row long, stride long, tags binary, low binary, high binary")
-        .groupBy("shard")
-        .applyInArrow(_meet, "first_row long, stride long, places binary")
-        .groupBy("first_row", "stride")
-        .applyInArrow(_by_document, "row long, marks binary")
-    )
+                yield from _post(find(Texts.of(chunk["text"].slice(start, count))), shards, tag, rows[start])
+
+    parcels = corpus.mapInArrow(post, _PARCELS)
+    answers = _relayed(parcels, shards, further) if further else parcels.groupBy("shard").applyInArrow(_meet, _ANSWERS)
+    return answers.groupBy("first_row", "stride").applyInArrow(_by_document, "row long, marks binary")
+
+
+def route_to(shards: int, fan_out: int) -> list[int]:
+    """The number of shards at each hop on the way to at least ``shards``. A hop divides each by ``fan_out`` at most."""
+    hops = 1
+    while fan_out**hops < shards:
+        hops += 1
+    step = min(math.ceil(shards ** (1 / hops)), fan_out)
+    return [step ** (hop + 1) for hop in range(hops)]
+
+
+def shared_anchors(
+    corpus: DataFrame, find: Callable[[Texts], Anchors], expected: int, fan_out: int = FAN_OUT
+) -> DataFrame:
+    """``row, marks`` for each text of a stored ``row, text`` table with anchors that occur again; see ``read_marks``.
+
+    ``expected`` is a rough count of all anchors, by which shards are sized. Like ``fan_out``, it only steers the work.
+    """
+    if fan_out < 2:
+        raise ValueError(f"a hop must reach at least two shards, got {fan_out}")
+    shards = max(expected // _ANCHORS_PER_SHARD, min(shuffle_partitions(corpus.sparkSession), fan_out))
+    return _marks(corpus, find, route_to(shards, fan_out))

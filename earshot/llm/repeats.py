@@ -24,7 +24,7 @@ from earshot.llm.anchors import Anchors, read_marks, shared_anchors
 from earshot.llm.arrays import equal_runs, owners_of, ranges
 from earshot.llm.texts import Texts, in_chunks, unused_name
 from earshot.plans.skew import lookup, shuffle_partitions
-from earshot.plans.workspace import frugal_scratch, materialize, materialize_measured, release
+from earshot.plans.workspace import frugal_scratch, materialize, materialize_measured, materialize_step, release
 
 BUCKET_LIMIT = 2048
 
@@ -188,7 +188,8 @@ def with_repeated_spans(docs: DataFrame, finder: RepeatFinder, bucket_limit: int
         numbered = docs.drop("spans").withColumn(row, F.monotonically_increasing_id())
         numbered, measured = materialize_measured(numbered, size=F.sum(F.octet_length("text")))
         corpus = numbered.select(F.col(row).alias("row"), "text")
-        marks = materialize(shared_anchors(corpus, finder.anchors, (measured["size"] or 0) // finder.bytes_per_anchor))
+        expected = (measured["size"] or 0) // finder.bytes_per_anchor
+        marks = materialize_step(lambda: shared_anchors(corpus, finder.anchors, expected))
         excerpts = corpus.join(marks.hint("shuffle_hash"), "row").mapInArrow(cut_excerpts, _EXCERPTS)
         stretches = _stretches(excerpts, finder, finder.span, bucket_limit)
         spans = materialize(_spans(reduce(DataFrame.unionByName, stretches), finder.window).toDF(row, "spans"))

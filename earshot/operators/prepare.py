@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.numbers import total
 from earshot.functions.times import LOG_TIME_FORMAT, parse_time
-from earshot.plans.skew import fan_out, lookup
+from earshot.plans.skew import KeyShares, fan_out, lookup
 from earshot.settings import NIGHT, NightHours
 
 
@@ -56,10 +56,13 @@ def parse_plays(
     return parsed.withColumns({"hour_of_day": F.hour("ts"), "is_night": at_night("ts", night)})
 
 
-def enrich_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """Attach the catalogue's columns to every play: nulls for an unknown song, a row for each listing otherwise."""
+def enrich_plays(plays: DataFrame, songs: DataFrame, hits: KeyShares | None = None) -> DataFrame:
+    """Attach the catalogue's columns to every play: nulls for an unknown song, a row for each listing otherwise.
+
+    Naming the ``hits`` with their shares of the plays spares a large catalogue's join the pass that looks for them.
+    """
     attributes = [name for name in songs.columns if name != "song_id"]
-    return fan_out(plays, songs, "song_id").select(*plays.columns, *attributes)
+    return fan_out(plays, songs, "song_id", hot_keys=hits).select(*plays.columns, *attributes)
 
 
 def listings(songs: DataFrame, *attributes: str) -> DataFrame:

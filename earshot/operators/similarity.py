@@ -131,10 +131,14 @@ def _similar_distinct_sets(members: DataFrame, sets: DataFrame, min_shared: int,
 
 def _for_all_owners(pairs: DataFrame, twins: DataFrame) -> DataFrame:
     """Repeat each pair of sets for every pair of their owners. ``twins`` lists those of the sets that have several."""
-    for side in ("small", "large"):
+
+    def with_twin(rows: DataFrame, side: str) -> DataFrame:
         twin = f"{side}_twin"
-        pairs = fan_out(pairs, twins.toDF(side, twin), side).withColumn(twin, F.coalesce(twin, side))
-    return pairs.where("small != large OR small_twin < large_twin").selectExpr(
+        return fan_out(rows, twins.toDF(side, twin), side).withColumn(twin, F.coalesce(twin, side))
+
+    # All pairs of a ring come from one row, so they are spread out before they multiply again.
+    spread = with_twin(pairs, "small").repartition(shuffle_partitions(pairs.sparkSession), "small_twin", "large")
+    return with_twin(spread, "large").where("small != large OR small_twin < large_twin").selectExpr(
         "least(small_twin, large_twin) AS first", "greatest(small_twin, large_twin) AS second", "shared", "jaccard"
     )
 

@@ -8,7 +8,7 @@ apply when the other side comes straight from an aggregate, as most of ours do.
 import math
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,9 @@ from earshot.functions.names import column_named
 
 SALT = "_salt_of_hot_key"
 
+# Keys with the rough share of all rows that each holds. A key of several columns is a tuple.
+KeyShares = Mapping[Hashable, float]
+
 # The sample for hot keys aims at some hundreds of rows per shuffle partition. Its floor allows for overestimates.
 _SAMPLED_BYTES_PER_PARTITION = 2000
 _LEAST_SAMPLED_SHARE = 0.0001
@@ -79,24 +82,38 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _hinted_by_size(table)[1]
 
 
-def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """An expression over ``keys`` for how many slices to cut each key into; None if no key needs cutting.
+def _fingerprint(values: Iterable[Column]) -> Column:
+    return F.xxhash64(*[value.cast("string") for value in values])
 
-    A key is hot if it would fill half a shuffle partition by itself, and then gets more than one slice. A sample
-    finds these keys. It only steers where rows go, so a misjudged key costs time but never rows.
-    """
-    fingerprint = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    partitions, values = shuffle_partitions(rows.sparkSession), rows.select(*keys)
+
+def _sampled_shares(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[tuple[int, float]]:
+    values = rows.select(*keys)
     share = _SAMPLED_BYTES_PER_PARTITION * partitions / max(_estimated_bytes(values), 1)
-    sample = values.sample(fraction=min(max(share, _LEAST_SAMPLED_SHARE), 1.0), seed=0).select(fingerprint.alias("key"))
-    repeated = sample.rollup("key").count().where("count > 1")
+    sample = values.sample(fraction=min(max(share, _LEAST_SAMPLED_SHARE), 1.0), seed=0)
+    repeated = sample.select(_fingerprint(map(F.col, keys)).alias("key")).rollup("key").count().where("count > 1")
     heaviest = dict(repeated.orderBy(F.desc("count"), "key").take(2 * partitions + 1))
-    half_partition = heaviest.pop(None, 0) / (2 * partitions)
+    sampled = heaviest.pop(None, 0)
+    return [(key, count / sampled) for key, count in heaviest.items()]
+
+
+def _stated_shares(known: KeyShares) -> list[tuple[Column, float]]:
+    return [(_fingerprint(map(F.lit, key if isinstance(key, tuple) else [key])), share) for key, share in known.items()]
 
+
+def hot_key_slices(rows: DataFrame, keys: Sequence[str], known: KeyShares | None = None) -> Column | None:
+    """An expression over ``keys`` for how many slices to cut each key into; None if no key needs cutting.
+
+    A key is hot if it would fill half a shuffle partition by itself, and then gets more than one slice. Unless these
+    keys are ``known``, a sample finds them. They only steer where rows go, so a misjudged one costs time, never rows.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
     keys_by_slices = defaultdict(list)
-    for key, count in heaviest.items():
-        if count > half_partition:
-            keys_by_slices[2 ** math.ceil(math.log2(4 * count / half_partition))].append(key)
+    for key, share in _sampled_shares(rows, keys, partitions) if known is None else _stated_shares(known):
+        if not 0 <= share <= 1:
+            raise ValueError(f"a key's share of the rows must be from 0 to 1, got {share}")
+        if (half_partitions := 2 * partitions * share) > 1:
+            keys_by_slices[2 ** math.ceil(math.log2(4 * half_partitions))].append(key)
+    fingerprint = _fingerprint(map(F.col, keys))
     choices = [F.when(fingerprint.isin(hot), slices) for slices, hot in keys_by_slices.items()]
     return F.coalesce(*choices, F.lit(1)) if choices else None
 
@@ -124,16 +141,18 @@ def lookup(
     how: str = "left",
     *,
     skewed_like: DataFrame | None = None,
+    hot_keys: KeyShares | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` of any size that has few rows per key.
 
-    If ``rows`` is costly to compute, name a cheaper table with the same hot keys to sample as ``skewed_like``.
+    If ``rows`` is costly to compute, name a cheaper table with the same hot keys to sample as ``skewed_like``. If you
+    know the ``hot_keys``, nothing is sampled.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps no unmatched rows of the table, so {how!r} is not supported")
     keys = [keys] if isinstance(keys, str) else list(keys)
     table, is_broadcast = _hinted_by_size(table)
-    slices = None if is_broadcast else hot_key_slices(rows if skewed_like is None else skewed_like, keys)
+    slices = None if is_broadcast else hot_key_slices(rows if skewed_like is None else skewed_like, keys, hot_keys)
     if slices is None:
         return rows.join(table, keys, how)
     return salted(rows, slices).join(replicated(table, slices), [*keys, SALT], how).drop(SALT)
@@ -147,7 +166,9 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(wanted), key, "left_semi")
 
 
-def fan_out(rows: DataFrame, table: DataFrame, key: str, *, one_row_per_key: bool = False) -> DataFrame:
+def fan_out(
+    rows: DataFrame, table: DataFrame, key: str, *, one_row_per_key: bool = False, hot_keys: KeyShares | None = None
+) -> DataFrame:
     """A left ``lookup`` in a table that may itself hold very many rows for a key.
 
     For such keys the roles are swapped: the table is salted and ``rows`` are repeated. ``one_row_per_key`` says that
@@ -155,7 +176,7 @@ def fan_out(rows: DataFrame, table: DataFrame, key: str, *, one_row_per_key: boo
     """
 
     def ordinary(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.join(right, key, "left") if one_row_per_key else lookup(left, right, key)
+        return left.join(right, key, "left") if one_row_per_key else lookup(left, right, key, hot_keys=hot_keys)
 
     table, is_broadcast = _hinted_by_size(table.where(F.isnotnull(key)))
     if is_broadcast:

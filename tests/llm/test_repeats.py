@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from earshot.llm.anchors import Anchors, read_marks, shared_anchors
+from earshot.llm import repeats
+from earshot.llm.anchors import Anchors, read_marks, route_to, shared_anchors
 from earshot.llm.substring_dedup import remove_repeated_passages
 from earshot.llm.suffix_dedup import remove_repeated_bytes, suffix_array
 from earshot.llm.texts import Texts
@@ -99,12 +100,28 @@ def test_a_repeat_of_one_window_is_found_at_every_alignment_and_a_shorter_one_at
     assert bag(found.collect()) == {(34, 0): 38, (35, 35): 38}
 
 
-def test_anchors_keep_their_places_far_into_a_huge_text(spark):
+@pytest.mark.parametrize("expected", [3, 4 << 20])
+def test_anchors_keep_their_places_far_into_a_huge_text(spark, expected):
     anchors = Anchors(np.array([7, 8, 7], np.uint64), np.zeros(3, int), np.array([1, 2, 2**31 - 2]), np.arange(3) == 0)
-    (found,) = shared_anchors(spark.sql("SELECT 5L AS row, '' AS text"), lambda _: anchors, 3).collect()
+    (found,) = shared_anchors(spark.sql("SELECT 5L AS row, '' AS text"), lambda _: anchors, expected, 2).collect()
     assert (found.row, *map(list, read_marks(found.marks))) == (5, [1, 2**31 - 2], [True, True])
 
 
+@given(st.integers(1, 1 << 30), st.integers(2, 1 << 14))
+def test_a_route_reaches_all_shards_in_the_fewest_hops(shards, fan_out):
+    route = route_to(shards, fan_out)
+    assert route[-1] >= shards and (len(route) == 1 or fan_out ** (len(route) - 1) < shards)
+    assert all(after % before == 0 and after <= before * fan_out for before, after in zip([1, *route], route))
+
+
+@pytest.mark.parametrize("shards", [9, 27])
+def test_anchors_that_are_relayed_once_or_twice_find_the_same_repeats(spark, monkeypatch, shards):
+    monkeypatch.setattr(repeats, "shared_anchors", lambda texts, find, _: shared_anchors(texts, find, shards << 20, 3))
+    assert_words_removed(spark, planted_rows(), 35)
+    assert_bytes_removed(spark, planted_rows(), 400)
+    assert_words_removed(spark, [], 35)
+
+
 def test_empty_tables_stay_empty(spark):
     assert_bytes_removed(spark, [], 400)
     assert_words_removed(spark, [], 35)

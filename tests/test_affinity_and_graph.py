@@ -67,6 +67,14 @@ def test_rings_of_equal_accounts_are_compared_once_and_reported_in_full(spark, m
     assert compared == [3]
 
 
+def test_the_pairs_of_one_ring_are_listed_by_many_tasks(spark):
+    ring = spark.range(600).selectExpr("string(id) AS user_id", "explode(sequence(1, 6)) AS song_id")
+    tasks = similarity.similar_listeners(ring).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == math.comb(600, 2)
+    assert max(sizes) < 0.25 * sum(sizes)
+
+
 @pytest.mark.parametrize(("users", "min_listeners", "one_in"), [(70, 6, 1000), (70, 1, 6), (2000, 20, 7)])
 def test_artist_sets_are_exact_although_the_longest_baskets_are_not_expanded(spark, users, min_listeners, one_in):
     baskets = playlists(5, users)

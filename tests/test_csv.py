@@ -101,6 +101,15 @@ def test_every_notice_is_logged_and_saved_however_many_there_are(spark, caplog,
     assert_rows(saved.select("path"), [(path,) for path in ["drop", *paths]])
 
 
+def test_parts_may_hold_over_a_thousand_column_names_between_them(spark, tmp_path):
+    names = [f"c{number}" for number in range(1002)]
+    for part, header in {"a": names[:501], "b": names[501:]}.items():
+        (tmp_path / f"{part}.csv").write_text(f"{','.join(header)}\n{','.join(part * len(header))}\n")
+    loaded = load_csv_by_name(spark, str(tmp_path))
+    assert loaded.columns == names
+    assert_rows(loaded.select("c0", "c1001"), [("a", None), (None, "b")])
+
+
 def test_values_that_span_lines_and_splits_are_read_by_name(spark, tmp_path, configured):
     texts = [*HARD_TEXTS, "\n\n", 'a"\n"b', "ends\r", "many\r\nlines\n" * 900]
     table = frame(spark, [(text, index, text) for index, text in enumerate(texts)], "a string, n int, b string")

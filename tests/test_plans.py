@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from earshot.operators import genres, listeners, night, sessions
 from earshot.operators.audience import genre_mood_hour_cube, peak_concurrent_plays, simultaneous_listening
 from earshot.operators.durations import song_listen_time_spread
+from earshot.operators.prepare import enrich_plays
 from earshot.operators.songs import artist_listen_stats, top_songs_per_genre
 from earshot.plans import workspace
 from earshot.plans.ordered import with_next, with_running_total
@@ -70,6 +71,22 @@ def test_the_same_hot_keys_are_found_every_time(spark):
     assert len({str(hot_key_slices(on_the_edge, ["key"])) for _ in range(3)}) == 1
 
 
+def test_known_hot_keys_are_cut_by_their_shares_without_reading_a_row(spark):
+    unreadable = spark.range(1).selectExpr("string(raise_error('was read')) AS name", "id AS number")
+    slices = hot_key_slices(unreadable, ["name", "number"], {("a", 1): 0.5, (None, 2): 0.1, ("b", 3): 0.01})
+    keys = frame(spark, [("a", 1), (None, 2), ("b", 3), ("a", 4)], "name string, number bigint")
+    assert_rows(keys.select("number", slices), [(1, 32), (2, 8), (3, 1), (4, 1)])
+    assert hot_key_slices(unreadable, ["name"], {}) is None
+    with pytest.raises(ValueError, match="share"):
+        hot_key_slices(unreadable, ["name"], {"a": 30})
+
+
+def test_misjudged_hits_lose_no_play(log, catalogue, without_broadcasts):
+    enriched = enrich_plays(log, catalogue, hits={"trk_2": 0.3, None: 0.2, "never played": 0.4})
+    assert "_salt" in plan_of(enriched)
+    assert_rows(enriched, ordered_rows(log.join(catalogue, "song_id", "left").select(*enriched.columns)))
+
+
 def test_a_salted_fan_out_keeps_each_unmatched_key_once(spark, without_broadcasts):
     keys = "CASE id % 3 WHEN 0 THEN 2 WHEN 1 THEN 3 END AS key"
     rows = spark.range(0, 6000, 1, 2).selectExpr(keys, "'copy' AS value")
