@@ -34,6 +34,7 @@ _DIGEST = ["digest", "second_digest"]
 _SLICE_VALUES = 1 << 22
 _COPIES_PER_WAVE = 2
 _ROWS_PER_PRODUCT = 128
+_CONFIRMED_VALUES = 1 << 18
 _ROUNDING = 1e-9
 
 
@@ -96,23 +97,32 @@ def _placement(nodes: DataFrame, count: int, width: int, threshold: float, cell_
     return F.arrow_udf(place, "struct<home: long, cells: array<long>, packed: binary>")("embedding")
 
 
+def _exact_cosines(vectors: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The cosines of pairs of rows in double precision, a few at a time, since all of a tile's pairs may need them."""
+    cosines, step = np.empty(len(first)), max(_CONFIRMED_VALUES // vectors.shape[1], 1)
+    for start in range(0, len(first), step):
+        pairs = slice(start, start + step)
+        one, other = vectors[first[pairs]], vectors[second[pairs]]
+        cosines[pairs] = (one * other).sum(axis=1) / np.sqrt(np.square(one).sum(axis=1) * np.square(other).sum(axis=1))
+    return cosines
+
+
 def _join_tile(residents: pa.Table, others: pa.Table, threshold: float) -> pa.Table:
     """``node, links`` for each vector with partners in this tile, and ``node, low`` for links that connect them all."""
     both, split = pa.concat_tables([residents, others]), len(residents)
     nodes, copies, at_home = (both[name].to_numpy() for name in ("node", "copies", "leading"))
     vectors = _unpacked(both["packed"], both["width"][0].as_py())
-    points, squares = _unit(vectors), np.square(vectors).sum(axis=1)
+    # Pairs are screened in single precision, whose product of two unit vectors errs by less than this margin.
+    points, margin = _unit(vectors).astype(np.float32), (vectors.shape[1] + 4) * 2.0**-23
     links, high, low = np.zeros(len(both), np.int64), nodes[:0], nodes[:0]
     for start in range(0, split, _ROWS_PER_PRODUCT):
         cosines = points[start : min(start + _ROWS_PER_PRODUCT, split)] @ points[split:].T
-        found = np.flatnonzero(cosines >= threshold - _ROUNDING)
+        found = np.flatnonzero(cosines >= threshold - margin)
         first, second = np.divmod(found, len(others))
         first, second = first + start, second + split
         linked = ~at_home[second] | (nodes[first] < nodes[second])
-        # Normalising rounds, so pairs at the very threshold are decided on the vectors as they were given.
-        close = linked & (cosines.flat[found] < threshold + _ROUNDING)
-        products = (vectors[first[close]] * vectors[second[close]]).sum(axis=1)
-        linked[close] = products / np.sqrt(squares[first[close]] * squares[second[close]]) >= threshold
+        close = linked & (cosines.flat[found] < threshold + margin)
+        linked[close] = _exact_cosines(vectors, first[close], second[close]) >= threshold
         first, second = first[linked], second[linked]
         np.add.at(links, np.concatenate([first, second]), np.concatenate([copies[second], copies[first]]))
         high, low = spanning_links(np.concatenate([high, nodes[first]]), np.concatenate([low, nodes[second]]))

@@ -1,10 +1,12 @@
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from earshot.llm.embedding_dedup import cells_to_visit, embedding_groups
+from earshot.llm.embedding_dedup import _join_tile, cells_to_visit, embedding_groups
 from tests.llm.brute_force import cosine_links, smallest_reachable
 from tests.llm.corpus import bag, with_clashing_columns
 
@@ -41,6 +43,31 @@ def test_odd_rows(spark):
     assert bag(found) == bag([*linked, *((i, 0, i, True) for i in (3, None, *range(10, 22)))])
 
 
+def test_pairs_that_single_precision_cannot_tell_from_the_threshold_are_decided_exactly(spark):
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(64, 64)))[0]
+    rows, expected = [], []
+    for i in range(0, 64, 2):
+        linked = i % 4 == 0
+        cosine = 0.9 + (1e-11 if linked else -1e-11)
+        rows += [(i, axes[i].tolist()), (i + 1, (cosine * axes[i] + math.sqrt(1 - cosine**2) * axes[i + 1]).tolist())]
+        expected += [(i, linked, i, True), (i + 1, linked, i + 1 - linked, not linked)]
+    assert sorted(groups_of(spark, rows)) == expected
+
+
+def test_a_tile_whose_pairs_all_lie_at_the_threshold_needs_little_memory():
+    vectors = np.hstack([np.full((512, 1), 3.0), np.eye(512)])
+    alike = {"copies": [1] * 512, "leading": [True] * 512, "width": [513] * 512}
+    tile = pa.table({"node": np.arange(512), "packed": [vector.tobytes() for vector in vectors], **alike})
+    tracemalloc.start()
+    try:
+        counted = _join_tile(tile, tile, 0.9).select(["node", "links"]).drop_null()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.bincount(counted["node"], counted["links"]).tolist() == [511] * 512
+    assert peak < 64 << 20
+
+
 def test_length_does_not_matter_even_where_squares_would_overflow(spark):
     found = groups_of(spark, [(1, [1e300, 2e300]), (2, [1e-300, 2e-300])])
     assert sorted(found) == [(1, 1, 1, True), (2, 1, 1, False)]
