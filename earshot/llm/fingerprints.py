@@ -5,7 +5,8 @@ therefore still show how much of a paragraph lies within a book, and the sketch
 its members' sketches (Broder, "On the resemblance and containment of documents", 1997).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ SHINGLE_BYTES = 12
 FRACTION = 1 / 32
 
 
-def _sketches(texts: Texts, width: int, fraction: float) -> pa.Array:
+def _sketches(texts: Texts, width: int, fraction: float) -> list[np.ndarray]:
     places, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for start in range(0, len(texts.data), CACHE_BLOCK):
         block = window_hashes(texts.data[start : start + CACHE_BLOCK + width - 1], width) >> 1
@@ -29,8 +30,29 @@ def _sketches(texts: Texts, width: int, fraction: float) -> pa.Array:
     places, hashes = np.concatenate(places), np.concatenate(hashes).view(np.int64)
     bounds = np.searchsorted(places, [texts.offsets[:-1], texts.offsets[1:] - width + 1]).T.tolist()
     sorted_hashes = (np.sort(hashes[first:stop]) for first, stop in bounds)
-    sketches = [own[np.diff(own, prepend=-1) > 0] for own in sorted_hashes]
-    return list_array(np.concatenate(sketches), [len(own) for own in sketches])
+    return [own[np.diff(own, prepend=-1) > 0] for own in sorted_hashes]
+
+
+def _short_runs(data: np.ndarray) -> np.ndarray:
+    """The distinct runs of three bytes as negative numbers. A byte that UTF-8 never uses marks both ends."""
+    padded = np.pad(data, (2, 1), constant_values=0xFF).astype(np.int32)
+    return np.unique(padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:]).astype(np.int64) - (1 << 24)
+
+
+def _fingerprints(texts: Texts, width: int, fraction: float) -> list[np.ndarray]:
+    sketched = zip(_sketches(texts, width, fraction), pairwise(texts.offsets.tolist()))
+    return [own if len(own) else _short_runs(texts.data[start:stop]) for own, (start, stop) in sketched]
+
+
+def _as_column(text: Column | str, compute: Callable[..., list[np.ndarray]], fraction: float, width: int) -> Column:
+    if not 0 < fraction <= 1 or width < 1:
+        raise ValueError("the fraction must be above 0 and at most 1, and shingles must have at least one byte")
+
+    def as_lists(texts: Texts) -> pa.Array:
+        values = compute(texts, width, fraction)
+        return list_array(np.concatenate(values), [len(own) for own in values])
+
+    return map_texts(text, as_lists, "array<long>")
 
 
 def sketch(text: Column | str, fraction: float = FRACTION, width: int = SHINGLE_BYTES) -> Column:
@@ -39,15 +61,25 @@ def sketch(text: Column | str, fraction: float = FRACTION, width: int = SHINGLE_
     A sketch depends on its whole text alone, so equal texts and repeated rows have equal ones. It is empty for a null
     or empty text, and can be for any short one. Only sketches with the same parameters are comparable.
     """
-    if not 0 < fraction <= 1 or width < 1:
-        raise ValueError("the fraction must be above 0 and at most 1, and shingles must have at least one byte")
-    return map_texts(text, lambda texts: _sketches(texts, width, fraction), "array<long>")
+    return _as_column(text, _sketches, fraction, width)
+
+
+def fingerprint(text: Column | str, fraction: float = FRACTION, width: int = SHINGLE_BYTES) -> Column:
+    """A text's ``sketch``, or if that is empty all its runs of three bytes, as negative numbers that match no hash.
+
+    Only a text with few distinct shingles leaves no hash, so it has few such runs too, and two of these texts are
+    compared exactly. A null text is an empty one.
+    """
+    return _as_column(text, _fingerprints, fraction, width)
 
 
 def resemblance(first: Column | str, second: Column | str) -> Column:
-    """The estimated Jaccard similarity of two sketched texts. Equal sketches give 1, also empty ones."""
-    sizes_over_union = F.try_divide(F.size(first) + F.size(second), F.size(F.array_union(first, second)))
-    return F.coalesce(sizes_over_union - 1, F.lit(1.0))
+    """The estimated Jaccard similarity of two texts, from their sketches or their fingerprints; null if one is null.
+
+    Equal ones give 1. So do any two empty sketches, so compare fingerprints where texts may be short.
+    """
+    sizes = F.array_size(first) + F.array_size(second)
+    return F.when(sizes == 0, 1.0).otherwise(sizes / F.array_size(F.array_union(first, second)) - 1)
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:

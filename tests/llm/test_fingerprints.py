@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from earshot.llm.arrays import window_hashes
-from earshot.llm.fingerprints import as_text, collection_sketches, containment, merged, resemblance, sketch
+from earshot.llm.fingerprints import as_text, collection_sketches, containment, fingerprint, merged, resemblance, sketch
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
 
@@ -11,6 +11,11 @@ def whole_sketch(text):
     return sorted({value for value in hashes.tolist() if value < 2**63 // 32})
 
 
+def short_runs(text):
+    data = b"\xff\xff" + (text or "").encode() + b"\xff"
+    return sorted({int.from_bytes(data[start : start + 3]) - 2**24 for start in range(len(data) - 2)})
+
+
 def shingles(text):
     data = (text or "").encode()
     return {data[start : start + 12] for start in range(len(data) - 11)}
@@ -48,6 +53,23 @@ def test_empty_sketches(spark):
     assert documents(spark, []).select(sketch("text")).collect() == []
 
 
+def test_a_missing_sketch_has_no_resemblance(spark):
+    pairs = spark.createDataFrame([(None, [1]), ([], None), (None, None)], "a array<long>, b array<long>")
+    assert bag(pairs.select(resemblance("a", "b")).collect()) == {(None,): 3}
+
+
+def test_texts_too_short_for_a_sketch_are_compared_by_their_runs_of_three_bytes(spark):
+    cases = [("yes", "yes", 1), ("yes", "no", 0), (None, "", 1), ("", "no", 0), ("yes", prose(1, 200), 0)]
+    cases += [("hello", "hellp", 4 / 8)]
+    pairs = spark.createDataFrame([case[:2] for case in cases], "a string, b string").coalesce(1)
+    assert bag(pairs.select("a", "b", resemblance(fingerprint("a"), fingerprint("b"))).collect()) == bag(cases)
+
+
+def test_a_fingerprint_is_the_sketch_wherever_there_is_one(spark):
+    for text, hashes in documents(spark, odd_rows()).select("text", fingerprint("text")).collect():
+        assert hashes == (whole_sketch(text) or short_runs(text))
+
+
 def test_a_collections_sketch_is_the_union_of_its_members(spark):
     texts = [prose(1, 300), prose(1, 500), prose(2, 100), None]
     sketched = documents(spark, [(7, text) for text in texts]).withColumn("sketch", sketch("text"))
