@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.song_graph import neighbours
 from earshot.plans.skew import fits_broadcast, repeated_lookup
-from earshot.plans.workspace import materialize, materialize_measured, release
+from earshot.plans.workspace import frugal_scratch, materialize, materialize_measured, release
 
 # How many moves a song's own vector counts for. Not a whole number, so that two songs never merge in one step.
 _OWN_MOVES = 1.5
@@ -44,7 +44,8 @@ def song_embeddings(moves: DataFrame, dimensions: int = 32, steps: int = 6, seed
     # Otherwise the join needs them laid out by the song that they come from, and sees to that itself.
     edges = materialize(links.repartitionByRange("neighbour", "song_id")) if fits_broadcast(vectors) else links
 
-    with repeated_lookup(edges, vectors, "song_id") as edges_with:
+    # A step shuffles up to a vector per edge, so its files must go before the next step adds its own.
+    with frugal_scratch(moves.sparkSession), repeated_lookup(edges, vectors, "song_id") as edges_with:
         for _ in range(steps):
             # A hit is played next to everything and says little about its neighbours, so its voice is damped.
             told = edges_with(vectors).selectExpr("neighbour AS song_id", "move_count / sqrt(moves) AS weight", *axes)
