@@ -6,18 +6,26 @@ song's score is the chance of picking it. Every play and move has a say, and the
 catalogue although no listener is paired with every song: within a group, only the leading unheard songs can compete.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.prepare import timed_plays
+from earshot.functions.numbers import total
+from earshot.operators.prepare import timed_plays, with_known
 from earshot.operators.sessions import song_moves
-from earshot.operators.song_graph import neighbours
+from earshot.operators.song_graph import neighbours_by_song
 from earshot.plans.ordered import top_per_group, with_running_total
-from earshot.plans.skew import lookup, repeated_lookup
-from earshot.plans.workspace import materialize, materialize_measured, release, run_together
+from earshot.plans.skew import ROWS_PER_TASK, SALT, Layout, laid_out, lookup
+from earshot.plans.workspace import materialize, materialize_measured, materialize_step, release
 
 # The chart of the whole catalogue. Those of the groups have numbers from 0.
 _OVERALL = -1
+# At most so many, if every song that a user has heard is in another group.
+_OFFERS_PER_TASK = 4 * ROWS_PER_TASK
+
+_Score = Callable[[Column], Column]
 
 
 def song_groups(moves: DataFrame, steps: int = 3) -> DataFrame:
@@ -26,22 +34,25 @@ def song_groups(moves: DataFrame, steps: int = 3) -> DataFrame:
     Each song starts alone and then repeatedly joins the group that it shares the most moves with. Its present group
     gets the weight of its strongest link on top, which keeps pairs of songs from swapping places for ever.
     """
-    links = materialize(neighbours(moves))
-    loops = links.groupBy("song_id").agg(F.col("song_id").alias("neighbour"), F.max("move_count").alias("move_count"))
-    edges = materialize(links.unionByName(loops))
-    groups = materialize(loops.select("song_id", _own_group()))
-    with repeated_lookup(edges, groups, "song_id") as edges_with:
-        for _ in range(steps):
-            votes = edges_with(groups).groupBy("neighbour", "group_id").agg(F.sum("move_count").alias("votes"))
+    with neighbours_by_song(moves) as links:
+        strongest = F.max(F.struct("move_count", _own_group("neighbour"))).alias("link")
+        loops = materialize(links.rows.groupBy("song_id").agg(strongest).select("song_id", "link.*"))
+        # While every song is alone, only the other end of its strongest link can match its own group.
+        first = F.greatest("group_id", _own_group()) if steps > 0 else _own_group()
+        groups = materialize(loops.select("song_id", first.alias("group_id")))
+        for _ in range(steps - 1):
+            told = links.join(groups).selectExpr("neighbour AS song_id", "group_id", "move_count")
+            kept = groups.join(loops.drop("group_id"), "song_id")
+            votes = told.unionByName(kept).groupBy("song_id", "group_id").agg(F.sum("move_count").alias("votes"))
             winner = F.expr("max(struct(votes, group_id)).group_id AS group_id")
-            previous, groups = groups, materialize(votes.groupBy(F.col("neighbour").alias("song_id")).agg(winner))
+            previous, groups = groups, materialize(votes.groupBy("song_id").agg(winner))
             release(previous)
-    release(links, edges)
+    release(loops)
     return groups
 
 
-def _own_group() -> Column:
-    return F.shiftrightunsigned(F.xxhash64("song_id"), 1).alias("group_id")
+def _own_group(song: str = "song_id") -> Column:
+    return F.shiftrightunsigned(F.xxhash64(song), 1).alias("group_id")
 
 
 def _chart_pages(songs: DataFrame, page_size: int) -> DataFrame:
@@ -49,61 +60,109 @@ def _chart_pages(songs: DataFrame, page_size: int) -> DataFrame:
     entries = songs.selectExpr("song_id", "listeners", f"explode(array(group_id, {_OVERALL})) AS chart")
     standing = F.expr("pmod(hash(song_id), 256) - 256 * listeners")
     ranked = with_running_total(entries, ["chart"], standing, ["song_id"], F.lit(1), in_blocks=True)
-    return ranked.selectExpr("song_id", "chart", f"(running_total - 1) DIV {page_size} AS page")
+    return ranked.selectExpr("song_id", "listeners", "chart", f"(running_total - 1) DIV {page_size} AS page")
+
+
+def _positions(pages: DataFrame) -> DataFrame:
+    """One row per song, with its group and both of its pages."""
+    return pages.groupBy("song_id").agg(
+        F.max("chart").alias("group_id"),
+        F.expr(f"max(if(chart = {_OVERALL}, NULL, page)) AS group_page"),
+        F.expr(f"max(if(chart = {_OVERALL}, page, NULL)) AS overall_page"),
+    )
+
+
+def _taste(page: str) -> list[Column]:
+    """Aggregates over heard songs: the ``interest`` that they show, and those ``known`` on a chart's first page."""
+    return [F.expr("sum(log1p(plays)) AS interest"), F.expr(f"collect_list(if({page} = 0, song_id, NULL)) AS known")]
+
+
+def _tastes(heard: Layout, users: DataFrame) -> DataFrame:
+    """For each group that one of the ``users`` played from: its ``share`` of their interest, and songs ``known``."""
+    keys = ["user_id", "all_interest", "group_id"]
+    with_total = heard.join(users.selectExpr("user_id", "interest AS all_interest"))
+    per_slice = with_total.groupBy(*keys, SALT).agg(*_taste("group_page")).drop(SALT)
+    merged = [F.sum("interest").alias("interest"), F.flatten(F.collect_list("known")).alias("known")]
+    return (
+        per_slice.where(heard.slices == 1)
+        .unionByName(per_slice.where(heard.slices > 1).groupBy(*keys).agg(*merged))
+        .selectExpr("user_id", "group_id AS chart", "interest / all_interest AS share", "known")
+    )
 
 
-def _candidates(heard: DataFrame, pages: DataFrame, n: int) -> DataFrame:
-    """For each user, unheard songs that include the first ``n`` of every chart that they have played from.
+def _further_candidates(heard: Layout, pages: DataFrame, n: int) -> DataFrame:
+    """The unheard songs that a user needs beyond the first pages, to have the first ``n`` of each of their charts.
 
-    Charts are read in pages of ``2 n``. A user gets the first, and the one after any page on which they have heard
-    more than half.
+    Charts are read in pages of ``2 n``. A user gets the one after any page on which they have heard more than half.
     """
+    both = f"stack(2, group_id, group_page, {_OVERALL}L, overall_page) AS (chart, page)"
+    counts = heard.rows.selectExpr("user_id", SALT, both).groupBy("user_id", SALT, "chart", "page").count()
     wanted = materialize(
-        lookup(heard.select("user_id", "song_id"), pages, "song_id", "inner")
+        # The counts of a user who lies in one slice are complete, so the small ones are dropped before the shuffle.
+        counts.where((F.col("count") > n) | (heard.slices > 1))
         .groupBy("user_id", "chart", "page")
-        .count()
-        .selectExpr("user_id", "chart", f"explode(if(count > {n}, array(0L, page + 1), array(0L))) AS page")
-        .distinct()
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") > n)
+        .selectExpr("user_id", "chart", "page + 1 AS page")
     )
-    offered = lookup(wanted, pages, ["chart", "page"], "inner").select("user_id", "song_id")
-    # The heard songs go through the same aggregate, which strikes them out without another join.
-    pairs = offered.unionByName(heard, allowMissingColumns=True).groupBy("user_id", "song_id")
-    unheard = materialize(pairs.agg(F.count("interest").alias("heard")).where("heard = 0").drop("heard"))
-    release(wanted)
-    return unheard
-
-
-def _pulls(heard: DataFrame, songs: DataFrame) -> DataFrame:
-    """Per user and group, the chance of picking that group over the size of its audience."""
-    audiences = songs.groupBy("group_id").agg(F.sum("listeners").alias("audience"))
-    grouped = lookup(songs.select("song_id", "group_id"), audiences, "group_id", "inner")
-    interests = materialize(
-        lookup(heard, grouped, "song_id", "inner")
-        .groupBy("user_id", "group_id", "audience")
-        .agg(F.sum("interest").alias("interest"))
+    offered = lookup(wanted, pages.drop("listeners"), ["chart", "page"], "inner").select("user_id", "song_id")
+    return offered.subtract(heard.join(wanted.select("user_id").distinct()).select("user_id", "song_id"))
+
+
+def _first_page_offers(heard: Layout, users: DataFrame, charts: DataFrame, score: _Score, n: int) -> DataFrame:
+    """The ``n`` best unheard songs on the first page of each of a user's charts."""
+    tastes, played = _tastes(heard, users), heard.rows.selectExpr("group_id AS chart")
+    own = lookup(tastes, charts, "chart", "inner", skewed_like=played, rows_per_task=_OFFERS_PER_TASK // max(n, 1))
+    # The overall chart has no share of anyone's interest, since it is reached only by a jump.
+    overall = F.broadcast(charts.where(F.col("chart") == _OVERALL))
+    opened = own.unionByName(users.selectExpr("user_id", "0D AS share", "known").crossJoin(overall))
+    unheard = F.filter("first_page", lambda one: ~F.array_contains("known", one.song_id))
+    scored = F.transform(unheard, lambda one: F.struct((-score(one.listeners)).alias("cost"), one.song_id.alias("id")))
+    best = opened.select("user_id", F.inline(F.slice(F.sort_array(scored), 1, n)))
+    return best.selectExpr("user_id", "id AS song_id", "-cost AS score")
+
+
+def _best_unheard(heard: Layout, songs: DataFrame, pages: DataFrame, score: _Score, n: int) -> DataFrame:
+    """Each user's ``n`` best songs among the first pages of their charts and their further candidates."""
+    first_page = F.expr("collect_list(if(page = 0, struct(song_id, listeners), NULL)) AS first_page")
+    charts = materialize(pages.groupBy("chart").agg(F.sum("listeners").alias("audience"), first_page))
+    users = materialize(heard.rows.groupBy("user_id").agg(*_taste("overall_page")))
+    unheard = materialize(_further_candidates(heard, pages, n))
+    further = materialize(lookup(unheard, songs.withColumnRenamed("group_id", "chart"), "song_id", "inner"))
+    offers = (
+        lookup(further, charts.drop("first_page"), "chart", "inner")
+        .join(_tastes(heard, users.join(further, "user_id", "left_semi")), ["user_id", "chart"], "left")
+        .select("user_id", "song_id", score(F.col("listeners")).alias("score"))
+        .unionByName(_first_page_offers(heard, users, charts, score, n))
     )
-    overall = interests.groupBy("user_id").agg(F.sum("interest").alias("all_interest"))
-    shares = lookup(interests, overall, "user_id", "inner")
-    return shares.selectExpr("user_id", "group_id", "interest / all_interest / audience AS pull")
+    # A song is offered twice at most. On the overall first page it lacks its group's pull, so the higher score holds.
+    order = [F.desc("score"), "song_id"]
+    leading = top_per_group(offers, ["user_id"], order, 2 * n)
+    scored = leading.groupBy("user_id", "song_id").agg(F.max("score").alias("score"))
+    return top_per_group(scored, ["user_id"], order, n).select("user_id", "place", "song_id", "score")
+
+
+def _score(listeners: Column, jump_chance: float, pairs: int) -> Column:
+    """The chance of picking a song, given the ``share`` and the ``audience`` of its chart."""
+    pull = F.zeroifnull(F.col("share") / F.col("audience"))
+    per_listener = (1 - jump_chance) * pull + jump_chance / max(pairs, 1)
+    # Rounding keeps the order of floating-point sums from deciding ties.
+    return (per_listener * listeners).cast("float").cast("double")
 
 
 def recommend_songs(plays: DataFrame, n: int = 10, jump_chance: float = 0.25) -> DataFrame:
     """From the validly timed plays, each user's ``n`` best unplayed songs as ``place, song_id, score``."""
-    plays = timed_plays(plays, "user_id", "song_id")
-    interests = plays.groupBy("user_id", "song_id").agg(F.log1p(F.count("*")).alias("interest"))
-    (heard, measured), groups = run_together(
-        plays.sparkSession,
-        lambda: materialize_measured(interests, pairs=F.count("*")),
-        lambda: song_groups(song_moves(plays)),
-    )
-    audiences = heard.groupBy("song_id").agg(F.count("*").alias("listeners")).join(groups, "song_id", "left")
-    songs = materialize(audiences.withColumn("group_id", F.coalesce("group_id", _own_group())))
-    candidates = _candidates(heard, materialize(_chart_pages(songs, 2 * n)), n)
-
-    grouped = lookup(candidates, songs, "song_id", "inner")
-    described = grouped.join(_pulls(heard, songs), ["user_id", "group_id"], "left")
-    per_listener = (1 - jump_chance) * F.zeroifnull("pull") + jump_chance / max(measured["pairs"], 1)
-    # Rounding keeps the order of floating-point sums from deciding ties.
-    scored = described.withColumn("score", (per_listener * F.col("listeners")).cast("float").cast("double"))
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "song_id"], n)
-    return best.select("user_id", "place", "song_id", "score")
+    log, plays = with_known(plays, "user_id", "song_id"), timed_plays(plays, "user_id", "song_id")
+    groups = song_groups(song_moves(plays))
+    # The heard pairs move twice, by song and then by user. Everything else is brought to where they lie.
+    with laid_out(plays, "song_id", "user_id", F.count("*").alias("plays"), skewed_like=log) as by_song:
+        audiences = by_song.rows.groupBy("song_id").agg(F.count("*").alias("listeners")).join(groups, "song_id", "left")
+        songs, measured = materialize_measured(
+            audiences.withColumn("group_id", F.coalesce("group_id", _own_group())), pairs=total("listeners")
+        )
+        pages = materialize(_chart_pages(songs, 2 * n))
+        score = partial(_score, jump_chance=jump_chance, pairs=measured["pairs"])
+        with laid_out(by_song.join(_positions(pages)), "user_id", "song_id", skewed_like=by_song.rows) as heard:
+            best = materialize_step(lambda: _best_unheard(heard, songs, pages, score, n))
+    release(groups, songs, pages)
+    return best

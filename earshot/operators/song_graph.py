@@ -4,6 +4,8 @@ A hit song touches a large part of all edges, so joins on edges are salted and s
 shuffled. Every iteration ends in the shared folder: plans stay short, and a lost executor costs one step at most.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import count
 
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from earshot.functions.numbers import total
 from earshot.operators.prepare import song_genres, with_known
 from earshot.plans.components import connected_components
-from earshot.plans.skew import lookup, repeated_lookup
+from earshot.plans.skew import Layout, laid_out, lookup, repeated_lookup
 from earshot.plans.workspace import materialize, materialize_measured, release
 
 
@@ -27,6 +29,16 @@ def neighbours(moves: DataFrame) -> DataFrame:
     return _from_either_end(moves).groupBy("song_id", "neighbour").agg(F.sum("move_count").alias("move_count"))
 
 
+@contextmanager
+def neighbours_by_song(moves: DataFrame) -> Iterator[Layout]:
+    """The ``neighbours``, added up and laid out by ``song_id`` in a single shuffle."""
+    moves = materialize(moves)
+    ends = _from_either_end(moves)
+    with laid_out(ends, "song_id", "neighbour", F.sum("move_count").alias("move_count"), skewed_like=ends) as links:
+        yield links
+    release(moves)
+
+
 def song_pagerank(moves: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of every song in a move, weighted by move counts. Songs that no move leaves pass to all evenly."""
     moves = materialize(moves)

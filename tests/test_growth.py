@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from earshot.models.embeddings import song_embeddings
+from earshot.models.recommendations import recommend_songs
 from earshot.plans import workspace
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
@@ -46,3 +47,17 @@ def test_the_shuffle_files_of_embedding_steps_do_not_pile_up(spark, shuffled):
     assert song_embeddings(random_moves(spark, 1000, 10_000)).count() == 1000
     one_vector_per_link = 2 * 10_000 * 32 * 8
     assert max(shuffled.kept) < one_vector_per_link
+
+
+def random_plays(spark, users, songs, count):
+    return spark.range(count).selectExpr(
+        f"concat('u', id % {users}) AS user_id",
+        f"concat('s', pmod(hash(id), {songs})) AS song_id",
+        f"string(timestampadd(MINUTE, id DIV {users}, TIMESTAMP_NTZ'2024-03-01 00:00:00')) AS timestamp",
+    )
+
+
+def test_recommendations_shuffle_a_few_rows_worth_of_bytes_per_play(spark, shuffled):
+    lists = workspace.materialize(recommend_songs(random_plays(spark, 1000, 2000, 40_000)))
+    assert lists.count() == 10 * 1000
+    assert sum(shuffled.made) / 40_000 < 280
