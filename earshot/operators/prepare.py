@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.numbers import total
 from earshot.functions.times import LOG_TIME_FORMAT, parse_time
-from earshot.plans.skew import KeyShares, fan_out, lookup
+from earshot.plans.skew import ROWS_PER_TASK, KeyShares, fan_out, lookup
 from earshot.settings import NIGHT, NightHours
 
 
@@ -81,8 +81,10 @@ def attribute_plays(
     """Attach some song attributes and a ``weight``: how many rows ``enrich_plays`` would give with those values.
 
     Sums of the weight equal counts over the enriched log, but repeated catalogue rows don't multiply the join.
+    Where the catalogue is too large to broadcast, a longer log makes more tasks rather than larger ones.
     """
-    joined = lookup(plays, listings(songs, *attributes), "song_id", skewed_like=skewed_like)
+    listed = listings(songs, *attributes)
+    joined = lookup(plays, listed, "song_id", skewed_like=skewed_like, rows_per_task=ROWS_PER_TASK)
     return joined.withColumn("weight", F.coalesce("listings", F.lit(1))).drop("listings")
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from earshot.models.embeddings import song_embeddings
 from earshot.models.recommendations import recommend_songs
+from earshot.operators.prepare import attribute_plays
 from earshot.plans import workspace
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
@@ -61,3 +62,16 @@ def test_recommendations_shuffle_a_few_rows_worth_of_bytes_per_play(spark, shuff
     lists = workspace.materialize(recommend_songs(random_plays(spark, 1000, 2000, 40_000)))
     assert lists.count() == 10 * 1000
     assert sum(shuffled.made) / 40_000 < 280
+
+
+def rows_per_task(table):
+    return [size for _, size in table.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+
+
+def test_a_long_log_meets_its_catalogue_in_more_tasks_than_the_session_asks_for(spark, configured):
+    songs = spark.range(50_000).selectExpr("concat('s', id) AS song_id", "string(id % 12) AS genre")
+    plays = random_plays(spark, 1000, 50_000, 3_000_000).selectExpr("if(user_id < 'u2', 's0', song_id) AS song_id")
+    with configured({"spark.sql.shuffle.partitions": "2"}):
+        sizes = rows_per_task(attribute_plays(plays, songs, "genre"))
+    assert sum(sizes) == 3_000_000
+    assert max(sizes) < 1_000_000
