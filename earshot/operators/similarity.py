@@ -16,13 +16,25 @@ from pyspark.sql import functions as F
 
 from earshot.operators.prepare import with_known
 from earshot.plans.ordered import with_running_total
-from earshot.plans.skew import SALT, fan_out, lookup, replicated, salted, shuffle_partitions
+from earshot.plans.skew import (
+    ROWS_PER_TASK,
+    SALT,
+    fan_out,
+    lookup,
+    partitioned,
+    partitions_for,
+    replicated,
+    salted,
+    shuffle_partitions,
+)
 from earshot.plans.workspace import materialize, materialize_step, release
 
 # Sets are ranked and intersected in chunks of about this many members, so none has to fit in one task.
 _CHUNK_MEMBERS = 4096
 _SIGNATURE_WORDS = 4
 _DIGEST = ["size", "digest", "second_digest"]
+# Members that carry their set's signature make rows about twice as wide as usual.
+_MEMBERS_PER_TASK = ROWS_PER_TASK // 2
 
 
 def _at_least(share: Fraction, size: str) -> str:
@@ -59,12 +71,14 @@ def _distinct_sets(summaries: DataFrame) -> DataFrame:
 def _ranked_members(members: DataFrame, summaries: DataFrame) -> DataFrame:
     """Each member with its ``frequency`` and the number of its set's members ``remaining`` from it onward."""
     frequencies = members.groupBy("member").agg(F.count("*").alias("frequency"))
-    with_frequency = lookup(members, frequencies, "member", "inner")
+    with_frequency = lookup(members, frequencies, "member", "inner", rows_per_task=ROWS_PER_TASK)
     summaries = summaries.select("owner", "size", "signature")
-    described = lookup(with_frequency, summaries, "owner", "inner", skewed_like=members)
+    described = lookup(with_frequency, summaries, "owner", "inner", skewed_like=members, rows_per_task=ROWS_PER_TASK)
     rarity = F.expr("256 * frequency + pmod(hash(member), 256)")
     stretch = F.when(F.col("size") > _CHUNK_MEMBERS, rarity).otherwise(0)
-    return with_running_total(described, ["owner"], stretch, [rarity, "member"], F.lit(1)).selectExpr(
+    partitions = partitions_for(members.sparkSession, members.count(), _MEMBERS_PER_TASK)
+    ranked = with_running_total(described, ["owner"], stretch, [rarity, "member"], F.lit(1), partitions=partitions)
+    return ranked.selectExpr(
         "owner", "member", "size", "signature", "frequency", "size - running_total + 1 AS remaining"
     )
 
@@ -78,13 +92,15 @@ def _candidates(ranked: DataFrame, min_shared: int, min_jaccard: Fraction) -> Da
     # Against a partner of at least its own size a set needs more overlap, so a shorter front will do.
     short_fronts = fronts.where(f"remaining >= {_at_least(of_both, '2 * size')}")
 
+    keys = ["member", SALT]
+    partitions = partitions_for(ranked.sparkSession, fronts.count(), _MEMBERS_PER_TASK)
     slices = F.least(F.ceil(F.col("frequency") / 1024), F.lit(shuffle_partitions(ranked.sparkSession))).cast("int")
     needed = f"greatest({min_shared}, {_at_least(of_both, 'small.size + large.size')})"
     differing = " + ".join(f"bit_count(small.signature[{w}] ^ large.signature[{w}])" for w in range(_SIGNATURE_WORDS))
     return (
-        salted(fronts, slices)
+        partitioned(salted(fronts, slices), partitions, keys)
         .alias("large")
-        .join(replicated(short_fronts, slices).alias("small"), ["member", SALT])
+        .join(partitioned(replicated(short_fronts, slices), partitions, keys).alias("small"), keys)
         .where("(small.size, small.owner) < (large.size, large.owner)")
         .where(f"least(small.remaining, large.remaining) >= {needed}")
         .where(f"{differing} <= small.size + large.size - 2 * {needed}")
@@ -103,7 +119,7 @@ def _overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Add the exact number of ``shared`` members to each candidate pair."""
     involved = candidates.selectExpr("stack(2, small, small_size, large, large_size) AS (owner, size)").distinct()
     chunks = materialize(
-        lookup(members, involved, "owner", "inner")
+        lookup(members, involved, "owner", "inner", rows_per_task=ROWS_PER_TASK)
         .groupBy("owner", F.expr(f"pmod(hash(member), {_chunk_count('size')}) AS chunk"))
         .agg(F.collect_list("member").alias("members"))
     )

@@ -8,6 +8,7 @@ import pytest
 
 from earshot.models.embeddings import song_embeddings
 from earshot.models.recommendations import recommend_songs
+from earshot.operators import similarity
 from earshot.operators.prepare import attribute_plays
 from earshot.plans import workspace
 
@@ -75,3 +76,12 @@ def test_a_long_log_meets_its_catalogue_in_more_tasks_than_the_session_asks_for(
         sizes = rows_per_task(attribute_plays(plays, songs, "genre"))
     assert sum(sizes) == 3_000_000
     assert max(sizes) < 1_000_000
+
+
+def test_many_members_are_ranked_in_more_tasks_than_the_session_asks_for(spark, configured):
+    members = spark.range(1_000_000).selectExpr("id DIV 20 AS owner", "id % 30011 AS member")
+    with configured({"spark.sql.shuffle.partitions": "2"}):
+        ranked = similarity._ranked_members(members, similarity._summaries(members, 5))
+        sizes = rows_per_task(ranked.where("remaining BETWEEN 1 AND 20"))
+    assert sum(sizes) == 1_000_000
+    assert max(sizes) < 300_000
