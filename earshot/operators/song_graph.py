@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from earshot.functions.numbers import total
 from earshot.operators.prepare import song_genres, with_known
 from earshot.plans.components import connected_components
-from earshot.plans.skew import Layout, laid_out, lookup, repeated_lookup
+from earshot.plans.skew import ROWS_PER_TASK, Layout, laid_out, lookup
+from earshot.plans.tiles import by_slot, tiled, with_slots
 from earshot.plans.workspace import materialize, materialize_measured, release
 
 
@@ -39,36 +40,39 @@ def neighbours_by_song(moves: DataFrame) -> Iterator[Layout]:
     release(moves)
 
 
+def _links_between_slots(moves: DataFrame, songs: DataFrame, damping: float) -> DataFrame:
+    """Moves with slots in place of song ids, and as ``weight`` the part of its score that a song passes along each."""
+    targets = songs.selectExpr("song_id AS next_song_id", "block AS target_block", "slot AS target_slot")
+    arriving = lookup(moves, targets, "next_song_id", "inner", rows_per_task=ROWS_PER_TASK).drop("next_song_id")
+    links = lookup(arriving, songs, "song_id", "inner", skewed_like=moves, rows_per_task=ROWS_PER_TASK)
+    weight = damping * F.zeroifnull(F.try_divide("move_count", "leaving")).cast("double")
+    return links.select("block", "slot", "target_block", "target_slot", weight.alias("weight"))
+
+
 def song_pagerank(moves: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of every song in a move, weighted by move counts. Songs that no move leaves pass to all evenly."""
     moves = materialize(moves)
     ends = moves.selectExpr("stack(2, song_id, move_count, next_song_id, 0L) AS (song_id, leaving)")
     songs, graph = materialize_measured(
-        ends.groupBy("song_id").agg(F.sum("leaving").alias("leaving")),
+        with_slots(ends.groupBy("song_id").agg(F.sum("leaving").alias("leaving")), "song_id", moves.count()),
         size=F.count("*"),
-        dead_ends=F.expr("sum(if(leaving = 0, 1, 0))"),
+        width=F.max("slot") + 1,
     )
     if not graph["size"]:
         return songs.selectExpr("song_id", "0D AS score")
 
     # A score is a part that all songs have alike plus a part earned over edges. Only the second is stored.
-    even_part, scores, earned_by_dead_ends = 1 / graph["size"], songs.withColumn("earned", F.lit(0.0)), 0.0
-    with repeated_lookup(moves, songs, "song_id") as moves_with:
+    even_part, earned = 1 / graph["size"], songs.selectExpr("block", "array(0D) AS values").limit(0)
+    with tiled(_links_between_slots(moves, songs, damping), graph["width"]) as passed_on:
         for _ in range(iterations):
-            previous = scores
-            rates = scores.selectExpr("song_id", f"try_divide({even_part!r}D + earned, leaving) AS per_move")
-            passed = moves_with(rates).selectExpr("next_song_id AS song_id", "per_move * move_count AS received")
-            scores, measured = materialize_measured(
-                passed.unionByName(songs, allowMissingColumns=True)
-                .groupBy("song_id")
-                .agg(F.max("leaving").alias("leaving"), (damping * total("received")).alias("earned")),
-                dead_ends=F.expr("sum(if(leaving = 0, earned, 0))"),
-            )
+            previous = earned
+            earned, measured = materialize_measured(passed_on(earned, even_part), earned=total("total"))
             release(previous)
-            stranded = graph["dead_ends"] * even_part + earned_by_dead_ends
-            even_part, earned_by_dead_ends = (1 - damping + damping * stranded) / graph["size"], measured["dead_ends"]
+            # Scores sum to 1, so what was not earned has come from jumps and dead ends.
+            even_part = (1 - measured["earned"]) / graph["size"]
     release(moves)
-    return scores.select("song_id", (even_part + F.col("earned")).alias("score"))
+    scores = songs.join(by_slot(earned, "earned").hint("merge"), ["block", "slot"], "left")
+    return scores.select("song_id", (even_part + F.zeroifnull("earned")).alias("score"))
 
 
 def song_flow_components(moves: DataFrame, min_moves: int = 3) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from earshot.operators import similarity, song_graph
 from earshot.operators.artist_sets import frequent_artist_sets
-from earshot.plans import components, workspace
+from earshot.plans import components, tiles, workspace
 from tests.support import assert_rows, frame
 
 MOVES = "song_id string, next_song_id string, move_count bigint"
@@ -141,6 +141,20 @@ def test_pagerank_with_dead_ends_equals_the_matrix_iteration(spark, iterations):
     assert_rows(ranked, [(str(song), float(score)) for song, score in enumerate(scores)])
 
 
+def test_pagerank_is_exact_when_the_links_of_a_hit_are_shared_out(spark, monkeypatch, without_broadcasts):
+    monkeypatch.setattr(tiles, "_LINKS_PER_BLOCK", 40)
+    moves = [(0, song, 1 + song % 3) for song in range(1, 200)] + [(song, song // 2, 1) for song in range(1, 200)]
+    passing = np.zeros((200, 200))
+    for source, target, count in moves:
+        passing[source, target] = count
+    scores = np.full(200, 1 / 200)
+    for _ in range(3):
+        scores = 0.15 / 200 + 0.85 * scores @ (passing / passing.sum(axis=1, keepdims=True))
+
+    ranked = song_graph.song_pagerank(frame(spark, [(str(a), str(b), n) for a, b, n in moves], MOVES), 3)
+    assert_rows(ranked, [(str(song), float(score)) for song, score in enumerate(scores)])
+
+
 def test_genres_spread_step_by_step_and_never_change_once_set(spark):
     tags = [("pop", "Pop"), ("rock", "Rock"), ("rock", "Blues"), ("a", None)]
     songs = frame(spark, tags, "song_id string, genre string")

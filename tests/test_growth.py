@@ -10,6 +10,7 @@ from earshot.models.embeddings import song_embeddings
 from earshot.models.recommendations import recommend_songs
 from earshot.operators import similarity
 from earshot.operators.prepare import attribute_plays
+from earshot.operators.song_graph import song_pagerank
 from earshot.plans import workspace
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
@@ -85,3 +86,8 @@ def test_many_members_are_ranked_in_more_tasks_than_the_session_asks_for(spark,
         sizes = rows_per_task(ranked.where("remaining BETWEEN 1 AND 20"))
     assert sum(sizes) == 1_000_000
     assert max(sizes) < 300_000
+
+
+def test_a_pagerank_step_shuffles_less_than_one_number_per_move(spark, shuffled):
+    assert song_pagerank(random_moves(spark, 4000, 40_000), iterations=3).count() == 4000
+    assert 0 < shuffled.made[-1] / 40_000 < 8
