jobs_with_time_format: stop redoing work in both jobs

Symptom: The analysis read its stored sums three times, the chart job built the night profile once per chart, and a declared time format ran the pattern parser several times on every row.
Evidence: On 6.05 million plays the query read 32,208,924 rows, with 27 exchanges and 159 CPU seconds, 73 of them in the two passes that parse the log. One pass over the 3.0 million sums only looked for hot songs.
Fix: Store the per-song sums and take the join's hot keys from them, store the night profile once for all charts, and read fixed-width timestamps by position. Any other text or format still goes to the pattern parser.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1866 -> 1319 s, shuffle 3.33 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 7.94 -> 7.72 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 575 -> 575 MB; at 6 GB of input CPU 8474 -> 6077 s, shuffle 21.66 -> 21.66 GB, spill 0.00 -> 0.00 GB, read 49.22 -> 47.76 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 575 -> 575 MB; with hot keys, at 1 GB of input CPU 1650 -> 1417 s, shuffle 3.02 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 7.61 -> 7.42 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 474 -> 474 MB.

@@ -16,6 +16,9 @@ LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
+_FIELDS = ("yyyy", "MM", "dd", "HH", "mm", "ss")
+_FIELD_OR_LITERAL = "|".join([*_FIELDS, "'[A-Za-z]+'(?!')", "[-/.:, ]"])
+
 
 def _has_log_layout(column: str) -> Column:
     """Of the texts that Spark can cast to a time, whether this one is laid out exactly as ``LOG_TIME_FORMAT``.
@@ -32,6 +35,23 @@ def _has_log_layout(column: str) -> Column:
         AND substr({raw}, 19, 1) >= binary('0') AND substr({raw}, 19, 1) <= binary('9')""")
 
 
+def _fixed_width_time(column: str, fmt: str) -> Column | None:
+    """For a format of just the six ``_FIELDS`` and literal text, an open ``when`` that reads the fields by position."""
+    parts = re.findall(_FIELD_OR_LITERAL, fmt)
+    if "".join(parts) != fmt or any(parts.count(field) != 1 for field in _FIELDS):
+        return None
+    layout, digits, position = "", {}, 1
+    for part in parts:
+        text = part.strip("'")
+        if part in _FIELDS:
+            digits[part] = F.substring(column, position, len(text))
+        layout += "[0-9]" * len(text) if part in _FIELDS else re.escape(text)
+        position += len(text)
+    year, month, day, *clock = (digits[field] for field in _FIELDS)
+    as_logged = F.concat_ws(" ", F.concat_ws("-", year, month, day), F.concat_ws(":", *clock))
+    return F.when(F.col(column).rlike(rf"\A{layout}\z") & (year != "0000"), as_logged.try_cast("timestamp_ntz"))
+
+
 def parse_time(column: str, fmt: str = LOG_TIME_FORMAT) -> Column:
     """The time that a text column states, or null unless it is a real time written exactly in ``fmt``."""
     if fmt == LOG_TIME_FORMAT:
@@ -40,8 +60,11 @@ def parse_time(column: str, fmt: str = LOG_TIME_FORMAT) -> Column:
     fits = F.try_to_timestamp(column, F.lit(fmt)).isNotNull()
     for letters in re.findall("'([^']+)'", re.sub(r"\[.*\]", "", fmt)):
         fits &= F.col(column).contains(letters)
-    time = F.when(fits, F.to_timestamp_ntz(column, F.lit(fmt)))
-    return F.when(F.year(time).between(1, 9999), time)
+    time = F.to_timestamp_ntz(column, F.lit(fmt))
+    parsed = F.when(fits, F.when(F.year(time).between(1, 9999), time))
+    # That runs the parser several times on a text, so it is kept for those that cannot be read by position.
+    by_position = _fixed_width_time(column, fmt)
+    return parsed if by_position is None else by_position.otherwise(parsed)
 
 
 def clock_seconds(time: Column | str) -> Column:

@@ -16,6 +16,7 @@ from earshot.operators.genres import favorites_of, loyal_users, loyalty_carrying
 from earshot.operators.night import owls_by_count, owls_by_share
 from earshot.operators.prepare import play_time
 from earshot.operators.songs import duration_sums, with_titles
+from earshot.plans.skew import counted_hot_keys
 from earshot.plans.workspace import materialize, materialize_measured, release, run_together
 from earshot.settings import NIGHT, RULES, NightHours, SegmentRules
 from earshot.sources import files
@@ -97,15 +98,26 @@ def listening_sums(plays: DataFrame, night: NightHours = NIGHT) -> DataFrame:
     )
 
 
+def song_sums(sums: DataFrame) -> DataFrame:
+    """The ``listening_sums`` added up per song, with the number of ``summed_rows`` behind each."""
+    figures = [F.sum(name).alias(name) for name in ("play_count", "measured_plays", "listen_seconds")]
+    return sums.groupBy("song_id").agg(*figures, F.count("*").alias("summed_rows"))
+
+
 def analyse(sums: DataFrame, songs: DataFrame, rules: SegmentRules = RULES) -> dict[str, DataFrame]:
-    """The six results by folder name, from ``listening_sums``. The table of users behind five is computed once."""
-    users = materialize(loyalty_carrying(sums.select("user_id", "song_id", "play_count", "night_play_count"), songs))
+    """The six results by folder name, from ``listening_sums``.
+
+    The table of users behind five is computed once. So is that of songs behind the sixth, which also tells the
+    catalogue join its hot keys.
+    """
+    by_song = materialize(song_sums(sums))
+    hits = counted_hot_keys(by_song, "song_id", "summed_rows")
+    counts = sums.select("user_id", "song_id", "play_count", "night_play_count")
+    users = materialize(loyalty_carrying(counts, songs, hits=hits))
     loyalty = users.drop("play_count", "night_play_count")
     nights = users.selectExpr("user_id", "night_play_count", "play_count AS total_play_count")
-    per_song = sums.groupBy("song_id").agg(
-        F.expr("try_divide(sum(listen_seconds), sum(measured_plays)) AS avg_duration_sec"),
-        F.sum("play_count").alias("play_count"),
-    )
+    mean_duration = F.try_divide("listen_seconds", "measured_plays").alias("avg_duration_sec")
+    per_song = by_song.select("song_id", mean_duration, "play_count")
     return {
         FAVORITES: favorites_of(loyalty),
         SONG_STATS: with_titles(per_song, songs),

@@ -23,7 +23,7 @@ from earshot.operators.conform import UnusableResult, conform_favorites, conform
 from earshot.operators.genres import loyalty_from_favorites
 from earshot.operators.listeners import loyalty_vs_night
 from earshot.operators.night import hour_totals, night_count_histogram, profile_from_hours, top_night_owls, user_hours
-from earshot.plans.workspace import materialize_measured, release, run_together
+from earshot.plans.workspace import materialize, materialize_measured, release, run_together
 from earshot.settings import NIGHT, NightHours
 from earshot.sources import files
 from earshot.sources.csv_folders import read_csv, write_results
@@ -151,7 +151,7 @@ def run_charts(
     if hours is None:
         profile, _ = _first_usable(spark, results, NIGHT_FOLDERS, conform_night)
     else:
-        profile = profile_from_hours(hours, night)
+        profile = materialize(profile_from_hours(hours, night))
         if loyalty is None:
             loyalty, source = _first_usable(spark, results, [FAVORITES], partial(rebuild_loyalty, profile=profile))
 
@@ -161,7 +161,7 @@ def run_charts(
             log.warning("skipping chart %r: its input is missing", chart)
     stored = write_results(tables, output_dir)
     if hours is not None:
-        release(hours)
+        release(hours, profile)
     return ChartReport(stored, bad_timestamps, source)
 
 

@@ -11,7 +11,7 @@ from earshot.functions.numbers import share, total
 from earshot.functions.times import week_of
 from earshot.operators.prepare import attribute_plays, listings, timed_plays, with_known
 from earshot.plans.ordered import with_running_total
-from earshot.plans.skew import lookup
+from earshot.plans.skew import KeyShares, lookup
 from earshot.settings import RULES
 
 
@@ -21,17 +21,19 @@ def genre_counts(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return attributed.groupBy("user_id", "genre").agg(F.sum("weight").alias("plays"))
 
 
-def genre_counts_carrying(sums: DataFrame, songs: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+def genre_counts_carrying(
+    sums: DataFrame, songs: DataFrame, skewed_like: DataFrame | None = None, hits: KeyShares | None = None
+) -> DataFrame:
     """``genre_counts`` from rows of ``user_id, song_id, play_count``, with all of their figures summed along.
 
     Each figure is carried under only one genre of its song, so that over a user's genres it adds up to their own total.
-    That spares a second scan of the log and a join.
+    That spares a second scan of the log and a join. Naming the ``hits`` with their shares of the rows spares a sample.
     """
     figures = [name for name in sums.columns if name not in ("user_id", "song_id")]
     is_further = F.row_number().over(Window.partitionBy("song_id").orderBy("genre")) > 1
     listed = listings(songs, "genre").withColumn("is_further", is_further)
     carried = [total(F.expr(f"if(is_further, NULL, {name})")).alias(name) for name in figures]
-    joined = lookup(sums, listed, "song_id", skewed_like=skewed_like)
+    joined = lookup(sums, listed, "song_id", skewed_like=skewed_like, hot_keys=hits)
     return joined.groupBy("user_id", "genre").agg(F.expr("sum(play_count * coalesce(listings, 1)) AS plays"), *carried)
 
 
@@ -68,9 +70,11 @@ def genre_loyalty(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return loyalty_from_counts(genre_counts(plays, songs))
 
 
-def loyalty_carrying(sums: DataFrame, songs: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+def loyalty_carrying(
+    sums: DataFrame, songs: DataFrame, skewed_like: DataFrame | None = None, hits: KeyShares | None = None
+) -> DataFrame:
     """Loyalty rows with each user's totals of the figures that ``genre_counts_carrying`` takes along."""
-    counts = genre_counts_carrying(sums, songs, skewed_like)
+    counts = genre_counts_carrying(sums, songs, skewed_like, hits)
     return loyalty_from_counts(counts, **{name: F.sum(name) for name in sums.drop("user_id", "song_id").columns})
 
 

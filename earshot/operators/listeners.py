@@ -9,6 +9,7 @@ from earshot.operators.genres import genre_counts_carrying, loyalty_carrying, lo
 from earshot.operators.night import night_counts
 from earshot.operators.prepare import at_night, attribute_plays, play_time, with_known
 from earshot.plans.axes import grid, zero_filled
+from earshot.plans.skew import lookup
 from earshot.plans.workspace import materialize_measured
 from earshot.settings import NIGHT, RULES, NightHours, SegmentRules
 
@@ -63,7 +64,7 @@ def scatter_points(users: DataFrame) -> DataFrame:
 def loyalty_vs_night(loyalty: DataFrame, profile: DataFrame) -> DataFrame:
     """The ``scatter_points`` of every row of a loyalty table, with the night shares of a separate profile."""
     shares = profile.select("user_id", "night_play_proportion")
-    return scatter_points(loyalty.select("user_id", "loyalty_score").join(shares, "user_id", "left"))
+    return scatter_points(lookup(loyalty.select("user_id", "loyalty_score"), shares, "user_id", hot_keys={}))
 
 
 def loyalty_night_density(users: DataFrame, bins: int = 10) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Seq
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -126,6 +126,15 @@ def _stated_shares(known: KeyShares) -> list[tuple[Column, float]]:
     return [(_fingerprint(map(F.lit, key if isinstance(key, tuple) else [key])), share) for key, share in known.items()]
 
 
+def counted_hot_keys(counts: DataFrame, key: str, row_count: str) -> KeyShares:
+    """The hot keys of a table whose rows are already counted per key, which spares that table the sample."""
+    most, observation = 2 * shuffle_partitions(counts.sparkSession), Observation()
+    measured = counts.select(key, row_count).observe(observation, F.sum(row_count).alias("rows"))
+    heaviest = measured.orderBy(F.desc(row_count)).take(most)
+    all_rows = observation.get["rows"] if heaviest else 0
+    return {value: rows / all_rows for value, rows in heaviest if most * rows > all_rows}
+
+
 def hot_key_slices(rows: DataFrame, keys: Sequence[str], known: KeyShares | None = None) -> Column | None:
     """An expression over ``keys`` for how many slices to cut each key into; None if no key needs cutting.
 

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from contextlib import contextmanager
 
 import duckdb
@@ -84,6 +85,24 @@ def final_plan_of(table):
     return plan_of(table).split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_scans(spark):
+    """Yield a list that gets the columns read by each file scan of the actions in the block."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(store.executionsList()))
+
+    earlier, scans = {execution.executionId() for execution in executions()}, []
+    yield scans
+    for number in {execution.executionId() for execution in executions()} - earlier:
+        nodes = store.planGraph(number).allNodes()
+        for node in map(nodes.apply, range(nodes.size())):
+            if read := re.match(r"FileScan \w+ \[(.*?)\]", node.desc()):
+                scans.append(set(re.findall(r"(\w+)#", read[1])))
+
+
 def write_file(path, *lines):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{line}\n" for line in lines))

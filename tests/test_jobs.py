@@ -15,6 +15,7 @@ from tests.support import (
     csv_lines,
     make_unreadable,
     ordered_rows,
+    recorded_scans,
     stopped_after,
     write_csv_file,
     write_file,
@@ -140,6 +141,30 @@ def test_one_large_file_of_either_input_is_split_and_only_sums_are_stored(spark,
     assert sorted(stored) == [8, 1000]
 
 
+def test_the_analysis_reads_its_sums_once_for_users_and_once_for_songs(spark, tmp_path, without_broadcasts):
+    odd = [("u1", None, "2025-03-01 01:00:00", 7), (None, None, None, None), ("u7", "s3", "", None)] * 2
+    log_path = write_csv_file(tmp_path / "log.csv", schemas.PLAYS, [*example.PLAYS, *odd])
+    catalogue = [*example.SONGS, ("s3", "Again", None, None, None), (None, "Lost", "C", "Pop", None)]
+    songs_path = write_csv_file(tmp_path / "songs.csv", schemas.SONGS, catalogue)
+    with recorded_scans(spark) as scans:
+        results = analysis.run_analysis(spark, log_path, songs_path, str(tmp_path / "out"), preview_rows=0).results
+    assert sum({"song_id", "user_id", "play_count"} <= columns for columns in scans) == 1
+    # Only the catalogue is still sampled for hot keys.
+    assert scans.count({"song_id"}) == 1
+    stats = [("s1", 80.0, 6), ("s2", 140.0, 5), ("s9", 50.0, 1), ("s3", None, 2), ("s3", None, 2), (None, 7.0, 4)]
+    assert_rows(results[analysis.SONG_STATS].drop("title", "artist"), stats)
+    favorites = results[analysis.FAVORITES].where("user_id IN ('u1', 'u7') OR user_id IS NULL")
+    assert_rows(favorites, [("u1", None, 2), ("u7", "Jazz", 2), (None, None, 2)])
+
+
+def test_the_charts_share_one_night_profile(spark, tmp_path, log_path):
+    write_file(tmp_path / charts.RESULTS_NAME / analysis.LOYALTY / "a.csv", "user_id,loyalty_score", "u2,0.8", ",")
+    with recorded_scans(spark) as scans:
+        tables = charts.run_charts(spark, str(tmp_path), str(tmp_path / "charts")).tables
+    assert scans.count({"user_id", "hour_of_day", "play_count"}) == 1
+    assert_rows(tables["scatter"], [("u2", 0.8, 0.2), (None, 0.0, 0.0)])
+
+
 def test_an_empty_project_gives_no_charts(spark, tmp_path):
     assert run(["charts", "--root", str(tmp_path), "--out", str(tmp_path / "charts")]) == 1
 

@@ -15,7 +15,7 @@ from earshot.operators.prepare import enrich_plays
 from earshot.operators.songs import artist_listen_stats, top_songs_per_genre
 from earshot.plans import workspace
 from earshot.plans.ordered import with_next, with_running_total
-from earshot.plans.skew import fan_out, hot_key_slices, lookup, narrowed
+from earshot.plans.skew import counted_hot_keys, fan_out, hot_key_slices, lookup, narrowed
 from earshot.sources.tables import read_plays, read_songs
 from tests.support import assert_rows, final_plan_of, frame, ordered_rows, plan_of
 
@@ -71,6 +71,13 @@ def test_the_same_hot_keys_are_found_every_time(spark):
     assert len({str(hot_key_slices(on_the_edge, ["key"])) for _ in range(3)}) == 1
 
 
+def test_counts_per_key_tell_the_hot_keys_and_their_exact_shares(spark):
+    rare = [(f"s{number}", 1) for number in range(50)]
+    counts = workspace.materialize(frame(spark, [("hit", 30), (None, 20), *rare], "key string, n bigint"))
+    assert counted_hot_keys(counts, "key", "n") == {"hit": 0.3, None: 0.2}
+    assert counted_hot_keys(counts.limit(0), "key", "n") == {}
+
+
 def test_known_hot_keys_are_cut_by_their_shares_without_reading_a_row(spark):
     unreadable = spark.range(1).selectExpr("string(raise_error('was read')) AS name", "id AS number")
     slices = hot_key_slices(unreadable, ["name", "number"], {("a", 1): 0.5, (None, 2): 0.1, ("b", 3): 0.01})
