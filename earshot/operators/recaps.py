@@ -1,25 +1,49 @@
 """Each listener's month in review."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.numbers import total
 from earshot.functions.times import date_of
 from earshot.operators.prepare import timed_plays, with_known
 from earshot.plans.ordered import top_per_group
-from earshot.plans.skew import lookup
+from earshot.plans.skew import ROWS_PER_TASK, dealt_alike, fits_broadcast, lookup
 from earshot.plans.workspace import materialize
 
 _KEY = ["user_id", "month_start"]
 
 
-def _most_played(counts: DataFrame, item: str, n: int, name: str) -> DataFrame:
+def _most_played(counts: DataFrame, item: str, n: int, name: str, *further: Column) -> DataFrame:
     leaders = top_per_group(counts, _KEY, [F.desc("plays"), item], n)
-    return leaders.groupBy(*_KEY).agg(F.sort_array(F.collect_list(F.struct("place", item)))[item].alias(name))
+    return leaders.groupBy(*_KEY).agg(F.sort_array(F.collect_list(F.struct("place", item)))[item].alias(name), *further)
 
 
-def _fan_standings(by_artist: DataFrame) -> DataFrame:
-    """For each listener's first artist, that month's ``artist_listeners`` and the listener's ``fan_rank`` among them.
+def _credited(by_song: DataFrame, credits: DataFrame) -> DataFrame:
+    """Attach each song's credits, if any, and whether it ``is_new`` to the listener. One shuffle serves both."""
+    keys = ["song_id"]
+    if not fits_broadcast(credits):
+        # These tasks both sort and aggregate their rows, so each gets half the usual number.
+        by_song, credits, keys = dealt_alike(by_song, credits, "song_id", "user_id", ROWS_PER_TASK // 2)
+    first_heard = F.min("month_start").over(Window.partitionBy(*keys, "user_id"))
+    return lookup(by_song.withColumn("is_new", F.col("month_start") == first_heard), credits, keys, hot_keys={})
+
+
+def _artist_counts(by_song: DataFrame, credits: DataFrame) -> DataFrame:
+    """``plays`` per listener, month and artist, which is null for songs without one.
+
+    A song adds to ``play_count`` and ``new_songs`` under only one of its artists, so these sum to the month's totals.
+    """
+    is_further = F.row_number().over(Window.partitionBy("song_id").orderBy("artist")) > 1
+    credited = _credited(by_song, credits.withColumn("is_further", is_further))
+    return credited.groupBy(*_KEY, "artist").agg(
+        F.sum("plays").alias("plays"),
+        F.expr("sum(if(is_further, 0, plays)) AS play_count"),
+        F.expr("count_if(is_new AND is_further IS NOT true) AS new_songs"),
+    )
+
+
+def _fan_standings(by_artist: DataFrame, n: int) -> DataFrame:
+    """Each listener's ``n`` ``top_artists`` and, for the first, its ``artist_listeners`` and their ``fan_rank``.
 
     Fans are ranked on a histogram of their play counts, so a star's audience never meets in one task.
     """
@@ -30,9 +54,10 @@ def _fan_standings(by_artist: DataFrame) -> DataFrame:
         .withColumn("artist_listeners", F.sum("count").over(crowd))
         .withColumn("fan_rank", F.sum("count").over(crowd.orderBy(F.desc("plays"))) - F.col("count") + 1)
     )
-    favorites = top_per_group(by_artist, _KEY, [F.desc("plays"), "artist"], 1)
-    ranked = lookup(favorites, standings, ["month_start", "artist", "plays"], "inner", skewed_like=by_artist)
-    return ranked.select(*_KEY, "artist_listeners", "fan_rank")
+    first = F.min_by("artist", "place").alias("artist"), F.max("plays").alias("plays")
+    favorites = materialize(_most_played(by_artist, "artist", max(n, 1), "leaders", *first))
+    ranked = lookup(favorites, standings, ["month_start", "artist", "plays"])
+    return ranked.select(*_KEY, F.slice("leaders", 1, max(n, 0)).alias("top_artists"), "artist_listeners", "fan_rank")
 
 
 def monthly_recaps(plays: DataFrame, songs: DataFrame, top_songs: int = 5, top_artists: int = 3) -> DataFrame:
@@ -45,20 +70,12 @@ def monthly_recaps(plays: DataFrame, songs: DataFrame, top_songs: int = 5, top_a
         timed_plays(plays, "user_id", "song_id").groupBy("user_id", month, "song_id").agg(F.count("*").alias("plays"))
     )
     credits = with_known(songs, "song_id", "artist").select("song_id", "artist").distinct()
-    by_artist = materialize(
-        lookup(by_song, credits, "song_id", "inner").groupBy(*_KEY, "artist").agg(F.sum("plays").alias("plays"))
-    )
-    first_heard = by_song.groupBy("user_id", "song_id").agg(F.min("month_start").alias("month_start"))
-    volume = (
-        by_song.unionByName(first_heard, allowMissingColumns=True)
-        .groupBy(*_KEY)
-        .agg(total("plays").alias("play_count"), F.count_if(F.isnull("plays")).alias("new_songs"))
-    )
+    by_artist = materialize(_artist_counts(by_song, credits))
+    volume = by_artist.groupBy(*_KEY).agg(*[total(name).alias(name) for name in ("play_count", "new_songs")])
     return (
         volume.join(_most_played(by_song, "song_id", top_songs, "top_songs"), _KEY)
-        .join(_most_played(by_artist, "artist", top_artists, "top_artists"), _KEY, "left")
+        .join(_fan_standings(with_known(by_artist, "artist"), top_artists), _KEY, "left")
         .withColumn("top_artists", F.coalesce("top_artists", F.array()))
-        .join(_fan_standings(by_artist), _KEY, "left")
     )
 
 

@@ -15,7 +15,7 @@ from earshot.operators.prepare import enrich_plays
 from earshot.operators.songs import artist_listen_stats, top_songs_per_genre
 from earshot.plans import workspace
 from earshot.plans.ordered import with_next, with_running_total
-from earshot.plans.skew import counted_hot_keys, fan_out, hot_key_slices, lookup, narrowed
+from earshot.plans.skew import counted_hot_keys, dealt_alike, fan_out, hot_key_slices, lookup, narrowed
 from earshot.sources.tables import read_plays, read_songs
 from tests.support import assert_rows, final_plan_of, frame, ordered_rows, plan_of
 
@@ -71,6 +71,17 @@ def test_the_same_hot_keys_are_found_every_time(spark):
     assert len({str(hot_key_slices(on_the_edge, ["key"])) for _ in range(3)}) == 1
 
 
+def test_sides_dealt_alike_share_a_shuffle_whose_tasks_follow_the_rows(spark, without_broadcasts):
+    rows = spark.range(40_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id % 1000 AS partner")
+    rows, table, keys = dealt_alike(rows, spark.range(40_000).toDF("key"), "key", "partner", rows_per_task=2000)
+    counted = rows.selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join(keys)}, partner) AS n")
+    joined = lookup(counted, table, keys, hot_keys={}).select(F.spark_partition_id(), "n")
+    assert final_plan_of(joined).count("Exchange") == 2
+    tasks, counts = zip(*joined.collect())
+    assert len(tasks) == 40_000 and max(counts) == 14
+    assert max(Counter(tasks).values()) < 4000
+
+
 def test_counts_per_key_tell_the_hot_keys_and_their_exact_shares(spark):
     rare = [(f"s{number}", 1) for number in range(50)]
     counts = workspace.materialize(frame(spark, [("hit", 30), (None, 20), *rare], "key string, n bigint"))

@@ -4,13 +4,14 @@ import math
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from earshot import schemas
 from earshot.jobs import analysis, erasure, refresh
 from earshot.jobs.erasure import ErasureReport, ListenerStore
 from earshot.operators.drift import feed_drift
 from earshot.operators.recaps import export_recaps, monthly_recaps
-from tests.support import assert_rows, frame, ordered_rows, stopped_after
+from tests.support import assert_rows, frame, ordered_rows, recorded_scans, stopped_after
 
 
 def requests(spark, *users):
@@ -71,6 +72,32 @@ def test_recaps_count_discoveries_share_fan_ranks_and_replace_earlier_exports(sp
     assert [folder.name for folder in tmp_path.glob("month=*")] == ["month=2025-04"]
 
 
+@pytest.mark.parametrize(("threshold", "top_artists"), [("-1", 3), ("10m", 0)])
+def test_recaps_count_a_song_once_however_many_artists_it_has(spark, configured, threshold, top_artists):
+    credits = [("duet", "B"), ("duet", "A"), ("duet", "A"), ("solo", "B"), ("solo", None), ("bare", None), (None, "C")]
+    songs = frame(spark, credits, "song_id string, artist string")
+    heard = [("u1", "duet", 3), ("u1", "duet", 3), ("u1", "solo", 3), ("u1", "bare", 3), ("u1", None, 3)]
+    heard += [("u1", "duet", 4), ("u1", "", 4), ("", "duet", 3), ("", "bare", 4), ("", "bare", 5)]
+    heard += [(None, "duet", 3), ("u2", "duet", 13)]
+    plays = frame(spark, [(*ids, f"2025-{month:02d}-09 12:00:00", None) for *ids, month in heard], schemas.PLAYS)
+    expected = [
+        ("u1", date(2025, 3, 1), 4, 3, ["duet", "bare", "solo"], ["B", "A"][:top_artists], 2, 1),
+        ("u1", date(2025, 4, 1), 2, 1, ["", "duet"], ["A", "B"][:top_artists], 1, 1),
+        ("", date(2025, 3, 1), 1, 1, ["duet"], ["A", "B"][:top_artists], 2, 2),
+        ("", date(2025, 4, 1), 1, 1, ["bare"], [], None, None),
+        ("", date(2025, 5, 1), 1, 0, ["bare"], [], None, None),
+    ]
+    with configured({"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert_rows(monthly_recaps(plays, songs, top_artists=top_artists), expected)
+
+
+def test_recaps_find_discoveries_in_the_catalogue_join_and_rank_artists_once(spark, plays, songs, without_broadcasts):
+    with recorded_scans(spark) as scans:
+        monthly_recaps(plays, songs).collect()
+    assert sum({"user_id", "song_id"} <= columns for columns in scans) == 2
+    assert scans.count({"user_id", "month_start", "artist", "plays"}) == 1
+
+
 def test_drift_is_zero_for_the_same_shares_and_one_for_values_apart(spark, songs):
     log = frame(spark, [("u1", "s1", None, 1), ("u1", "s2", None, None)], schemas.PLAYS)
     feed = frame(spark, [("u2", "s1", "soon", 1)], schemas.PLAYS)
