@@ -98,19 +98,24 @@ def listening_sums(plays: DataFrame, night: NightHours = NIGHT) -> DataFrame:
     )
 
 
-def song_sums(sums: DataFrame) -> DataFrame:
-    """The ``listening_sums`` added up per song, with the number of ``summed_rows`` behind each."""
-    figures = [F.sum(name).alias(name) for name in ("play_count", "measured_plays", "listen_seconds")]
-    return sums.groupBy("song_id").agg(*figures, F.count("*").alias("summed_rows"))
+def song_sums(sums: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """The ``listening_sums`` per song with the number of ``summed_rows``, added to any ``earlier`` such tables."""
+    figures = ("play_count", "measured_plays", "listen_seconds", "summed_rows")
+    own = sums.withColumn("summed_rows", F.lit(1)).select("song_id", *figures)
+    rows = reduce(DataFrame.unionByName, earlier, own)
+    return rows.groupBy("song_id").agg(*[F.sum(name).alias(name) for name in figures])
 
 
-def analyse(sums: DataFrame, songs: DataFrame, rules: SegmentRules = RULES) -> dict[str, DataFrame]:
+def analyse(
+    sums: DataFrame, songs: DataFrame, rules: SegmentRules = RULES, *, by_song: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """The six results by folder name, from ``listening_sums``.
 
     The table of users behind five is computed once. So is that of songs behind the sixth, which also tells the
-    catalogue join its hot keys.
+    catalogue join its hot keys. If these ``song_sums`` are already stored, pass them as ``by_song``.
     """
-    by_song = materialize(song_sums(sums))
+    if by_song is None:
+        by_song = materialize(song_sums(sums))
     hits = counted_hot_keys(by_song, "song_id", "summed_rows")
     counts = sums.select("user_id", "song_id", "play_count", "night_play_count")
     users = materialize(loyalty_carrying(counts, songs, hits=hits))

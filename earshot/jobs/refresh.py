@@ -11,7 +11,7 @@ from earshot.jobs.maintenance import FedTable, StoredCatalogue
 from earshot.plans.workspace import materialize, release
 from earshot.settings import RULES, SegmentRules
 from earshot.sources.csv_folders import read_saved, write_results
-from earshot.sources.stored import Loads, append_load
+from earshot.sources.stored import Loads, append_load, write_once
 from earshot.sources.tables import read_if_present
 
 _SUMS = """user_id string, song_id string, play_count bigint, measured_plays bigint, listen_seconds bigint,
@@ -46,15 +46,19 @@ class PublishedResults(FedTable):
         self.initialize(plays, version)
         self.catalogue.initialize(songs, version)
         edition = self.editions.holding(version)
-        return self._publish(self._sums("log_sums"), songs, version) if edition is None else edition
+        if edition is None:
+            edition = self._publish(self._sums("log_sums"), self._log_by_song(), songs, version)
+        return edition
 
     def refresh(self, events: DataFrame, updates: DataFrame) -> int:
         """Take in the feed events and catalogue updates that are new, and publish the next edition."""
         self.merge(events)
         self.catalogue.merge(updates)
         songs = materialize(self.catalogue.read())
-        edition = self._publish(self._sums("log_sums").unionByName(self._sums("feed_sums")), songs)
-        release(songs)
+        fed = self._sums("feed_sums")
+        by_song = materialize(analysis.song_sums(fed, self._log_by_song()))
+        edition = self._publish(self._sums("log_sums").unionByName(fed), by_song, songs)
+        release(songs, by_song)
         return edition
 
     def read(self, edition: int | None = None) -> dict[str, DataFrame]:
@@ -79,13 +83,19 @@ class PublishedResults(FedTable):
     def _sums(self, name: str) -> DataFrame:
         return read_if_present(self.spark, f"{self.root}/{name}", StructType.fromDDL(_SUMS))
 
+    def _log_by_song(self) -> DataFrame:
+        """The log's ``song_sums``, added up once. They lie hidden in the folder of its sums, and go when those do."""
+        by_song, path = analysis.song_sums(self._sums("log_sums")), f"{self.root}/log_sums/_totals/songs"
+        write_once(by_song, path)
+        return self.spark.read.schema(by_song.schema).parquet(path)
+
     def _set_log(self, plays: DataFrame, load: int) -> None:
         analysis.listening_sums(plays, self.rules.night).write.mode("overwrite").parquet(f"{self.root}/log_sums")
 
     def _add_events(self, events: DataFrame, load: int) -> None:
         append_load(analysis.listening_sums(events, self.rules.night), f"{self.root}/feed_sums", load)
 
-    def _publish(self, sums: DataFrame, songs: DataFrame, version: str | None = None) -> int:
+    def _publish(self, sums: DataFrame, by_song: DataFrame, songs: DataFrame, version: str | None = None) -> int:
         with self.editions.next(version) as edition:
-            write_results(analysis.analyse(sums, songs, self.rules), f"{self.root}/editions/{edition}")
+            write_results(analysis.analyse(sums, songs, self.rules, by_song=by_song), f"{self.root}/editions/{edition}")
         return edition

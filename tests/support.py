@@ -86,8 +86,8 @@ def final_plan_of(table):
 
 
 @contextmanager
-def recorded_scans(spark):
-    """Yield a list that gets the columns read by each file scan of the actions in the block."""
+def recorded_scans(spark, folder=""):
+    """Yield a list that gets the columns read by each file scan in the block, or by each scan of one folder."""
     store = spark._jsparkSession.sharedState().statusStore()
 
     def executions():
@@ -95,11 +95,15 @@ def recorded_scans(spark):
         return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(store.executionsList()))
 
     earlier, scans = {execution.executionId() for execution in executions()}, []
-    yield scans
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        yield scans
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     for number in {execution.executionId() for execution in executions()} - earlier:
         nodes = store.planGraph(number).allNodes()
         for node in map(nodes.apply, range(nodes.size())):
-            if read := re.match(r"FileScan \w+ \[(.*?)\]", node.desc()):
+            if read := re.match(rf"FileScan \w+ \[(.*?)\].*Location: [^]]*{folder}\]", node.desc()):
                 scans.append(set(re.findall(r"(\w+)#", read[1])))
 
 

@@ -55,6 +55,19 @@ def test_readers_get_the_old_edition_until_the_new_one_is_whole(spark, tmp_path,
     assert_rows(changes, [*expected, (analysis.SONG_STATS, "s3", None, 1)])
 
 
+def test_a_log_is_added_up_per_song_once_and_anew_when_it_is_replaced(spark, tmp_path, plays, songs):
+    odd = [("u1", None, None, 8), (None, "s1", "", None), ("", "", None, None)]
+    events = [(number, datetime(2025, 3, 9), *play) for number, play in enumerate([*odd, ("u6", "s1", None, 10)])]
+    results = refresh.PublishedResults(spark, str(tmp_path))
+    results.start(plays, songs, "first")
+    with recorded_scans(spark, "log_sums") as scans:
+        results.start(frame(spark, odd * 2, schemas.PLAYS), songs, "second")
+        results.refresh(frame(spark, events * 2, schemas.PLAY_FEED), frame(spark, [], schemas.SONG_UPDATES))
+    assert sum("listen_seconds" in columns for columns in scans) == 1
+    expected = [(None, None, None, 8.0, 3), ("s1", "One", "A", 10.0, 4), ("", None, None, None, 3)]
+    assert_rows(results.read()[analysis.SONG_STATS], expected)
+
+
 def test_recaps_count_discoveries_share_fan_ranks_and_replace_earlier_exports(spark, tmp_path, plays, songs):
     april = frame(spark, [("u1", song, "2025-04-01 00:00:00", 1) for song in ("s3", "s1")], schemas.PLAYS)
     tie = frame(spark, [("u4", "s2", "2025-03-31 23:59:59", 1)], schemas.PLAYS)
